@@ -5,13 +5,13 @@ from __future__ import annotations
 from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hourtide.columns import PANEL, Layout
 from hourtide.forecasting.base import Forecaster
 from hourtide.functions.metrics import DAILY_SCALED_ERROR, Metric, mean_absolute_error, mean_error, naive_scale
-from hourtide.functions.numbers import counting, whole_forecast
+from hourtide.functions.numbers import counting, evaluated_once, is_finite, whole_forecast
 from hourtide.operators.series import exclusion_reason, hour_at, spread_evenly, testable
 from hourtide.session import checkpoint
 
@@ -39,13 +39,12 @@ def forecast_rows(results: DataFrame, layout: Layout = PANEL) -> DataFrame:
 class Backtest:
     """A finished backtest. Its tables are all views of ``results``, so nothing is fitted twice.
 
-    ``series`` are all packed series; ``results`` are the testable ones with a forecaster's columns.
+    ``series`` are all packed series; ``results`` are the testable ones with a forecaster's columns and scores.
     """
 
     series: DataFrame
     results: DataFrame
     layout: Layout = PANEL
-    metric: Metric = DAILY_SCALED_ERROR
 
     @classmethod
     def run(
@@ -57,7 +56,22 @@ class Backtest:
     ) -> Backtest:
         """Backtest checkpointed packed ``series`` with a forecaster, or a function that does its ``fit_predict``."""
         fit_predict = forecaster.fit_predict if isinstance(forecaster, Forecaster) else forecaster
-        return cls(series, checkpoint(fit_predict(with_test_steps(spread_evenly(testable(series))))), layout, metric)
+        return cls.score(series, fit_predict(with_test_steps(spread_evenly(testable(series)))), layout, metric)
+
+    @classmethod
+    def score(
+        cls, series: DataFrame, predictions: DataFrame, layout: Layout = PANEL, metric: Metric = DAILY_SCALED_ERROR
+    ) -> Backtest:
+        """Score a forecaster's ``predictions`` of all test hours, once they are rounded."""
+        arrays = F.col("held_out"), F.col("_rounded"), F.col("history")
+        scores = {
+            "mae": mean_absolute_error(*arrays),
+            "bias": mean_error(*arrays),
+            "scale": naive_scale("history"),
+            "error_value": metric(*arrays),
+        }
+        rounded = predictions.withColumn("_rounded", F.transform("predicted", whole_forecast))
+        return cls(series, checkpoint(rounded.withColumns(scores).drop("_rounded")), layout)
 
     def modelled(self) -> DataFrame:
         """The results of the series that have a model."""
@@ -85,24 +99,18 @@ class Backtest:
     def forecasts(self, *carried: str) -> DataFrame:
         """Per test hour: the true value, ``predicted``, ``forecast``, the series' ``carried`` columns and its error."""
         keys, time, value = self.layout.keys, self.layout.time, self.layout.value
-        hours = forecast_rows(self.modelled().withColumn("error_value", self._measure(self.metric)), self.layout)
+        hours = forecast_rows(self.modelled(), self.layout)
         truth = F.col("held_out")[F.col("step") - 1].alias(value)
         return hours.select(*keys, time, truth, "predicted", "forecast", *carried, "error_value")
 
+    def residuals(self) -> DataFrame:
+        """Per series, its one-step errors on the train hours as ``values``, ready for ``operators.diagnostics``."""
+        errors = F.filter(F.zip_with("history", "fitted", lambda truth, fit: truth - fit), is_finite)
+        return self.modelled().select(*self.layout.keys, evaluated_once(errors).alias("values"))
+
     def errors(self) -> DataFrame:
         """Per series: its lengths, the rounded forecasts' ``mae`` and ``bias``, the naive ``scale`` and the metric."""
-        return self.modelled().select(
-            *self.layout.keys,
-            "n_train",
-            "n_test",
-            self._measure(mean_absolute_error).alias("mae"),
-            self._measure(mean_error).alias("bias"),
-            naive_scale("history").alias("scale"),
-            self._measure(self.metric).alias("error_value"),
-        )
-
-    def _measure(self, metric: Metric) -> Column:
-        return metric(F.col("held_out"), F.transform("predicted", whole_forecast), F.col("history"))
+        return self.modelled().select(*self.layout.keys, "n_train", "n_test", "mae", "bias", "scale", "error_value")
 
 
 def compare_models(naive: DataFrame, sarima: DataFrame, boosted: DataFrame, layout: Layout = PANEL) -> DataFrame:
@@ -114,4 +122,5 @@ def compare_models(naive: DataFrame, sarima: DataFrame, boosted: DataFrame, layo
         table = table.join(own, keys)
     boosted_wins = F.col("boosted_error") < F.col("sarima_error")
     better = F.when(boosted_wins, "boosted").when(~boosted_wins, "sarima").alias("better_model")
-    return table.select(*keys, "n_test", "naive_error", "sarima_error", "boosted_error", "sarima_bias", "boosted_bias", better)
+    figures = ["n_test", "naive_error", "sarima_error", "boosted_error", "sarima_bias", "boosted_bias"]
+    return table.select(*keys, *figures, better)

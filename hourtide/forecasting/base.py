@@ -16,6 +16,9 @@ from pyspark.sql import functions as F
 
 from hourtide.operators.arrow import Record, with_computed
 
+FITTED = "fitted array<double>"
+PREDICTED = "predicted array<double>"
+
 
 class Forecaster(ABC):
     """Fits and applies models for all series of a table."""
@@ -51,13 +54,51 @@ class Forecaster(ABC):
         return self.forecast(folds).select(*keys, "n_fit", "predicted").dropna(subset="predicted")
 
 
-class SeriesForecaster(Forecaster):
-    """A forecaster with one independent model per series, fitted in NumPy by the task that holds the series.
+class SeriesPredictor(ABC):
+    """Applies models in NumPy, in the task that holds the series.
 
-    Subclasses receive a few series at a time, each a dict with ``history`` and the ``known`` inputs.
-    An exception in any fit stops the job.
+    Subclasses receive a few series at a time, each a dict with ``history``, ``model``, ``steps`` and
+    the ``known`` inputs.
     """
 
+    known: tuple[str, ...] = ()
+
+    @abstractmethod
+    def extend(self, batch: Sequence[Record], horizon: int) -> Sequence[np.ndarray]:
+        """Each series' next values, as far as its last step; ``horizon`` is the farthest of all."""
+
+    @abstractmethod
+    def one_step(self, series: Record) -> np.ndarray:
+        """The series' in-sample fit, NaN where there is none."""
+
+    def predict(self, models: DataFrame) -> DataFrame:
+        return self._map(models, ["model", "steps"], f"{FITTED}, {PREDICTED}", self._add_fits, self._add_forecasts)
+
+    def _add_fits(self, batch: Sequence[Record]) -> None:
+        for series in batch:
+            series["fitted"] = None if series["model"] is None else self.one_step(series)
+
+    def _add_forecasts(self, batch: Sequence[Record]) -> None:
+        if modelled := [series for series in batch if series["model"] is not None]:
+            horizon = max(int(series["steps"].max(initial=0)) for series in modelled)
+            for series, future in zip(modelled, self.extend(modelled, horizon), strict=True):
+                series["predicted"] = future[series["steps"] - 1]
+
+    def _map(
+        self, rows: DataFrame, inputs: Sequence[str], outputs: str, *stages: Callable[[Sequence[Record]], None]
+    ) -> DataFrame:
+        def compute(batch: list[Record]) -> list[Record]:
+            batch = [{**series, "history": series["history"].astype(float)} for series in batch]
+            for stage in stages:
+                stage(batch)
+            return batch
+
+        return with_computed(rows, ["history", *self.known, *inputs], outputs, compute)
+
+
+class SeriesForecaster(SeriesPredictor, Forecaster):
+    """A forecaster with one independent model per series, also fitted in NumPy. A fit that raises stops the job."""
+
     @property
     @abstractmethod
     def model_fields(self) -> str:
@@ -67,41 +108,16 @@ class SeriesForecaster(Forecaster):
     def fit_models(self, batch: Sequence[Record]) -> list[Record | None]:
         """A model for each series, or None where there is no fit."""
 
-    @abstractmethod
-    def extend(self, batch: Sequence[Record], horizon: int) -> Sequence[np.ndarray]:
-        """The next ``horizon`` values of each series, by its ``model``."""
-
-    @abstractmethod
-    def one_step(self, series: Record) -> np.ndarray:
-        """The series' in-sample fit by its ``model``, NaN where there is none."""
+    def _add_models(self, batch: Sequence[Record]) -> None:
+        for series, model in zip(batch, self.fit_models(batch), strict=True):
+            series["model"] = model
 
     def fit(self, series: DataFrame) -> DataFrame:
-        return self._add(series, [], ["model"])
-
-    def predict(self, models: DataFrame) -> DataFrame:
-        return self._add(models, ["model", "steps"], ["fitted", "predicted"])
+        return self._map(series, [], f"model struct<{self.model_fields}>", self._add_models)
 
     def fit_predict(self, series: DataFrame) -> DataFrame:
-        return self._add(series, ["steps"], ["model", "fitted", "predicted"])
+        outputs = f"model struct<{self.model_fields}>, {FITTED}, {PREDICTED}"
+        return self._map(series, ["steps"], outputs, self._add_models, self._add_fits, self._add_forecasts)
 
     def forecast(self, series: DataFrame) -> DataFrame:
-        return self._add(series, ["steps"], ["predicted"])
-
-    def _add(self, series: DataFrame, inputs: Sequence[str], outputs: Sequence[str]) -> DataFrame:
-        def compute(batch: list[Record]) -> list[Record]:
-            batch = [{**row, "history": row["history"].astype(float)} for row in batch]
-            if "model" not in inputs:
-                batch = [{**row, "model": model} for row, model in zip(batch, self.fit_models(batch), strict=True)]
-            modelled = [row for row in batch if row["model"] is not None]
-            if "predicted" in outputs and modelled:
-                horizon = max(int(row["steps"].max(initial=0)) for row in modelled)
-                for row, future in zip(modelled, self.extend(modelled, horizon), strict=True):
-                    row["predicted"] = future[row["steps"] - 1]
-            if "fitted" in outputs:
-                for row in modelled:
-                    row["fitted"] = self.one_step(row)
-            return batch
-
-        types = {"model": f"struct<{self.model_fields}>", "fitted": "array<double>", "predicted": "array<double>"}
-        declared = ", ".join(f"{name} {types[name]}" for name in outputs)
-        return with_computed(series, ["history", *self.known, *inputs], declared, compute)
+        return self._map(series, ["steps"], PREDICTED, self._add_models, self._add_forecasts)

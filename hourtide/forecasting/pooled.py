@@ -3,6 +3,10 @@
 No task ever holds a group: its training rows stay distributed. The finished trees are small, so they
 are broadcast, and each task runs the hour-by-hour recursion for its own series instead of Spark
 running a job per hour.
+
+Series are compressed first: divided by their mean absolute train value, so that busy and quiet
+stations teach the same shapes, and square-rooted, so that the spikes of nearly empty ones do not
+dominate the squared error.
 """
 
 from __future__ import annotations
@@ -21,51 +25,84 @@ from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from hourtide.columns import PANEL, Layout
-from hourtide.forecasting.base import Forecaster, SeriesForecaster
+from hourtide.forecasting.base import Forecaster, SeriesPredictor
 from hourtide.forecasting.trees import NODE, forest_predictor
-from hourtide.functions.numbers import array_mean
+from hourtide.functions.numbers import array_mean, evaluated_once, is_finite
 from hourtide.operators.arrow import Record
-from hourtide.operators.features import with_lags, with_running_means
-from hourtide.session import concurrently, run_folder
+from hourtide.operators.features import with_running_means
+from hourtide.session import checkpoint, concurrently
 
-ROWS_PER_TASK = 100_000
+FEWEST_ROWS_PER_TASK = 10_000
+MOST_ROWS_PER_TASK = 1_000_000
 # MLlib's trees take no missing values. This one lies below all real inputs, so a split can single it out.
 MISSING = -1e9
 
 
 @dataclass(frozen=True)
 class Features:
-    """A pooled model's inputs, in order: ``lags`` and running ``means`` of the scaled series, then ``known`` columns.
+    """A pooled model's inputs, in order: ``lags`` and running ``means`` of the series, then ``known`` columns.
 
-    A series' first ``warm_up`` hours are not trained on.
+    The trees learn a correction to the mean of the ``anchor`` lags. Anchoring on whole seasons keeps a
+    long recursive forecast from drifting out of phase. The first ``warm_up`` hours are not trained on.
     """
 
     lags: tuple[int, ...]
+    anchor: tuple[int, ...]
     means: tuple[int, ...] = ()
     known: tuple[str, ...] = ()
     warm_up: int = 0
 
-    @property
-    def names(self) -> list[str]:
-        return [*(f"lag_{lag}" for lag in self.lags), *(f"mean_{span}" for span in self.means), *self.known]
-
     @property
     def memory(self) -> int:
-        return max((*self.lags, *self.means))
+        """How many past hours the inputs reach back."""
+        return max((*self.lags, *self.anchor, *self.means))
+
+    def training_rows(self, series: DataFrame, keys: Sequence[str], weight: str | None = None) -> DataFrame:
+        """``features``, ``label`` and ``weight`` per train hour of packed series that have a ``model.level``."""
+        level, position = F.col("model.level"), F.col("position")
+        compressed = F.transform("history", lambda value: F.signum(value) * F.sqrt(F.abs(value) / level))
+        hours = series.withColumn("values", evaluated_once(compressed))
+        hours = hours.select("*", F.posexplode("values").alias("position", "value"))
+
+        lags = [F.expr(f"coalesce(get(values, position - {lag}), {MISSING}D)") for lag in self.lags]
+        anchors = [F.get("values", position - lag) for lag in self.anchor]
+        anchor = F.try_divide(sum(map(F.zeroifnull, anchors)), sum(own.isNotNull().cast("int") for own in anchors))
+        rows = hours.select(
+            *keys,
+            "position",
+            "value",
+            F.array(*lags).alias("lags"),
+            *[F.get(name, position).alias(name) for name in self.known],
+            (F.col("value") - F.zeroifnull(anchor)).alias("label"),
+            # A floor keeps a pool trainable even if all of its hours have weight 0.
+            (F.greatest(F.get(weight, position), F.lit(1e-6)) if weight else F.lit(1.0)).alias("weight"),
+        )
+        rows = with_running_means(rows, self.means, Layout(tuple(keys), "position", "value"))
+        others = [*(f"mean_{span}" for span in self.means), *self.known]
+        inputs = F.concat("lags", F.array(*[F.when(is_finite(name), F.col(name)).otherwise(MISSING) for name in others]))
+        return rows.where(position >= self.warm_up).select(array_to_vector(inputs).alias("features"), "label", "weight")
+
+    def inputs_and_anchor(self, recent: np.ndarray, known: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The same in NumPy, for rows of the last ``memory`` compressed values, in which NaN precedes a series."""
+        means = [recent[:, -span:].mean(axis=1) for span in self.means]
+        inputs = np.column_stack([recent[:, np.negative(self.lags)], *means, known])
+        anchors = recent[:, np.negative(self.anchor)]
+        anchor = np.nansum(anchors, axis=1) / np.maximum(np.isfinite(anchors).sum(axis=1), 1)
+        return np.where(np.isfinite(inputs), inputs, MISSING), anchor
 
 
-TWO_DAYS_OF_LAGS = Features(lags=tuple(range(1, 49)), warm_up=48)
+TWO_DAYS_OF_LAGS = Features(lags=tuple(range(1, 49)), anchor=(24, 48), warm_up=48)
 
 
-def _forest(trees: Sequence[Row]) -> Record:
-    """MLlib's stored trees in the layout of ``forecasting.trees``."""
+def _forest(trees: Sequence[Row], learning_rate: float) -> Record:
+    """MLlib's stored trees in the layout of ``forecasting.trees``. It does not shrink the first tree."""
     nodes, roots = [], []
-    for tree in sorted(trees, key=lambda tree: tree.tree):
+    for tree in sorted(trees, key=lambda tree: tree.number):
         stored, queue = {node.id: node for node in tree.nodes}, [0]
         roots.append(len(nodes))
         for position, node in enumerate(stored[node_id] for node_id in queue):
             if node.leftChild < 0:
-                nodes.append((0, 0, node.prediction * tree.weight))
+                nodes.append((0, 0, node.prediction * (learning_rate if tree.number else 1.0)))
             else:
                 nodes.append((node.feature, len(queue) - position, node.threshold))
                 queue += [node.leftChild, node.rightChild]
@@ -74,21 +111,16 @@ def _forest(trees: Sequence[Row]) -> Record:
 
 
 @dataclass(frozen=True)
-class _SharedForests(SeriesForecaster):
-    """Applies broadcast pooled models to series, building the same features as their training rows had."""
+class _SharedForests(SeriesPredictor):
+    """Applies broadcast pooled models, keyed by their path, to single series."""
 
     features: Features
     forests: Broadcast
 
-    model_fields = "path string, level double"
-
     @property
     def known(self) -> tuple[str, ...]:
         return self.features.known
 
-    def fit_models(self, batch: Sequence[Record]) -> list[Record | None]:
-        raise TypeError("Pooled models are fitted by PooledBoosting")
-
     def _known(self, series: Record, start: int, length: int) -> np.ndarray:
         known = np.full((length, len(self.known)), np.nan)
         for column, name in enumerate(self.known):
@@ -96,48 +128,43 @@ class _SharedForests(SeriesForecaster):
             known[: len(values), column] = values
         return known
 
-    def _inputs(self, recent: np.ndarray, known: np.ndarray) -> np.ndarray:
-        means = [recent[:, -span:].mean(axis=1) for span in self.features.means]
-        inputs = np.column_stack([recent[:, np.negative(self.features.lags)], *means, known])
-        return np.where(np.isfinite(inputs), inputs, MISSING)
-
-    def _scaled(self, series: Record) -> np.ndarray:
-        return np.concatenate([np.full(self.features.memory, np.nan), series["history"] / series["model"]["level"]])
+    def _compressed(self, series: Record) -> np.ndarray:
+        values = np.sign(series["history"]) * np.sqrt(np.abs(series["history"]) / series["model"]["level"])
+        return np.concatenate([np.full(self.features.memory, np.nan), values])
 
     def extend(self, batch: Sequence[Record], horizon: int) -> np.ndarray:
         memory = self.features.memory
         predict = forest_predictor([self.forests.value[series["model"]["path"]] for series in batch])
         known = np.stack([self._known(series, len(series["history"]), horizon) for series in batch])
-        values = np.stack([np.concatenate([self._scaled(series)[-memory:], np.empty(horizon)]) for series in batch])
+        values = np.stack([np.concatenate([self._compressed(series)[-memory:], np.empty(horizon)]) for series in batch])
         for step in range(horizon):
-            inputs = self._inputs(values[:, step : step + memory], known[:, step])
-            values[:, memory + step] = predict(inputs[:, None, :])[:, 0]
-        return values[:, memory:] * np.array([[series["model"]["level"]] for series in batch])
+            inputs, anchor = self.features.inputs_and_anchor(values[:, step : step + memory], known[:, step])
+            values[:, memory + step] = anchor + predict(inputs[:, None, :])[:, 0]
+        future = values[:, memory:]
+        return future * np.abs(future) * np.array([[series["model"]["level"]] for series in batch])
 
     def one_step(self, series: Record) -> np.ndarray:
-        model = series["model"]
-        recent = np.lib.stride_tricks.sliding_window_view(self._scaled(series)[:-1], self.features.memory)
-        inputs = self._inputs(recent, self._known(series, 0, len(recent)))
-        fitted = forest_predictor([self.forests.value[model["path"]]])(inputs[None])[0] * model["level"]
+        recent = np.lib.stride_tricks.sliding_window_view(self._compressed(series)[:-1], self.features.memory)
+        inputs, anchor = self.features.inputs_and_anchor(recent, self._known(series, 0, len(recent)))
+        fitted = anchor + forest_predictor([self.forests.value[series["model"]["path"]]])(inputs[None])[0]
         fitted[: self.features.warm_up] = np.nan
-        return fitted
+        return fitted * np.abs(fitted) * series["model"]["level"]
 
 
 @dataclass(frozen=True)
 class PooledBoosting(Forecaster):
     """A model per combination of the ``pool`` columns, saved under ``folder`` in MLlib's format.
 
-    Each series is divided by its mean absolute train value, so that busy and quiet stations teach
-    the same shapes. Its ``model`` holds that ``level`` and the ``path`` of its pool's trees.
-    ``weight`` optionally names an array column with a weight for each train hour.
+    A series' ``model`` holds its own ``level`` and the ``path`` of its pool's trees. ``weight``
+    optionally names an array column with a weight for each train hour.
     """
 
     folder: str
     pool: tuple[str, ...] = PANEL.group
     features: Features = TWO_DAYS_OF_LAGS
     weight: str | None = None
-    n_trees: int = 16
-    max_depth: int = 6
+    n_trees: int = 10
+    max_depth: int = 4
     learning_rate: float = 0.2
     min_leaf_rows: int = 20
     seed: int = 42
@@ -147,53 +174,23 @@ class PooledBoosting(Forecaster):
     def known(self) -> tuple[str, ...]:
         return self.features.known + ((self.weight,) if self.weight else ())
 
-    def training_rows(self, models: DataFrame) -> DataFrame:
-        """Per train hour of series that have their ``model`` column: ``inputs``, ``label`` and ``weight``."""
-        layout, features = Layout(self.keys, "position", "value"), self.features
-        hours = models.select("*", F.posexplode("history").alias("position", "value")).select(
-            *self.keys,
-            "model.*",
-            "position",
-            "value",
-            *[F.col(name)[F.col("position")].alias(name) for name in self.known],
-        )
-        hours = with_running_means(with_lags(hours, features.lags, layout), features.means, layout)
-        scaled = [F.col(name) if name in features.known else F.col(name) / F.col("level") for name in features.names]
-        inputs = F.transform(
-            F.array(*scaled).cast("array<double>"), lambda value: F.when(F.abs(value) < math.inf, value).otherwise(MISSING)
-        )
-        return hours.where(F.col("position") >= features.warm_up).select(
-            *self.keys,
-            "position",
-            "path",
-            inputs.alias("inputs"),
-            (F.col("value") / F.col("level")).alias("label"),
-            # A floor keeps a pool trainable even if closures cover all of its hours.
-            (F.greatest(self.weight, F.lit(1e-6)) if self.weight else F.lit(1.0)).alias("weight"),
-        )
-
     def fit(self, series: DataFrame) -> DataFrame:
-        spark, folder = series.sparkSession, f"{self.folder}/fit-{uuid.uuid4().hex}"
-        level = F.coalesce(F.nullif(array_mean(F.transform("history", lambda value: F.abs(value))), F.lit(0.0)), F.lit(1.0))
-        path = F.concat(F.lit(f"{folder}/pool-"), F.hex(F.xxhash64(F.lit(0), *self.pool)))
-        is_trainable = F.size("history") > self.features.warm_up
-        models = series.withColumn("model", F.when(is_trainable, F.struct(path.alias("path"), level.alias("level"))))
-
-        rows = self.training_rows(models).withColumn("pool", F.substring_index("path", "/", -1)).drop("path")
-        rows_path = run_folder(spark, "training-rows")
-        rows.write.partitionBy("pool").parquet(rows_path)
-        rows = spark.read.schema(rows.schema).parquet(rows_path)
-        pools = sorted(rows.groupBy("pool").count().collect(), key=lambda pool: -pool["count"])
-        concurrently(
-            spark,
-            [partial(self._train, rows.where(F.col("pool") == pool), n, f"{folder}/{pool}") for pool, n in pools],
-        )
+        size = array_mean(F.transform("history", lambda value: F.abs(value)))
+        level = F.coalesce(F.nullifzero(size), F.lit(1.0)).alias("level")
+        folder = f"{self.folder}/fit-{uuid.uuid4().hex}"
+        path = F.concat(F.lit(f"{folder}/pool-"), F.hex(F.xxhash64(F.lit(0), *self.pool))).alias("path")
+        n_rows = F.size("history") - self.features.warm_up
+        models = checkpoint(series.withColumn("model", F.when(n_rows > 0, F.struct(path, level))))
+        pools = models.where(n_rows > 0).groupBy("model.path").agg(F.sum(n_rows).alias("n_rows")).collect()
+        largest_first = sorted(pools, key=lambda pool: -pool.n_rows)
+        concurrently(series.sparkSession, [partial(self._train, models, *pool) for pool in largest_first])
         return models
 
-    def _train(self, rows: DataFrame, n_rows: int, path: str) -> None:
-        # MLlib's seeded choice of bins depends on the layout of rows, so make that depend on the keys alone.
-        order = [*self.keys, "position"]
-        rows = rows.repartition(math.ceil(n_rows / ROWS_PER_TASK), *order).sortWithinPartitions(*order)
+    def _train(self, models: DataFrame, path: str, n_rows: int) -> None:
+        # Every tree level is a job over all tasks, so their number grows slowly until they are full.
+        n_tasks = max(math.isqrt(n_rows // FEWEST_ROWS_PER_TASK), math.ceil(n_rows / MOST_ROWS_PER_TASK))
+        # MLlib's seeded choice of bins depends on the layout of rows, so that must depend on the keys alone.
+        members = models.where(F.col("model.path") == path).repartition(n_tasks, *self.keys)
         booster = GBTRegressor(
             weightCol="weight",
             maxIter=self.n_trees,
@@ -202,10 +199,11 @@ class PooledBoosting(Forecaster):
             minInstancesPerNode=self.min_leaf_rows,
             seed=self.seed,
         )
-        booster.fit(rows.select(array_to_vector("inputs").alias("features"), "label", "weight")).save(path)
+        rows = self.features.training_rows(members.sortWithinPartitions(*self.keys), self.keys, self.weight)
+        booster.fit(rows).save(path)
 
     def _load_forests(self, spark: SparkSession, paths: Sequence[str]) -> dict[str, Record]:
-        """A pool's model has at most ``n_trees * 2 ** (max_depth + 1)`` nodes, however many rows it saw."""
+        """A pool's model has fewer than ``n_trees * 2 ** (max_depth + 1)`` nodes, however many rows it saw."""
         if not paths:
             return {}
         node = F.struct(
@@ -213,16 +211,11 @@ class PooledBoosting(Forecaster):
             F.col("nodeData.split.featureIndex").alias("feature"),
             F.get("nodeData.split.leftCategoriesOrThreshold", 0).alias("threshold"),
         )
-        name = F.regexp_extract(F.col("_metadata.file_path"), r"/(fit-\w+/pool-\w+)/data/", 1).alias("name")
-        trees = (
-            spark.read.parquet(*[f"{path}/data" for path in paths])
-            .select(name, F.col("treeID").alias("tree"), node.alias("node"))
-            .groupBy("name", "tree")
-            .agg(F.collect_list("node").alias("nodes"))
-            .withColumn("weight", F.when(F.col("tree") == 0, 1.0).otherwise(self.learning_rate))
-            .collect()
-        )
-        return {path: _forest([tree for tree in trees if path.endswith(tree.name)]) for path in paths}
+        pool = F.regexp_extract(F.col("_metadata.file_path"), r"/(fit-\w+/pool-\w+)/data/", 1).alias("pool")
+        stored = spark.read.parquet(*[f"{path}/data" for path in paths]).select(pool, "treeID", node.alias("node"))
+        trees = stored.groupBy("pool", F.col("treeID").alias("number")).agg(F.collect_list("node").alias("nodes"))
+        trees = trees.collect()
+        return {path: _forest([own for own in trees if path.endswith(own.pool)], self.learning_rate) for path in paths}
 
     def predict(self, models: DataFrame) -> DataFrame:
         spark = models.sparkSession

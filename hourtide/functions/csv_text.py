@@ -49,6 +49,11 @@ def unquote(field: Column) -> Column:
     return F.when(field.startswith('"'), F.replace(inside, F.lit('""'), F.lit('"'))).otherwise(field)
 
 
+def field_value(field: Column) -> Column:
+    """A field's unquoted text, or null if that is empty."""
+    return F.when(~field.isin("", '""'), unquote(field))
+
+
 def field_texts(fields: Column) -> Column:
     """The unquoted texts in a ``split_line`` result, up to any quote that stays open."""
     return F.transform(F.slice(fields, 1, F.size(fields) - 2), unquote)

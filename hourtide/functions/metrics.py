@@ -14,7 +14,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from hourtide.functions.clock import HOURS_PER_DAY
-from hourtide.functions.numbers import array_mean, array_sum, differences
+from hourtide.functions.numbers import array_sum
 
 Metric = Callable[[Column, Column, Column], Column]
 
@@ -41,7 +41,8 @@ def mean_error(truth: Column, forecast: Column, history: Column) -> Column:
 
 def naive_scale(history: Column | str, season: int = HOURS_PER_DAY) -> Column:
     """The training error of repeating the value one ``season`` earlier; null if no hour has one."""
-    return array_mean(F.transform(differences(history, season), lambda change: F.abs(change)))
+    length = F.greatest(F.size(history) - season, F.lit(0))
+    return _mean_loss(F.slice(history, season + 1, length), F.slice(history, 1, length), F.abs)
 
 
 def scaled_error(season: int = HOURS_PER_DAY) -> Metric:

@@ -16,11 +16,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, DataType, MapType, StringType, StructType
 
-from hourtide.functions.numbers import array_sum, total
+from hourtide.functions.numbers import array_sum, counting, total
 from hourtide.session import checkpoint
 
 ROWS_PER_SALT = 1_000_000
-MAX_HOT_KEYS = 50_000
+KEY_BUCKETS = 65_536
+HASH_TABLE_BYTES_PER_TASK = 64 * 1024**2
 SLOT_BYTES = 8
 
 
@@ -39,17 +40,28 @@ def _bytes(value: Column, data_type: DataType) -> Column:
     return F.coalesce(content, F.lit(0)) + SLOT_BYTES
 
 
-def fits_broadcast(frame: DataFrame) -> bool:
-    """Whether the measured size of ``frame``, which should be checkpointed, allows a broadcast."""
+def _measure(frame: DataFrame) -> int:
+    return frame.agg(total(_bytes(F.struct("*"), frame.schema))).collect()[0][0]
+
+
+def _broadcast_limit(frame: DataFrame) -> int:
     setting = frame.sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold")
     amount, unit = re.fullmatch(r"(-?\d+)([kmgtp]?)b?", setting.strip().lower()).groups()
-    limit = int(amount) * 1024 ** ("kmgtp".index(unit) + 1 if unit else 0)
-    return limit > 0 and frame.agg(total(_bytes(F.struct("*"), frame.schema))).collect()[0][0] <= limit
+    return int(amount) * 1024 ** ("kmgtp".index(unit) + 1 if unit else 0)
 
 
-def broadcast_if_small(frame: DataFrame) -> DataFrame:
-    """``frame`` marked for a broadcast if it fits, else for a shuffle."""
-    return F.broadcast(frame) if fits_broadcast(frame) else frame.hint("merge")
+def fits_broadcast(frame: DataFrame) -> bool:
+    """Whether the measured size of ``frame``, which should be checkpointed, allows a broadcast."""
+    return _measure(frame) <= _broadcast_limit(frame)
+
+
+def shuffled(frame: DataFrame) -> DataFrame:
+    """``frame`` marked for a sort-merge join, for joins in which both sides grow with the data.
+
+    Left to itself Spark may broadcast such a side, because it estimates sizes from compressed files
+    and knows nothing of the arrays and rows that are built from them.
+    """
+    return frame.hint("merge")
 
 
 def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
@@ -60,31 +72,36 @@ def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how:
 
 
 def salted_join(
-    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "left", rows_per_salt: int = ROWS_PER_SALT
+    rows: DataFrame,
+    lookup: DataFrame,
+    keys: Sequence[str],
+    how: str = "left",
+    strategy: str = "merge",
+    rows_per_salt: int = ROWS_PER_SALT,
 ) -> DataFrame:
-    """A shuffle join that splits each hot key of ``rows`` into parts of about ``rows_per_salt`` rows.
+    """A shuffle join that splits the hot keys of ``rows`` over many tasks.
 
-    Only the lookup rows of hot keys are copied. The salt is a hash of the row, so a task that is run
-    again sends every row the same way. The hottest ``MAX_HOT_KEYS`` keys are split, which bounds
-    their broadcast; any others are joined whole.
+    Rows are counted in ``KEY_BUCKETS`` hash buckets of their key, which needs almost no shuffle and
+    bounds the table of hot buckets that is broadcast. A hot bucket is cut into parts of
+    ``rows_per_salt`` rows, or of twice the mean bucket if that is more, and only its lookup rows are
+    copied to each part. The salt is a hash of the row, so a task that is run again sends every row
+    the same way.
     """
-    hot = checkpoint(
-        rows.groupBy(*keys)
-        .agg(F.ceil(F.count("*") / rows_per_salt).alias("_salts"))
-        .where(F.col("_salts") > 1)
-        .orderBy(F.desc("_salts"))
-        .limit(MAX_HOT_KEYS)
+    bucket = F.pmod(F.xxhash64(*[F.col(key).cast(rows.schema[key].dataType) for key in keys]), F.lit(KEY_BUCKETS))
+    counts = checkpoint(rows.groupBy(bucket.alias("_bucket")).count())
+    n_rows, fullest = counts.agg(total("count"), F.max("count")).collect()[0]
+    part_size = max(rows_per_salt, 2 * n_rows / KEY_BUCKETS)
+    if not n_rows or fullest <= part_size:
+        return join_null_safe(rows, lookup.hint(strategy), keys, how)
+
+    hot = F.broadcast(counts.select("_bucket", F.ceil(F.col("count") / part_size).alias("_parts")).where("_parts > 1"))
+    parts = F.coalesce("_parts", F.lit(1))
+    hashable = [rows[index] for index, field in enumerate(rows.schema) if not isinstance(field.dataType, MapType)]
+    split, copies = (
+        side.withColumn("_bucket", bucket).join(hot, "_bucket", "left").withColumn("_salt", salt).drop(*hot.columns)
+        for side, salt in [(rows, F.pmod(F.xxhash64(*hashable), parts)), (lookup, F.explode(counting(0, parts - 1)))]
     )
-    if hot.isEmpty():
-        return join_null_safe(rows, lookup.hint("merge"), keys, how)
-
-    salts = F.coalesce("_salts", F.lit(1))
-    hashable = [field.name for field in rows.schema if not isinstance(field.dataType, MapType)]
-    split = join_null_safe(rows, F.broadcast(hot), keys, "left")
-    split = split.withColumn("_salt", F.pmod(F.xxhash64(*hashable), salts)).drop("_salts")
-    copies = join_null_safe(lookup, F.broadcast(hot), keys, "left")
-    copies = copies.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1))).drop("_salts")
-    return join_null_safe(split, copies.hint("merge"), [*keys, "_salt"], how).drop("_salt")
+    return join_null_safe(split, copies.hint(strategy), [*keys, "_salt"], how).drop("_salt")
 
 
 def attach(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
@@ -98,6 +115,21 @@ def attach(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "
     if not keys:
         return rows.withColumn("_all", lookup.select(F.struct("*")).scalar()).select("*", "_all.*").drop("_all")
     lookup = checkpoint(lookup)
-    if fits_broadcast(lookup):
+    size = _measure(lookup)
+    if size <= _broadcast_limit(lookup):
         return join_null_safe(rows, F.broadcast(lookup), keys, how)
-    return salted_join(rows, lookup, keys, how)
+    # A hash join spares sorting the large side, but needs each task's share of the lookup in memory.
+    per_task = size / int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return salted_join(rows, lookup, keys, how, "shuffle_hash" if per_task <= HASH_TABLE_BYTES_PER_TASK else "merge")
+
+
+def likely_matches(rows: DataFrame, wanted: DataFrame) -> DataFrame:
+    """All ``rows`` that match a row of ``wanted`` in its columns, and possibly others, without a shuffle.
+
+    A cheap filter before an exact join. It broadcasts a 64-bit hash per wanted row if those fit, and
+    otherwise lets every row pass. ``wanted`` should be checkpointed.
+    """
+    key_hash = F.xxhash64(*[F.col(key).cast(rows.schema[key].dataType) for key in wanted.columns])
+    if wanted.count() * SLOT_BYTES > _broadcast_limit(wanted):
+        return rows
+    return rows.join(F.broadcast(wanted.select(key_hash.alias("_hash"))), key_hash == F.col("_hash"), "left_semi")

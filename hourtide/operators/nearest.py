@@ -81,8 +81,8 @@ def nearest_sites(points: DataFrame, sites: DataFrame, site_key: str, leaf_size:
         if candidates.where(F.col("n_sites") > leaf_size).isEmpty():
             break
 
-    leaves = sites.select(_cell(level).alias("cell"), site_key, F.struct(*POSITION).alias("site"))
-    distance = great_circle_km(*map(F.col, POSITION), F.col("site.latitude"), F.col("site.longitude"))
+    leaves = sites.select(_cell(level).alias("cell"), site_key, F.struct(*POSITION).alias("_site"))
+    distance = great_circle_km(*map(F.col, POSITION), F.col("_site.latitude"), F.col("_site.longitude"))
     nearest = F.min(F.struct(distance.alias("distance_km"), site_key)).alias("nearest")
     compared = attach(candidates, leaves, ["cell"], "inner").groupBy(*POSITION).agg(nearest)
     return compared.select(*POSITION, f"nearest.{site_key}", "nearest.distance_km")

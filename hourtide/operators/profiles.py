@@ -12,6 +12,7 @@ from pyspark.sql.types import DoubleType, FloatType
 from hourtide.columns import BOROUGH, FACTS, FARE, MODE, TIER, Roles
 from hourtide.functions.clock import REPORT_PERIODS, Period, date_of, period_label, weekday_name
 from hourtide.functions.numbers import quartiles, total
+from hourtide.operators.joins import fits_broadcast, shuffled
 from hourtide.operators.rollups import station_days, whole_day_total
 from hourtide.operators.selection import tagged_union
 from hourtide.operators.tiers import QUARTILES, TierScheme, station_tiers
@@ -49,10 +50,23 @@ def label_facts(facts: DataFrame, periods: Sequence[Period] = REPORT_PERIODS, ro
     return label_days(facts.withColumns({"date": date_of(roles.time), "hour": F.hour(roles.time)}), periods)
 
 
-def station_week_hours(labelled: DataFrame, by: Sequence[str] = (), roles: Roles = FACTS) -> DataFrame:
-    """Labelled facts summed per station, ``by`` columns, period and hour of the week."""
-    grain = [roles.station, *by, "time_period", "weekday", "hour"]
-    return labelled.groupBy(*grain).agg(total(roles.measure).alias(roles.measure))
+def partial_sums(rows: DataFrame, grain: Sequence[str], roles: Roles = FACTS) -> DataFrame:
+    """The measure summed per ``grain``, nulls kept as values, as a common start for several profiles."""
+    return rows.groupBy(*grain).agg(total(roles.measure).alias(roles.measure))
+
+
+def tier_sums(rows: DataFrame, tiers: DataFrame, grain: Sequence[str], roles: Roles = FACTS) -> DataFrame:
+    """``partial_sums`` per tier and ``grain``.
+
+    The tiers are broadcast if they prove small. Otherwise the rows are first summed per station, so
+    that a hub brings no more rows to the join than any other station.
+    """
+    labels = tiers.select(roles.station, TIER)
+    if fits_broadcast(labels):
+        tiered = rows.join(F.broadcast(labels), roles.station)
+    else:
+        tiered = partial_sums(rows, [roles.station, *grain], roles).join(shuffled(labels), roles.station)
+    return partial_sums(tiered, [TIER, *grain], roles)
 
 
 def demand_profile(labelled: DataFrame, profile: Profile, roles: Roles = FACTS) -> DataFrame:
@@ -62,7 +76,7 @@ def demand_profile(labelled: DataFrame, profile: Profile, roles: Roles = FACTS)
     """
     measure, over = roles.measure, profile.total_over
     columns = ["time_period", *profile.dimensions]
-    sums = labelled.groupBy(*columns).agg(total(measure).alias(measure)).dropna(subset=columns)
+    sums = partial_sums(labelled, columns, roles).dropna(subset=columns)
     if over:
         grouping_sets = [columns, [name for name in columns if name != over]]
         sums = sums.groupingSets(grouping_sets, *columns).agg(

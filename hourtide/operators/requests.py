@@ -11,14 +11,14 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hourtide.columns import FACTS, TEST_FLAG, Layout, Roles
+from hourtide.columns import FACTS, Layout, Roles
 from hourtide.functions.clock import HOURS_PER_DAY, date_of
 from hourtide.functions.numbers import counting
 from hourtide.operators.checks import fail_if_any
-from hourtide.operators.joins import attach
-from hourtide.operators.panel import DEFAULT_TEST_DAYS, fill_gaps, flag_test_hours, is_reversed, leaves_no_training
-from hourtide.operators.rollups import station_hours
-from hourtide.operators.series import pack
+from hourtide.operators.joins import attach, likely_matches
+from hourtide.operators.panel import DEFAULT_TEST_DAYS, is_reversed, leaves_no_training
+from hourtide.operators.rollups import day_arrays
+from hourtide.operators.series import chain_days, unpack, with_zeros
 from hourtide.session import checkpoint
 
 REQUEST = "request_id"
@@ -76,29 +76,30 @@ class RequestBatch:
         """The requests whose test leaves nothing to train on."""
         return self.requests.where(leaves_no_training()).select(REQUEST)
 
-    def series(self, always_fill: bool = False) -> DataFrame:
-        """The hourly series of all accepted requests, zero-filled as each asks or, with ``always_fill``, regardless.
+    def _packed(self) -> DataFrame:
+        """The series of all accepted requests, not yet zero-filled.
 
-        Requests meet station-hours on station and date, so a popular station is spread over its
-        dates and no request is paired with an hour outside its range.
+        Requests meet the facts on station and date, a whole day at a time. A popular station is
+        thus spread over its dates, and no request is paired with an hour outside its range.
         """
-        layout, station = self.layout, self.roles.station
         first, last = F.greatest("start_date", "first_date"), F.least("end_date", "last_date")
-        days = (
+        wanted_days = (
             self.entries.join(self.refusals().select(REQUEST).distinct(), REQUEST, "left_anti")
             .where(first <= last)
             .withColumn("date", F.explode(F.sequence(first, last)))
-            .drop("first_date", "last_date")
         )
-        hours = station_hours(self.facts, roles=self.roles).withColumn("date", date_of(layout.time))
-        observed = hours.join(days, [station, "date"]).drop("date")
-        filled = fill_gaps(observed, layout, constant=("start_date", "end_date", "test_len", "add_zeros"))
-        wanted = filled if always_fill else filled.where(F.col("add_zeros") | ~F.col("added"))
-        return flag_test_hours(wanted, layout.time).select(*layout.keys, layout.time, layout.value, TEST_FLAG)
+        facts = likely_matches(self.facts, self.entries.select(self.roles.station))
+        days = attach(wanted_days, day_arrays(facts, self.roles), [self.roles.station, "date"], "inner")
+        return chain_days(days, self.layout, constant=["add_zeros"])
+
+    def series(self) -> DataFrame:
+        """The hourly series of all accepted requests, zero-filled where they ask for it, test hours flagged."""
+        value, hours = self.layout.value, unpack(self._packed(), self.layout, constant=["add_zeros"])
+        return hours.where(F.col("add_zeros") | F.col(value).isNotNull()).fillna({value: 0}).drop("add_zeros")
 
     def forecast_inputs(self, min_train: int = HOURS_PER_DAY) -> DataFrame:
-        """The packed series that have ``min_train`` train hours, with the ``steps`` that their request asks for."""
-        series = pack(self.series(always_fill=True), self.layout).where(F.col("n_train") >= min_train)
+        """The zero-filled packed series that have ``min_train`` train hours, with the ``steps`` requested."""
+        series = with_zeros(self._packed()).where(F.col("n_train") >= min_train).drop("held_out", "add_zeros")
         asked = F.array_distinct(F.filter("horizon_steps", lambda step: step > 0)).cast("array<long>")
-        series = series.drop("held_out").join(self.requests.select(REQUEST, asked.alias("steps")), REQUEST)
+        series = series.join(self.requests.select(REQUEST, asked.alias("steps")), REQUEST, "left")
         return series.withColumn("steps", F.coalesce("steps", counting(1, F.col("n_test"))))

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from hourtide.columns import FARE, MEASURE, PAYMENT, STATION, TIME
 from hourtide.functions.clock import date_of
 from hourtide.functions.numbers import total
-from hourtide.operators.joins import attach, join_null_safe
+from hourtide.operators.joins import join_null_safe, likely_matches, shuffled
 from hourtide.operators.rollups import station_days
 from hourtide.operators.selection import best_rows
 
@@ -48,7 +48,7 @@ def changed_points(stored: DataFrame, winning: DataFrame) -> DataFrame:
     """The new state of the data points for which ``winning`` holds something newer than ``stored`` does."""
     applied = stored.select(*POINT, "exported", F.struct(*PRECEDENCE).alias("applied"))
     is_newer = F.col("applied.revision_id").isNull() | (F.struct(*PRECEDENCE) > F.col("applied"))
-    return join_null_safe(winning, applied, POINT, "left").where(is_newer).drop("applied")
+    return join_null_safe(winning, shuffled(applied), POINT, "left").where(is_newer).drop("applied")
 
 
 def with_origin(points: DataFrame) -> DataFrame:
@@ -69,15 +69,18 @@ def revised_days(stored: DataFrame, facts: DataFrame, winning: DataFrame) -> Dat
     A day's new total is its exported one, less the rows that are restated, plus their restatements.
     Only the restated rows are regrouped, and applying the result twice changes nothing.
     """
-    restated = attach(facts.select(*POINT, MEASURE), winning.select(*POINT), POINT, "left_semi")
-    removed = station_days(restated, {"n_removed": F.count("*")}).withColumnRenamed(MEASURE, "removed")
+    revised = winning.select(*POINT)
+    points = likely_matches(facts, revised).groupBy(*POINT).agg(F.sum(MEASURE).alias(MEASURE), F.count("*").alias("n"))
+    restated = join_null_safe(points, shuffled(revised), POINT, "left_semi")
+    removed = station_days(restated, {"n_removed": F.sum("n")}).withColumnRenamed(MEASURE, "removed")
     stands = ~F.col("withdrawn")
     added = winning.groupBy(STATION, date_of(TIME).alias("date")).agg(
         total(F.when(stands, F.col(MEASURE))).alias("added"),
         F.bool_or(stands).alias("any_stands"),
         F.count("*").alias("n_revised_keys"),
     )
-    days = added.join(stored.select(*DAY, "old_ridership", "n_rows"), DAY, "left").join(removed, DAY, "left")
+    exported = stored.select(*DAY, "old_ridership", "n_rows")
+    days = added.join(shuffled(exported), DAY, "left").join(shuffled(removed), DAY, "left")
     remains = F.col("any_stands") | (F.col("n_rows") > F.col("n_removed"))
     new_total = F.when(remains, F.zeroifnull("old_ridership") - F.col("removed") + F.col("added"))
     return days.fillna(0, ["n_rows", "n_removed", "removed"]).select(

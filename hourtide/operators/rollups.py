@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from hourtide.columns import FACTS, Roles, require_columns
-from hourtide.functions.clock import date_of, weekday_name
+from hourtide.functions.clock import HOURS_PER_DAY, date_of, weekday_name
 from hourtide.functions.numbers import total
 from hourtide.operators.joins import attach
 
@@ -76,6 +76,17 @@ def station_days(
     )
 
 
+def day_arrays(facts: DataFrame, roles: Roles = FACTS) -> DataFrame:
+    """One row per station and ``date`` with rows, its 24 hourly sums in the array ``hours``; null marks no row.
+
+    These are the sums of ``station_hours`` in a 24th of the rows, which makes them far cheaper to shuffle.
+    """
+    require_columns(facts, [roles.station, roles.time, roles.measure], "facts")
+    parts = {"date": date_of(roles.time), "_hour": F.hour(roles.time), "_value": F.zeroifnull(roles.measure)}
+    sums = ", ".join(f"sum(_value) FILTER (WHERE _hour = {hour})" for hour in range(HOURS_PER_DAY))
+    return facts.withColumns(parts).groupBy(roles.station, "date").agg(F.expr(f"array({sums})").alias("hours"))
+
+
 def whole_day_total(roles: Roles = FACTS) -> Column:
     """On ``station_days`` split by further columns: the station's total over all parts of that day."""
     return F.sum(roles.measure).over(Window.partitionBy(roles.station, "date"))

@@ -19,8 +19,10 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hourtide.columns import PANEL, TEST_FLAG, Layout, require_columns
-from hourtide.functions.clock import HOURS_PER_WEEK, add_hours, hours_between
+from hourtide.columns import FACTS, PANEL, PERIOD, TEST_FLAG, Layout, Roles, require_columns
+from hourtide.functions.clock import HOURS_PER_DAY, HOURS_PER_WEEK, add_hours, hours_between, midnight
+from hourtide.operators.panel import assign_windows, near_windows
+from hourtide.operators.rollups import day_arrays
 
 MIN_TRAIN_HOURS = HOURS_PER_WEEK
 SERIES_PER_TASK = 2_000
@@ -46,17 +48,69 @@ def pack(panel: DataFrame, layout: Layout = PANEL, known: Sequence[str] = ()) ->
     return series.withColumns({**parts, **{name: F.col("_hours")[name] for name in known}}).drop("_hours")
 
 
+def chain_days(days: DataFrame, layout: Layout, constant: Sequence[str] = ()) -> DataFrame:
+    """Pack series from their ``day_arrays`` rows, which also carry each series' ``end_date`` and ``test_len``.
+
+    A series runs from its first to its last hour with rows. Hours without rows are null, until
+    ``with_zeros`` fills them. The ``constant`` columns describe whole series and are kept.
+    """
+    series = days.groupBy(*layout.keys).agg(
+        F.sort_array(F.collect_list(F.struct("date", "hours"))).alias("_days"),
+        *[F.first(name).alias(name) for name in ("end_date", "test_len", *constant)],
+    )
+
+    def after_gap(day: Column, index: Column) -> Column:
+        absent_days = F.zeroifnull(F.datediff(day.date, F.get("_days", index - 1).date) - 1)
+        return F.concat(F.array_repeat(F.lit(None), absent_days * HOURS_PER_DAY), day.hours)
+
+    def leading_nulls(hours: Column) -> Column:
+        return F.array_position(F.transform(hours, lambda value: value.isNotNull()), True) - 1
+
+    first_day, last_day = F.element_at("_days", 1), F.element_at("_days", -1)
+    chained = series.withColumns(
+        {
+            "_hours": F.flatten(F.transform("_days", after_gap)),
+            "_start": leading_nulls(first_day.hours),
+            "_spare": leading_nulls(F.reverse(last_day.hours)),
+            "_first_date": first_day.date,
+        }
+    )
+    start, end = F.col("_start"), F.size("_hours") - F.col("_spare")
+    train_days = F.datediff("end_date", "_first_date").cast("long") - F.col("test_len")
+    split = F.greatest(F.least(train_days * HOURS_PER_DAY, end), start)
+    return chained.select(
+        *layout.keys,
+        add_hours(midnight("_first_date"), start).alias("first_hour"),
+        (split - start).alias("n_train"),
+        (end - split).alias("n_test"),
+        F.slice("_hours", start + 1, split - start).alias("history"),
+        F.slice("_hours", split + 1, end - split).alias("held_out"),
+        *constant,
+    )
+
+
+def with_zeros(series: DataFrame) -> DataFrame:
+    """Packed series with 0 in their hours without rows."""
+    return series.withColumns({name: F.transform(name, F.zeroifnull) for name in ("history", "held_out")})
+
+
+def window_series(facts: DataFrame, windows: DataFrame, roles: Roles = FACTS) -> DataFrame:
+    """The series of ``build_panel``, packed. Only whole station-days are shuffled on the way, never single hours."""
+    days = assign_windows(day_arrays(near_windows(facts, windows, roles.time), roles), windows, "date")
+    return with_zeros(chain_days(days, roles.layout(PERIOD)))
+
+
 def hour_at(position: Column) -> Column:
     """The start of a packed series' hour at 0-based ``position``, which may lie past its end."""
     return add_hours("first_hour", position)
 
 
-def unpack(series: DataFrame, layout: Layout = PANEL) -> DataFrame:
-    """The panel of packed ``series``."""
+def unpack(series: DataFrame, layout: Layout = PANEL, constant: Sequence[str] = ()) -> DataFrame:
+    """The panel of packed ``series``, with their ``constant`` columns on every hour."""
     hours = series.select("*", F.posexplode(F.concat("history", "held_out")).alias("_position", layout.value))
     position = F.col("_position")
-    is_test = (position >= F.col("n_train")).cast("int")
-    return hours.select(*layout.keys, hour_at(position).alias(layout.time), layout.value, is_test.alias(TEST_FLAG))
+    is_test = (position >= F.col("n_train")).cast("int").alias(TEST_FLAG)
+    return hours.select(*layout.keys, hour_at(position).alias(layout.time), layout.value, is_test, *constant)
 
 
 def exclusion_reason(min_train: int = MIN_TRAIN_HOURS) -> Column:

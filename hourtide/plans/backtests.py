@@ -10,15 +10,15 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from dataclasses import replace
 
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hourtide.columns import BOROUGH, PANEL, PERIOD, STATION, Layout
 from hourtide.forecasting.additive import AdditiveSeasonal
 from hourtide.forecasting.arima import SARIMA
-from hourtide.forecasting.backtest import Backtest, compare_models
+from hourtide.forecasting.backtest import Backtest, compare_models, forecast_rows
 from hourtide.forecasting.base import Forecaster
 from hourtide.forecasting.naive import SeasonalNaive
 from hourtide.forecasting.pooled import Features, PooledBoosting
@@ -28,9 +28,9 @@ from hourtide.operators.closures import with_closures
 from hourtide.operators.clustering import CLUSTER, cluster_series
 from hourtide.operators.context import WEATHER_MEASURES, with_weather
 from hourtide.operators.features import RUNNING_MEAN_HOURS, with_calendar_features
-from hourtide.operators.panel import build_panel
+from hourtide.operators.joins import attach, shuffled
 from hourtide.operators.scoring import side_by_side
-from hourtide.operators.series import pack, spread_evenly, testable
+from hourtide.operators.series import pack, spread_evenly, testable, unpack, window_series
 from hourtide.operators.stations import first_values
 from hourtide.session import checkpoint, concurrently
 from hourtide.sources.store import Output, table_name
@@ -41,6 +41,7 @@ SAMPLE_COHORT = "Sample"
 COHORT_LAYOUT = Layout(("cohort", STATION))
 CONTEXT_FEATURES = Features(
     lags=(1, 2, 3, 23, 24, 25, 48, 168),
+    anchor=(24, 168),
     means=RUNNING_MEAN_HOURS,
     known=("weekday", "hour", "days_to_holiday", *WEATHER_MEASURES),
 )
@@ -48,7 +49,7 @@ CONTEXT_FEATURES = Features(
 
 def packed_panel(facts: DataFrame, windows: DataFrame) -> DataFrame:
     """The checkpointed packed series of all stations in all ``windows``."""
-    return checkpoint(pack(build_panel(facts, windows)))
+    return checkpoint(window_series(facts, windows))
 
 
 def error_columns(labels: Sequence[str]) -> dict[str, str]:
@@ -101,7 +102,7 @@ def backtest_stored_models(series: DataFrame, forecaster: Forecaster, output: Ou
     """Forecast with the models that ``train_models`` left in ``output``, without fitting anything."""
     keys, stored = list(layout.keys), output.read("models")
     models = stored.select(*keys, F.struct(*stored.drop(*keys, "n_train").columns).alias("model"))
-    test = Backtest.run(series.join(models, keys, "left"), forecaster.predict, layout)
+    test = Backtest.run(series.join(shuffled(models), keys, "left"), forecaster.predict, layout)
     return output.publish_all(
         forecasts=test.forecasts(), fits=test.fits(), errors=test.errors(), left_out=test.left_out()
     )
@@ -127,7 +128,7 @@ def cohort_backtest(
     ``series`` are those of a single window. Also writes ``errors_by_cohort``, with a column per cohort.
     """
     cohorts = members.select("cohort", STATION).union(sample.select(F.lit(SAMPLE_COHORT), STATION)).distinct()
-    cohort_series = checkpoint(series.drop(PERIOD).join(cohorts, STATION))
+    cohort_series = checkpoint(attach(series.drop(PERIOD), cohorts, [STATION], "inner"))
     tables = tuned_backtest(cohort_series, search, output, COHORT_LAYOUT)
     labels = [*sorted(cohort for (cohort,) in members.select("cohort").distinct().collect()), SAMPLE_COHORT]
     wide = side_by_side(tables["errors"], [STATION], error_columns(labels), run="cohort").drop("in_first_period")
@@ -146,6 +147,18 @@ def model_comparison(
     return compare_models(*[tables["errors"] for tables in concurrently(output.spark, runs)])
 
 
+def forecast_ahead(
+    series: DataFrame, forecaster: Forecaster, steps: Sequence[int], output: Output, layout: Layout = PANEL
+) -> DataFrame:
+    """Train on all hours of each series, test hours too, and write and return ``outlook``: the ``steps`` after them."""
+    if not steps or min(steps) < 1:
+        raise ValueError("Steps count the hours after a series' end, from 1")
+    whole = {"history": F.concat("history", "held_out"), "n_train": F.col("n_train") + F.col("n_test")}
+    wanted = spread_evenly(series).withColumns(whole).drop("held_out").withColumn("steps", F.lit(np.array(steps)))
+    rows = forecast_rows(forecaster.forecast(wanted), layout)
+    return output.publish("outlook", rows.select(*layout.keys, "step", layout.time, "forecast"))
+
+
 def pooled_backtest(series: DataFrame, output: Output, **settings) -> Tables:
     """Backtest one boosted model per window, kept under ``trees``. ``settings`` are those of ``PooledBoosting``."""
     return backtest(series, PooledBoosting(f"{output.path}/trees", **settings), output)
@@ -173,10 +186,11 @@ def featured_backtest(
     A station's weather is that of the first borough it is reported in.
     """
     boroughs = first_values(facts.where(F.col(BOROUGH).isNotNull()), [STATION], [BOROUGH])
-    panel = with_calendar_features(build_panel(facts, windows), holidays)
+    panel = with_calendar_features(unpack(window_series(facts, windows)), holidays)
     panel = with_weather(with_closures(panel, closures).join(boroughs, STATION, "left"), readings)
-    forecaster = PooledBoosting(f"{output.path}/trees", features=CONTEXT_FEATURES, weight="sample_weight")
-    forecaster = replace(forecaster, **settings)
+    # Weekday and hour act together, which takes deeper trees than lags alone.
+    settings = {"features": CONTEXT_FEATURES, "weight": "sample_weight", "max_depth": 6, "n_trees": 8, **settings}
+    forecaster = PooledBoosting(f"{output.path}/trees", **settings)
     return backtest(checkpoint(pack(panel, known=forecaster.known)), forecaster, output)
 
 
@@ -188,5 +202,5 @@ def additive_backtest(
     forecaster: AdditiveSeasonal = AdditiveSeasonal(),
 ) -> Tables:
     """Backtest the additive model of trend, cycles and holidays."""
-    panel = with_calendar_features(build_panel(facts, windows), holidays)
+    panel = with_calendar_features(unpack(window_series(facts, windows)), holidays)
     return backtest(checkpoint(pack(panel, known=forecaster.known)), forecaster, output)

@@ -8,16 +8,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hourtide.columns import PANEL, STATION
-from hourtide.operators.panel import build_panel
 from hourtide.operators.scoring import MODEL, PRODUCTION, TARGET, ScoredForecasts
 from hourtide.operators.selection import on_dates
-from hourtide.operators.series import pack
+from hourtide.operators.series import window_series
 from hourtide.sources.store import Output
 
 
 def score_log(facts: DataFrame, windows: DataFrame, issued: DataFrame) -> ScoredForecasts:
     """Match a log of issued forecasts with the test hours of the study windows."""
-    return ScoredForecasts.match(issued, pack(build_panel(facts, windows)), windows)
+    return ScoredForecasts.match(issued, window_series(facts, windows), windows)
 
 
 def monitor_forecasts(

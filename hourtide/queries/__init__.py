@@ -6,3 +6,24 @@ an optional ``output`` folder, and otherwise use a new one in the cluster's shar
 Where plain SQL can state a query's result, a constant beside it does, in DuckDB's dialect and by the
 most direct method. The tests compare the two.
 """
+
+from __future__ import annotations
+
+import importlib
+import inspect
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame
+
+TOPICS = ("loading", "overview", "demand", "gaps", "cohorts", "panels", "context", "diagnostics", "scoring", "forecasts")
+
+
+def catalog() -> dict[str, Callable[..., DataFrame]]:
+    """All queries by name, topic by topic."""
+    modules = [importlib.import_module(f"{__name__}.{topic}") for topic in TOPICS]
+    return {
+        name: member
+        for module in modules
+        for name, member in vars(module).items()
+        if inspect.isfunction(member) and member.__module__ == module.__name__ and not name.startswith("_")
+    }

@@ -16,7 +16,7 @@ from hourtide.sources.tables import read_table
 
 def closure_sample_weights(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every series-hour weighted by the share of it that was free of closures, for retraining."""
-    panel = inputs.panel(spark, data_dir).drop(TEST_FLAG, "added")
+    panel = inputs.panel(spark, data_dir).drop(TEST_FLAG)
     return with_closures(panel, read_table(spark, data_dir, "station_closures"))
 
 

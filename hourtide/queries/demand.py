@@ -4,8 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from hourtide.columns import STATION
-from hourtide.operators.profiles import STUDY_PROFILES, demand_profile, label_days, label_facts, station_week_hours
+from hourtide.operators.profiles import STUDY_PROFILES, demand_profile, label_days, label_facts, tier_sums
 from hourtide.operators.rollups import station_days
 from hourtide.operators.tiers import station_tiers
 from hourtide.plans import reports
@@ -31,7 +30,7 @@ SELECT time_period, 'total', true, {listed}, sum(riders)::BIGINT FROM kept GROUP
 
 def _by_tier_and_day(spark: SparkSession, data_dir: str, profile: str) -> DataFrame:
     days = checkpoint(station_days(inputs.facts(spark, data_dir)))
-    return demand_profile(label_days(days).join(station_tiers(days), STATION), STUDY_PROFILES[profile])
+    return demand_profile(label_days(tier_sums(days, station_tiers(days), ["date"])), STUDY_PROFILES[profile])
 
 
 def _by_tier_sql(*dimensions: str) -> str:
@@ -92,8 +91,8 @@ TIER_DAILY_PROFILE_SQL = _by_tier_sql("date")
 
 def tier_hour_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Riders per period, volume tier, weekday and hour."""
-    hours = station_week_hours(label_facts(inputs.facts(spark, data_dir)))
-    return demand_profile(hours.join(inputs.tiers(spark, data_dir), STATION), STUDY_PROFILES["tier_hour_profile"])
+    hours = tier_sums(label_facts(inputs.facts(spark, data_dir)), inputs.tiers(spark, data_dir), ["date", "hour"])
+    return demand_profile(label_days(hours), STUDY_PROFILES["tier_hour_profile"])
 
 
 TIER_HOUR_PROFILE_SQL = _by_tier_sql("weekday", "hour", "weekday_name")

@@ -6,6 +6,8 @@ writes its models, fits, forecasts, errors and the series left out (see ``plans.
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,9 +17,10 @@ from hourtide.forecasting.backtest import Backtest
 from hourtide.forecasting.naive import SeasonalNaive
 from hourtide.forecasting.recursive import LeastSquares, Recursive
 from hourtide.forecasting.trees import BoostedTrees
-from hourtide.forecasting.tuning import boosted_search, linear_search
-from hourtide.functions.clock import HOURS_PER_DAY
+from hourtide.forecasting.tuning import LAG_WINDOWS, GridSearch, boosted_search, linear_search
+from hourtide.functions.clock import HOURS_PER_DAY, HOURS_PER_WEEK
 from hourtide.operators import clustering, scoring
+from hourtide.operators.diagnostics import ljung_box
 from hourtide.operators.series import spread_evenly, testable, unpack
 from hourtide.operators.stations import tier_sample
 from hourtide.operators.tiers import station_tiers
@@ -81,6 +84,46 @@ SELECT period_id, station_complex_id, transit_timestamp, 'prediction', error_typ
 """
 
 
+def forecast_panel(spark: SparkSession, data_dir: str, output: str | None = None, days: int = 14) -> DataFrame:
+    """The outlook for the ``days`` after each series' end, by repeating its last week; written as ``outlook``."""
+    folder, steps = Output.for_job(spark, "forecast_panel", output), range(1, days * HOURS_PER_DAY + 1)
+    return backtests.forecast_ahead(inputs.series(spark, data_dir), SeasonalNaive(HOURS_PER_WEEK), steps, folder)
+
+
+FORECAST_PANEL_SQL = f"""
+WITH {PANEL_CTES}
+SELECT period_id, station_complex_id, date_diff('hour', last_hour, transit_timestamp) + shift AS step,
+    transit_timestamp + to_hours(shift) AS transit_timestamp, ridership AS forecast
+FROM panel JOIN spans USING (period_id, station_complex_id), (VALUES (168), (336)) shifts(shift)
+WHERE n_train + n_test >= 168 AND date_diff('hour', transit_timestamp, last_hour) < 168
+"""
+
+
+def grid_search(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Which earlier hour best predicts the next: each season of the naive forecaster, scored on hourly folds."""
+    search = GridSearch(SeasonalNaive, {"season": (1, *LAG_WINDOWS, HOURS_PER_WEEK)})
+    scores = backtests.tune(inputs.series(spark, data_dir), search, Output.for_job(spark, "grid_search", output))
+    return scores.drop("candidate")
+
+
+GRID_SEARCH_SQL = f"""
+WITH {PANEL_CTES},
+folds AS (
+    SELECT period_id, station_complex_id, t, ridership, avg(abs(ridership - day_before)) OVER earlier AS fold_scale
+    FROM numbered JOIN testable USING (period_id, station_complex_id) WHERE test_ind = 0
+    WINDOW earlier AS (
+        PARTITION BY period_id, station_complex_id ORDER BY t ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)
+    QUALIFY t > min(n_train) OVER (PARTITION BY period_id) * 7 // 10 AND fold_scale > 0),
+tried AS (SELECT *, unnest([1, 2, 4, 6, 8, 10, 24, 36, 48, 168]) AS season FROM folds),
+scores AS (
+    SELECT f.period_id, season, count(*) AS n_scores, avg(abs(f.ridership - n.ridership) / fold_scale) AS mean_error
+    FROM tried f JOIN numbered n
+        ON n.period_id = f.period_id AND n.station_complex_id = f.station_complex_id AND n.t = f.t - season
+    GROUP BY ALL)
+SELECT *, row_number() OVER (PARTITION BY period_id ORDER BY mean_error, season) = 1 AS is_best FROM scores
+"""
+
+
 def recursive_linear_forecast(
     spark: SparkSession, data_dir: str, output: str | None = None, window_length: int = HOURS_PER_DAY
 ) -> DataFrame:
@@ -119,6 +162,23 @@ def sarima_backtest(spark: SparkSession, data_dir: str, output: str | None = Non
     return _rounded(tables)
 
 
+def auto_arima(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Per-series errors of the baseline when it models hour-to-hour changes instead of levels."""
+    folder = Output.for_job(spark, "auto_arima", output)
+    return backtests.backtest(inputs.series(spark, data_dir), replace(ARIMA, d=1), folder)["errors"]
+
+
+def auto_sarima(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Per-series errors of the seasonal model when it models changes from the day before instead of levels."""
+    folder = Output.for_job(spark, "auto_sarima", output)
+    return backtests.backtest(inputs.series(spark, data_dir), replace(SARIMA, seasonal_d=1), folder)["errors"]
+
+
+def residual_diagnostics(spark: SparkSession, data_dir: str, lags: int = HOURS_PER_DAY) -> DataFrame:
+    """Whether each series' seasonal ARMA model leaves a pattern in its errors, by the Ljung-Box test."""
+    return ljung_box(Backtest.run(inputs.series(spark, data_dir), SARIMA).residuals(), lags)
+
+
 def boosted_forecast(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Boosted trees on 24 lags are trained and stored per series; the forecasts come from the stored models."""
     folder, series = Output.for_job(spark, "boosted_forecast", output), inputs.series(spark, data_dir)

@@ -4,8 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from hourtide.operators.panel import build_panel
 from hourtide.operators.rollups import station_days
+from hourtide.operators.series import unpack, window_series
 from hourtide.operators.tiers import station_tiers
 from hourtide.plans.backtests import packed_panel
 from hourtide.sources.tables import read_table
@@ -66,9 +66,9 @@ tiers AS (
 TIERS_CTES = f"{FACTS_CTES}, {TIERS_OF_DAYS_CTES}"
 
 
-def panel(spark: SparkSession, data_dir: str, **options) -> DataFrame:
-    """The gap-free hourly series of all stations in all study windows; ``options`` as in ``build_panel``."""
-    return build_panel(facts(spark, data_dir), windows(spark, data_dir), **options)
+def panel(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The gap-free hourly series of all stations in all study windows."""
+    return unpack(window_series(facts(spark, data_dir), windows(spark, data_dir)))
 
 
 def series(spark: SparkSession, data_dir: str) -> DataFrame:

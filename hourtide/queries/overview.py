@@ -7,13 +7,15 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hourtide.columns import BOROUGH, FARE, MEASURE, ROW_ORDER, STATION, STATION_NAME, TIME
+from hourtide.columns import BOROUGH, FARE, MEASURE, ROW_ORDER, STATION, STATION_NAME, TIER, TIME
 from hourtide.functions.clock import period_label, week_key, weekend_flag
 from hourtide.operators import estimates, profiles, rollups
+from hourtide.operators.quantiles import with_rank
 from hourtide.operators.selection import first_rows, time_slice
 from hourtide.operators.stations import tier_sample
 from hourtide.queries import inputs
 from hourtide.queries.inputs import FACTS_CTES, TIERS_CTES
+from hourtide.session import checkpoint
 
 OVERVIEW_WEEK_START = dt.datetime(2023, 1, 23, 1)
 HOURLY_ATTRIBUTES = {BOROUGH: (BOROUGH, "first"), "mean_transfers": ("transfers", "mean")}
@@ -28,8 +30,8 @@ COLUMN_PROFILE_SQL = """
 WITH described AS (SELECT column_name, column_type, row_number() OVER () AS position FROM (DESCRIBE hourly_ridership)),
 counts AS (
     UNPIVOT (SELECT count(COLUMNS(*)) FROM (
-        SELECT * REPLACE (nullif(latitude, 'nan') AS latitude, nullif(longitude, 'nan') AS longitude,
-            nullif(counties, 'nan') AS counties)
+        SELECT * REPLACE (if(isnan(latitude), NULL, latitude) AS latitude,
+            if(isnan(longitude), NULL, longitude) AS longitude, if(isnan(counties), NULL, counties) AS counties)
         FROM hourly_ridership))
     ON COLUMNS(*) INTO NAME column_name VALUE non_null)
 SELECT column_name, position::INT AS position,
@@ -101,6 +103,18 @@ FROM facts GROUP BY station_complex_id, hour_start
 """
 
 
+def tier_edges(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The exact edges of each volume tier that has stations, with its numbers of stations and station-days."""
+    tiers = inputs.tiers(spark, data_dir).groupBy(TIER, "quant_lo", "quant_hi")
+    return tiers.agg(F.count("*").alias("n_stations"), F.sum("n_days").alias("n_days"))
+
+
+TIER_EDGES_SQL = f"""
+WITH {TIERS_CTES}
+SELECT quant_group, quant_lo, quant_hi, count(*) AS n_stations, sum(n_days)::BIGINT AS n_days FROM tiers GROUP BY ALL
+"""
+
+
 def stations_per_tier(spark: SparkSession, data_dir: str) -> DataFrame:
     """The number of stations of each volume tier in each borough."""
     return profiles.stations_per_tier(inputs.facts(spark, data_dir))
@@ -142,6 +156,19 @@ FROM (
 """
 
 
+def ranked_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every station's total riders and its rank by them, which ties share."""
+    totals = checkpoint(profiles.partial_sums(inputs.facts(spark, data_dir), [STATION]))
+    return with_rank(totals, MEASURE, "ridership_rank")
+
+
+RANKED_TOTALS_SQL = f"""
+WITH {FACTS_CTES}
+SELECT station_complex_id, sum(riders)::BIGINT AS ridership, rank() OVER (ORDER BY sum(riders) DESC) AS ridership_rank
+FROM facts GROUP BY station_complex_id
+"""
+
+
 def fare_class_popularity(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many rows each fare class has in each borough, the most frequent marked."""
     return profiles.category_popularity(inputs.facts(spark, data_dir), BOROUGH, FARE)

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from hourtide.columns import TEST_FLAG
 from hourtide.functions.clock import HOURS_PER_DAY
 from hourtide.operators import features, shape
+from hourtide.operators.panel import build_panel
 from hourtide.operators.requests import RequestBatch
 from hourtide.operators.series import testable
 from hourtide.plans import panels
@@ -66,9 +67,27 @@ def prepare_panel(spark: SparkSession, data_dir: str, output: str | None = None,
 PREPARE_PANEL_SQL = f"WITH {PANEL_CTES} FROM panel"
 
 
+def fill_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The panel with every series padded to its whole window, so that all of a window's tests are equally long."""
+    return build_panel(inputs.facts(spark, data_dir), inputs.windows(spark, data_dir), pad=True)
+
+
+FILL_GAPS_SQL = f"""
+WITH {PANEL_CTES},
+padded AS (
+    SELECT period_id, station_complex_id, end_date - test_len AS test_start,
+        unnest(range(start_date::TIMESTAMP, (end_date + 1)::TIMESTAMP, INTERVAL 1 HOUR)) AS transit_timestamp
+    FROM spans JOIN study_windows USING (period_id))
+SELECT period_id, station_complex_id, transit_timestamp, coalesce(riders, 0) AS ridership,
+    (transit_timestamp >= test_start)::INT AS test_ind, riders IS NULL AS added
+FROM padded LEFT JOIN window_hours USING (period_id, station_complex_id, transit_timestamp)
+"""
+
+
 def forward_fill_attributes(spark: SparkSession, data_dir: str, carry: bool = True) -> DataFrame:
     """The panel with each hour's borough and mean transfers, their last known values carried into gaps."""
-    return inputs.panel(spark, data_dir, extras=HOURLY_ATTRIBUTES, carry=carry).drop(TEST_FLAG)
+    facts, windows = inputs.facts(spark, data_dir), inputs.windows(spark, data_dir)
+    return build_panel(facts, windows, extras=HOURLY_ATTRIBUTES, carry=carry).drop(TEST_FLAG)
 
 
 FORWARD_FILL_ATTRIBUTES_SQL = f"""
@@ -153,7 +172,7 @@ FROM numbered WHERE test_ind = 0 {SERIES_WINDOW} QUALIFY t > 24
 
 def forecast_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every series-hour with weekday, hour, days to the next holiday, and running means of past riders."""
-    panel = inputs.panel(spark, data_dir).drop("added")
+    panel = inputs.panel(spark, data_dir)
     return features.with_running_means(features.with_calendar_features(panel, read_table(spark, data_dir, "holidays")))
 
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from hourtide.columns import STATION
+from hourtide.functions.metrics import DAILY_SCALED_ERROR, mean_absolute_error, root_mean_squared_error
 from hourtide.operators.scoring import MODEL, ScoredForecasts, side_by_side
 from hourtide.plans import monitoring
 from hourtide.queries.inputs import PANEL_CTES
@@ -66,6 +67,20 @@ FROM ({SCORE_FORECASTS_SQL}) WHERE period_id IN ('Mar 22', 'Feb 23', 'Jan 24') G
 """
 
 
+def grouped_errors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The logged forecasts under several metrics at once, per model, window and station."""
+    metrics = {"mae": mean_absolute_error, "rmse": root_mean_squared_error, "mase": DAILY_SCALED_ERROR}
+    return _scored(spark, data_dir).measure(metrics)
+
+
+GROUPED_ERRORS_SQL = f"""
+WITH {SCORED_CTES}
+SELECT model_name, period_id, station_complex_id, avg(abs(miss)) AS mae, sqrt(avg(miss * miss)) AS rmse,
+    mae / nullif(scale, 0) AS mase
+FROM scored GROUP BY model_name, period_id, station_complex_id, scale
+"""
+
+
 def errors_by_day_type(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where forecasts go wrong: error and bias by business day or weekend and by hour of day."""
     return _scored(spark, data_dir).by_day_type()

@@ -7,28 +7,26 @@ is shared among many tasks.
 
 from __future__ import annotations
 
-import operator
 from dataclasses import dataclass
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
+from pyspark.sql.types import StructField, StructType, TimestampNTZType
 
 from hourtide.columns import FACTS, MissingColumnsError, Roles
 from hourtide.functions.csv_text import (
     EXPORT_TIME_FORMAT,
     field_count,
     field_texts,
+    field_value,
     parse_value,
     parse_wall_clock,
     split_line,
-    unquote,
 )
 from hourtide.functions.numbers import evaluated_once
 from hourtide.operators.checks import fail_if_any
 from hourtide.operators.joins import attach
-from hourtide.session import checkpoint
+from hourtide.session import checkpoint, on_all_cores
 from hourtide.sources.files import Folder
 from hourtide.sources.tables import EXPORT_COLUMNS
 
@@ -50,11 +48,17 @@ class ExportFormat:
     id_pattern: str = r"/file_id=(-?\d+)/"
 
     def fields(self) -> list[StructField]:
+        """The declared columns, which must include the required ones."""
         schema = StructType.fromDDL(self.schema)
         if missing := [name for name in self.roles.required if name not in schema.names]:
             raise MissingColumnsError(f"Columns missing from the declared schema: {', '.join(missing)}")
         return schema.fields
 
+    def parse(self, text: Column, field: StructField) -> Column:
+        """``text`` as a value of ``field``, or null if it is not one."""
+        is_time = field.name == self.roles.time or isinstance(field.dataType, TimestampNTZType)
+        return parse_wall_clock(text, self.time_format) if is_time else parse_value(text, field.dataType)
+
 
 RIDERSHIP_EXPORT = ExportFormat()
 
@@ -103,7 +107,7 @@ def _is_record() -> Column:
 def headers(lines: DataFrame) -> DataFrame:
     """The column names, in ``header``, of each file that has a non-empty first line."""
     first = lines.where((F.col("line_no") == 1) & (F.col("line") != ""))
-    return first.select("file_id", field_texts(split_line(F.col("line"))).alias("header"))
+    return first.select("file_id", evaluated_once(field_texts(split_line(F.col("line")))).alias("header"))
 
 
 def _missing_columns(roles: Roles) -> Column:
@@ -132,7 +136,7 @@ def check_headers(lines: DataFrame, roles: Roles = FACTS, strict: bool = False)
 
 def split_records(lines: DataFrame, files: DataFrame) -> DataFrame:
     """The record lines split into ``_fields``, each with the columns that ``files`` has for its file."""
-    records = attach(lines.where(_is_record()).select(*LINE_ID, "line"), files, ["file_id"])
+    records = attach(on_all_cores(lines.where(_is_record()).select(*LINE_ID, "line")), files, ["file_id"])
     return records.withColumn("_fields", evaluated_once(split_line(F.col("line"))))
 
 
@@ -165,26 +169,29 @@ def parse_lines(lines: DataFrame, export: ExportFormat = RIDERSHIP_EXPORT) -> Pa
     """
     declared, roles = export.fields(), export.roles
     files = headers(lines).where(F.size(_missing_columns(roles)) == 0)
-    places = F.array(*[F.array_position("header", field.name) - 1 for field in declared]).cast("array<int>")
+    names = F.lit([field.name for field in declared])
+    places = F.transform(names, lambda name: (F.array_position("header", name) - 1).cast("int"))
     records = split_records(lines, files.select("file_id", F.size("header").alias("_width"), places.alias("_places")))
-
-    fields = F.col("_fields")
-    texts = F.transform("_places", lambda place: unquote(F.get(fields, place)))
-    records = records.withColumn("_texts", evaluated_once(texts))
-    text = {field.name: F.nullif(F.col("_texts")[index], F.lit("")) for index, field in enumerate(declared)}
-    values = {field.name: parse_value(text[field.name], field.dataType) for field in declared}
-    values[roles.time] = parse_wall_clock(text[roles.time], export.time_format)
-    records = records.withColumn("_values", evaluated_once(F.struct(*[values[name].alias(name) for name in values])))
-
-    value = F.col("_values")
-    typed = [field.name for field in declared if not isinstance(field.dataType, StringType)]
-    unreadable = reduce(operator.or_, [text[name].isNotNull() & value[name].isNull() for name in typed], F.lit(False))
+    records = records.withColumn("_texts", F.transform("_places", lambda place: field_value(F.get("_fields", place))))
+
+    # Counting the texts with a lambda also keeps this projection out of whole-stage code generation,
+    # where its conversions would make one method too long for the JVM to compile.
+    typed = records.select(
+        F.struct(*LINE_ID, "line").alias("_source"),
+        "_width",
+        field_count(F.col("_fields")).alias("_n_fields"),
+        F.size(F.filter("_texts", lambda text: text.isNotNull())).alias("_n_texts"),
+        *[export.parse(F.get("_texts", index), field).alias(field.name) for index, field in enumerate(declared)],
+    )
+    values = {field.name: typed[typed.columns.index(field.name)] for field in declared}
+    n_values = sum(value.isNotNull().cast("int") for value in values.values())
     reason = (
         F.when(F.col("_width").isNull(), "file_refused")
-        .when(~field_count(fields).eqNullSafe(F.col("_width")), "field_count")
-        .when(value[roles.time].isNull(), "bad_timestamp")
-        .when(text[roles.station].isNull(), "no_station")
-        .when(unreadable, "bad_number")
+        .when(~F.col("_n_fields").eqNullSafe(F.col("_width")), "field_count")
+        .when(values[roles.time].isNull(), "bad_timestamp")
+        .when(values[roles.station].isNull(), "no_station")
+        .when(n_values < F.col("_n_texts"), "bad_number")
     )
-    kept_line = F.when(F.col("_reason").isNotNull(), F.col("line")).alias("_line")
-    return ParsedLines(records.withColumn("_reason", reason).select(*LINE_ID, "_values.*", "_reason", kept_line))
+    kept_line = F.when(F.col("_reason").isNotNull(), F.col("_source.line")).alias("_line")
+    judged = typed.withColumn("_reason", evaluated_once(reason))
+    return ParsedLines(judged.select("_source.file_id", "_source.line_no", *values.values(), "_reason", kept_line))

@@ -13,18 +13,18 @@ class Folder:
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         self._path_class = spark._jvm.org.apache.hadoop.fs.Path
-        self._path = path.rstrip("/")
+        self.path = path.rstrip("/")
         self._system = self._child("").getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
 
     def _child(self, name: str):
-        return self._path_class(f"{self._path}/{name}")
+        return self._path_class(f"{self.path}/{name}")
 
     def exists(self) -> bool:
         return self._system.exists(self._child(""))
 
     def glob(self, pattern: str) -> list[str]:
         """The full paths that match ``pattern`` inside the folder."""
-        literal = re.sub(r"([\\*?\[\]{}])", r"\\\1", self._path)
+        literal = re.sub(r"([\\*?\[\]{}])", r"\\\1", self.path)
         matches = self._system.globStatus(self._path_class(f"{literal}/{pattern}")) or []
         return [status.getPath().toString() for status in matches]
 

@@ -16,6 +16,7 @@ from hourtide.functions.csv_text import (
     parse_value,
     parse_wall_clock,
 )
+from hourtide.operators.joins import attach
 from hourtide.sources.exports import RIDERSHIP_EXPORT, ExportFormat, headers, split_records
 
 # Each inferred type as the set of types its values can be read as, one bit each. A column's type is
@@ -48,7 +49,8 @@ def _judge_columns(lines: DataFrame, time_format: str) -> DataFrame:
         .agg(F.count("*").alias("non_null"), F.bit_and(_readable_as(F.col("text"), time_format)).alias("readable_as"))
     )
     columns = files.select("file_id", F.posexplode("header").alias("index", "column_name"))
-    return columns.join(judged, ["file_id", "index"], "left").fillna({"non_null": 0, "readable_as": _READABLE_AS["empty"]})
+    no_values = {"non_null": 0, "readable_as": _READABLE_AS["empty"]}
+    return columns.join(judged, ["file_id", "index"], "left").fillna(no_values)
 
 
 def infer_column_types(lines: DataFrame, time_format: str = EXPORT_TIME_FORMAT) -> DataFrame:
@@ -69,10 +71,13 @@ def infer_column_types(lines: DataFrame, time_format: str = EXPORT_TIME_FORMAT)
 def infer_format(lines: DataFrame, export: ExportFormat = RIDERSHIP_EXPORT) -> ExportFormat:
     """``export`` with a schema inferred over all files: every header name, typed so that no value is lost.
 
-    Station ids stay text, which keeps their leading zeros, and the time column is always a timestamp.
+    Repeated header lines have no say. Station ids stay text, which keeps their leading zeros, and the
+    time column is always a timestamp.
     """
+    is_first = F.col("line_no") == 1
+    records = attach(lines.where(~is_first), lines.where(is_first).select("line").distinct(), ["line"], "left_anti")
     columns = (
-        _judge_columns(lines, export.time_format)
+        _judge_columns(lines.where(is_first).unionByName(records), export.time_format)
         .where(F.col("column_name") != "")
         .groupBy("column_name")
         .agg(_type_name(F.bit_and("readable_as")), F.count("*").alias("n_files"), F.avg("index").alias("place"))

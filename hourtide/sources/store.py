@@ -16,13 +16,13 @@ from dataclasses import dataclass
 from functools import cached_property, partial, reduce
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from hourtide.functions.clock import date_of
-from hourtide.operators.joins import broadcast_if_small, join_null_safe
-from hourtide.operators.selection import best_rows, on_dates
+from hourtide.operators.joins import fits_broadcast, join_null_safe, likely_matches, shuffled
+from hourtide.operators.selection import on_dates
 from hourtide.session import checkpoint, concurrently, run_folder
 from hourtide.sources.files import Folder
 
@@ -131,8 +131,8 @@ class StoredTable:
         rows = self._scan(self._live())
         if self.time in wanted.columns:
             rows = rows.where(self._on_dates_of(wanted))
-        matches = join_null_safe(rows.drop(MONTH), broadcast_if_small(wanted), wanted.columns, "left_semi")
-        current = best_rows(matches, self.keys, VERSION).drop(VERSION)
+        candidates = self._newest(likely_matches(rows, wanted))
+        current = join_null_safe(candidates, shuffled(wanted), wanted.columns, "left_semi")
         return current if include_deleted else current.where(~F.col(DELETED)).drop(DELETED)
 
     def _live(self) -> list[Version]:
@@ -145,15 +145,20 @@ class StoredTable:
         reader = self.spark.read.schema(schema.add(VERSION, "long")).option("basePath", self.path)
         return reader.parquet(*[f"{self.path}/{version.folder}" for version in versions]).select(*schema.names)
 
+    def _newest(self, rows: DataFrame) -> DataFrame:
+        """A key has at most one row per version, so no window is large."""
+        is_newest = F.col(VERSION) == F.max(VERSION).over(Window.partitionBy(*self.keys))
+        return rows.withColumn("_is_newest", is_newest).where("_is_newest").drop("_is_newest", VERSION, MONTH)
+
     def _current(self, live: Sequence[Version]) -> DataFrame:
-        upserts = [version for version in live if version.kind == "upsert"]
-        if not upserts or len(live) == 1:
+        if not self.keys or len(live) == 1:
             return self._scan(live).drop(VERSION, MONTH)
-        changes = self._scan(upserts)
-        rows = best_rows(changes, self.keys, VERSION)
-        if live[0].kind == "replace":
-            rows = rows.unionByName(join_null_safe(self._scan(live[:1]), changes.select(*self.keys), self.keys, "anti"))
-        return rows.drop(VERSION, MONTH)
+        changes = self._scan(live[1:])
+        changed_keys = changes.select(*self.keys)
+        if not fits_broadcast(changed_keys):
+            return self._newest(self._scan(live))
+        untouched = join_null_safe(self._scan(live[:1]), F.broadcast(changed_keys), self.keys, "left_anti")
+        return untouched.drop(VERSION, MONTH).unionByName(self._newest(changes))
 
     def _on_dates_of(self, wanted: DataFrame) -> Column:
         date = date_of(self.time)
