@@ -83,10 +83,10 @@ def infer_format(lines: DataFrame, export: ExportFormat = RIDERSHIP_EXPORT) -> E
         .agg(_type_name(F.bit_and("readable_as")), F.count("*").alias("n_files"), F.avg("index").alias("place"))
         .orderBy(F.desc("n_files"), "place", "column_name")
     )
-    fixed = {export.roles.time: "timestamp_ntz", export.roles.station: "string"}
+    types = {name: _SPARK_TYPES.get(inferred, "string") for name, inferred, _, _ in columns.collect()}
+    types |= {export.roles.time: "timestamp_ntz", export.roles.station: "string"}
     declared = {}
-    for name, inferred, _, _ in sorted(columns.collect(), key=lambda column: column[0] not in export.roles.required):
-        quoted = name.replace("`", "``")
-        # Spark cannot tell names apart by case, so the commonest spelling stands for all.
-        declared.setdefault(name.lower(), f"`{quoted}` {fixed.get(name) or _SPARK_TYPES.get(inferred, 'string')}")
+    for name in [*export.roles.required, *types]:
+        # Spark cannot tell names apart by case, so the required or else the commonest spelling stands for all.
+        declared.setdefault(name.lower(), f"`{name.replace('`', '``')}` {types.get(name, 'string')}")
     return replace(export, schema=", ".join(declared.values()))
