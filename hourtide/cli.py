@@ -6,6 +6,7 @@ import argparse
 import ast
 import datetime as dt
 import inspect
+import logging
 from collections.abc import Sequence
 from contextlib import suppress
 from typing import Any
@@ -102,7 +103,7 @@ def _parser() -> argparse.ArgumentParser:
     stream.add_argument("job", choices=STREAM_JOBS)
     stream.add_argument("landing", nargs="+")
     stream.add_argument("output")
-    stream.add_argument("--every", help="keep running at this interval, such as '1 minute'; by default catch up and stop")
+    stream.add_argument("--every", help="keep running at this interval, such as '1 minute', instead of stopping")
     stream.add_argument("--files-per-batch", type=int)
     stream.set_defaults(action=_stream)
     return parser
@@ -111,4 +112,6 @@ def _parser() -> argparse.ArgumentParser:
 def main(argv: Sequence[str] | None = None) -> None:
     """Run the command given by ``argv``, by default the process's arguments."""
     arguments = _parser().parse_args(argv)
+    logging.basicConfig(format="%(asctime)s %(message)s")
+    logging.getLogger("hourtide").setLevel(logging.INFO)
     arguments.action(arguments)

@@ -79,7 +79,8 @@ class Features:
         )
         rows = with_running_means(rows, self.means, Layout(tuple(keys), "position", "value"))
         others = [*(f"mean_{span}" for span in self.means), *self.known]
-        inputs = F.concat("lags", F.array(*[F.when(is_finite(name), F.col(name)).otherwise(MISSING) for name in others]))
+        present = [F.when(is_finite(name), F.col(name)).otherwise(MISSING) for name in others]
+        inputs = F.concat("lags", F.array(*present))
         return rows.where(position >= self.warm_up).select(array_to_vector(inputs).alias("features"), "label", "weight")
 
     def inputs_and_anchor(self, recent: np.ndarray, known: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

@@ -139,13 +139,11 @@ class LinearRecursive(Recursive):
         return {"fitted_lengths": fit_lengths, "forecasts": feed_back(_linear(weights), latest, horizon).ravel()}
 
     def predict_folds(self, series: DataFrame, keys: Sequence[str], horizon: int) -> DataFrame:
-        inputs = ["history", "fit_lengths"]
-        packed = with_computed(
-            series.select(*keys, *inputs),
-            inputs,
-            "fitted_lengths array<long>, forecasts array<double>",
-            lambda batch: [self._fold_forecasts(row["history"].astype(float), row["fit_lengths"], horizon) for row in batch],
-            drop=inputs,
-        )
+        def compute(batch: list[Record]) -> list[Record]:
+            return [self._fold_forecasts(row["history"].astype(float), row["fit_lengths"], horizon) for row in batch]
+
+        inputs, outputs = ["history", "fit_lengths"], "fitted_lengths array<long>, forecasts array<double>"
+        packed = with_computed(series.select(*keys, *inputs), inputs, outputs, compute, drop=inputs)
         folds = packed.select(*keys, "forecasts", F.posexplode("fitted_lengths").alias("fold", "n_fit"))
-        return folds.select(*keys, "n_fit", F.slice("forecasts", F.col("fold") * horizon + 1, horizon).alias("predicted"))
+        predicted = F.slice("forecasts", F.col("fold") * horizon + 1, horizon)
+        return folds.select(*keys, "n_fit", predicted.alias("predicted"))

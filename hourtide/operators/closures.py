@@ -67,7 +67,8 @@ def with_closures(hours: DataFrame, closures: DataFrame, roles: Roles = FACTS) -
     """
     station, time = roles.station, roles.time
     intervals = _intervals(closures, station)
-    events = _count_changes(intervals, station, time).join(_partial_cover(intervals, station, time), [station, time], "left")
+    changes, partial_cover = _count_changes(intervals, station, time), _partial_cover(intervals, station, time)
+    events = changes.join(partial_cover, [station, time], "left")
     timeline = hours.withColumn("_is_hour", F.lit(True)).unionByName(events, allowMissingColumns=True)
 
     so_far = Window.partitionBy(station).orderBy(time)

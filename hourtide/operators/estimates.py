@@ -21,7 +21,8 @@ def tier_edges(facts: DataFrame, percents: Sequence[int] = (25, 50, 75), roles:
     mean = F.avg(roles.measure).over(Window.partitionBy(roles.station))
     means = station_days(facts, roles=roles).select(mean.alias("mean"))
     inner = F.percentile_approx("mean", [percent / 100 for percent in percents], RANK_ACCURACY)
-    edges = F.map_from_arrays(F.lit([0, *percents, 100]), F.concat(F.array(F.min("mean")), inner, F.array(F.max("mean"))))
+    values = F.concat(F.array(F.min("mean")), inner, F.array(F.max("mean")))
+    edges = F.map_from_arrays(F.lit([0, *percents, 100]), values)
     summary = means.agg(F.count("*").alias("n_values"), edges.alias("edges"))
     return summary.select("n_values", F.explode("edges").alias("percent", "edge")).select("percent", "n_values", "edge")
 

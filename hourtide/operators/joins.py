@@ -12,7 +12,7 @@ import re
 from collections.abc import Sequence
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, DataType, MapType, StringType, StructType
 
@@ -44,15 +44,16 @@ def _measure(frame: DataFrame) -> int:
     return frame.agg(total(_bytes(F.struct("*"), frame.schema))).collect()[0][0]
 
 
-def _broadcast_limit(frame: DataFrame) -> int:
-    setting = frame.sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold")
+def broadcast_limit(spark: SparkSession) -> int:
+    """The most bytes that the session allows a broadcast; negative if it allows none."""
+    setting = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
     amount, unit = re.fullmatch(r"(-?\d+)([kmgtp]?)b?", setting.strip().lower()).groups()
     return int(amount) * 1024 ** ("kmgtp".index(unit) + 1 if unit else 0)
 
 
 def fits_broadcast(frame: DataFrame) -> bool:
     """Whether the measured size of ``frame``, which should be checkpointed, allows a broadcast."""
-    return _measure(frame) <= _broadcast_limit(frame)
+    return _measure(frame) <= broadcast_limit(frame.sparkSession)
 
 
 def shuffled(frame: DataFrame) -> DataFrame:
@@ -116,7 +117,7 @@ def attach(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "
         return rows.withColumn("_all", lookup.select(F.struct("*")).scalar()).select("*", "_all.*").drop("_all")
     lookup = checkpoint(lookup)
     size = _measure(lookup)
-    if size <= _broadcast_limit(lookup):
+    if size <= broadcast_limit(lookup.sparkSession):
         return join_null_safe(rows, F.broadcast(lookup), keys, how)
     # A hash join spares sorting the large side, but needs each task's share of the lookup in memory.
     per_task = size / int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
@@ -130,6 +131,6 @@ def likely_matches(rows: DataFrame, wanted: DataFrame) -> DataFrame:
     otherwise lets every row pass. ``wanted`` should be checkpointed.
     """
     key_hash = F.xxhash64(*[F.col(key).cast(rows.schema[key].dataType) for key in wanted.columns])
-    if wanted.count() * SLOT_BYTES > _broadcast_limit(wanted):
+    if wanted.count() * SLOT_BYTES > broadcast_limit(wanted.sparkSession):
         return rows
     return rows.join(F.broadcast(wanted.select(key_hash.alias("_hash"))), key_hash == F.col("_hash"), "left_semi")

@@ -53,8 +53,12 @@ def top_places(rows: DataFrame, order: Sequence[Column], count: int) -> DataFram
     return rows.orderBy(*order).limit(count).withColumn("place", F.row_number().over(Window.orderBy(*order)))
 
 
-def stratified_sample(members: DataFrame, stratum: str, key: str, size: int, seed: int) -> DataFrame:
-    """Draw exactly ``size`` of ``members`` (one row per ``key``) from every stratum, or fail.
+def stratified_sample(
+    members: DataFrame, stratum: str, key: str, size: int, seed: int, strict: bool = True
+) -> DataFrame:
+    """Draw ``size`` of ``members`` (one row per ``key``) from every stratum.
+
+    A stratum with fewer is an error, or unless ``strict`` is taken whole.
 
     Members are ordered by a seeded hash of their key, so the draw is repeatable and independent of
     row order. Adds ``draw``, from 1, and ``n_in_stratum``. Each task forwards only its own first
@@ -63,13 +67,14 @@ def stratified_sample(members: DataFrame, stratum: str, key: str, size: int, see
     if size < 1:
         raise ValueError(f"The sample size must be positive, got {size}")
     sizes = checkpoint(members.groupBy(stratum).agg(F.count("*").alias("n_in_stratum")))
-    fail_if_any(sizes.where(F.col("n_in_stratum") < size), f"Too few members to draw {size}")
+    if strict:
+        fail_if_any(sizes.where(F.col("n_in_stratum") < size), f"Too few members to draw {size}")
     ticket = F.md5(F.concat_ws(":", F.lit(str(seed)), F.col(key).cast("string")))
     drawn = members.withColumn("draw", F.row_number().over(Window.partitionBy(stratum).orderBy(ticket, key)))
     return join_null_safe(drawn.where(F.col("draw") <= size), sizes, [stratum])
 
 
-def tagged_union(frames: Mapping[str, DataFrame], tag: str) -> DataFrame:
+def tagged_union(frames: Mapping[str | int, DataFrame], tag: str) -> DataFrame:
     """Stack tables with the same columns, repeats kept, naming each row's origin in a first column ``tag``."""
     return reduce(DataFrame.unionByName, [frame.select(F.lit(name).alias(tag), "*") for name, frame in frames.items()])
 

@@ -123,7 +123,7 @@ def testable(series: DataFrame, min_train: int = MIN_TRAIN_HOURS) -> DataFrame:
     return series.where(exclusion_reason(min_train).isNull())
 
 
-def spread_evenly(series: DataFrame, n_series: int | None = None) -> DataFrame:
+def spread_evenly(series: DataFrame, n_series: int | None = None, fewest_per_task: int = 1) -> DataFrame:
     """Deal packed series out to whole waves of equally loaded tasks.
 
     Spark sizes partitions by bytes, but a series is a few kilobytes and up to a second of work.
@@ -132,4 +132,4 @@ def spread_evenly(series: DataFrame, n_series: int | None = None) -> DataFrame:
     n_series = series.count() if n_series is None else n_series
     cores = series.sparkSession.sparkContext.defaultParallelism
     waves = math.ceil(n_series / (cores * SERIES_PER_TASK))
-    return series.repartition(max(1, min(n_series, cores * waves)))
+    return series.repartition(max(1, min(n_series // fewest_per_task, cores * waves)))

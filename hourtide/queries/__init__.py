@@ -15,7 +15,18 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 
-TOPICS = ("loading", "overview", "demand", "gaps", "cohorts", "panels", "context", "diagnostics", "scoring", "forecasts")
+TOPICS = (
+    "loading",
+    "overview",
+    "demand",
+    "gaps",
+    "cohorts",
+    "panels",
+    "context",
+    "diagnostics",
+    "scoring",
+    "forecasts",
+)
 
 
 def catalog() -> dict[str, Callable[..., DataFrame]]:

@@ -213,7 +213,7 @@ def cohort_backtest(
         [
             lambda: backtests.packed_panel(facts, window),
             lambda: reports.hard_station_cohorts(stations, folder / "cohorts"),
-            lambda: folder.publish("sample", tier_sample(stations.parts, station_tiers(stations.parts))),
+            lambda: folder.publish("sample", tier_sample(stations.parts, station_tiers(stations.parts), strict=False)),
         ],
     )
     tables = backtests.cohort_backtest(series, members, sample, boosted_search(), folder)

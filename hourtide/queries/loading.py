@@ -11,6 +11,7 @@ from hourtide.operators.rollups import enrich
 from hourtide.plans import revisions
 from hourtide.queries import inputs
 from hourtide.queries.inputs import FACTS_CTES, TIERS_CTES
+from hourtide.session import on_all_cores
 from hourtide.sources.exports import check_headers, parse_lines
 from hourtide.sources.store import Output
 from hourtide.sources.tables import read_table
@@ -101,7 +102,7 @@ FROM files
 
 def export_rejects(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Every export line that cannot be loaded, with the reason; written as ``quarantine``."""
-    rejected = parse_lines(read_table(spark, data_dir, "export_lines")).rejected()
+    rejected = parse_lines(on_all_cores(read_table(spark, data_dir, "export_lines"))).rejected()
     return Output.for_job(spark, "export_rejects", output).publish("quarantine", rejected)
 
 

@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+import datetime as dt
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame, SparkSession
 
 from hourtide.columns import STATION
-from hourtide.functions.metrics import DAILY_SCALED_ERROR, mean_absolute_error, root_mean_squared_error
-from hourtide.operators.scoring import MODEL, ScoredForecasts, side_by_side
+from hourtide.functions.metrics import DAILY_SCALED_ERROR, Metric, mean_absolute_error, root_mean_squared_error
+from hourtide.operators.scoring import DAY_AND_WEEK, MODEL, ScoredForecasts, side_by_side
 from hourtide.plans import monitoring
 from hourtide.queries.inputs import PANEL_CTES
 from hourtide.sources.store import Output
@@ -40,9 +43,9 @@ def _scored(spark: SparkSession, data_dir: str) -> ScoredForecasts:
     return monitoring.score_log(*_log_inputs(spark, data_dir))
 
 
-def score_forecasts(spark: SparkSession, data_dir: str) -> DataFrame:
+def score_forecasts(spark: SparkSession, data_dir: str, metric: Metric = DAILY_SCALED_ERROR) -> DataFrame:
     """The mean absolute scaled error of the logged forecasts, per model, window and station."""
-    return _scored(spark, data_dir).by_series()
+    return _scored(spark, data_dir).by_series(metric)
 
 
 SCORE_FORECASTS_SQL = f"""
@@ -95,9 +98,9 @@ FROM scored GROUP BY ALL
 """
 
 
-def two_season_error(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Errors scaled by the daily and by the weekly naive yardstick, and the mean of the two."""
-    return _scored(spark, data_dir).by_season()
+def two_season_error(spark: SparkSession, data_dir: str, weights: Mapping[int, float] = DAY_AND_WEEK) -> DataFrame:
+    """Errors scaled by the daily and by the weekly naive yardstick, and their weighted sum."""
+    return _scored(spark, data_dir).by_season(weights)
 
 
 TWO_SEASON_ERROR_SQL = f"""
@@ -109,11 +112,16 @@ FROM scored GROUP BY model_name, period_id, station_complex_id, scale, weekly_sc
 
 
 def forecast_monitor(
-    spark: SparkSession, data_dir: str, output: str | None = None, threshold: float = 1.0
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    first: dt.date = dt.date.min,
+    last: dt.date = dt.date.max,
+    threshold: float = 1.0,
 ) -> DataFrame:
     """The production model's error per station and day, with an alarm where it is worse than the naive yardstick."""
     folder = Output.for_job(spark, "forecast_monitor", output)
-    return monitoring.monitor_forecasts(*_log_inputs(spark, data_dir), folder, threshold=threshold)
+    return monitoring.monitor_forecasts(*_log_inputs(spark, data_dir), folder, (first, last), threshold)
 
 
 FORECAST_MONITOR_SQL = f"""

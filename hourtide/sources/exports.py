@@ -26,7 +26,7 @@ from hourtide.functions.csv_text import (
 from hourtide.functions.numbers import evaluated_once
 from hourtide.operators.checks import fail_if_any
 from hourtide.operators.joins import attach
-from hourtide.session import checkpoint, on_all_cores
+from hourtide.session import checkpoint
 from hourtide.sources.files import Folder
 from hourtide.sources.tables import EXPORT_COLUMNS
 
@@ -83,13 +83,13 @@ def number_lines(text: DataFrame, export: ExportFormat = RIDERSHIP_EXPORT) -> Da
     lines = checkpoint(text.withColumn("serial", F.monotonically_increasing_id()))
     blocks = lines.groupBy("path", "block").agg(F.count("*").alias("n_lines"), F.max("serial").alias("last_serial"))
     last_line_no = F.sum("n_lines").over(Window.partitionBy("path").orderBy("block"))
+    block_id = F.xxhash64("path", "block")
     shifts = blocks.select(
-        "path",
-        "block",
+        block_id.alias("block_id"),
         F.coalesce(named, F.xxhash64("path")).alias("file_id"),
         (last_line_no - F.col("last_serial")).alias("shift"),
     )
-    numbered = attach(lines, shifts, ["path", "block"])
+    numbered = attach(lines.withColumn("block_id", block_id), shifts, ["block_id"])
     return numbered.select("file_id", (F.col("serial") + F.col("shift")).alias("line_no"), "line", "path")
 
 
@@ -136,7 +136,7 @@ def check_headers(lines: DataFrame, roles: Roles = FACTS, strict: bool = False)
 
 def split_records(lines: DataFrame, files: DataFrame) -> DataFrame:
     """The record lines split into ``_fields``, each with the columns that ``files`` has for its file."""
-    records = attach(on_all_cores(lines.where(_is_record()).select(*LINE_ID, "line")), files, ["file_id"])
+    records = attach(lines.where(_is_record()).select(*LINE_ID, "line"), files, ["file_id"])
     return records.withColumn("_fields", evaluated_once(split_line(F.col("line"))))
 
 

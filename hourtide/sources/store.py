@@ -9,6 +9,7 @@ a time.
 from __future__ import annotations
 
 import json
+import logging
 import operator
 import re
 from collections.abc import Callable, Sequence
@@ -21,7 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from hourtide.functions.clock import date_of
-from hourtide.operators.joins import fits_broadcast, join_null_safe, likely_matches, shuffled
+from hourtide.operators.joins import broadcast_limit, fits_broadcast, join_null_safe, likely_matches, shuffled
 from hourtide.operators.selection import on_dates
 from hourtide.session import checkpoint, concurrently, run_folder
 from hourtide.sources.files import Folder
@@ -31,6 +32,8 @@ VERSION = "table_version"
 MONTH = "table_month"
 COMPACTION_INTERVAL = 16
 
+logger = logging.getLogger(__name__)
+
 
 class Version(NamedTuple):
     """A complete write: a ``replace``, ``append`` or ``upsert``, with the writer's tag for it."""
@@ -41,6 +44,7 @@ class Version(NamedTuple):
 
     @property
     def folder(self) -> str:
+        """The version's subfolder within its table."""
         return f"{VERSION}={self.number}"
 
 
@@ -72,6 +76,7 @@ class StoredTable:
         return sorted(Version(int(number), kind, tag) for number, kind, tag in parts)
 
     def exists(self) -> bool:
+        """Whether any write is complete."""
         return bool(self.versions())
 
     def has(self, tag: str) -> bool:
@@ -155,8 +160,10 @@ class StoredTable:
             return self._scan(live).drop(VERSION, MONTH)
         changes = self._scan(live[1:])
         changed_keys = changes.select(*self.keys)
-        if not fits_broadcast(changed_keys):
+        on_disk = sum(self._folder.size(version.folder) for version in live[1:])
+        if on_disk > broadcast_limit(self.spark) or not fits_broadcast(changed_keys):
             return self._newest(self._scan(live))
+        # Few changes: the first version, however large, is filtered without a shuffle.
         untouched = join_null_safe(self._scan(live[:1]), F.broadcast(changed_keys), self.keys, "left_anti")
         return untouched.drop(VERSION, MONTH).unionByName(self._newest(changes))
 
@@ -192,6 +199,7 @@ class StoredTable:
         description = {"keys": self.keys, "schema": rows.schema.jsonValue()}
         self._folder.create(f"{folder}/_table.json", json.dumps(description))
         self._folder.create(f"{folder}/_COMPLETE.{kind}-{tag}")
+        logger.info("Completed %s %s/%s %s", kind, self.path, folder, tag)
 
 
 def table_name(label: str) -> str:
@@ -224,9 +232,11 @@ class Output:
     def table(
         self, name: str, keys: Sequence[str] = (), time: str | None = None, keep_deleted: bool = False
     ) -> StoredTable:
+        """The table ``name``, whether or not it has been written yet."""
         return StoredTable(self.spark, f"{self.path}/{name}", tuple(keys), time, keep_deleted)
 
     def read(self, name: str) -> DataFrame:
+        """The current rows of the table ``name``."""
         return open_table(self.spark, f"{self.path}/{name}")
 
     def publish(self, name: str, rows: DataFrame) -> DataFrame:
@@ -243,4 +253,7 @@ class Output:
     def resume(self, name: str, build: Callable[[], DataFrame]) -> DataFrame:
         """The table ``name``, built and published only if no earlier run completed it."""
         table = self.table(name)
-        return table.read() if table.exists() else self.publish(name, build())
+        if not table.exists():
+            return self.publish(name, build())
+        logger.info("Reusing %s", table.path)
+        return table.read()

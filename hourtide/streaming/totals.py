@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from hourtide.columns import MEASURE, STATION, TIME
 from hourtide.functions.clock import HOURS_PER_DAY
 from hourtide.operators.rollups import station_hours
+from hourtide.session import full_width
 from hourtide.sources.store import Output, StoredTable
 from hourtide.streaming.job import StreamJob, accumulate
 
@@ -36,7 +37,7 @@ class RunningMean(StreamJob):
 
     def apply(self, batch: DataFrame, tag: str) -> None:
         # Station-hours move to their station before they are copied into their windows, so no copy is shuffled.
-        hours = station_hours(batch).repartition(STATION)
+        hours = station_hours(batch).repartition(full_width(batch.sparkSession), STATION)
         windows = hours.withColumn("window_end", F.window(TIME, f"{self.hours} hours", "1 hour").end)
         accumulate(self.table, windows.groupBy(STATION, "window_end").agg(F.sum(MEASURE).alias(MEASURE)), tag)
 

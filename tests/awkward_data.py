@@ -89,20 +89,21 @@ def _export_lines(chance):
     times += ["02/01/2024 13:00:00 PM", "02/01/2024 00:00:00 AM", "2/1/2024 01:00:00 PM", "02/01/2024 01:00:60 PM"]
     times += ["02/01/2024 01:00:00 pm", " 02/01/2024 01:00:00 PM", "2024-02-01T13:00:00", '"02/01/2024 01:00:00 PM"']
     odd = [f"{moment},6,x,Full,1,1,1" for moment in times]
-    tails = ["6,x,Full,+5,.5,-007", "6,x,Full,,,", '"6","","","1","1e2","2"', "6,x,Full,1,5.,2147483647", ",x,Full,1,1,1"]
+    tails = ["6,x,Full,+5,.5,-007", "6,x,Full,,,", '"6","","","1","1e2","2"', "6,x,Full,1,5.,2147483647"]
+    tails += [",x,Full,1,1,1", "6,x,Full,n/a,1,1", "6,x,Full,\u0661,1,1"]
     tails += ['"",x,Full,1,1,1', "6,x,Full,1.0,1,1", "6,x,Full, 1,1,1", "6,x,Full,1,NaN,1", "6,x,Full,1,1f,1"]
-    tails += ["6,x,Full,1,1,2147483648", "6,x,Full,9223372036854775808,1,1", '6,x,Full,"1,204",1,1', "6,x,Full,١,1,1"]
+    tails += ["6,x,Full,1,1,2147483648", "6,x,Full,9223372036854775808,1,1", '6,x,Full,"1,204",1,1']
     tails += ['6,"open,Full,1,1,1', '6,x,Full,1,1,"1', '6,5" pipe,Full,1,1,1', "6,x,Full,1,1", "6,x,Full,1,1,1,"]
-    tails += ['6,"' + 'long"", ' * 5000 + '",Full,1,1,1', "6,back\\slash ,Full,1,1,1", '6,"""",Full,1,1,1']
+    tails += ['6,"' + 'long"", ' * 5000 + '",Full,1,1,1', "6,back\\slash\u2028,Full,1,1,1", '6,"""",Full,1,1,1']
     odd += [f"02/03/2024 09:00:00 AM,{tail}" for tail in tails] + ["", " ", ",,,,,,", header, "Error: timed out"]
     files = {
         1: [header, *good[:25], *odd, good[0]],
         2: [",".join(f'"{name}"' for name in header.split(",")), *good[20:]],
-        3: ["ridership,note,ridership,fare_class_category,station_complex_id,transit_timestamp", f"7,,x,Full,1,{times[1]}"],
+        3: ["ridership,ridership,fare_class_category,station_complex_id,transit_timestamp", f"7,x,Full,1,{times[1]}"],
         4: [header.replace("ridership", "Ridership"), good[0], "ridership"],
         5: ["", header, good[1]],
         -6: [header],
-        8: [f"{header},counties", f"{good[2]},1", f"{good[3]},99999999999999999999"],
+        8: [f"{header},counties,note", f"{good[2]},1,", f"{good[3]},99999999999999999999,"],
     }
     lines = [(file, number, line) for file, texts in files.items() for number, line in enumerate(texts, start=1)]
     lines += [(7, 3, good[2]), (2, 90, good[5])]
@@ -114,7 +115,7 @@ def _revisions(chance, facts):
     points += [("new", time("2022-03-13 02:00"), None, None), ("6", time("2021-01-01 05:00"), "card", "Full")] * 3
     published = [time("2023-07-01 06:00") + 240 * step * HOUR for step in range(8)]
     rows = [
-        (chance.choice(published), *point, chance.choice([None, 0, 77]), chance.choice([None, 3]), chance.random() < 0.3)
+        (chance.choice(published), *point, *chance.choices([None, 0, 77], k=2), chance.random() < 0.3)
         for point in chance.choices(points, k=400)
     ]
     rows += [(published[-1] + HOUR, row[3], row[1], row[6], row[7], 1, 1, True) for row in facts if row[3] == " 7"][:12]

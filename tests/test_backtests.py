@@ -102,7 +102,8 @@ def test_the_lag_search_equals_refitting_every_fold(spark, awkward_dir):
 def test_fold_shortcuts_agree_with_refitting_at_longer_horizons(spark, forecaster):
     series = packed(spark, {"busy": commuter_demand(200, 1), "late": [0] * 160 + [*commuter_demand(40, 2)]}, n_test=1)
     laid_out = ExpandingFolds(step=7, horizon=3).lay_out(series)
-    quick, slow = (rows(way(forecaster, laid_out, SERIES, 3)) for way in (type(forecaster).predict_folds, Forecaster.predict_folds))
+    quick = rows(forecaster.predict_folds(laid_out, SERIES, 3))
+    slow = rows(Forecaster.predict_folds(forecaster, laid_out, SERIES, 3))
     assert [row[:3] for row in quick] == [row[:3] for row in slow]
     np.testing.assert_allclose([row[3] for row in quick], [row[3] for row in slow], rtol=1e-7)
 
@@ -138,15 +139,17 @@ def test_backtests_cover_all_test_hours_and_hold_up_against_the_train_mean(spark
 
 def test_the_comparison_repeats_the_single_backtests(spark, sample_dir):
     compared = by_key(run(spark, "model_comparison", sample_dir)[0], *SERIES)
-    backtest_names = {"naive": "seasonal_naive_backtest", "sarima": "sarima_backtest", "boosted": "tuned_boosted_backtest"}
-    for model, name in backtest_names.items():
+    names = {"naive": "seasonal_naive_backtest", "sarima": "sarima_backtest", "boosted": "tuned_boosted_backtest"}
+    for model, name in names.items():
         errors = by_key(run(spark, name, sample_dir)[1].read("errors"), *SERIES)
-        assert {key: row[f"{model}_error"] for key, row in compared.items()} == {k: r.error_value for k, r in errors.items()}
+        assert compared.keys() == errors.keys()
+        assert all(row[f"{model}_error"] == errors[key].error_value for key, row in compared.items())
     assert all((row.better_model == "boosted") == (row.boosted_error < row.sarima_error) for row in compared.values())
 
 
 def test_errors_are_also_written_with_a_column_per_window(spark, sample_dir):
-    first_only, every = (run(spark, name, sample_dir)[1].read("errors_by_period") for name in ("sarima_backtest", "tuned_boosted_backtest"))
+    first_only = run(spark, "sarima_backtest", sample_dir)[1].read("errors_by_period")
+    every = run(spark, "tuned_boosted_backtest", sample_dir)[1].read("errors_by_period")
     assert every.columns[1:4] == ["error_value_mar_22", "error_value_feb_23", "error_value_jan_24"]
     assert first_only.count() == every.where("in_first_period").count() < every.count()
 
@@ -188,7 +191,7 @@ def test_cohorts_are_tuned_separately_and_set_beside_the_sample(spark, sample_di
     assert found.keys() == {(cohort, station) for cohort, station in members if ("Mar 22", station) in series}
     assert result.select("cohort", "window_length").distinct().count() == 3
     firsts = [(hours[0], series["Mar 22", station][0]) for (_, station), hours in found.items()]
-    misses = [np.abs([hour.forecast - hour.ridership, train.mean() - hour.ridership]) / naive_scale(train) for hour, train in firsts]
+    misses = [abs(np.array([hour.forecast, y.mean()]) - hour.ridership) / naive_scale(y) for hour, y in firsts]
     own, of_mean = np.median(misses, axis=0)
     assert own <= of_mean / 2
     assert {"error_value_leisure", "error_value_sample"} < set(output.read("errors_by_cohort").columns)
@@ -220,7 +223,8 @@ def test_neither_test_values_nor_partitioning_affect_forecasts(network, output,
 @pytest.mark.parametrize("forecaster", [ARIMA, Recursive(SMALL_TREES, 24), SeasonalNaive()])
 def test_a_constant_series_is_forecast_as_that_constant_and_has_no_scaled_error(network, forecaster):
     test = Backtest.run(network, forecaster)
-    assert set(rows(test.forecasts().where("station_complex_id = 'constant'"), "forecast", "error_value")) == {(7, None)}
+    constant = test.forecasts().where("station_complex_id = 'constant'")
+    assert set(rows(constant, "forecast", "error_value")) == {(7, None)}
     assert rows(test.left_out(), "station_complex_id", "reason") == [("short", "short_training")]
 
 
@@ -248,7 +252,8 @@ def test_a_failed_fit_stops_the_search(network, output):
 
 
 def test_a_group_without_any_score_takes_the_first_candidate(spark, output):
-    tables = backtests.tuned_backtest(packed(spark, {"1": [7] * 300}, 2), boosted_search((4, 2), trees=SMALL_TREES), output)
+    search = boosted_search((4, 2), trees=SMALL_TREES)
+    tables = backtests.tuned_backtest(packed(spark, {"1": [7] * 300}, n_test=2), search, output)
     assert rows(tables["forecasts"], "forecast", "window_length") == [(7, 2), (7, 2)]
 
 
@@ -257,7 +262,8 @@ def test_pooled_trees_predict_in_numpy_what_they_predict_in_mllib(network, outpu
     series = network.where("station_complex_id = '2'").withColumn("clock", clock)
     features = Features(lags=(1, 24), anchor=(24, 168), means=(24,), known=("clock",))
     (result,) = Backtest.run(series, PooledBoosting(output.path, features=features, n_trees=3)).results.collect()
-    training = features.training_rows(series.withColumn("model", F.struct(F.lit(result.model.level).alias("level"))), SERIES)
+    levelled = series.withColumn("model", F.struct(F.lit(result.model.level).alias("level")))
+    training = features.training_rows(levelled, SERIES)
     scored = GBTRegressionModel.load(result.model.path).transform(training).collect()
     compressed = np.sqrt(np.array(result.history) / result.model.level) + [row.prediction - row.label for row in scored]
     np.testing.assert_allclose(result.fitted, compressed * abs(compressed) * result.model.level, atol=1e-9)

@@ -20,7 +20,8 @@ def variants(data_dir):
 
 
 def signals(spark, **values):
-    return spark.createDataFrame([(name, np.array(y, float).tolist()) for name, y in values.items()], ["name", "values"])
+    records = [(name, np.array(y, float).tolist()) for name, y in values.items()]
+    return spark.createDataFrame(records, "name string, values array<double>")
 
 
 def correlation(y, lag):
@@ -110,7 +111,8 @@ def test_hand_computed_correlations_at_chosen_lags(spark):
 
 def test_noise_is_stationary_a_random_walk_is_not_and_a_line_cannot_be_tested(spark):
     noise = np.random.default_rng(5).normal(size=1000)
-    found = operators.unit_root_test(signals(spark, noise=noise, walk=noise.cumsum(), line=range(100), short=noise[:49]))
+    series = signals(spark, noise=noise, walk=noise.cumsum(), line=range(100), short=noise[:49])
+    found = operators.unit_root_test(series)
     assert rows(found, "name", "stationary") == [("line", None), ("noise", True), ("walk", False)]
 
 

@@ -26,12 +26,16 @@ def test_all_tied_leaders_are_marked(spark):
 def test_a_weekend_is_a_weeks_opening_sunday_and_closing_saturday(spark):
     days = [(-1, 40), (0, 200), (4, 300), (5, 60), (6, 999)]
     stations = NamedStations.from_facts(facts(spark, *[("1", 24 * day, n) for day, n in days], station_complex="A"))
-    assert rows(stations.contrasts()) == [("A", "2023-01", 500, 100, 600, 2 / 3), ("A", "2023-02", None, 999, None, None)]
+    assert rows(stations.contrasts()) == [
+        ("A", "2023-01", 500, 100, 600, 2 / 3),
+        ("A", "2023-02", None, 999, None, None),
+    ]
 
 
 def test_keeping_first_rows_is_idempotent(spark, awkward_dir):
     directory = overview.station_directory(spark, awkward_dir).drop("latitude", "counties")
-    assert rows(first_rows(directory, ["station_complex", "station_complex_id", "borough"], "row_id")) == rows(directory)
+    keys = ["station_complex", "station_complex_id", "borough"]
+    assert rows(first_rows(directory, keys, "row_id")) == rows(directory)
 
 
 def test_the_demand_report_writes_each_profile(spark, awkward_dir, output):
@@ -110,7 +114,8 @@ def test_clusters_are_a_k_means_solution(spark, data_dir, output):
     for station, slot, riders in database(data_dir).sql(sql).fetchall():
         weeks[station][slot] = riders
     found = by_key(forecasts.station_clusters(spark, data_dir, output.path), "station_complex_id")
-    assert {own: row.total_ridership for own, row in found.items()} == {own: y.sum() for own, y in weeks.items() if y.sum() > 0}
+    totals = {station: week.sum() for station, week in weeks.items() if week.sum() > 0}
+    assert {station: row.total_ridership for station, row in found.items()} == totals
 
     profiles = np.array([weeks[station] / weeks[station].sum() for station in found])
     clusters = np.array([row.cluster_id for row in found.values()])

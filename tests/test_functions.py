@@ -90,7 +90,8 @@ def test_times_must_be_real_and_shaped_exactly_like_the_format(spark):
     expected = [dt.datetime(2022, 2, 1), dt.datetime(2022, 2, 1, 12), dt.datetime(2022, 3, 13, 2)]
     texts += ["02/29/2023 01:00:00 PM", "2/01/2022 01:00:00 PM", "02/01/2022 13:00:00 PM"]
     assert evaluate(spark, csv_text.parse_wall_clock, texts, "string") == [*expected, None, None, None]
-    day_first = evaluate(spark, lambda text: csv_text.parse_wall_clock(text, "%d.%m.%Y %H"), ["01.02.2022 23"], "string")
+    texts = ["01.02.2022 23"]
+    day_first = evaluate(spark, lambda text: csv_text.parse_wall_clock(text, "%d.%m.%Y %H"), texts, "string")
     assert day_first == [dt.datetime(2022, 2, 1, 23)]
 
 
@@ -102,5 +103,6 @@ def test_unusable_time_formats_are_refused(spark, time_format):
 
 def test_great_circle_distances_cross_the_date_line(spark):
     longitudes = [179.5, -179.5, -0.5]
-    found = evaluate(spark, lambda east: geo.great_circle_km(F.lit(0), F.lit(179.5), F.lit(0), east), longitudes, "double")
+    start = F.lit(0), F.lit(179.5)
+    found = evaluate(spark, lambda east: geo.great_circle_km(*start, F.lit(0), east), longitudes, "double")
     assert found == pytest.approx([0, 111.19492664, 20015.08679602])

@@ -21,7 +21,8 @@ def exports(tmp_path):
     folder = tmp_path / "exports"
     (folder / "older").mkdir(parents=True)
     (folder / "a.csv").write_text(f"{HEADER}\n{NOON},06,Full,1\n\n{NOON},6,Full,n/a\n{HEADER}\n{NOON},6,,2")
-    reordered = f'﻿ridership,note,fare_class_category,station_complex_id,transit_timestamp\r\n3,0.5,"A,B",7,{NOON}\r\n'
+    reordered = "\ufeffridership,note,fare_class_category,station_complex_id,transit_timestamp\r\n"
+    reordered += f'3,0.5,"A,B",7,{NOON}\r\n'
     (folder / "older" / "b.csv").write_text(reordered, encoding="utf-8", newline="")
     (folder / "c.csv").write_text(f"transit_timestamp,station_complex_id\n{NOON},ridership\n")
     return str(folder)
@@ -32,7 +33,8 @@ def test_files_bind_by_header_and_bad_lines_are_quarantined_however_often_the_jo
         loaded = ingest_exports(exports, output)
     columns = ("line_no", "station_complex_id", "fare_class_category", "ridership", "borough")
     assert rows(loaded, *columns) == [(2, "06", "Full", 1, None), (2, "7", "A,B", 3, None), (6, "6", None, 2, None)]
-    assert rows(output.read("quarantine"), "line_no", "reason") == [(2, "file_refused"), (4, "bad_number"), (5, "bad_timestamp")]
+    quarantined = rows(output.read("quarantine"), "line_no", "reason")
+    assert quarantined == [(2, "file_refused"), (4, "bad_number"), (5, "bad_timestamp")]
     refused = output.read("files").where("NOT accepted").first()
     assert refused.path.endswith("c.csv") and refused.missing_columns == "fare_class_category,ridership"
 
@@ -116,7 +118,8 @@ def test_stations_weigh_on_tier_edges_by_their_days(spark):
 def test_other_quantiles_may_leave_stations_without_a_tier(spark):
     days = days_with_means(spark, [(mean, 1) for mean in (10, 20, 30, 40, 50)])
     tiers = station_tiers(days, TierScheme((0.25, 0.5, 1.0), ("middle", "top")))
-    assert [tier for _, tier in rows(tiers, "mean_daily_ridership", "quant_group")] == [None, *["middle"] * 2, *["top"] * 2]
+    labels = [label for _, label in rows(tiers, "mean_daily_ridership", "quant_group")]
+    assert labels == [None, "middle", "middle", "top", "top"]
 
 
 def test_repeated_tier_edges_and_mismatched_labels_are_errors(spark):

@@ -99,7 +99,8 @@ def test_trees_respect_their_leaf_limit_and_ignore_the_rest_of_their_batch():
 def test_least_squares_recovers_a_recurrence_and_refuses_dependent_lags():
     wave = 10 + np.sin(np.arange(130) / 3)
     np.testing.assert_allclose(fitted_on(Recursive(LeastSquares(), 2), wave[:70])[2], wave[70:])
-    assert Recursive(LeastSquares(), 3).fit_models([{"history": np.arange(50.0)}, {"history": wave[:3]}]) == [None, None]
+    line, too_short = {"history": np.arange(50.0)}, {"history": wave[:3]}
+    assert Recursive(LeastSquares(), 3).fit_models([line, too_short]) == [None, None]
 
 
 def test_the_additive_model_expects_a_holiday_to_look_like_the_last_one():
@@ -108,4 +109,5 @@ def test_the_additive_model_expects_a_holiday_to_look_like_the_last_one():
     demand = commuter_demand(len(hours), seed=5, size=1000) * np.where(days_to_holiday == 0, 0.3, 1)
     known = {"weekday": hours // 24 % 7, "hour": hours % 24, "days_to_holiday": days_to_holiday}
     future = fitted_on(AdditiveSeasonal(), demand[: 24 * 28], horizon=168, **known)[2]
-    np.testing.assert_allclose(future.reshape(7, 24).sum(axis=1), demand[24 * 28 :].reshape(7, 24).sum(axis=1), rtol=0.1)
+    forecast_days, true_days = (week.reshape(7, 24).sum(axis=1) for week in (future, demand[24 * 28 :]))
+    np.testing.assert_allclose(forecast_days, true_days, rtol=0.1)

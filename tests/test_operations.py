@@ -105,7 +105,7 @@ def test_retraining_never_looks_past_a_review_and_logs_the_errors_of_its_predict
 def test_the_study_resumes_without_repeating_completed_stages(spark, sample_dir, output, monkeypatch):
     with stopping_before("picks"):
         forecasts.full_study(spark, sample_dir, output.path)
-    for stage in ("model_comparison", "demand_report", "gap_audit", "diagnose_series", "prepare_panel", "station_tiers"):
+    for stage in "model_comparison demand_report gap_audit diagnose_series prepare_panel station_tiers".split():
         monkeypatch.setattr(study, stage, None)
     summary = by_key(forecasts.full_study(spark, sample_dir, output.path), "period_id", "station_complex_id")
     assert summary.keys() == series_by_sql(sample_dir).keys()

@@ -85,7 +85,8 @@ def test_the_nearest_site_is_that_of_comparing_all_pairs(spark):
     found = by_key(found, "latitude", "longitude")
     for point in points:
         north, east = np.sin(np.radians(sites - point) / 2).T ** 2
-        km = 2 * 6371 * np.arcsin(np.sqrt(north + np.cos(np.radians(point[0])) * np.cos(np.radians(sites[:, 0])) * east))
+        narrowing = np.cos(np.radians(point[0])) * np.cos(np.radians(sites[:, 0]))
+        km = 2 * 6371 * np.arcsin(np.sqrt(north + narrowing * east))
         assert found[tuple(point)][2:] == (f"{km.argmin():03}", pytest.approx(km.min(), abs=1e-9))
 
 

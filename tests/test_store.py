@@ -3,7 +3,6 @@
 from pathlib import Path
 
 import pytest
-from pyspark.sql import functions as F
 
 from hourtide.session import checkpoint
 from hourtide.sources import store
@@ -26,7 +25,7 @@ def test_a_rerun_replaces_the_content_without_touching_earlier_files(spark, outp
 def test_a_failed_write_leaves_the_last_complete_version(spark, output):
     output.publish("numbers", spark.range(2))
     with pytest.raises(Exception, match="stopped"):
-        output.publish("numbers", spark.range(9).select(F.when(F.col("id") == 8, F.raise_error("stopped")).otherwise(1)))
+        output.publish("numbers", spark.range(9).selectExpr("if(id = 8, raise_error('stopped'), id) AS id"))
     assert rows(output.read("numbers")) == [(0,), (1,)]
     assert rows(output.publish("numbers", spark.range(1))) == [(0,)]
 
@@ -42,7 +41,7 @@ def test_a_tagged_write_happens_once(spark, output):
 def test_upserts_insert_update_and_delete_by_key(spark, output, configure, threshold):
     configure("spark.sql.autoBroadcastJoinThreshold", threshold)
     table = output.table("values", ["key"])
-    table.replace(changes(spark, ("a", 1, False), ("b", 2, False), (None, 3, False), ("z", 0, False)).drop("is_deleted"))
+    table.replace(spark.createDataFrame([("a", 1), ("b", 2), (None, 3), ("z", 0)], "key string, value long"))
     table.upsert(changes(spark, ("a", None, False), ("b", 2, True), (None, 4, False), ("c", 5, True)))
     table.upsert(changes(spark, ("c", 6, False)))
     expected = [(None, 4), ("a", None), ("c", 6), ("z", 0)]
