@@ -123,8 +123,10 @@ def testable(series: DataFrame, min_train: int = MIN_TRAIN_HOURS) -> DataFrame:
     return series.where(exclusion_reason(min_train).isNull())
 
 
-def spread_evenly(series: DataFrame, n_series: int | None = None, fewest_per_task: int = 1) -> DataFrame:
-    """Deal packed series out to whole waves of equally loaded tasks.
+def spread_evenly(
+    series: DataFrame, n_series: int | None = None, fewest_per_task: int = 1, by: Sequence[str] = ()
+) -> DataFrame:
+    """Deal packed series out to whole waves of equally loaded tasks, in turn or hashed ``by`` their keys.
 
     Spark sizes partitions by bytes, but a series is a few kilobytes and up to a second of work.
     ``series`` is counted unless ``n_series`` is given, so it should be checkpointed.
@@ -132,4 +134,4 @@ def spread_evenly(series: DataFrame, n_series: int | None = None, fewest_per_tas
     n_series = series.count() if n_series is None else n_series
     cores = series.sparkSession.sparkContext.defaultParallelism
     waves = math.ceil(n_series / (cores * SERIES_PER_TASK))
-    return series.repartition(max(1, min(n_series // fewest_per_task, cores * waves)))
+    return series.repartition(max(1, min(n_series // fewest_per_task, cores * waves)), *by)

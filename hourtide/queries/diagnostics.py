@@ -7,7 +7,6 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from hourtide.operators import diagnostics
-from hourtide.operators.series import window_series
 from hourtide.plans.panels import diagnose_series
 from hourtide.queries import inputs
 from hourtide.queries.inputs import PANEL_CTES
@@ -25,7 +24,7 @@ centred AS (
 
 
 def _variants(spark: SparkSession, data_dir: str, names: Sequence[str] = ("level", "diff")) -> DataFrame:
-    return diagnostics.variants(window_series(inputs.facts(spark, data_dir), inputs.windows(spark, data_dir)), names)
+    return diagnostics.variants(inputs.series(spark, data_dir), names)
 
 
 def acf(spark: SparkSession, data_dir: str, lags: diagnostics.Lags = None) -> DataFrame:

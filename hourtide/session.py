@@ -59,11 +59,6 @@ def checkpoint(frame: DataFrame) -> DataFrame:
     return frame.checkpoint()
 
 
-def full_width(spark: SparkSession) -> int:
-    """A number of partitions for work that is heavy for its bytes, and must not be coalesced by their size."""
-    return max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
-
-
 def on_all_cores(scanned: DataFrame) -> DataFrame:
     """Spread a scan that has too few partitions to keep the cores busy. A large input is left as it is."""
     cores = scanned.sparkSession.sparkContext.defaultParallelism

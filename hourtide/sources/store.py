@@ -84,9 +84,10 @@ class StoredTable:
         return any(version.tag == tag for version in self.versions())
 
     def superseded(self) -> list[str]:
-        """The folders that readers no longer use."""
-        live = self._live()
-        return [f"{self.path}/{version.folder}" for version in self.versions() if version not in live]
+        """The folders that readers no longer use: replaced versions, and what stopped writes left behind."""
+        live = [version.number for version in self._live()]
+        unused = [number for number in self._taken_numbers() if number < max(live, default=0) and number not in live]
+        return [f"{self.path}/{VERSION}={number}" for number in unused]
 
     def replace(self, rows: DataFrame, tag: str = "") -> None:
         """Make ``rows`` the table's content."""
@@ -140,6 +141,9 @@ class StoredTable:
         current = join_null_safe(candidates, shuffled(wanted), wanted.columns, "left_semi")
         return current if include_deleted else current.where(~F.col(DELETED)).drop(DELETED)
 
+    def _taken_numbers(self) -> list[int]:
+        return sorted(int(path.rpartition("=")[2]) for path in self._folder.glob(f"{VERSION}=*"))
+
     def _live(self) -> list[Version]:
         versions = self.versions()
         start = max((version.number for version in versions if version.kind == "replace"), default=0)
@@ -192,9 +196,7 @@ class StoredTable:
             rows = rows.withColumn(DELETED, F.lit(False))
         if self.time:
             rows = rows.withColumn(MONTH, F.trunc(date_of(self.time), "month")).sortWithinPartitions(MONTH, self.time)
-        # Folders that stopped writes left behind keep their numbers.
-        taken = [int(path.rpartition("=")[2]) for path in self._folder.glob(f"{VERSION}=*")]
-        folder = Version(max(taken, default=0) + 1, kind, tag).folder
+        folder = Version(max(self._taken_numbers(), default=0) + 1, kind, tag).folder
         rows.write.parquet(f"{self.path}/{folder}", partitionBy=MONTH if self.time else None)
         description = {"keys": self.keys, "schema": rows.schema.jsonValue()}
         self._folder.create(f"{folder}/_table.json", json.dumps(description))

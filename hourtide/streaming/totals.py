@@ -2,13 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from hourtide.columns import MEASURE, STATION, TIME
-from hourtide.functions.clock import HOURS_PER_DAY
+from hourtide.functions.clock import HOURS_PER_DAY, add_hours, hours_between
+from hourtide.functions.numbers import counting
 from hourtide.operators.rollups import station_hours
-from hourtide.session import full_width
 from hourtide.sources.store import Output, StoredTable
 from hourtide.streaming.job import StreamJob, accumulate
 
@@ -35,11 +35,26 @@ class RunningMean(StreamJob):
     def table(self) -> StoredTable:
         return self.output.table("windows", [STATION, "window_end"], time="window_end")
 
+    def _window_sums(self, batch: DataFrame) -> DataFrame:
+        """The batch's sum in every window that holds any of its rows.
+
+        A sliding ``window`` would copy each hour into all of its windows. Instead an hour enters a
+        running sum once and leaves it once, and the sum stands until its next change.
+        """
+
+        def change(after: int, sign: int) -> Column:
+            window_end = add_hours(TIME, after).alias("window_end")
+            return F.struct(window_end, (F.col(MEASURE) * sign).alias(MEASURE), F.lit(sign).alias("n_hours"))
+
+        changes = station_hours(batch).select(STATION, F.inline(F.array(change(1, 1), change(self.hours + 1, -1))))
+        order = Window.partitionBy(STATION).orderBy("window_end")
+        sums = {name: F.sum(name).over(order) for name in (MEASURE, "n_hours")}
+        levels = changes.withColumns({**sums, "lasts": hours_between("window_end", F.lead("window_end").over(order))})
+        windows = levels.where(F.col("n_hours") > 0).withColumn("offset", F.explode(counting(0, F.col("lasts") - 1)))
+        return windows.select(STATION, add_hours("window_end", F.col("offset")).alias("window_end"), MEASURE)
+
     def apply(self, batch: DataFrame, tag: str) -> None:
-        # Station-hours move to their station before they are copied into their windows, so no copy is shuffled.
-        hours = station_hours(batch).repartition(full_width(batch.sparkSession), STATION)
-        windows = hours.withColumn("window_end", F.window(TIME, f"{self.hours} hours", "1 hour").end)
-        accumulate(self.table, windows.groupBy(STATION, "window_end").agg(F.sum(MEASURE).alias(MEASURE)), tag)
+        accumulate(self.table, self._window_sums(batch), tag)
 
     def result(self) -> DataFrame:
         """The windows with their hourly mean, in which hours without rows count as 0."""

@@ -28,6 +28,7 @@ def test_a_failed_write_leaves_the_last_complete_version(spark, output):
         output.publish("numbers", spark.range(9).selectExpr("if(id = 8, raise_error('stopped'), id) AS id"))
     assert rows(output.read("numbers")) == [(0,), (1,)]
     assert rows(output.publish("numbers", spark.range(1))) == [(0,)]
+    assert len(output.table("numbers").superseded()) == 2
 
 
 def test_a_tagged_write_happens_once(spark, output):
