@@ -18,7 +18,7 @@ from hourtide.operators.regression import has_unique_fit, lag_matrix, with_const
 Table = tuple[np.ndarray, np.ndarray]
 Predictor = Callable[[np.ndarray], np.ndarray]
 
-FOLDS_PER_SOLVE = 64
+ROWS_PER_UPDATE = 48
 
 
 class Regressor(Protocol):
@@ -96,23 +96,25 @@ class LeastSquares:
         return _linear(np.array([[model["intercept"], *model["coefficients"]] for model in models]))
 
 
-def _expanding_least_squares(design: np.ndarray, targets: np.ndarray, row_counts: np.ndarray) -> np.ndarray:
-    """The weights fitted on the first ``row_counts`` rows, which rise and start with a unique fit.
+def _expanding_least_squares(design: np.ndarray, targets: np.ndarray, first: int) -> np.ndarray:
+    """For each row from ``first`` on, the weights fitted on all rows before it. The first fit must be unique.
 
-    Each fit extends the previous one's cross products. They are taken in the basis in which the first
-    fit's columns are orthonormal, which keeps the normal equations well conditioned.
+    This is recursive least squares, a block of rows at a time: each row moves the weights by its
+    one-step error times a gain, and one triangular factor yields both for the whole block.
     """
-    to_basis = np.linalg.inv(np.linalg.qr(design[: row_counts[0]], mode="r"))
-    rows = np.column_stack([design @ to_basis, targets])
-    products, used, weights = 0.0, 0, []
-    for start in range(0, len(row_counts), FOLDS_PER_SOLVE):
-        systems = []
-        for count in row_counts[start : start + FOLDS_PER_SOLVE]:
-            products, used = products + rows[used:count, :-1].T @ rows[used:count], count
-            systems.append(products)
-        systems = np.stack(systems)
-        weights.append(np.linalg.solve(systems[:, :, :-1], systems[:, :, -1:])[:, :, 0])
-    return np.concatenate(weights) @ to_basis.T
+    table, width = np.column_stack([design, targets]), design.shape[1]
+    triangle, weights = np.linalg.qr(table[:first], mode="r"), []
+    for start in range(first, len(table), ROWS_PER_UPDATE):
+        block = table[start : start + ROWS_PER_UPDATE]
+        # In this basis the earlier rows are orthonormal, and their weights are the triangle's last column.
+        to_basis, so_far = np.linalg.inv(triangle[:width, :width]), triangle[:width, width]
+        rows = block[:, :width] @ to_basis
+        factor = np.linalg.qr(np.vstack([rows.T, np.eye(len(rows))]), mode="r").T
+        solved = np.linalg.solve(factor, np.column_stack([rows, block[:, width] - rows @ so_far]))
+        moves = solved[:, :width] * solved[:, width:]
+        weights.append((so_far + np.cumsum(moves, axis=0) - moves) @ to_basis.T)
+        triangle = np.linalg.qr(np.vstack([triangle, block]), mode="r")
+    return np.concatenate(weights)
 
 
 @dataclass(frozen=True)
@@ -134,7 +136,8 @@ class LinearRecursive(Recursive):
             fit_lengths = fit_lengths[first:]
         if not len(fit_lengths):
             return {}
-        weights = _expanding_least_squares(design, history[window:], fit_lengths - window)
+        weights = _expanding_least_squares(design, history[window:], fit_lengths[0] - window)
+        weights = weights[fit_lengths - fit_lengths[0]]
         latest = history[fit_lengths[:, None] + np.arange(-window, 0)]
         return {"fitted_lengths": fit_lengths, "forecasts": feed_back(_linear(weights), latest, horizon).ravel()}
 
