@@ -42,6 +42,7 @@ class Layout:
 
     @property
     def group(self) -> tuple[str, ...]:
+        """The keys that name a series' group."""
         return self.keys[:-1]
 
 

@@ -125,6 +125,7 @@ def borough_ranking(facts: DataFrame, roles: Roles = FACTS) -> DataFrame:
         .groupBy(roles.borough)
         .agg(total(measure).alias(measure), F.count_distinct(roles.station).alias("n_stations"))
     )
+    # One row per borough is left, so a single task can rank them.
     return boroughs.withColumns(
         {
             f"{measure}_rank": F.rank().over(Window.orderBy(F.desc(measure))),
@@ -146,6 +147,7 @@ def stations_per_tier(facts: DataFrame, scheme: TierScheme = QUARTILES, roles: R
     located = days.select(roles.station, roles.borough).dropna().distinct()
     tiered = located.join(station_tiers(days, scheme, roles), roles.station)
     counts = tiered.groupBy(TIER, roles.borough).agg(F.count("*").alias("n_stations"))
+    # One row per tier and borough is left, so a single task can number them.
     order = Window.orderBy(scheme.position(F.col(TIER)).desc(), F.desc("n_stations"), roles.borough)
     return counts.withColumn("place", F.row_number().over(order))
 

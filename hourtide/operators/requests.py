@@ -39,6 +39,7 @@ class RequestBatch:
 
     @classmethod
     def match(cls, facts: DataFrame, requests: DataFrame, roles: Roles = FACTS) -> RequestBatch:
+        """Look up every requested station in the facts."""
         requests = requests.fillna({"test_len": DEFAULT_TEST_DAYS, "add_zeros": True})
         known = facts.groupBy(roles.station).agg(
             date_of(F.min(roles.time)).alias("first_date"), date_of(F.max(roles.time)).alias("last_date")
@@ -49,6 +50,7 @@ class RequestBatch:
 
     @property
     def layout(self) -> Layout:
+        """A series is one station of one request."""
         return self.roles.layout(REQUEST)
 
     def problems(self, strict: bool = False) -> DataFrame:

@@ -39,13 +39,13 @@ class ExportFormat:
     """What exports are expected to hold.
 
     ``schema`` declares types by header name and ``time_format`` is a strftime pattern. A file's id is
-    the number that ``id_pattern`` captures from its path, or else a hash of the path.
+    a hash of its path, unless ``id_pattern`` captures from the path a number that no other file has.
     """
 
     schema: str = EXPORT_COLUMNS
     time_format: str = EXPORT_TIME_FORMAT
     roles: Roles = FACTS
-    id_pattern: str = r"/file_id=(-?\d+)/"
+    id_pattern: str | None = None
 
     def fields(self) -> list[StructField]:
         """The declared columns, which must include the required ones."""
@@ -79,7 +79,7 @@ def number_lines(text: DataFrame, export: ExportFormat = RIDERSHIP_EXPORT) -> Da
     how many lines of the file precede it. The numbers are checkpointed, since a second scan might
     cut the files differently.
     """
-    named = F.regexp_extract("path", export.id_pattern, 1).try_cast("long")
+    named = F.regexp_extract("path", export.id_pattern, 1).try_cast("long") if export.id_pattern else F.lit(None)
     lines = checkpoint(text.withColumn("serial", F.monotonically_increasing_id()))
     blocks = lines.groupBy("path", "block").agg(F.count("*").alias("n_lines"), F.max("serial").alias("last_serial"))
     last_line_no = F.sum("n_lines").over(Window.partitionBy("path").orderBy("block"))
@@ -114,6 +114,11 @@ def _missing_columns(roles: Roles) -> Column:
     return F.array_except(F.lit(list(roles.required)), F.coalesce("header", F.array()))
 
 
+def accepted_headers(lines: DataFrame, roles: Roles = FACTS) -> DataFrame:
+    """The ``headers`` that name all required columns."""
+    return headers(lines).where(F.size(_missing_columns(roles)) == 0)
+
+
 def check_headers(lines: DataFrame, roles: Roles = FACTS, strict: bool = False) -> DataFrame:
     """Per file: its numbers of columns and records, the required columns it lacks, and whether it is accepted.
 
@@ -168,7 +173,7 @@ def parse_lines(lines: DataFrame, export: ExportFormat = RIDERSHIP_EXPORT) -> Pa
     ``no_station`` and ``bad_number``.
     """
     declared, roles = export.fields(), export.roles
-    files = headers(lines).where(F.size(_missing_columns(roles)) == 0)
+    files = accepted_headers(lines, roles)
     names = F.lit([field.name for field in declared])
     places = F.transform(names, lambda name: (F.array_position("header", name) - 1).cast("int"))
     records = split_records(lines, files.select("file_id", F.size("header").alias("_width"), places.alias("_places")))

@@ -20,6 +20,7 @@ class Folder:
         return self._path_class(f"{self.path}/{name}")
 
     def exists(self) -> bool:
+        """Whether anything lies at the path."""
         return self._system.exists(self._child(""))
 
     def glob(self, pattern: str) -> list[str]:
@@ -38,5 +39,6 @@ class Folder:
             stream.write(text.encode())
 
     def read(self, name: str) -> str:
+        """A small file's text."""
         with closing(self._system.open(self._child(name))) as stream:
             return bytes(stream.readAllBytes()).decode()

@@ -17,7 +17,7 @@ from hourtide.functions.csv_text import (
     parse_wall_clock,
 )
 from hourtide.operators.joins import attach
-from hourtide.sources.exports import RIDERSHIP_EXPORT, ExportFormat, headers, split_records
+from hourtide.sources.exports import RIDERSHIP_EXPORT, ExportFormat, accepted_headers, headers, split_records
 
 # Each inferred type as the set of types its values can be read as, one bit each. A column's type is
 # the intersection of its values' sets, so it can be aggregated in any order.
@@ -38,8 +38,7 @@ def _type_name(readable_as: Column) -> Column:
     return F.coalesce(*[F.when(readable_as == bits, name) for name, bits in _READABLE_AS.items()])
 
 
-def _judge_columns(lines: DataFrame, time_format: str) -> DataFrame:
-    files = headers(lines)
+def _judge_columns(lines: DataFrame, files: DataFrame, time_format: str) -> DataFrame:
     records = split_records(lines, files.select("file_id", F.size("header").alias("width")))
     judged = (
         records.where(field_count(F.col("_fields")) == F.col("width"))
@@ -59,7 +58,7 @@ def infer_column_types(lines: DataFrame, time_format: str = EXPORT_TIME_FORMAT)
     The types are ``empty``, ``integer``, ``decimal``, ``timestamp`` and ``text``. Lines with an open
     quote or another field count than their header's are not records and have no say.
     """
-    return _judge_columns(lines, time_format).select(
+    return _judge_columns(lines, headers(lines), time_format).select(
         "file_id",
         (F.col("index") + 1).alias("position"),
         "column_name",
@@ -69,15 +68,14 @@ def infer_column_types(lines: DataFrame, time_format: str = EXPORT_TIME_FORMAT)
 
 
 def infer_format(lines: DataFrame, export: ExportFormat = RIDERSHIP_EXPORT) -> ExportFormat:
-    """``export`` with a schema inferred over all files: every header name, typed so that no value is lost.
+    """``export`` with a schema inferred over all accepted files: every header name, typed to lose no value.
 
     Repeated header lines have no say. Station ids stay text, which keeps their leading zeros, and the
     time column is always a timestamp.
     """
-    is_first = F.col("line_no") == 1
-    records = attach(lines.where(~is_first), lines.where(is_first).select("line").distinct(), ["line"], "left_anti")
+    records = attach(lines, lines.where(F.col("line_no") == 1).select("line").distinct(), ["line"], "left_anti")
     columns = (
-        _judge_columns(lines.where(is_first).unionByName(records), export.time_format)
+        _judge_columns(records, accepted_headers(lines, export.roles), export.time_format)
         .where(F.col("column_name") != "")
         .groupBy("column_name")
         .agg(_type_name(F.bit_and("readable_as")), F.count("*").alias("n_files"), F.avg("index").alias("place"))
