@@ -64,13 +64,14 @@ def period_columns(windows: DataFrame) -> dict[str, str]:
     return error_columns([period for _, period in sorted(windows.select("start_date", PERIOD).collect())])
 
 
-def _publish(test: Backtest, output: Output, carried: Sequence[str] = ()) -> Tables:
+def _publish(test: Backtest, output: Output, carried: Sequence[str] = (), **others: DataFrame) -> Tables:
     return output.publish_all(
         forecasts=test.forecasts(*carried),
         fits=test.fits(),
         models=test.models(),
         errors=test.errors(),
         left_out=test.left_out(),
+        **others,
     )
 
 
@@ -114,10 +115,10 @@ def tune(series: DataFrame, search: GridSearch, output: Output, layout: Layout =
 
 
 def tuned_backtest(series: DataFrame, search: GridSearch, output: Output, layout: Layout = PANEL) -> Tables:
-    """``tune``, then refit each group's winner on all train hours and backtest it."""
+    """``tune``, then refit each group's winner on all train hours and backtest it. Also writes ``winners``."""
     scores = tune(series, search, output, layout)
     test = Backtest.run(series, lambda wanted: search.refit(wanted, scores, layout), layout)
-    return {"candidates": scores, **_publish(test, output, carried=list(search.grid))}
+    return {"candidates": scores, **_publish(test, output, list(search.grid), winners=scores.where("is_best"))}
 
 
 def cohort_backtest(

@@ -6,6 +6,7 @@ writes its models, fits, forecasts, errors and the series left out (see ``plans.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,14 +15,24 @@ from pyspark.sql import functions as F
 from hourtide.columns import FACTS, MEASURE, PANEL, PERIOD, TIME
 from hourtide.forecasting.arima import ARIMA, SARIMA
 from hourtide.forecasting.backtest import Backtest
+from hourtide.forecasting.base import Forecaster
 from hourtide.forecasting.naive import SeasonalNaive
-from hourtide.forecasting.recursive import LeastSquares, Recursive
+from hourtide.forecasting.recursive import LeastSquares, Recursive, Regressor
 from hourtide.forecasting.trees import BoostedTrees
-from hourtide.forecasting.tuning import LAG_WINDOWS, GridSearch, boosted_search, linear_search
+from hourtide.forecasting.tuning import (
+    LAG_WINDOWS,
+    SPACED_FOLDS,
+    TUNING_TREES,
+    GridSearch,
+    boosted_search,
+    linear_search,
+)
 from hourtide.functions.clock import HOURS_PER_DAY, HOURS_PER_WEEK
+from hourtide.functions.metrics import DAILY_SCALED_ERROR, Metric
 from hourtide.operators import clustering, scoring
 from hourtide.operators.diagnostics import ljung_box
 from hourtide.operators.series import spread_evenly, testable, unpack
+from hourtide.operators.shape import ExpandingFolds
 from hourtide.operators.stations import tier_sample
 from hourtide.operators.tiers import station_tiers
 from hourtide.operators.weekly import NamedStations
@@ -49,10 +60,16 @@ def _rounded(tables: backtests.Tables) -> DataFrame:
     return tables["forecasts"].drop("predicted")
 
 
-def seasonal_naive_backtest(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def seasonal_naive_backtest(
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    forecaster: Forecaster = SeasonalNaive(),
+    metric: Metric = DAILY_SCALED_ERROR,
+) -> DataFrame:
     """How predictable each station is: the scaled error of repeating its last training day."""
     folder = Output.for_job(spark, "seasonal_naive_backtest", output)
-    return backtests.backtest(inputs.series(spark, data_dir), SeasonalNaive(), folder)["errors"].drop("bias")
+    return backtests.backtest(inputs.series(spark, data_dir), forecaster, folder, metric=metric)["errors"].drop("bias")
 
 
 SEASONAL_NAIVE_BACKTEST_SQL = f"""
@@ -125,19 +142,30 @@ SELECT *, row_number() OVER (PARTITION BY period_id ORDER BY mean_error, season)
 
 
 def recursive_linear_forecast(
-    spark: SparkSession, data_dir: str, output: str | None = None, window_length: int = HOURS_PER_DAY
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    window_length: int = HOURS_PER_DAY,
+    regressor: Regressor = LeastSquares(),
 ) -> DataFrame:
     """Forecasts from a linear regression per series on its last hours, with predictions fed back."""
     folder = Output.for_job(spark, "recursive_linear_forecast", output)
-    tables = backtests.backtest(inputs.series(spark, data_dir), Recursive(LeastSquares(), window_length), folder)
+    tables = backtests.backtest(inputs.series(spark, data_dir), Recursive(regressor, window_length), folder)
     return tables["forecasts"].drop("error_value")
 
 
-def lag_grid_search(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def lag_grid_search(
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    window_lengths: Sequence[int] = LAG_WINDOWS,
+    step: int = 1,
+    horizon: int = 1,
+) -> DataFrame:
     """Each lag window's score for the linear forecaster on hourly expanding folds; the winners are backtested."""
     folder = Output.for_job(spark, "lag_grid_search", output)
-    tables = backtests.tuned_backtest(inputs.series(spark, data_dir), linear_search(), folder)
-    return tables["candidates"].drop("candidate")
+    search = linear_search(window_lengths, ExpandingFolds(step=step, horizon=horizon))
+    return backtests.tuned_backtest(inputs.series(spark, data_dir), search, folder)["candidates"].drop("candidate")
 
 
 def arima_backtest(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -187,17 +215,33 @@ def boosted_forecast(spark: SparkSession, data_dir: str, output: str | None = No
     return _rounded(backtests.backtest_stored_models(series, forecaster, folder))
 
 
-def tuned_boosted_backtest(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def tuned_boosted_backtest(
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    window_lengths: Sequence[int] = LAG_WINDOWS,
+    step: int = SPACED_FOLDS.step,
+    horizon: int = SPACED_FOLDS.horizon,
+    **tree_settings: float,
+) -> DataFrame:
     """The main model: boosted trees per series, their lag window tuned per study window on expanding folds."""
-    folder = Output.for_job(spark, "tuned_boosted_backtest", output)
-    tables = backtests.tuned_backtest(inputs.series(spark, data_dir), boosted_search(), folder)
+    folder, folds = Output.for_job(spark, "tuned_boosted_backtest", output), ExpandingFolds(step=step, horizon=horizon)
+    search = boosted_search(window_lengths, folds, replace(TUNING_TREES, **tree_settings))
+    tables = backtests.tuned_backtest(inputs.series(spark, data_dir), search, folder)
     backtests.publish_by_period(tables["errors"], inputs.windows(spark, data_dir), folder)
     return _rounded(tables)
 
 
-def wide_grid_search(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def wide_grid_search(
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    window_lengths: Sequence[int] = (8, 24, 48),
+    learning_rates: Sequence[float] = (0.1, 0.3),
+    depths: Sequence[int] = (2, 4),
+) -> DataFrame:
     """Every combination of lag window, learning rate and tree depth, scored per study window on expanding folds."""
-    search = boosted_search(windows=(8, 24, 48), learning_rate=(0.1, 0.3), max_depth=(2, 4))
+    search = boosted_search(window_lengths, learning_rate=learning_rates, max_depth=depths)
     return backtests.tune(inputs.series(spark, data_dir), search, Output.for_job(spark, "wide_grid_search", output))
 
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from hourtide.operators.rollups import station_days
 from hourtide.operators.series import unpack, window_series
-from hourtide.operators.tiers import station_tiers
+from hourtide.operators.tiers import QUARTILES, TierScheme, station_tiers
 from hourtide.plans.backtests import packed_panel
 from hourtide.sources.tables import read_table
 
@@ -39,9 +39,9 @@ def windows(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "study_windows")
 
 
-def tiers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each station's quartile tier."""
-    return station_tiers(station_days(facts(spark, data_dir)))
+def tiers(spark: SparkSession, data_dir: str, scheme: TierScheme = QUARTILES) -> DataFrame:
+    """Each station's volume tier."""
+    return station_tiers(station_days(facts(spark, data_dir)), scheme)
 
 
 TIERS_OF_DAYS_CTES = """

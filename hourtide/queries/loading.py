@@ -8,6 +8,7 @@ from hourtide.columns import FARE, MEASURE, ROW_ORDER, STATION, TIME
 from hourtide.operators.joins import attach
 from hourtide.operators.revisions import publication_batches
 from hourtide.operators.rollups import enrich
+from hourtide.operators.tiers import QUARTILES, TierScheme
 from hourtide.plans import revisions
 from hourtide.queries import inputs
 from hourtide.queries.inputs import FACTS_CTES, TIERS_CTES
@@ -129,9 +130,15 @@ FROM facts
 """
 
 
-def station_tiers(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def station_tiers(
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    quantiles: tuple[float, ...] = QUARTILES.quantiles,
+    labels: tuple[str, ...] = QUARTILES.labels,
+) -> DataFrame:
     """Each station's quartile of mean daily riders. The fact rows are written with their tier as ``facts``."""
-    tiers = inputs.tiers(spark, data_dir)
+    tiers = inputs.tiers(spark, data_dir, TierScheme(quantiles, labels))
     tiered = attach(inputs.facts(spark, data_dir), tiers.drop("n_days"), [STATION])
     Output.for_job(spark, "station_tiers", output).table("facts").replace(tiered)
     return tiers

@@ -90,9 +90,9 @@ FROM days
 """
 
 
-def hourly_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
+def hourly_rollup(spark: SparkSession, data_dir: str, extras: rollups.Extras = HOURLY_ATTRIBUTES) -> DataFrame:
     """One row per station and hour with rows: riders, rows, first borough and mean transfers."""
-    return rollups.station_hours(inputs.facts(spark, data_dir), {"n_rows": F.count("*"), **HOURLY_ATTRIBUTES})
+    return rollups.station_hours(inputs.facts(spark, data_dir), {"n_rows": F.count("*"), **extras})
 
 
 HOURLY_ROLLUP_SQL = f"""

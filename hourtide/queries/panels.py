@@ -6,10 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hourtide.columns import TEST_FLAG
+from hourtide.forecasting.base import Forecaster
+from hourtide.forecasting.naive import SeasonalNaive
 from hourtide.functions.clock import HOURS_PER_DAY
 from hourtide.operators import features, shape
 from hourtide.operators.panel import build_panel
 from hourtide.operators.requests import RequestBatch
+from hourtide.operators.rollups import Extras
 from hourtide.operators.series import testable
 from hourtide.plans import panels
 from hourtide.queries import inputs
@@ -84,10 +87,12 @@ FROM padded LEFT JOIN window_hours USING (period_id, station_complex_id, transit
 """
 
 
-def forward_fill_attributes(spark: SparkSession, data_dir: str, carry: bool = True) -> DataFrame:
+def forward_fill_attributes(
+    spark: SparkSession, data_dir: str, extras: Extras = HOURLY_ATTRIBUTES, carry: bool = True
+) -> DataFrame:
     """The panel with each hour's borough and mean transfers, their last known values carried into gaps."""
     facts, windows = inputs.facts(spark, data_dir), inputs.windows(spark, data_dir)
-    return build_panel(facts, windows, extras=HOURLY_ATTRIBUTES, carry=carry).drop(TEST_FLAG)
+    return build_panel(facts, windows, extras=extras, carry=carry).drop(TEST_FLAG)
 
 
 FORWARD_FILL_ATTRIBUTES_SQL = f"""
@@ -205,10 +210,12 @@ def prepare_requested_series(spark: SparkSession, data_dir: str, output: str | N
 PREPARE_REQUESTED_SERIES_SQL = f"WITH {REQUESTS_CTES} SELECT * EXCLUDE (wanted) FROM requested WHERE wanted"
 
 
-def requested_forecasts(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def requested_forecasts(
+    spark: SparkSession, data_dir: str, output: str | None = None, forecaster: Forecaster = SeasonalNaive()
+) -> DataFrame:
     """Seasonal naive forecasts for each request's own stations, dates and steps; saved as ``responses``."""
     folder = Output.for_job(spark, "requested_forecasts", output)
-    return panels.answer_requests(*_facts_and_requests(spark, data_dir), folder)
+    return panels.answer_requests(*_facts_and_requests(spark, data_dir), folder, forecaster)
 
 
 REQUESTED_FORECASTS_SQL = f"""

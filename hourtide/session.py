@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 T = TypeVar("T")
 
-MAX_CONCURRENT_ACTIONS = 8
+MAX_CONCURRENT_ACTIONS = 16
 
 SESSION_SETTINGS = {
     "spark.ui.enabled": "false",

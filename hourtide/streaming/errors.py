@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from hourtide.columns import MEASURE, STATION, TIME
 from hourtide.functions.clock import date_of
+from hourtide.operators.joins import shuffled
 from hourtide.operators.rollups import station_hours
 from hourtide.operators.scoring import MODEL, TARGET, error_summary, latest_forecasts
 from hourtide.session import checkpoint, concurrently
@@ -55,6 +56,7 @@ class ForecastErrors(StreamJob):
 
         observed, forecast = concurrently(self.output.spark, [store_actuals, store_forecasts])
         touched = checkpoint(observed.union(forecast).distinct())
-        matches = forecasts.lookup(touched).withColumnRenamed(TARGET, TIME).join(actuals.lookup(touched), [*DAY, TIME])
+        expected = forecasts.lookup(touched).withColumnRenamed(TARGET, TIME)
+        matches = expected.join(shuffled(actuals.lookup(touched)), [*DAY, TIME])
         errors = matches.withColumn("error", F.rint("predicted") - F.col(MEASURE))
         self.table.upsert(errors.groupBy(MODEL, *DAY).agg(*error_summary("n_hours")), tag)

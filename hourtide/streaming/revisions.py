@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hourtide.columns import TIME
+from hourtide.operators.joins import shuffled
 from hourtide.operators.revisions import COUNTS, POINT, PRECEDENCE
 from hourtide.session import checkpoint
 from hourtide.sources.store import DELETED, StoredTable
@@ -30,7 +31,7 @@ class RevisionUpsert(StreamJob):
         arrived = checkpoint(batch.distinct())
         new, ids = arrived.withColumnRenamed("withdrawn", DELETED), arrived.select(*PRECEDENCE)
         if seen.exists():
-            new = new.join(seen.lookup(ids), list(PRECEDENCE), "left_anti")
+            new = new.join(shuffled(seen.lookup(ids)), list(PRECEDENCE), "left_anti")
         contenders = new.withColumn("n_revisions", F.lit(1))
         if latest.exists():
             contenders = latest.lookup(arrived.select(*POINT), include_deleted=True).unionByName(contenders)

@@ -213,9 +213,9 @@ def tables():
 def _arrow_schema(name):
     declared = SCHEMAS[name].replace("timestamp_ntz", "timestamp").replace("array<string>", "string[]")
     declared = declared.replace("array<int>", "int[]").replace("<", "(").replace(">", ")").replace(":", "")
-    connection = duckdb.connect()
-    connection.sql(f"CREATE TABLE empty ({declared})")
-    return connection.table("empty").to_arrow_table().schema
+    with duckdb.connect() as connection:
+        connection.sql(f"CREATE TABLE empty ({declared})")
+        return connection.table("empty").to_arrow_table().schema
 
 
 def write(folder, content=None):

@@ -74,28 +74,32 @@ def by_key(frame, *keys):
     return keyed
 
 
-@cache
-def database(data_dir):
-    """DuckDB with a view of each input table."""
-    connection = duckdb.connect()
-    for name in SCHEMAS:
-        connection.sql(f"CREATE VIEW {name} AS FROM '{data_dir}/{name}.parquet'")
-    return connection
+def sql_table(data_dir, statement):
+    """A statement's result in DuckDB, over a view of each input table."""
+    with duckdb.connect() as connection:
+        for name in SCHEMAS:
+            connection.sql(f"CREATE VIEW {name} AS FROM '{data_dir}/{name}.parquet'")
+        return connection.sql(statement).to_arrow_table()
+
+
+def sql_rows(data_dir, statement):
+    """The same, as tuples."""
+    return list(zip(*(column.to_pylist() for column in sql_table(data_dir, statement).columns), strict=True))
 
 
 @cache
 def series_by_sql(data_dir):
     """Each series' train and test values by ``(period, station)``, computed without Spark."""
-    found = database(data_dir).sql(f"""
+    sql = f"""
         WITH {PANEL_CTES}
-        SELECT period_id, station_complex_id, list(ridership ORDER BY transit_timestamp), count(*) - sum(test_ind)
-        FROM panel GROUP BY ALL""")
-    return {(period, station): np.split(np.array(y, float), [n]) for period, station, y, n in found.fetchall()}
+        SELECT period_id, station_complex_id, list(ridership ORDER BY transit_timestamp), count(*) FILTER (test_ind = 0)
+        FROM panel GROUP BY ALL"""
+    return {(period, station): np.split(np.array(y, float), [n]) for period, station, y, n in sql_rows(data_dir, sql)}
 
 
 def assert_matches_sql(frame, sql, data_dir):
     """The frame has exactly the statement's columns, types and rows, in any order."""
-    actual, expected = frame.toArrow(), database(data_dir).sql(sql).to_arrow_table()
+    actual, expected = frame.toArrow(), sql_table(data_dir, sql)
     assert [(field.name, field.type) for field in actual.schema] == [(own.name, own.type) for own in expected.schema]
     assert actual.num_rows == expected.num_rows
     order = [(field.name, "ascending") for field in actual.schema if not pa.types.is_floating(field.type)]

@@ -1,10 +1,12 @@
 """Backtests and tuning on Spark: brute-force versions where a result is exact, held-out accuracy where it is not."""
 
+import os
 from collections import defaultdict
 from functools import cache
 
 import numpy as np
 import pytest
+from pyspark import TaskContext
 from pyspark.ml.regression import GBTRegressionModel
 from pyspark.sql import functions as F
 
@@ -240,6 +242,17 @@ def test_stored_models_forecast_without_being_refitted(network, output):
     assert [row.predicted is None for row in by_series(tables["fits"])["P", "1"]] == [True] * 24 + [False] * 328
 
 
+def test_tasks_that_die_and_are_run_again_give_the_same_forecasts(network):
+    class DiesOnce(Recursive):
+        def extend(self, batch, horizon):
+            if TaskContext.get().attemptNumber() == 0:
+                os._exit(1)
+            return super().extend(batch, horizon)
+
+    retried, undisturbed = (Backtest.run(network, kind(SMALL_TREES, 24)) for kind in (DiesOnce, Recursive))
+    assert rows(retried.forecasts()) == rows(undisturbed.forecasts())
+
+
 def test_a_failed_fit_stops_the_search(network, output):
     class Failing(LeastSquares):
         def fit(self, tables):

@@ -14,7 +14,7 @@ from hourtide.operators.selection import first_rows, stratified_sample
 from hourtide.operators.weekly import NamedStations
 from hourtide.queries import demand, forecasts, gaps, inputs, overview
 from hourtide.queries.inputs import FACTS_CTES, TIERS_CTES
-from tests.support import by_key, database, facts, rows
+from tests.support import by_key, facts, rows, sql_rows
 
 
 def test_all_tied_leaders_are_marked(spark):
@@ -67,7 +67,7 @@ def assert_rank_within_one_percent(estimate, values, percent):
 
 def test_estimated_tier_edges(spark, data_dir):
     sql = f"WITH {TIERS_CTES} SELECT list(mean_daily_ridership) FROM days JOIN means USING (station_complex_id)"
-    means = database(data_dir).sql(sql).fetchall()[0][0]
+    means = sql_rows(data_dir, sql)[0][0]
     edges = rows(overview.approx_tier_edges(spark, data_dir))
     assert [(percent, n) for percent, n, _ in edges] == [(percent, len(means)) for percent in range(0, 101, 25)]
     assert (edges[0][2], edges[-1][2]) == (min(means), max(means))
@@ -81,7 +81,7 @@ def test_estimated_hourly_load(spark, data_dir):
         WITH {FACTS_CTES} SELECT borough, weekday, hour, list(riders::BIGINT) FROM (
             SELECT station_complex_id, borough, date, weekday, hour, sum(riders) AS riders FROM facts GROUP BY ALL)
         WHERE borough NOT NULL GROUP BY ALL"""
-    groups = {row[:3]: row[3] for row in database(data_dir).sql(sql).fetchall()}
+    groups = {row[:3]: row[3] for row in sql_rows(data_dir, sql)}
     load = by_key(overview.approx_hourly_load(spark, data_dir), "borough", "weekday", "hour")
     assert {key: row.n_values for key, row in load.items()} == {key: len(values) for key, values in groups.items()}
     for key, row in load.items():
@@ -94,7 +94,7 @@ def test_estimated_coverage_is_exact_on_small_groups(spark, awkward_dir):
         WITH {FACTS_CTES} SELECT borough, year(date), month(date), count(*), count(DISTINCT station_complex_id),
             count(DISTINCT (station_complex_id, hour_start))
         FROM facts WHERE borough NOT NULL GROUP BY ALL"""
-    assert rows(overview.approx_station_counts(spark, awkward_dir)) == sorted(database(awkward_dir).sql(sql).fetchall())
+    assert rows(overview.approx_station_counts(spark, awkward_dir)) == sorted(sql_rows(awkward_dir, sql))
 
 
 def test_estimated_coverage_of_a_large_group_ignores_order_and_repeats(spark):
@@ -111,7 +111,7 @@ def test_estimated_coverage_of_a_large_group_ignores_order_and_repeats(spark):
 def test_clusters_are_a_k_means_solution(spark, data_dir, output):
     sql = f"WITH {FACTS_CTES} SELECT station_complex_id, weekday * 24 + hour, sum(riders) FROM facts GROUP BY ALL"
     weeks = defaultdict(lambda: np.zeros(168))
-    for station, slot, riders in database(data_dir).sql(sql).fetchall():
+    for station, slot, riders in sql_rows(data_dir, sql):
         weeks[station][slot] = riders
     found = by_key(forecasts.station_clusters(spark, data_dir, output.path), "station_complex_id")
     totals = {station: week.sum() for station, week in weeks.items() if week.sum() > 0}

@@ -1,6 +1,7 @@
 """Every query that has an SQL statement returns the same rows as DuckDB does for it."""
 
 import sys
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
@@ -15,16 +16,26 @@ STATEMENTS = {
 }
 UNSCALABLE_STEPS = ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython")
 
-pytestmark = pytest.mark.filterwarnings("ignore:Windows", "ignore:Requests")
 
+def compare(name, session, data_dir):
+    result = QUERIES[name](session, data_dir)
+    assert not any(step in physical_plan(result) for step in UNSCALABLE_STEPS)
+    assert_matches_sql(result, STATEMENTS[name], data_dir)
 
-@pytest.mark.parametrize("name", STATEMENTS)
-def test_on_awkward_data(spark, awkward_dir, name):
-    assert_matches_sql(QUERIES[name](spark, awkward_dir), STATEMENTS[name], awkward_dir)
 
+@pytest.fixture(scope="module")
+def comparisons(request, spark, awkward_dir, sample_dir):
+    """The selected comparisons, run side by side: on tiny inputs each mostly waits for planning and scheduling."""
+    as_if_huge = spark.newSession()
+    as_if_huge.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    cases = {"awkward": (spark, awkward_dir), "sample_without_broadcasts": (as_if_huge, sample_dir)}
+    selected = [item.callspec.params for item in request.session.items if item.module is request.module]
+    with ThreadPoolExecutor(5) as pool:
+        yield {(own["name"], own["case"]): pool.submit(compare, own["name"], *cases[own["case"]]) for own in selected}
+        pool.shutdown(cancel_futures=True)
 
+
+@pytest.mark.parametrize("case", ["awkward", "sample_without_broadcasts"])
 @pytest.mark.parametrize("name", STATEMENTS)
-def test_on_sample_data_planned_as_if_it_were_huge(spark, sample_dir, no_broadcasts, name):
-    result = QUERIES[name](spark, sample_dir)
-    assert not any(step in physical_plan(result) for step in UNSCALABLE_STEPS)
-    assert_matches_sql(result, STATEMENTS[name], sample_dir)
+def test_query_matches_its_sql(comparisons, name, case):
+    comparisons[name, case].result()
