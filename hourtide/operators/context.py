@@ -9,7 +9,7 @@ from hourtide.columns import FACTS, Roles
 from hourtide.functions.clock import add_hours, date_of, hour_ceiling, hour_start
 from hourtide.functions.geo import is_position
 from hourtide.functions.numbers import total
-from hourtide.operators.joins import attach
+from hourtide.operators.joins import attach, likely_matches
 from hourtide.operators.nearest import POSITION, nearest_sites
 from hourtide.operators.rollups import station_hours
 from hourtide.operators.selection import best_rows
@@ -70,7 +70,7 @@ def with_span_totals(spans: DataFrame, facts: DataFrame, key: str, roles: Roles
     station, time, measure = roles.station, roles.time, roles.measure
     signed_ends = F.create_map(F.lit(-1), add_hours("first_hour", -1), F.lit(1), F.col("last_hour"))
     ends = spans.dropna(subset=station).select(key, station, F.explode(signed_ends).alias("sign", time))
-    wanted = attach(facts.select(station, time, measure), ends.select(station).distinct(), [station], "left_semi")
+    wanted = likely_matches(facts, spans.select(station).distinct())
     probes = ends.select(station, time).distinct()
     timeline = station_hours(wanted, roles=roles).unionByName(probes, allowMissingColumns=True)
     running = timeline.withColumn("running", F.sum(measure).over(Window.partitionBy(station).orderBy(time)))

@@ -86,7 +86,7 @@ def salted_join(
     bounds the table of hot buckets that is broadcast. A hot bucket is cut into parts of
     ``rows_per_salt`` rows, or of twice the mean bucket if that is more, and only its lookup rows are
     copied to each part. The salt is a hash of the row, so a task that is run again sends every row
-    the same way.
+    the same way. Exact copies therefore share a part: aggregate them away first.
     """
     bucket = F.pmod(F.xxhash64(*[F.col(key).cast(rows.schema[key].dataType) for key in keys]), F.lit(KEY_BUCKETS))
     counts = checkpoint(rows.groupBy(bucket.alias("_bucket")).count())

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from hourtide.columns import TIME
 from hourtide.functions.clock import date_of
-from hourtide.operators.joins import attach
+from hourtide.operators.joins import likely_matches
 from hourtide.operators.revisions import (
     DAY,
     POINT,
@@ -52,10 +52,12 @@ def refresh_station_days(
     if not table.exists():
         table.replace(exported_days(facts))
     date = date_of(TIME)
-    if arrived is not None:
-        touched = arrived.withColumn("date", date).select(*DAY).distinct()
-        revisions = attach(revisions.withColumn("date", date), touched, DAY, "left_semi")
-    winning = checkpoint(winners(revisions))
-    stored = table.lookup(winning.withColumn("date", date).select(*DAY))
+    if arrived is None:
+        winning = checkpoint(winners(revisions).withColumn("date", date))
+    else:
+        touched = checkpoint(arrived.withColumn("date", date).select(*DAY).distinct())
+        nearby = winners(likely_matches(revisions.withColumn("date", date), touched))
+        winning = checkpoint(nearby.withColumn("date", date).join(touched, DAY, "left_semi"))
+    stored = table.lookup(winning.select(*DAY))
     table.upsert(revised_days(stored, facts, winning))
     return table.read().drop("n_rows")

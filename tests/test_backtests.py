@@ -10,7 +10,7 @@ from pyspark import TaskContext
 from pyspark.ml.regression import GBTRegressionModel
 from pyspark.sql import functions as F
 
-from hourtide.columns import PANEL
+from hourtide.columns import PANEL, Roles
 from hourtide.forecasting.arima import ARIMA, SARIMA
 from hourtide.forecasting.backtest import Backtest
 from hourtide.forecasting.base import Forecaster
@@ -20,11 +20,11 @@ from hourtide.forecasting.recursive import LeastSquares, LinearRecursive, Recurs
 from hourtide.forecasting.trees import BoostedTrees
 from hourtide.forecasting.tuning import LAG_WINDOWS, GridSearch, boosted_search
 from hourtide.operators.scoring import fit_vs_truth
-from hourtide.operators.series import unpack
+from hourtide.operators.series import unpack, window_series
 from hourtide.operators.shape import ExpandingFolds
 from hourtide.plans import backtests
-from hourtide.queries import cohorts, forecasts
-from hourtide.session import run_folder
+from hourtide.queries import cohorts, forecasts, inputs
+from hourtide.session import checkpoint, run_folder
 from hourtide.sources.store import Output
 from tests.support import by_key, commuter_demand, packed, rows, series_by_sql
 
@@ -289,6 +289,16 @@ def test_hours_without_weight_teach_a_pooled_model_nothing(spark, output):
     assert set(rows(Backtest.run(series, forecaster).forecasts(), "forecast")) == {(100,)}
 
 
+def test_other_column_names_work_from_facts_to_scores(spark, awkward_dir):
+    roles = Roles(time="started_at", station="dock", measure="trips")
+    trips = inputs.facts(spark, awkward_dir).select("transit_timestamp", "station_complex_id", "ridership")
+    trips = trips.toDF(roles.time, roles.station, roles.measure)
+    series = checkpoint(window_series(trips, inputs.windows(spark, awkward_dir), roles))
+    test = Backtest.run(series, SeasonalNaive(), roles.layout("period_id"))
+    assert test.forecasts().columns[:4] == ["period_id", "dock", "started_at", "trips"]
+    assert rows(test.errors().drop("bias")) == rows(forecasts.seasonal_naive_backtest(spark, awkward_dir))
+
+
 def test_any_metric_can_score_a_backtest(network):
     def largest_forecast(truth, forecast, history):
         return F.array_max(forecast)
