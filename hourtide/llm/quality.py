@@ -17,17 +17,12 @@ REPEAT_WINDOW = 8
 MIN_WORDS = 20
 MAX_REPEAT_PERCENT = 30
 
-# The kinds of character that are counted.
-CHARACTER_CLASSES = {
-    "n_symbols": r"[#*$%&|<>]",
-    "n_capitals": r"\p{Lu}",
-    "n_digits": r"[0-9]",
-    "n_marks": r"[.,;:!?]",
-}
+# The kinds of character that are counted, as the insides of regular expression classes.
+CHARACTER_CLASSES = {"n_symbols": "#*$%&|<>", "n_capitals": r"\p{Lu}", "n_digits": "0-9", "n_marks": ".,;:!?"}
 
 
-def _count(text: Column, character_class: str) -> Column:
-    return F.length(text) - F.length(F.regexp_replace(text, character_class, ""))
+def _count(text: Column, characters: str) -> Column:
+    return F.length(F.regexp_replace(text, f"[^{characters}]+", ""))
 
 
 def _words_in_repeats(words: Column) -> Column:
@@ -56,26 +51,30 @@ def _words_in_repeats(words: Column) -> Column:
 def with_statistics(docs: DataFrame) -> DataFrame:
     """Add counts over each whole ``text``; all are 0 for a null or empty one.
 
-    They are ``n_words``, ``n_distinct_words``, ``word_chars`` (code points in words), ``n_lines`` (those with a
-    word), ``n_dup_lines`` (equal to an earlier one), ``n_repeat_words`` and those of ``CHARACTER_CLASSES``.
+    They are ``n_words``, ``word_chars`` (code points in words), ``n_lines`` (those with a word), ``n_dup_lines``
+    (equal to an earlier one), ``n_repeat_words`` and those of ``CHARACTER_CLASSES``.
     """
     text = text_or_empty()
 
-    def statistics(words: Column, lines: Column) -> Column:
+    def statistics(parts: Column) -> Column:
+        words, lines = parts.words, parts.lines
         counts = {
             "n_words": F.size(words),
-            "n_distinct_words": F.size(F.array_distinct(words)),
             "word_chars": F.length(F.concat_ws("", words)),
             "n_lines": F.size(lines),
             "n_dup_lines": F.size(lines) - F.size(F.array_distinct(lines)),
-            "n_repeat_words": _words_in_repeats(words),
-            **{name: _count(text, characters) for name, characters in CHARACTER_CLASSES.items()},
+            "n_repeat_words": let(words, _words_in_repeats),
+            **{name: _count(parts.unusual, characters) for name, characters in CHARACTER_CLASSES.items()},
         }
         return F.struct(*[count.cast("long").alias(name) for name, count in counts.items()])
 
-    all_words = F.regexp_extract_all(text, F.lit(WORD), 0)
-    worded_lines = F.filter(F.split(text, "\n"), lambda line: line.rlike(WORD))
-    return with_fields(docs, let(all_words, lambda words: let(worded_lines, lambda lines: statistics(words, lines))))
+    split = F.struct(
+        F.regexp_extract_all(text, F.lit(WORD), 0).alias("words"),
+        F.filter(F.split(text, "\n"), lambda line: line.rlike(WORD)).alias("lines"),
+        # Most of a text is in none of the classes, and this way is searched only once.
+        F.regexp_replace(text, "[a-z ]+", "").alias("unusual"),
+    )
+    return with_fields(docs, let(split, statistics))
 
 
 def features() -> dict[str, Column]:
@@ -94,7 +93,6 @@ def features() -> dict[str, Column]:
         "words_per_line": ratio("n_words", "n_lines"),
         "repeat_word_share": ratio("n_repeat_words", "n_words"),
         "dup_line_share": ratio("n_dup_lines", "n_lines"),
-        "distinct_word_share": ratio("n_distinct_words", "n_words"),
     }
 
 
