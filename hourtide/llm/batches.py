@@ -34,6 +34,11 @@ def utf8_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.frombuffer(data or b"", np.uint8)[offsets[0] : offsets[-1]], offsets - offsets[0]
 
 
+def strings_of(data: np.ndarray, offsets: np.ndarray) -> pa.Array:
+    """UTF-8 ``data`` cut into strings at ``offsets``, without copying it."""
+    return pa.LargeStringArray.from_buffers(len(offsets) - 1, pa.py_buffer(offsets), pa.py_buffer(data))
+
+
 def byte_slices(texts: pa.Array, limit: int) -> Iterator[pa.Array]:
     """Cut ``texts`` into slices of at most ``limit`` bytes. A longer text makes a slice by itself."""
     ends = offsets_of(pc.fill_null(pc.binary_length(texts), 0).to_numpy())

@@ -15,6 +15,11 @@ def text_or_empty() -> Column:
     return F.coalesce(F.col("text"), F.lit(""))
 
 
+def document_key() -> Column:
+    """What tells documents apart and orders them: ``doc_id``, null last, and then a hash of ``text``."""
+    return F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", F.xxhash64("text").alias("text_hash"))
+
+
 def let(value: Column, body: Callable[[Column], Column]) -> Column:
     """``body(value)``, computing ``value`` once. Spark would repeat it for every element that a lambda visits."""
     return F.transform(F.array(value), lambda bound: body(bound))[0]
@@ -43,6 +48,11 @@ def running(numbers: Column, combine: Callable[[Column, Column], Column]) -> Col
     return F.aggregate(F.transform(passes, lambda power: F.pow(2, power).cast("int")), numbers, widen)
 
 
+def quoted(name: str) -> str:
+    """``name`` as a reference to the column of that name, even if it holds dots."""
+    return "`" + name.replace("`", "``") + "`"
+
+
 def unused_name(frame: DataFrame, name: str) -> str:
     """``name`` with enough leading underscores to differ from all columns of ``frame``."""
     taken = {column.lower() for column in frame.columns}
@@ -54,8 +64,7 @@ def unused_name(frame: DataFrame, name: str) -> str:
 def with_rows(frame: DataFrame, structs: Column) -> DataFrame:
     """A row per element of ``structs``, whose fields become columns and replace those of the same name."""
     added = {name.lower() for name in frame.select(F.inline(structs)).columns}
-    kept = [name.replace("`", "``") for name in frame.columns if name.lower() not in added]
-    return frame.select(*[f"`{name}`" for name in kept], F.inline(structs))
+    return frame.select(*[quoted(name) for name in frame.columns if name.lower() not in added], F.inline(structs))
 
 
 def with_fields(frame: DataFrame, struct: Column) -> DataFrame:

@@ -162,12 +162,25 @@ def learn_languages(
     return network
 
 
+def _prediction(network: ByteNetwork) -> Column:
+    readable = F.when(F.col("text").rlike(LETTER), F.col("text"))
+    return over_byte_slices(readable, network.predict, "struct<lang_pred: string, score: double>", BATCH_BYTES)
+
+
 def identify_language(docs: DataFrame, network: ByteNetwork) -> DataFrame:
     """Add ``lang_pred`` and its ``score`` from 0 to 1, from the whole ``text`` and nothing else.
 
     A text that is null or has no letter gets ``und`` and 0, as does every text if the network knows no language.
     Ties go to the language that sorts first. Every row, repeated or not, gives one row, without a shuffle.
     """
-    readable = F.when(F.col("text").rlike(LETTER), F.col("text"))
-    returns = "struct<lang_pred: string, score: double>"
-    return with_fields(docs, over_byte_slices(readable, network.predict, returns, BATCH_BYTES))
+    return with_fields(docs, _prediction(network))
+
+
+def keep_identified(docs: DataFrame, network: ByteNetwork, min_score: float = 0.5) -> DataFrame:
+    """The rows whose ``text`` scores at least ``min_score`` for some language.
+
+    A network that knows no language can judge nothing, and then all texts with a letter stay.
+    """
+    if not network.languages:
+        return docs.where(F.col("text").rlike(LETTER))
+    return docs.where(_prediction(network).score >= min_score)

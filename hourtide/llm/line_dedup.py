@@ -14,20 +14,16 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hourtide.llm.expressions import indices, let, text_or_empty, unused_name, with_fields
+from hourtide.llm.expressions import WORD, document_key, indices, let, quoted, text_or_empty, unused_name, with_fields
 from hourtide.llm.scratch import Scratch
 from hourtide.operators.joins import attach
 from hourtide.session import checkpoint
 
+MIN_LINES = 3
+MIN_CHARS = 30
 BLANKS = " \t\v\f\r"
 
 
-def _document() -> Column:
-    """What tells documents apart and orders them: the id, null last, and then the text."""
-    id_ = F.col("doc_id")
-    return F.struct(id_.isNull().alias("unnamed"), id_.alias("doc_id"), F.xxhash64("text").alias("text_hash"))
-
-
 def _content_lines(lines: Column) -> Column:
     """The ``number``, ``hash`` and ``length`` of each line that is not blank, without its outer blanks."""
     trimmed = F.transform(lines, lambda line: F.regexp_extract(line, f"(?s)[^{BLANKS}](.*[^{BLANKS}])?", 0))
@@ -80,7 +76,7 @@ def fingerprints(docs: DataFrame, min_lines: int, min_chars: int) -> DataFrame:
         return let(_windows(lines, min_lines, min_chars), lambda windows: picked(lines, windows))
 
     all_lines = _content_lines(F.split(text_or_empty(), "\n"))
-    return docs.select(_document().alias("document"), F.inline(let(all_lines, winnowed)))
+    return docs.select(document_key().alias("document"), F.inline(let(all_lines, winnowed)))
 
 
 def _match_with_first(prints: DataFrame, reach: int) -> DataFrame:
@@ -114,8 +110,10 @@ def _repeated_places(docs: DataFrame, min_lines: int, min_chars: int) -> DataFra
         return checkpoint(repeats.groupBy("document").agg(F.collect_set("place").alias("places")))
 
 
-def dedup_lines(docs: DataFrame, min_lines: int = 3, min_chars: int = 30) -> DataFrame:
-    """Delete repeated runs of lines from ``text`` and add their numbers, from 0, as ``removed_lines``.
+def dedup_lines(
+    docs: DataFrame, min_lines: int = MIN_LINES, min_chars: int = MIN_CHARS, report: str = "removed_lines"
+) -> DataFrame:
+    """Delete repeated runs of lines from ``text`` and add their numbers, from 0, as the column ``report``.
 
     A run counts once it has ``min_lines`` lines or ``min_chars`` characters, so that short lines which recur by
     chance stay. Every such window that occurred before goes, in the same document or one of a smaller ``doc_id``,
@@ -132,14 +130,21 @@ def dedup_lines(docs: DataFrame, min_lines: int = 3, min_chars: int = 30) -> Dat
 
     def without(lines: Column, removed: Column) -> Column:
         kept = F.transform(F.array_except(indices(F.size(lines)), removed), lambda number: lines[number])
-        return F.struct(F.array_join(kept, "\n").alias("text"), removed.alias("removed_lines"))
+        return F.struct(F.array_join(kept, "\n").alias("text"), removed.alias(report))
 
     def cleaned(lines: Column) -> Column:
         removed = let(_content_lines(lines), lambda content: F.transform(places, lambda at: content[at].number))
         return let(F.sort_array(removed), lambda numbers: without(lines, numbers))
 
     # A hash join spares sorting the texts.
-    marked = docs.join(repeated.hint("shuffle_hash"), _document() == F.col(document), "left")
-    unchanged = F.struct("text", F.array().cast("array<int>").alias("removed_lines"))
+    marked = docs.join(repeated.hint("shuffle_hash"), document_key() == F.col(document), "left")
+    unchanged = F.struct("text", F.array().cast("array<int>").alias(report))
     result = F.when(F.col(places).isNull(), unchanged).otherwise(let(F.split("text", "\n"), cleaned))
     return with_fields(marked, result).drop(document, places)
+
+
+def without_repeated_lines(docs: DataFrame, min_lines: int = MIN_LINES, min_chars: int = MIN_CHARS) -> DataFrame:
+    """``dedup_lines`` without a new column, and without the documents that it leaves no word of."""
+    report = unused_name(docs, "removed_lines")
+    cleaned = dedup_lines(docs, min_lines, min_chars, report)
+    return cleaned.where((F.size(report) == 0) | F.col("text").rlike(WORD)).select(*map(quoted, docs.columns))

@@ -6,9 +6,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hourtide.llm import secrets
+from hourtide.llm.expressions import text_or_empty
+from hourtide.llm.jaccard import JaccardJoin
+from hourtide.llm.katz import score_texts, train_katz
 from hourtide.llm.language import identify_language, learn_languages
 from hourtide.llm.line_dedup import dedup_lines
 from hourtide.llm.packing import pack
+from hourtide.llm.pieces import PieceModel, encode_pieces
 from hourtide.llm.quality import judge_quality, learn_quality_rules
 from hourtide.llm.tables import in_fold, read_table, tokenizer_file
 from hourtide.llm.tokens import count_tokens, token_pieces
@@ -83,6 +87,22 @@ def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def piece_encodings(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Each document's SentencePiece ids, and whether decoding them gives its text back."""
+    model = PieceModel(tokenizer_file("piece_bpe_32k.model", tokenizer_dir))
+    encoded = encode_pieces(_texts(spark, data_dir).withColumn("text_hash", F.xxhash64(text_or_empty())), model)
+    round_trip = F.xxhash64(model.decoded(F.col("ids"))) == F.col("text_hash")
+    return encoded.select("doc_id", F.size("ids").cast("long").alias("n_tokens"), "ids", round_trip.alias("round_trip"))
+
+
+def language_model_scores(spark: SparkSession, data_dir: str, order: int = 2) -> DataFrame:
+    """Each document's log10 probability under a backoff model of the nine tenths that are not held out."""
+    docs = _texts(spark, data_dir).withColumn("held_out", in_fold(0, 10))
+    model = train_katz(docs.where("NOT held_out"), order)
+    scored = score_texts(docs, model).withColumn("train_tokens", F.lit(model.n_tokens).cast("long"))
+    return scored.select("doc_id", "held_out", "n_tokens", "n_known", "train_tokens", "base_score", "score")
+
+
 def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document without the runs of lines that occurred earlier, and which lines those were."""
     return dedup_lines(_texts(spark, data_dir)).withColumn("n_removed", F.size("removed_lines").cast("long"))
@@ -93,3 +113,8 @@ def predicted_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = read_table(spark, data_dir, "documents").withColumn("held_out", in_fold(2, 4))
     network = learn_languages(docs.where("NOT held_out"))
     return identify_language(docs, network).select("doc_id", "held_out", "lang_pred", "score")
+
+
+def near_duplicate_components(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's number of shingles, and the smallest id among the documents that similarity links it to."""
+    return JaccardJoin().components(_texts(spark, data_dir))

@@ -48,10 +48,10 @@ class Scratch:
             frame.write.parquet(path, compression="zstd")
         return self.spark.read.schema(frame.schema).parquet(path)
 
-    def store_by(self, frame: DataFrame, key: str, n_buckets: int) -> DataFrame:
+    def store_by(self, frame: DataFrame, key: str) -> DataFrame:
         """Like ``store``, but in buckets of ``key``: joining or grouping on it will not shuffle the table."""
         name = f"hourtide_{uuid.uuid4().hex}"
-        writer = frame.write.bucketBy(n_buckets, key)
+        writer = frame.write.bucketBy(int(self.spark.conf.get("spark.sql.shuffle.partitions")), key)
         with _releasing_shuffles(self.spark):
             writer.saveAsTable(name, "parquet", path=f"{self._folder}/{name}", compression="zstd")
         table = self.spark.table(name)

@@ -34,6 +34,8 @@ N_KEY_CHARACTERS = 66
 WORD_PAIR = rf"(?<!{KEY_CHARACTER})[a-z]{{1,40}} [a-z]{{1,40}}(?!{KEY_CHARACTER})"
 N_CODES = 128  # A state is an ASCII code, and 0 stands before the first character.
 SMOOTHING = 0.5
+MIN_RANDOM_LENGTH = 20
+MIN_LOG_RATIO = 12.0
 
 
 def _transitions(string: Column) -> Column:
@@ -117,14 +119,7 @@ def _matches(text: Column, kind: str, pattern: str, accept: Callable[[Column], C
     return let(F.regexp_extract_all(text, F.lit(pattern), 0), place)
 
 
-def scan_secrets(docs: DataFrame, model: RandomnessModel, min_length: int = 20, min_ratio: float = 12.0) -> DataFrame:
-    """Add ``secrets``: the ``kind``, ``start`` and exclusive ``end``, in code points, of each find in ``text``.
-
-    All matches of ``PATTERNS`` are found, and as ``random`` each run of ``min_length`` or more key characters whose
-    log-likelihood ratio exceeds ``min_ratio``. Kinds may overlap; spans are ordered by start, then as in ``KINDS``.
-    Null and empty texts have none, long ones are read in full, and every row, repeated or not, gives one row.
-    """
-
+def _spans(model: RandomnessModel, min_length: int, min_ratio: float) -> Column:
     def has_long_value(match: Column) -> Column:
         return F.length(F.regexp_extract(match, PATTERNS["assign"], 2)) >= MIN_ASSIGNED_LENGTH
 
@@ -141,14 +136,31 @@ def scan_secrets(docs: DataFrame, model: RandomnessModel, min_length: int = 20,
         _matches(text, "hex", PATTERNS["hex"]),
         _matches(text, RANDOM, f"{KEY_CHARACTER}{{{min_length},}}", looks_random),
     )
-    return with_fields(docs, F.struct(F.transform(F.sort_array(spans), named).alias("secrets")))
+    return F.transform(F.sort_array(spans), named)
+
 
+def scan_secrets(
+    docs: DataFrame, model: RandomnessModel, min_length: int = MIN_RANDOM_LENGTH, min_ratio: float = MIN_LOG_RATIO
+) -> DataFrame:
+    """Add ``secrets``: the ``kind``, ``start`` and exclusive ``end``, in code points, of each find in ``text``.
+
+    All matches of ``PATTERNS`` are found, and as ``random`` each run of ``min_length`` or more key characters whose
+    log-likelihood ratio exceeds ``min_ratio``. Kinds may overlap; spans are ordered by start, then as in ``KINDS``.
+    Null and empty texts have none, long ones are read in full, and every row, repeated or not, gives one row.
+    """
+    return with_fields(docs, F.struct(_spans(model, min_length, min_ratio).alias("secrets")))
 
-def redact(scanned: DataFrame, mask: str = "[REDACTED]") -> DataFrame:
-    """Put ``mask`` in place of the ``secrets`` in ``text``, once for spans that overlap. Other texts stay as is."""
-    spans = F.col("secrets")
 
-    def masked(wide: Column, reach: Column) -> Column:
+def redact(
+    docs: DataFrame,
+    model: RandomnessModel,
+    min_length: int = MIN_RANDOM_LENGTH,
+    min_ratio: float = MIN_LOG_RATIO,
+    mask: str = "[REDACTED]",
+) -> DataFrame:
+    """Put ``mask`` in ``text`` for what ``scan_secrets`` finds, once for spans that overlap. Null stays null."""
+
+    def masked(spans: Column, wide: Column, reach: Column) -> Column:
         def between(start: Column, end: Column) -> Column:
             byte_order_mark = F.lit(codecs.BOM_UTF32_BE)
             return F.decode(F.concat(byte_order_mark, F.substring(wide, 4 * start + 1, 4 * (end - start))), "UTF-32")
@@ -159,7 +171,10 @@ def redact(scanned: DataFrame, mask: str = "[REDACTED]") -> DataFrame:
 
         return F.concat_ws("", F.transform(spans, up_to_mask), between(F.element_at(reach, -1), F.length("text")))
 
-    # With four bytes to every character, a part is found without walking through all the text before it.
-    fixed_width, reaches = F.encode("text", "UTF-32"), running(spans.end, F.greatest)
-    redacted = let(fixed_width, lambda wide: let(reaches, lambda reach: masked(wide, reach)))
-    return scanned.withColumn("text", F.when(F.size(spans) > 0, redacted).otherwise(F.col("text")))
+    def redacted(spans: Column) -> Column:
+        # With four bytes to every character, a part is found without walking through all the text before it.
+        fixed_width, reaches = F.encode("text", "UTF-32"), running(spans.end, F.greatest)
+        changed = let(fixed_width, lambda wide: let(reaches, lambda reach: masked(spans, wide, reach)))
+        return F.when(F.size(spans) > 0, changed).otherwise(F.col("text"))
+
+    return docs.withColumn("text", let(_spans(model, min_length, min_ratio), redacted))

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
-from hourtide.llm.batches import byte_slices, lists_of, offsets_of, over_byte_slices, row_sums, utf8_bytes
+from hourtide.llm.batches import byte_slices, lists_of, offsets_of, over_byte_slices, row_sums, strings_of, utf8_bytes
 from hourtide.llm.expressions import text_or_empty, with_rows
 
 BATCH_BYTES = 8 << 20
@@ -92,8 +92,7 @@ class Encoder:
         if self._may_split:
             is_cut[safe_boundaries(data)] = True
         cuts = np.flatnonzero(is_cut)
-        segments = pa.LargeStringArray.from_buffers(len(cuts) - 1, pa.py_buffer(cuts), pa.py_buffer(data))
-        coded = segments.dictionary_encode()
+        coded = strings_of(data, cuts).dictionary_encode()
         return self._ids_of(coded.dictionary), coded.indices.to_numpy(), np.searchsorted(cuts, offsets)
 
     def lengths(self, texts: pa.Array) -> np.ndarray:
