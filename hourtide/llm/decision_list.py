@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 Examples = Mapping[str, np.ndarray]
 
 COMPARISONS = {">": operator.gt, "<=": operator.le}
+MARGIN = 0.1
 
 
 @dataclass(frozen=True)
@@ -63,16 +64,24 @@ class DecisionList:
 
 
 def _best_threshold(examples: Examples, is_bad: np.ndarray, among: np.ndarray) -> Threshold | None:
-    """The threshold of the highest information gain, set halfway between two neighbouring values."""
-    bad, best, best_gain = is_bad[among], None, 0.0
+    """The threshold of the highest information gain, set halfway between two neighbouring values.
+
+    A good example within ``MARGIN`` of a threshold counts as matched. That keeps rules clear of the good ones, of
+    which few examples never show the full spread.
+    """
+    best, best_gain = None, 0.0
     for feature, values in examples.items():
-        distinct, which = np.unique(values[among], return_inverse=True)
-        n_below, bad_below = np.bincount(which).cumsum()[:-1], np.bincount(which, bad).cumsum()[:-1]
-        for comparison, n, n_bad in [(">", len(bad) - n_below, bad.sum() - bad_below), ("<=", n_below, bad_below)]:
-            gains = n_bad * np.log2(np.maximum(n_bad, 1) / n / bad.mean())
+        distinct = np.unique(values[among])
+        cuts = (distinct[:-1] + distinct[1:]) / 2
+        bad, good = np.sort(values[among & is_bad]), np.sort(values[among & ~is_bad])
+        bad_below, margins = bad.searchsorted(cuts, "right"), MARGIN * np.abs(cuts)
+        for comparison, n_bad, n_good in [
+            (">", len(bad) - bad_below, len(good) - good.searchsorted(cuts - margins, "right")),
+            ("<=", bad_below, good.searchsorted(cuts + margins, "right")),
+        ]:
+            gains = n_bad * np.log2(np.maximum(n_bad, 1) / np.maximum(n_bad + n_good, 1) / is_bad[among].mean())
             if gains.max(initial=0) > best_gain:
-                cut = gains.argmax()
-                best, best_gain = Threshold(feature, comparison, float(distinct[cut : cut + 2].mean())), gains[cut]
+                best, best_gain = Threshold(feature, comparison, float(cuts[gains.argmax()])), gains.max()
     return best
 
 
@@ -84,11 +93,19 @@ def _grow(examples: Examples, is_bad: np.ndarray, among: np.ndarray) -> tuple[Th
     return thresholds
 
 
-def learn_decision_list(examples: Examples, is_bad: np.ndarray, min_lead: float = 1.5) -> DecisionList:
-    """Learn rules for the bad examples, which should come in random order, until one fails on its pruning set.
+def _pays_its_way(rule: Rule, examples: Examples, is_bad: np.ndarray, among: np.ndarray) -> bool:
+    """Whether the rule saves more bits in describing the labels than it takes to name its thresholds."""
+    counts = np.bincount(is_bad[among & rule.matches(examples)], minlength=2)
+    by_chance = np.bincount(is_bad[among], minlength=2) * counts.sum() / among.sum()
+    saved = counts @ np.log2(np.maximum(counts, 1) / by_chance)
+    return saved > len(rule.thresholds) * np.log2(len(COMPARISONS) * len(examples) * among.sum())
+
+
+def learn_decision_list(examples: Examples, is_bad: np.ndarray) -> DecisionList:
+    """Learn rules for the bad examples, which should come in random order.
 
-    There a rule's bad matches must outnumber its good ones by ``min_lead`` times what chance would give, so that
-    wrong labels earn no rules. With no examples, or only those of one kind, the list is empty.
+    Learning stops at a rule that is not mostly right on its pruning set or that does not pay for its own
+    description, so wrong labels earn no rules. With no examples, or only those of one kind, the list is empty.
     """
     rules: list[Rule] = []
     uncovered = np.ones(len(is_bad), bool)
@@ -97,9 +114,9 @@ def learn_decision_list(examples: Examples, is_bad: np.ndarray, min_lead: float
         pruning = uncovered & (turn % 3 == 0)
         grown = _grow(examples, is_bad, uncovered & ~pruning)
         prefixes = [Rule(grown[: last + 1]) for last in range(len(grown))]
-        outcomes = {rule: np.where(is_bad[pruning & rule.matches(examples)], 1, -1) for rule in prefixes}
-        rule = max(prefixes, key=lambda prefix: outcomes[prefix].sum(), default=None)
-        if rule is None or outcomes[rule].sum() <= min_lead * np.sqrt(len(outcomes[rule])):
+        leads = {rule: np.where(is_bad[pruning & rule.matches(examples)], 1, -1).sum() for rule in prefixes}
+        rule = max(prefixes, key=leads.get, default=None)
+        if rule is None or leads[rule] <= 0 or not _pays_its_way(rule, examples, is_bad, uncovered):
             return DecisionList(tuple(rules))
         rules.append(rule)
         uncovered &= ~rule.matches(examples)
