@@ -1,4 +1,4 @@
-"""The command line: list and run queries, load exports, and run streaming jobs."""
+"""The command line: list and run queries, load and recover exports, and run streaming jobs."""
 
 from __future__ import annotations
 
@@ -11,8 +11,9 @@ from collections.abc import Sequence
 from contextlib import suppress
 from typing import Any
 
-from hourtide.functions.csv_text import EXPORT_TIME_FORMAT
-from hourtide.plans.loading import load_and_tier
+from hourtide.columns import FACTS, Roles
+from hourtide.functions.csv_text import USUAL_TIME_FORMATS
+from hourtide.plans.loading import load_and_tier, replay_quarantine
 from hourtide.queries import catalog
 from hourtide.session import build_session
 from hourtide.sources.exports import ExportFormat
@@ -33,6 +34,7 @@ STREAM_JOBS = {
     "revision_upsert": (RevisionUpsert, ["ridership_revisions"]),
     "forecast_errors": (ForecastErrors, ["hourly_ridership", "issued_forecasts"]),
 }
+ROLES = ("time", "measure", "station", "fare")
 
 
 def _setting(text: str) -> tuple[str, Any]:
@@ -59,12 +61,23 @@ def _run(arguments: argparse.Namespace) -> None:
     result.show(arguments.rows, truncate=False)
 
 
+def _export_format(arguments: argparse.Namespace) -> ExportFormat:
+    roles = Roles(**{role: getattr(arguments, f"{role}_column") for role in ROLES})
+    return ExportFormat(arguments.schema, (*arguments.time_format, *USUAL_TIME_FORMATS), roles)
+
+
 def _load(arguments: argparse.Namespace) -> None:
-    output, export = Output(build_session(), arguments.output), ExportFormat(arguments.schema, arguments.time_format)
-    facts = load_and_tier(arguments.exports, output, export, strict=arguments.strict)
+    output, export = Output(build_session(), arguments.output), _export_format(arguments)
+    facts = load_and_tier(arguments.exports, output, export, strict=arguments.strict, infer=arguments.infer)
     print(f"Loaded {facts.count()} rows and quarantined {output.read('quarantine').count()} lines in {output.path}")
 
 
+def _replay(arguments: argparse.Namespace) -> None:
+    output, other_names = Output(build_session(), arguments.output), dict(own.split("=", 1) for own in arguments.also)
+    report = replay_quarantine(output, _export_format(arguments), other_names)
+    print(f"Recovered {report.where('reason IS NULL').count()} of {report.count()} quarantined lines in {output.path}")
+
+
 def _stream(arguments: argparse.Namespace) -> None:
     job_class, inputs = STREAM_JOBS[arguments.job]
     if len(arguments.landing) != len(inputs):
@@ -75,7 +88,17 @@ def _stream(arguments: argparse.Namespace) -> None:
         for name, folder in zip(inputs, arguments.landing, strict=True)
     ]
     stream = both_sides(*streams) if len(streams) > 1 else streams[0]
-    job_class(Output(spark, arguments.output)).start(stream, arguments.every).awaitTermination()
+    options = {"landing": arguments.landing[0]} if job_class is ExportIngest else {}
+    job_class(Output(spark, arguments.output), **options).start(stream, arguments.every).awaitTermination()
+
+
+def _add_format_options(command: argparse.ArgumentParser) -> None:
+    command.add_argument("--schema", default=EXPORT_COLUMNS, help="header names and their types, in Spark's DDL")
+    command.add_argument(
+        "--time-format", action="append", default=[], help="a strftime pattern to try before 12-hour US and ISO times"
+    )
+    for role in ROLES:
+        command.add_argument(f"--{role}-column", default=getattr(FACTS, role), help=f"the name of the {role} column")
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -94,11 +117,17 @@ def _parser() -> argparse.ArgumentParser:
     load = commands.add_parser("load", help="load CSV exports, with calendar fields, daily totals and tiers")
     load.add_argument("exports", help="a CSV file or a folder of them")
     load.add_argument("output")
-    load.add_argument("--schema", default=EXPORT_COLUMNS, help="header names and their types, in Spark's DDL")
-    load.add_argument("--time-format", default=EXPORT_TIME_FORMAT, help="a strftime pattern")
+    _add_format_options(load)
+    load.add_argument("--infer", action="store_true", help="take columns and types from the data, not from a schema")
     load.add_argument("--strict", action="store_true", help="fail if a file lacks a required column")
     load.set_defaults(action=_load)
 
+    replay = commands.add_parser("replay", help="retry the quarantined lines of a load")
+    replay.add_argument("output")
+    _add_format_options(replay)
+    replay.add_argument("--also", action="append", default=[], metavar="COLUMN=NAME", help="another header name")
+    replay.set_defaults(action=_replay)
+
     stream = commands.add_parser("stream", help="keep tables current from files that land in a folder")
     stream.add_argument("job", choices=STREAM_JOBS)
     stream.add_argument("landing", nargs="+")

@@ -8,27 +8,42 @@ read as text and taken apart by these expressions.
 from __future__ import annotations
 
 import re
+from collections.abc import Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, FractionalType, IntegralType, StringType
 
+from hourtide.functions.numbers import is_finite
+
+TimeFormat = str | Sequence[str]
+
 EXPORT_TIME_FORMAT = "%m/%d/%Y %I:%M:%S %p"
+# Stands for ISO 8601 times without a zone: with a 'T' or a space, and with or without a fraction.
+ISO_TIME_FORMAT = "ISO"
+USUAL_TIME_FORMATS = (EXPORT_TIME_FORMAT, ISO_TIME_FORMAT)
 
 # A quoted or bare field and its comma; failing that, the rest of a line whose quote stays open.
 _FIELD = r'(?s)("(?:[^"]++|"")*+"[^,]*+|(?!")[^,]*+|".*+)(?:,|\z)'
 _INTEGER = r"\A[+-]?\d+\z"
 _DECIMAL = r"\A[+-]?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d++)?\z"
+_ISO_TIME = r"\A(?!0000)\d{4}-\d\d-\d\d[T ](?:[01]\d|2[0-3]):[0-5]\d:[0-5]\d(?:\.\d{1,6})?\z"
+
+_MONTHS = "January February March April May June July August September October November December".split()
 
-# The strftime directives that a time format may use: their width and the text they accept.
+# The strftime directives that a time format may use: their width, unless it varies, and the text they accept.
 _DIRECTIVES = {
     "%Y": (4, r"(?!0000)\d{4}"),
-    "%m": (2, r"(?:0[1-9]|1[0-2])"),
+    "%y": (2, r"\d\d"),
+    "%m": (2, r"0[1-9]|1[0-2]"),
+    "%b": (3, "|".join(month[:3] for month in _MONTHS)),
+    "%B": (None, "|".join(_MONTHS)),
     "%d": (2, r"[0-3]\d"),
-    "%H": (2, r"(?:[01]\d|2[0-3])"),
-    "%I": (2, r"(?:0[1-9]|1[0-2])"),
+    "%H": (2, r"[01]\d|2[0-3]"),
+    "%I": (2, r"0[1-9]|1[0-2]"),
     "%M": (2, r"[0-5]\d"),
     "%S": (2, r"[0-5]\d"),
+    "%f": (None, r"\d{1,6}"),
     "%p": (2, r"[AP]M"),
 }
 
@@ -72,27 +87,52 @@ def parse_value(text: Column, data_type: DataType) -> Column:
     if isinstance(data_type, IntegralType):
         return F.when(text.rlike(_INTEGER), value)
     if isinstance(data_type, FractionalType):
-        return F.when(is_decimal(text), value)
+        return F.when(is_decimal(text) & is_finite(value), value)
     return value
 
 
-def parse_wall_clock(text: Column, time_format: str = EXPORT_TIME_FORMAT) -> Column:
+def _time_fields(text: Column, time_format: str) -> tuple[str, dict[str, Column]]:
+    """The regular expression for a strftime pattern, and the text of each of its directives."""
+    tokens = re.findall(r"%.|.", time_format)
+    directives = [token for token in tokens if token.startswith("%")]
+    if unknown := [token for token in directives if token not in _DIRECTIVES]:
+        raise ValueError(f"Unsupported directive {unknown[0]}; use {' '.join(_DIRECTIVES)}")
+    has_date = all(choices & {*directives} for choices in [{"%Y", "%y"}, {"%m", "%b", "%B"}, {"%d"}])
+    if not has_date or ("%I" in directives) != ("%p" in directives):
+        raise ValueError(f"The time format {time_format!r} needs a year, month and day, and %I and %p only together")
+
+    shape = "".join(f"({_DIRECTIVES[token][1]})" if token in directives else re.escape(token) for token in tokens)
+    shape, fields, position = rf"\A{shape}\z", {}, 1
+    for token in tokens:
+        width = _DIRECTIVES[token][0] if token in directives else 1
+        if token in directives and position and width:
+            fields[token] = F.substring(text, position, width)
+        elif token in directives:
+            fields[token] = F.regexp_extract(text, shape, directives.index(token) + 1)
+        position = position + width if position and width else None
+    return shape, fields
+
+
+def parse_wall_clock(text: Column, time_format: TimeFormat = EXPORT_TIME_FORMAT) -> Column:
     """``text`` as a zone-less timestamp, or null unless it is a real time shaped exactly like the format.
 
-    ``time_format`` is a strftime pattern of zero-padded fields.
+    ``time_format`` is a strftime pattern of zero-padded fields, ``ISO_TIME_FORMAT``, or several of those
+    to try in turn. Two-digit years run from 1969 to 2068.
     """
-    shape, parts, position = "", {}, 1
-    for token in re.findall(r"%.|.", time_format):
-        if token.startswith("%") and token not in _DIRECTIVES:
-            raise ValueError(f"Unsupported directive {token}; use {' '.join(_DIRECTIVES)}")
-        width, pattern = _DIRECTIVES.get(token, (1, re.escape(token)))
-        if token in _DIRECTIVES:
-            parts[token] = F.substring(text, position, width)
-        shape, position = shape + pattern, position + width
-    if not {"%Y", "%m", "%d"} <= parts.keys() or ("%I" in parts) != ("%p" in parts):
-        raise ValueError(f"The time format {time_format!r} needs %Y, %m and %d, and %I and %p only together")
-
-    number = {token: parts.get(token, F.lit(0)).try_cast("int") for token in _DIRECTIVES}
-    hour = number["%I"] % 12 + (parts["%p"] == "PM").cast("int") * 12 if "%I" in parts else number["%H"]
-    moment = F.try_make_timestamp_ntz(number["%Y"], number["%m"], number["%d"], hour, number["%M"], number["%S"])
-    return F.when(text.rlike(rf"\A{shape}\z"), moment)
+    if not isinstance(time_format, str):
+        return F.coalesce(*[parse_wall_clock(text, each) for each in time_format])
+    if time_format == ISO_TIME_FORMAT:
+        return F.when(text.rlike(_ISO_TIME), text.try_cast("timestamp_ntz"))
+
+    shape, fields = _time_fields(text, time_format)
+    number = {token: fields.get(token, F.lit(0)).try_cast("int") for token in _DIRECTIVES}
+    year, month, hour, second = (number[token] for token in ("%Y", "%m", "%H", "%S"))
+    if "%y" in fields:
+        year = 1969 + (number["%y"] + 31) % 100
+    for token in fields.keys() & {"%b", "%B"}:
+        month = F.array_position(F.lit([name[:3] for name in _MONTHS]), fields[token].substr(1, 3)).cast("int")
+    if "%I" in fields:
+        hour = number["%I"] % 12 + (fields["%p"] == "PM").cast("int") * 12
+    if "%f" in fields:
+        second = F.concat_ws(".", second, fields["%f"]).try_cast("decimal(8, 6)")
+    return F.when(text.rlike(shape), F.try_make_timestamp_ntz(year, month, number["%d"], hour, number["%M"], second))

@@ -2,16 +2,25 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from hourtide.functions.csv_text import USUAL_TIME_FORMATS
+from hourtide.operators.joins import likely_matches, shuffled
 from hourtide.operators.tiers import QUARTILES, TierScheme, enrich_with_tiers
-from hourtide.sources.exports import RIDERSHIP_EXPORT, ExportFormat, check_headers, parse_lines, read_lines
+from hourtide.session import checkpoint
+from hourtide.sources.exports import LINE_ID, ExportFormat, ParsedLines, parse_lines, read_exports, respelt_headers
 from hourtide.sources.inference import infer_format
 from hourtide.sources.store import Output
 
+# The ridership columns, for callers that declare no time format.
+USUAL_EXPORT = ExportFormat(time_format=USUAL_TIME_FORMATS)
+
 
 def ingest_exports(
-    folder: str, output: Output, export: ExportFormat = RIDERSHIP_EXPORT, strict: bool = False, infer: bool = False
+    folder: str, output: Output, export: ExportFormat = USUAL_EXPORT, strict: bool = False, infer: bool = False
 ) -> DataFrame:
     """Load the exports under ``folder`` and return the accepted rows.
 
@@ -20,19 +29,48 @@ def ingest_exports(
     ``strict``, a file that lacks a required column stops the job before anything is written. With
     ``infer``, columns and types are taken from the data instead of the declared schema.
     """
-    lines = read_lines(output.spark, folder, export)
-    files = check_headers(lines, export.roles, strict)
-    parsed = parse_lines(lines, infer_format(lines, export) if infer else export).checkpoint()
-    return output.publish_all(rows=parsed.accepted(), quarantine=parsed.rejected(), files=files)["rows"]
+    exports = read_exports(output.spark, folder, export)
+    files = exports.check_headers(export.roles, strict)
+    export = infer_format(exports, export) if infer else export
+    parse_lines(exports.lines, exports.headers, export).store(output, "replace")
+    output.table("files").replace(files)
+    return output.read("rows")
+
+
+def replay_quarantine(
+    output: Output, export: ExportFormat = USUAL_EXPORT, other_names: Mapping[str, str] | None = None
+) -> DataFrame:
+    """Retry the quarantined lines of a load under ``export``, and report each one's outcome.
+
+    A required column that a header lacks may now be spelt in another case, or as in ``other_names``.
+    Recovered lines are added to ``rows``, never twice, and the others stay in ``quarantine`` with their new
+    reason. The report has a line's ``first_reason``, its ``reason`` now, and if it was recovered its values.
+    """
+    rows, quarantine, line_id = output.table("rows"), output.table("quarantine"), list(LINE_ID)
+    lines, headers = quarantine.read(), output.read("files").select("file_id", "header").dropna()
+    parsed = parse_lines(lines, respelt_headers(headers, export.roles, other_names or {}), export)
+    parsed = ParsedLines(checkpoint(parsed.rows))
+
+    recovered = parsed.accepted()
+    loaded = likely_matches(rows.read().select(*line_id), recovered.select("file_id").distinct())
+    rows.append(recovered.join(shuffled(loaded), line_id, "left_anti").to(rows.read().schema))
+    quarantine.replace(parsed.rejected())
+    report = lines.select(*line_id, F.col("reason").alias("first_reason"))
+    for outcome in (parsed.rejected().drop("line"), recovered):
+        report = report.join(shuffled(outcome), line_id, "left")
+    return report
 
 
 def load_and_tier(
     folder: str,
     output: Output,
-    export: ExportFormat = RIDERSHIP_EXPORT,
+    export: ExportFormat = USUAL_EXPORT,
     scheme: TierScheme = QUARTILES,
     strict: bool = False,
+    infer: bool = False,
 ) -> DataFrame:
     """Ingest exports, then write and return ``facts``: every row with calendar fields, daily totals and tier."""
-    rows = ingest_exports(folder, output, export, strict)
+    rows = ingest_exports(folder, output, export, strict, infer)
+    if dict(rows.dtypes)[export.roles.measure] == "string":
+        raise ValueError(f"{export.roles.measure} holds text; declare a schema, so that such lines are quarantined")
     return output.publish("facts", enrich_with_tiers(rows, scheme, export.roles))

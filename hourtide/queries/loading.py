@@ -2,18 +2,21 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from hourtide.columns import FARE, MEASURE, ROW_ORDER, STATION, TIME
+from hourtide.functions.csv_text import USUAL_TIME_FORMATS
 from hourtide.operators.joins import attach
 from hourtide.operators.revisions import publication_batches
 from hourtide.operators.rollups import enrich
 from hourtide.operators.tiers import QUARTILES, TierScheme
-from hourtide.plans import revisions
+from hourtide.plans import loading, revisions
 from hourtide.queries import inputs
 from hourtide.queries.inputs import FACTS_CTES, TIERS_CTES
 from hourtide.session import on_all_cores
-from hourtide.sources.exports import check_headers, parse_lines
+from hourtide.sources.exports import LINE_ID, ExportFormat, Exports, parse_lines
 from hourtide.sources.store import Output
 from hourtide.sources.tables import read_table
 
@@ -48,7 +51,8 @@ faults AS (
             WHEN bool_or(text IS NOT NULL AND NOT CASE
                 WHEN name IN ('ridership', 'transfers') THEN is_whole AND try_cast(text AS BIGINT) IS NOT NULL
                 WHEN name IN ('municipal_boundaries', 'zip_codes') THEN is_whole AND try_cast(text AS INT) IS NOT NULL
-                WHEN name IN ('latitude', 'longitude', 'counties') THEN is_decimal
+                WHEN name IN ('latitude', 'longitude', 'counties')
+                    THEN is_decimal AND isfinite(try_cast(text AS FLOAT)) IS TRUE
                 ELSE true END) THEN 'bad_number'
         END AS fault
     FROM bound GROUP BY file_id, line_no),
@@ -89,7 +93,7 @@ points AS (
 
 def export_header_check(spark: SparkSession, data_dir: str, strict: bool = False) -> DataFrame:
     """Whether each export's header names the time, measure, station and fare columns."""
-    return check_headers(read_table(spark, data_dir, "export_lines"), strict=strict)
+    return Exports.from_lines(read_table(spark, data_dir, "export_lines")).check_headers(strict=strict).drop("header")
 
 
 EXPORT_HEADER_CHECK_SQL = f"""
@@ -103,7 +107,8 @@ FROM files
 
 def export_rejects(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Every export line that cannot be loaded, with the reason; written as ``quarantine``."""
-    rejected = parse_lines(on_all_cores(read_table(spark, data_dir, "export_lines"))).rejected()
+    exports = Exports.from_lines(read_table(spark, data_dir, "export_lines"))
+    rejected = parse_lines(on_all_cores(exports.lines), exports.headers).rejected()
     return Output.for_job(spark, "export_rejects", output).publish("quarantine", rejected)
 
 
@@ -112,6 +117,23 @@ WITH {EXPORT_FIELDS_CTES} SELECT file_id, line_no, reason, line FROM verdicts WH
 """
 
 
+def replay_quarantine(
+    spark: SparkSession, data_dir: str, output: str | None = None, time_formats: Sequence[str] = (), **other_names: str
+) -> DataFrame:
+    """Each quarantined export line, retried with ISO times, further ``time_formats`` and loosely spelt headers.
+
+    The exports are first loaded strictly, unless ``output`` already holds a quarantine.
+    """
+    folder = Output.for_job(spark, "replay_quarantine", output)
+    if not folder.table("quarantine").exists():
+        exports = Exports.from_lines(read_table(spark, data_dir, "export_lines"))
+        folder.table("files").replace(exports.check_headers())
+        parse_lines(on_all_cores(exports.lines), exports.headers).store(folder, "replace")
+    export = ExportFormat(time_format=(*USUAL_TIME_FORMATS, *time_formats))
+    report = loading.replay_quarantine(folder, export, other_names)
+    return report.select(*LINE_ID, "first_reason", "reason", STATION, TIME, FARE, MEASURE)
+
+
 def enrich_ridership(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Every fact row with calendar fields and daily totals; written, with all source columns, as ``facts``."""
     facts = inputs.facts(spark, data_dir)

@@ -1,14 +1,18 @@
 """CSV ridership exports, whose files differ in column order and contain lines that cannot be loaded.
 
 Files become a table of numbered lines (``file_id``, ``line_no``, ``line``), in which line 1 is the
-header and no record spans lines. All checking and parsing works on that table, so a file of any size
-is shared among many tasks.
+header and no record spans lines, so a file of any size is shared among many tasks. A first, light scan
+counts each block's lines and takes the headers; the second one parses. No copy of the text is written.
 """
 
 from __future__ import annotations
 
+import dataclasses
+import string
+from collections.abc import Mapping
 from dataclasses import dataclass
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType, TimestampNTZType
@@ -16,6 +20,7 @@ from pyspark.sql.types import StructField, StructType, TimestampNTZType
 from hourtide.columns import FACTS, MissingColumnsError, Roles
 from hourtide.functions.csv_text import (
     EXPORT_TIME_FORMAT,
+    TimeFormat,
     field_count,
     field_texts,
     field_value,
@@ -28,6 +33,7 @@ from hourtide.operators.checks import fail_if_any
 from hourtide.operators.joins import attach
 from hourtide.session import checkpoint
 from hourtide.sources.files import Folder
+from hourtide.sources.store import Output, StoredTable
 from hourtide.sources.tables import EXPORT_COLUMNS
 
 LINE_ID = ("file_id", "line_no")
@@ -38,14 +44,16 @@ TEXT_OPTIONS = {"recursiveFileLookup": "true", "lineSep": "\n"}
 class ExportFormat:
     """What exports are expected to hold.
 
-    ``schema`` declares types by header name and ``time_format`` is a strftime pattern. A file's id is
-    a hash of its path, unless ``id_pattern`` captures from the path a number that no other file has.
+    ``schema`` declares types by header name; ``header_names`` gives that name for any column that is
+    called otherwise. ``time_format`` is as for ``parse_wall_clock``. A file's id is a hash of its path,
+    unless ``id_pattern`` captures from the path a number that no other file has.
     """
 
     schema: str = EXPORT_COLUMNS
-    time_format: str = EXPORT_TIME_FORMAT
+    time_format: TimeFormat = EXPORT_TIME_FORMAT
     roles: Roles = FACTS
     id_pattern: str | None = None
+    header_names: Mapping[str, str] = dataclasses.field(default_factory=dict)
 
     def fields(self) -> list[StructField]:
         """The declared columns, which must include the required ones."""
@@ -72,71 +80,133 @@ def with_origin(text: DataFrame) -> DataFrame:
     )
 
 
-def number_lines(text: DataFrame, export: ExportFormat = RIDERSHIP_EXPORT) -> DataFrame:
-    """Number the ``with_origin`` lines of whole files, without sorting or gathering any file.
-
-    Lines are numbered within the block that one task reads, and a table of one row per block says
-    how many lines of the file precede it. The numbers are checkpointed, since a second scan might
-    cut the files differently.
-    """
-    named = F.regexp_extract("path", export.id_pattern, 1).try_cast("long") if export.id_pattern else F.lit(None)
-    lines = checkpoint(text.withColumn("serial", F.monotonically_increasing_id()))
-    blocks = lines.groupBy("path", "block").agg(F.count("*").alias("n_lines"), F.max("serial").alias("last_serial"))
-    last_line_no = F.sum("n_lines").over(Window.partitionBy("path").orderBy("block"))
-    block_id = F.xxhash64("path", "block")
-    shifts = blocks.select(
-        block_id.alias("block_id"),
-        F.coalesce(named, F.xxhash64("path")).alias("file_id"),
-        (last_line_no - F.col("last_serial")).alias("shift"),
-    )
-    numbered = attach(lines.withColumn("block_id", block_id), shifts, ["block_id"])
-    return numbered.select("file_id", (F.col("serial") + F.col("shift")).alias("line_no"), "line", "path")
+def _is_record() -> Column:
+    return (F.col("line_no") != 1) & (F.col("line") != "")
 
 
-def read_lines(spark: SparkSession, path: str, export: ExportFormat = RIDERSHIP_EXPORT) -> DataFrame:
-    """The numbered lines of a CSV file, or of all files under a folder, each with its ``path``."""
-    if not Folder(spark, path).exists():
-        raise FileNotFoundError(f"There are no exports at {path}")
-    return number_lines(with_origin(spark.read.options(**TEXT_OPTIONS).text(path)), export)
+def _missing_columns(roles: Roles) -> Column:
+    return F.array_except(F.lit(list(roles.required)), F.coalesce("header", F.array()))
 
 
-def _is_record() -> Column:
-    return (F.col("line_no") != 1) & (F.col("line") != "")
+def _headers(first_lines: DataFrame) -> DataFrame:
+    header = evaluated_once(field_texts(split_line(F.col("line"))))
+    return first_lines.where(F.col("line") != "").select("file_id", header.alias("header"))
 
 
-def headers(lines: DataFrame) -> DataFrame:
-    """The column names, in ``header``, of each file that has a non-empty first line."""
-    first = lines.where((F.col("line_no") == 1) & (F.col("line") != ""))
-    return first.select("file_id", evaluated_once(field_texts(split_line(F.col("line")))).alias("header"))
+@dataclass(frozen=True)
+class Exports:
+    """Export files: their numbered ``lines``, each non-empty first line as ``headers``, and the ``files``."""
+
+    lines: DataFrame
+    headers: DataFrame
+    files: DataFrame
+
+    @classmethod
+    def from_lines(cls, lines: DataFrame) -> Exports:
+        """The exports in a table of lines that are already numbered."""
+        files = lines.groupBy("file_id").agg(F.count_if(_is_record()).alias("n_records"))
+        return cls(lines, _headers(lines.where(F.col("line_no") == 1)), files)
+
+    @classmethod
+    def from_text(cls, text: DataFrame, export: ExportFormat, empty_paths: DataFrame | None = None) -> Exports:
+        """Number the ``with_origin`` lines of whole files, without sorting, gathering or copying any file.
+
+        Lines are numbered within the block that one task reads, and a table of one row per block says how
+        many lines of the file precede it. So every scan of ``text`` must cut the files alike, as those of
+        a stream's batch do. Files without any line are known only from ``empty_paths``.
+        """
+        named = F.regexp_extract("path", export.id_pattern, 1).try_cast("long") if export.id_pattern else F.lit(None)
+        file_id, block_id = F.coalesce(named, F.xxhash64("path")).alias("file_id"), F.xxhash64("path", "block")
+        lines = text.withColumn("serial", F.monotonically_increasing_id())
+        counted = lines.groupBy(block_id.alias("block_id"), "block").agg(
+            # With a collecting aggregate Spark hashes a task's few blocks, where it would otherwise sort all lines.
+            F.collect_set("path")[0].alias("path"),
+            F.count("*").alias("n_lines"),
+            F.count_if(F.col("line") != "").alias("n_filled"),
+            F.max("serial").alias("last_serial"),
+            F.when(F.col("block") == 0, F.min_by("line", "serial")).alias("line"),
+        )
+        blocks = checkpoint(counted).withColumn("file_id", file_id)
+
+        last_line_no = F.sum("n_lines").over(Window.partitionBy("path").orderBy("block"))
+        shift = (last_line_no - F.col("last_serial")).alias("shift")
+        shifts = blocks.select("block_id", "file_id", shift)
+        numbered = attach(lines.withColumn("block_id", block_id), shifts, ["block_id"])
+        numbered = numbered.select("file_id", (F.col("serial") + F.col("shift")).alias("line_no"), "line", "path")
+
+        n_records = F.sum("n_filled") - F.count_if(F.col("line") != "")
+        files = blocks.groupBy("file_id", "path").agg(n_records.alias("n_records"))
+        if empty_paths is not None:
+            files = files.union(empty_paths.select(file_id, "path", F.lit(0)))
+        return cls(numbered, _headers(blocks), files)
+
+    def check_headers(self, roles: Roles = FACTS, strict: bool = False) -> DataFrame:
+        """Per file: its numbers of columns and records, the required columns it lacks, its verdict and its header.
+
+        With ``strict``, a file that lacks any is an error.
+        """
+        identity = self.files.drop("n_records").columns
+        report = self.files.join(self.headers, "file_id", "left").select(
+            *identity,
+            F.coalesce(F.array_size("header"), F.lit(0)).alias("n_columns"),
+            "n_records",
+            F.array_join(_missing_columns(roles), ",").alias("missing_columns"),
+            (F.size(_missing_columns(roles)) == 0).alias("accepted"),
+            "header",
+        )
+        if strict:
+            refused = report.where(~F.col("accepted")).select(*identity, "missing_columns")
+            fail_if_any(refused, "Exports lack required columns", MissingColumnsError)
+        return report
+
+
+def empty_files(spark: SparkSession, path: str) -> DataFrame:
+    """The ``path`` of each file of zero bytes, such as a failed download. Spark lists those but never scans them."""
+    files = spark.read.format("binaryFile").options(**TEXT_OPTIONS).load(path)
+    listed = spark.createDataFrame(pa.table({"path": pa.array(files.inputFiles(), pa.string())}))
+    scanned = files.select(F.col("_metadata.file_path").alias("path"))
+    uniform = F.regexp_replace("path", r"^(\w+):///", "$1:/").alias("path")
+    return listed.select(uniform).subtract(scanned.select(uniform))
+
+
+def read_exports(spark: SparkSession, path: str, export: ExportFormat = RIDERSHIP_EXPORT) -> Exports:
+    """A CSV file, or all files under a folder."""
+    if not Folder(spark, path).exists():
+        raise FileNotFoundError(f"There are no exports at {path}")
+    scan = with_origin(spark.read.options(**TEXT_OPTIONS).text(path))._jdf
+    # Planning the scan just once fixes its blocks, which would otherwise follow the cluster's size of the moment.
+    planned = DataFrame(spark._jsparkSession.createDataFrame(scan.rdd(), scan.schema()), spark)
+    return Exports.from_text(planned, export, empty_files(spark, path))
 
 
-def _missing_columns(roles: Roles) -> Column:
-    return F.array_except(F.lit(list(roles.required)), F.coalesce("header", F.array()))
+def read_lines(spark: SparkSession, path: str, export: ExportFormat = RIDERSHIP_EXPORT) -> DataFrame:
+    """The numbered lines of ``read_exports``, each with its ``path``."""
+    return read_exports(spark, path, export).lines
 
 
-def accepted_headers(lines: DataFrame, roles: Roles = FACTS) -> DataFrame:
+def accepted_headers(headers: DataFrame, roles: Roles = FACTS) -> DataFrame:
     """The ``headers`` that name all required columns."""
-    return headers(lines).where(F.size(_missing_columns(roles)) == 0)
+    return headers.where(F.size(_missing_columns(roles)) == 0)
 
 
-def check_headers(lines: DataFrame, roles: Roles = FACTS, strict: bool = False) -> DataFrame:
-    """Per file: its numbers of columns and records, the required columns it lacks, and whether it is accepted.
+def respelt_headers(headers: DataFrame, roles: Roles, other_names: Mapping[str, str]) -> DataFrame:
+    """``headers`` in which each lacking required column takes over the first name that could mean it.
 
-    With ``strict``, a file that lacks any is an error.
+    That is its own name or the one in ``other_names``, with ASCII letters in any case.
     """
-    identity = [name for name in ("file_id", "path") if name in lines.columns]
-    files = lines.groupBy(*identity).agg(F.count_if(_is_record()).alias("n_records"))
-    report = files.join(headers(lines), "file_id", "left").select(
-        *identity,
-        F.coalesce(F.array_size("header"), F.lit(0)).alias("n_columns"),
-        "n_records",
-        F.array_join(_missing_columns(roles), ",").alias("missing_columns"),
-        (F.size(_missing_columns(roles)) == 0).alias("accepted"),
-    )
-    if strict:
-        refused = report.where(~F.col("accepted")).select(*identity, "missing_columns")
-        fail_if_any(refused, "Exports lack required columns", MissingColumnsError)
-    return report
+
+    def folded(name: Column) -> Column:
+        return F.translate(name, string.ascii_uppercase, string.ascii_lowercase)
+
+    def respelt(required: str) -> Column:
+        spellings = [folded(F.lit(name)) for name in (required, other_names.get(required, required))]
+        place = F.array_position(F.transform("header", lambda name: folded(name).isin(*spellings)), True)
+        renamed = F.transform("header", lambda name, index: F.when(index + 1 == place, required).otherwise(name))
+        return evaluated_once(F.when(F.array_contains("header", required), F.col("header")).otherwise(renamed))
+
+    for required in roles.required:
+        headers = headers.withColumn("header", respelt(required))
+    return headers
 
 
 def split_records(lines: DataFrame, files: DataFrame) -> DataFrame:
@@ -160,12 +230,20 @@ class ParsedLines:
         rejected = self.rows.where(F.col("_reason").isNotNull())
         return rejected.select(*LINE_ID, F.col("_reason").alias("reason"), F.col("_line").alias("line"))
 
-    def checkpoint(self) -> ParsedLines:
-        """Parse once for both outcomes."""
-        return ParsedLines(checkpoint(self.rows))
+    def store(self, output: Output, kind: str, tag: str = "") -> None:
+        """``replace`` or ``append`` to the tables ``rows`` and ``quarantine``, parsing each line once."""
+        outcomes = [(output.table("rows"), self.accepted()), (output.table("quarantine"), self.rejected())]
+        if {"reason", "line"} & {name.lower() for name in self.rows.columns}:
+            # One write cannot hold two columns of a name.
+            for table, rows in outcomes:
+                getattr(table, kind)(rows, tag)
+            return
+        named = self.rows.withColumnsRenamed({"_reason": "reason", "_line": "line"})
+        tables = [(table, rows.columns) for table, rows in outcomes]
+        StoredTable.write_split(named, F.col("reason").isNotNull().cast("int"), tables, kind, tag)
 
 
-def parse_lines(lines: DataFrame, export: ExportFormat = RIDERSHIP_EXPORT) -> ParsedLines:
+def parse_lines(lines: DataFrame, headers: DataFrame, export: ExportFormat = RIDERSHIP_EXPORT) -> ParsedLines:
     """Bind every record's fields to the declared columns by its own file's header, and type them.
 
     Unknown columns are ignored; absent columns and empty fields are null; nothing is trimmed. The
@@ -173,8 +251,8 @@ def parse_lines(lines: DataFrame, export: ExportFormat = RIDERSHIP_EXPORT) -> Pa
     ``no_station`` and ``bad_number``.
     """
     declared, roles = export.fields(), export.roles
-    files = accepted_headers(lines, roles)
-    names = F.lit([field.name for field in declared])
+    files = accepted_headers(headers, roles)
+    names = F.lit([export.header_names.get(field.name, field.name) for field in declared])
     places = F.transform(names, lambda name: (F.array_position("header", name) - 1).cast("int"))
     records = split_records(lines, files.select("file_id", F.size("header").alias("_width"), places.alias("_places")))
     records = records.withColumn("_texts", F.transform("_places", lambda place: field_value(F.get("_fields", place))))

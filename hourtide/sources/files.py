@@ -1,9 +1,11 @@
-"""Small files and listings on any file system that Spark can reach. Nothing here deletes or overwrites."""
+"""Small files and listings on any file system that Spark can reach. Nothing here overwrites."""
 
 from __future__ import annotations
 
 import re
-from contextlib import closing
+import uuid
+from collections.abc import Iterator
+from contextlib import closing, contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -19,9 +21,9 @@ class Folder:
     def _child(self, name: str):
         return self._path_class(f"{self.path}/{name}")
 
-    def exists(self) -> bool:
-        """Whether anything lies at the path."""
-        return self._system.exists(self._child(""))
+    def exists(self, name: str = "") -> bool:
+        """Whether anything lies at the path, or at ``name`` inside it."""
+        return self._system.exists(self._child(name))
 
     def glob(self, pattern: str) -> list[str]:
         """The full paths that match ``pattern`` inside the folder."""
@@ -30,8 +32,8 @@ class Folder:
         return [status.getPath().toString() for status in matches]
 
     def size(self, name: str) -> int:
-        """The bytes in a file, or under a subfolder."""
-        return self._system.getContentSummary(self._child(name)).getLength()
+        """The bytes in a file, or under a subfolder; 0 if there is none."""
+        return self._system.getContentSummary(self._child(name)).getLength() if self.exists(name) else 0
 
     def create(self, name: str, text: str = "") -> None:
         """Write a new file; an existing one is an error."""
@@ -42,3 +44,19 @@ class Folder:
         """A small file's text."""
         with closing(self._system.open(self._child(name))) as stream:
             return bytes(stream.readAllBytes()).decode()
+
+    def move(self, name: str, target: str) -> None:
+        """Move a subfolder to the new path ``target`` on the same file system."""
+        destination = self._path_class(target)
+        self._system.mkdirs(destination.getParent())
+        if self._system.exists(destination) or not self._system.rename(self._child(name), destination):
+            raise OSError(f"Cannot move {self.path}/{name} to {target}")
+
+    @contextmanager
+    def staging(self) -> Iterator[str]:
+        """The name of a new subfolder, which is removed again at the end."""
+        name = f"_staging-{uuid.uuid4().hex}"
+        try:
+            yield name
+        finally:
+            self._system.delete(self._child(name), True)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import itertools
 from dataclasses import replace
 
 from pyspark.sql import Column, DataFrame
@@ -9,23 +10,24 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType
 
 from hourtide.functions.csv_text import (
-    EXPORT_TIME_FORMAT,
+    USUAL_TIME_FORMATS,
+    TimeFormat,
     field_count,
     field_texts,
     is_decimal,
     parse_value,
     parse_wall_clock,
 )
-from hourtide.operators.joins import attach
-from hourtide.sources.exports import RIDERSHIP_EXPORT, ExportFormat, accepted_headers, headers, split_records
+from hourtide.sources.exports import LINE_ID, ExportFormat, Exports, accepted_headers, split_records
 
 # Each inferred type as the set of types its values can be read as, one bit each. A column's type is
 # the intersection of its values' sets, so it can be aggregated in any order.
 _READABLE_AS = {"text": 0b000, "timestamp": 0b100, "decimal": 0b010, "integer": 0b011, "empty": 0b111}
 _SPARK_TYPES = {"timestamp": "timestamp_ntz", "decimal": "double", "integer": "bigint"}
+MAX_COLUMNS = 10_000
 
 
-def _readable_as(text: Column, time_format: str) -> Column:
+def _readable_as(text: Column, time_format: TimeFormat) -> Column:
     whole = parse_value(text, LongType()).isNotNull()
     return (
         F.when(is_decimal(text), F.when(whole, _READABLE_AS["integer"]).otherwise(_READABLE_AS["decimal"]))
@@ -38,10 +40,9 @@ def _type_name(readable_as: Column) -> Column:
     return F.coalesce(*[F.when(readable_as == bits, name) for name, bits in _READABLE_AS.items()])
 
 
-def _judge_columns(lines: DataFrame, files: DataFrame, time_format: str) -> DataFrame:
-    records = split_records(lines, files.select("file_id", F.size("header").alias("width")))
+def _judge_columns(records: DataFrame, files: DataFrame, time_format: TimeFormat) -> DataFrame:
     judged = (
-        records.where(field_count(F.col("_fields")) == F.col("width"))
+        records.where(field_count(F.col("_fields")) == F.size("header"))
         .select("file_id", F.posexplode(field_texts(F.col("_fields"))).alias("index", "text"))
         .where(F.col("text") != "")
         .groupBy("file_id", "index")
@@ -52,13 +53,13 @@ def _judge_columns(lines: DataFrame, files: DataFrame, time_format: str) -> Data
     return columns.join(judged, ["file_id", "index"], "left").fillna(no_values)
 
 
-def infer_column_types(lines: DataFrame, time_format: str = EXPORT_TIME_FORMAT) -> DataFrame:
+def infer_column_types(exports: Exports, time_format: TimeFormat = USUAL_TIME_FORMATS) -> DataFrame:
     """For each column of each file, its count of values and the narrowest type that holds them all.
 
     The types are ``empty``, ``integer``, ``decimal``, ``timestamp`` and ``text``. Lines with an open
     quote or another field count than their header's are not records and have no say.
     """
-    return _judge_columns(lines, headers(lines), time_format).select(
+    return _judge_columns(split_records(exports.lines, exports.headers), exports.headers, time_format).select(
         "file_id",
         (F.col("index") + 1).alias("position"),
         "column_name",
@@ -67,24 +68,38 @@ def infer_column_types(lines: DataFrame, time_format: str = EXPORT_TIME_FORMAT)
     )
 
 
-def infer_format(lines: DataFrame, export: ExportFormat = RIDERSHIP_EXPORT) -> ExportFormat:
+def _distinct_names(spellings: list[str]) -> dict[str, str]:
+    """A column name for each spelling. Spark cannot tell names apart by case, so later ones get a number."""
+    taken, columns = set(LINE_ID), {}
+    for spelling in dict.fromkeys(spellings):
+        options = itertools.chain([spelling], (f"{spelling}_{number}" for number in itertools.count(2)))
+        name = next(option for option in options if option.lower() not in taken)
+        taken.add(name.lower())
+        columns[name] = spelling
+    return columns
+
+
+def infer_format(exports: Exports, export: ExportFormat) -> ExportFormat:
     """``export`` with a schema inferred over all accepted files: every header name, typed to lose no value.
 
     Repeated header lines have no say. Station ids stay text, which keeps their leading zeros, and the
-    time column is always a timestamp.
+    time column is always a timestamp. A rarer spelling of a name gets a column of its own, as
+    ``Borough_2`` beside ``borough``. More than ``MAX_COLUMNS`` names are an error.
     """
-    records = attach(lines, lines.where(F.col("line_no") == 1).select("line").distinct(), ["line"], "left_anti")
+    files = accepted_headers(exports.headers, export.roles)
+    records = split_records(exports.lines, files).where(field_texts(F.col("_fields")) != F.col("header"))
     columns = (
-        _judge_columns(records, accepted_headers(lines, export.roles), export.time_format)
+        _judge_columns(records, files, export.time_format)
         .where(F.col("column_name") != "")
         .groupBy("column_name")
         .agg(_type_name(F.bit_and("readable_as")), F.count("*").alias("n_files"), F.avg("index").alias("place"))
         .orderBy(F.desc("n_files"), "place", "column_name")
+        .take(MAX_COLUMNS + 1)
     )
-    types = {name: _SPARK_TYPES.get(inferred, "string") for name, inferred, _, _ in columns.collect()}
+    if len(columns) > MAX_COLUMNS:
+        raise ValueError(f"The headers name over {MAX_COLUMNS} columns; declare a schema of those wanted")
+    types = {name: _SPARK_TYPES.get(inferred, "string") for name, inferred, _, _ in columns}
     types |= {export.roles.time: "timestamp_ntz", export.roles.station: "string"}
-    declared = {}
-    for name in [*export.roles.required, *types]:
-        # Spark cannot tell names apart by case, so the required or else the commonest spelling stands for all.
-        declared.setdefault(name.lower(), f"`{name.replace('`', '``')}` {types.get(name, 'string')}")
-    return replace(export, schema=", ".join(declared.values()))
+    names = _distinct_names([*export.roles.required, *types])
+    declared = [f"`{name.replace('`', '``')}` {types.get(spelling, 'string')}" for name, spelling in names.items()]
+    return replace(export, schema=", ".join(declared), header_names=names)

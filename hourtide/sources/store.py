@@ -1,20 +1,22 @@
 """Output tables in plain Parquet that a stopped or repeated job cannot corrupt.
 
 Every write goes to a new folder ``table_version=N`` and counts only once its marker file exists, so
-readers always see the last complete state. Earlier files are never changed or removed;
-``StoredTable.superseded`` lists what the owner's retention job may clear. A table has one writer at
-a time.
+readers always see the last complete state. That version also lists the earlier folders still in use,
+and compaction keeps those few. Earlier files are never changed or removed; ``StoredTable.superseded``
+lists what the owner's retention job may clear. A table has one writer at a time.
 """
 
 from __future__ import annotations
 
+import datetime as dt
 import json
 import logging
 import operator
 import re
-from collections.abc import Callable, Sequence
-from dataclasses import dataclass
-from functools import cached_property, partial, reduce
+from collections import defaultdict
+from collections.abc import Callable, Mapping, Sequence
+from dataclasses import dataclass, field
+from functools import partial, reduce
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -30,82 +32,132 @@ from hourtide.sources.files import Folder
 DELETED = "is_deleted"
 VERSION = "table_version"
 MONTH = "table_month"
+# The month of rows without a time, which sorts after all real ones.
+NO_MONTH = "none"
 COMPACTION_INTERVAL = 16
+REMEMBERED_TAGS = 100
 
 logger = logging.getLogger(__name__)
 
 
 class Version(NamedTuple):
-    """A complete write: a ``replace``, ``append`` or ``upsert``, with the writer's tag for it."""
+    """A complete write: a ``replace``, ``append``, ``upsert`` or ``fold``, with the writer's tag for it."""
 
     number: int
     kind: str
     tag: str
 
+
+class Part(NamedTuple):
+    """The files that one version holds for one month, or for no month in a table without ``time``."""
+
+    number: int
+    month: str
+    size: int
+
     @property
     def folder(self) -> str:
-        """The version's subfolder within its table."""
-        return f"{VERSION}={self.number}"
+        """The part's subfolder within its table."""
+        return f"{VERSION}={self.number}" + (f"/{MONTH}={self.month}" if self.month else "")
+
+
+class State(NamedTuple):
+    """What a version records of its table: the parts in use, oldest first, and the latest tags with their versions."""
+
+    number: int = 0
+    keys: Sequence[str] = ()
+    schema: Mapping | None = None
+    parts: Sequence[Part] = ()
+    tags: Sequence[tuple[str, int]] = ()
+
+    def by_month(self) -> list[list[Part]]:
+        """The parts of each month."""
+        months = defaultdict(list)
+        for part in self.parts:
+            months[part.month].append(part)
+        return list(months.values())
+
+
+def _due_for_folding(parts: Sequence[Part]) -> Sequence[Part]:
+    """The newest parts of a month that has too many. A part is rewritten only once later ones outweigh it."""
+    if len(parts) < COMPACTION_INTERVAL:
+        return []
+    outweighed = (i for i, part in enumerate(parts[:-1]) if part.size <= sum(later.size for later in parts[i + 1 :]))
+    return parts[next(outweighed, len(parts) - 2) :]
 
 
-@dataclass(frozen=True)
 class StoredTable:
     """A table at ``path``.
 
     A table with ``keys`` takes upserts, which write only the changed rows; reading picks each key's
-    newest. With ``time``, one of the keys, files are split by month so that a ``lookup`` reads only
-    the dates it needs. ``keep_deleted`` retains deleted rows for lookups even after compaction.
+    newest. With ``time``, one of the keys, files are split by month, so that lookups, merges and
+    compactions touch only the months concerned. ``keep_deleted`` retains deleted rows for lookups even
+    after compaction.
 
-    A write whose ``tag`` the table already has is skipped, which makes retries harmless.
+    A write whose ``tag`` is among the last ``REMEMBERED_TAGS`` is skipped, which makes retries harmless.
     """
 
-    spark: SparkSession
-    path: str
-    keys: tuple[str, ...] = ()
-    time: str | None = None
-    keep_deleted: bool = False
-
-    @cached_property
-    def _folder(self) -> Folder:
-        return Folder(self.spark, self.path)
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        keys: Sequence[str] = (),
+        time: str | None = None,
+        keep_deleted: bool = False,
+    ) -> None:
+        self.spark, self.path, self.keys, self.time, self.keep_deleted = spark, path, tuple(keys), time, keep_deleted
+        self._folder = Folder(spark, path)
+        self._last_taken = max(self._taken_numbers(), default=0)
+        self._known = State()
+
+    def state(self) -> State:
+        """The newest complete version. The table is listed once; after that only the next numbers are tried."""
+        while self._folder.exists(f"{VERSION}={self._last_taken + 1}"):
+            self._last_taken += 1
+        for number in range(self._last_taken, self._known.number, -1):
+            if self._folder.glob(f"{VERSION}={number}/_COMPLETE.*"):
+                state = State(**json.loads(self._folder.read(f"{VERSION}={number}/_table.json")))
+                self._known = state._replace(parts=[Part(*part) for part in state.parts])
+                break
+        return self._known
 
     def versions(self) -> list[Version]:
-        """All complete writes, oldest first."""
+        """The table's history: all complete writes, oldest first."""
         markers = self._folder.glob(f"{VERSION}=*/_COMPLETE.*")
         parts = [re.search(r"=(\d+)/_COMPLETE\.(\w+)-([\w-]*)$", marker).groups() for marker in markers]
         return sorted(Version(int(number), kind, tag) for number, kind, tag in parts)
 
     def exists(self) -> bool:
         """Whether any write is complete."""
-        return bool(self.versions())
+        return self.state().number > 0
 
     def has(self, tag: str) -> bool:
-        """Whether a write with this tag is complete."""
-        return any(version.tag == tag for version in self.versions())
+        """Whether a recent write with this tag is complete."""
+        return tag in dict(self.state().tags)
 
     def superseded(self) -> list[str]:
         """The folders that readers no longer use: replaced versions, and what stopped writes left behind."""
-        live = [version.number for version in self._live()]
-        unused = [number for number in self._taken_numbers() if number < max(live, default=0) and number not in live]
-        return [f"{self.path}/{VERSION}={number}" for number in unused]
+        state = self.state()
+        in_use = {part.number for part in state.parts}
+        return [f"{self.path}/{VERSION}={n}" for n in self._taken_numbers() if n < state.number and n not in in_use]
 
     def replace(self, rows: DataFrame, tag: str = "") -> None:
         """Make ``rows`` the table's content."""
-        self._write_once(rows, "replace", tag)
+        self._write(rows, "replace", tag)
 
     def append(self, rows: DataFrame, tag: str = "") -> None:
         """Add ``rows`` to a table without keys."""
         if self.keys:
             raise ValueError(f"{self.path} has keys; upsert into it instead")
-        self._write_once(rows, "append", tag)
+        self._write(rows, "append", tag)
+        self.compact()
 
     def upsert(self, rows: DataFrame, tag: str = "") -> None:
         """Insert or update ``rows``, one per key. Those with ``is_deleted`` set delete their key."""
         if not self.keys:
             raise ValueError(f"{self.path} has no keys to upsert by")
-        self._write_once(rows, "upsert", tag)
-        if self._changes_outweigh_base():
-            self.compact()
+        self._write(rows, "upsert", tag)
+        self.compact()
 
     def upsert_changes(self, rows: DataFrame) -> None:
         """Upsert those of ``rows`` that differ from the stored ones; if there are none, write nothing."""
@@ -117,89 +169,131 @@ class StoredTable:
         self.upsert(rows)
 
     def compact(self) -> None:
-        """Fold all upserts into one version, so that reads touch fewer files."""
-        live = self._live()
-        rows = self._current(live)
+        """Fold parts together in each month that has ``COMPACTION_INTERVAL`` of them, so that none has more."""
+        state = self.state()
+        folded = [part for parts in state.by_month() for part in _due_for_folding(parts)]
+        if not folded:
+            return
+        rows = self._newest(self._scan(folded))
         if self.keys and not self.keep_deleted:
-            rows = rows.where(~F.col(DELETED))
-        self._write(rows, "replace", live[-1].tag)
+            # A deletion must outlive the older part that still holds its row.
+            whole_months = [parts[0].month for parts in state.by_month() if parts[0] in folded]
+            rows = rows.where(~F.col(DELETED) | ~self._month().isin(whole_months))
+        kind = "replace" if len(folded) == len(state.parts) else "fold"
+        self._complete(*self._write_files(rows), kind, state.tags[-1][0] if state.tags else "", folded)
 
     def read(self) -> DataFrame:
-        """The rows as of now; later writes do not change the result."""
-        live = self._live()
-        if not live:
-            raise FileNotFoundError(f"No complete table at {self.path}")
-        rows = self._current(live)
+        """The rows as of now; later writes do not change the result. Months without changes are not shuffled."""
+        state = self.state()
+        changed = [parts for parts in state.by_month() if self.keys and len(parts) > 1]
+        changed_months = {parts[0].month for parts in changed}
+        rows = self._scan([part for part in state.parts if part.month not in changed_months]).drop(VERSION, MONTH)
+        if changed:
+            bases, changes = [parts[0] for parts in changed], [part for parts in changed for part in parts[1:]]
+            rows = rows.unionByName(self._merged(bases, changes))
         return rows.where(~F.col(DELETED)).drop(DELETED) if self.keys else rows
 
-    def lookup(self, wanted: DataFrame, include_deleted: bool = False) -> DataFrame:
-        """The current rows that match a row of ``wanted``: a checkpointed table of some or all key columns."""
-        rows = self._scan(self._live())
+    def written_as(self, tag: str) -> DataFrame:
+        """The rows of the recent write with this tag."""
+        return self._scan([Part(dict(self.state().tags)[tag], "", 0)]).drop(VERSION, MONTH)
+
+    def lookup(self, wanted: DataFrame, include_deleted: bool = False, since: dt.date | None = None) -> DataFrame:
+        """The current rows that match a row of ``wanted``: a checkpointed table of some or all key columns.
+
+        With ``since``, the months before that date are left out. Rows without a time are not.
+        """
+        parts = [part for part in self.state().parts if not since or part.month >= since.isoformat()[:7]]
         if self.time in wanted.columns:
-            rows = rows.where(self._on_dates_of(wanted))
+            date = date_of(self.time)
+            months = wanted.groupBy(self._month()).agg(F.min(date), F.max(date)).collect()
+            dates = reduce(operator.or_, [on_dates(self.time, first, last) for _, first, last in months], F.lit(False))
+            names = [month for month, _, _ in months]
+            rows = self._scan([part for part in parts if part.month in names]).where(F.col(MONTH).isin(names) & dates)
+        else:
+            rows = self._scan(parts)
         candidates = self._newest(likely_matches(rows, wanted))
         current = join_null_safe(candidates, shuffled(wanted), wanted.columns, "left_semi")
         return current if include_deleted else current.where(~F.col(DELETED)).drop(DELETED)
 
+    @staticmethod
+    def write_split(
+        rows: DataFrame, place: Column, tables: Sequence[tuple[StoredTable, Sequence[str]]], kind: str, tag: str = ""
+    ) -> None:
+        """``replace`` or ``append`` to several tables without keys or time, in one pass over ``rows``.
+
+        Each row goes to the table at its ``place`` in ``tables``, which also names each table's columns.
+        """
+        if all(table.has(tag) for table, _ in tables):
+            return
+        folder = tables[0][0]._folder
+        with folder.staging() as staged:
+            rows.withColumn(VERSION, place).write.parquet(f"{folder.path}/{staged}", partitionBy=VERSION)
+            for index, (table, columns) in enumerate(tables):
+                if table.has(tag):
+                    continue
+                table.compact()
+                number = table._next_number()
+                if folder.exists(own := f"{staged}/{VERSION}={index}"):
+                    folder.move(own, f"{table.path}/{VERSION}={number}")
+                table._complete(number, StructType([rows.schema[name] for name in columns]), kind, tag)
+
     def _taken_numbers(self) -> list[int]:
         return sorted(int(path.rpartition("=")[2]) for path in self._folder.glob(f"{VERSION}=*"))
 
-    def _live(self) -> list[Version]:
-        versions = self.versions()
-        start = max((version.number for version in versions if version.kind == "replace"), default=0)
-        return [version for version in versions if version.number >= start]
+    def _next_number(self) -> int:
+        return max(self.state().number, self._last_taken) + 1
 
-    def _scan(self, versions: Sequence[Version]) -> DataFrame:
-        schema = StructType.fromJson(json.loads(self._folder.read(f"{versions[-1].folder}/_table.json"))["schema"])
-        reader = self.spark.read.schema(schema.add(VERSION, "long")).option("basePath", self.path)
-        return reader.parquet(*[f"{self.path}/{version.folder}" for version in versions]).select(*schema.names)
+    def _month(self) -> Column:
+        if not self.time:
+            return F.lit("")
+        return F.coalesce(F.trunc(date_of(self.time), "month").cast("string"), F.lit(NO_MONTH))
+
+    def _scan(self, parts: Sequence[Part]) -> DataFrame:
+        if not self._known.schema:
+            raise FileNotFoundError(f"No complete table at {self.path}")
+        schema = StructType.fromJson(self._known.schema).add(VERSION, "long")
+        reader = self.spark.read.schema(schema).option("basePath", self.path)
+        return reader.parquet(*[f"{self.path}/{part.folder}" for part in parts]).to(schema.toNullable())
 
     def _newest(self, rows: DataFrame) -> DataFrame:
         """A key has at most one row per version, so no window is large."""
+        if not self.keys:
+            return rows.drop(VERSION, MONTH)
         is_newest = F.col(VERSION) == F.max(VERSION).over(Window.partitionBy(*self.keys))
         return rows.withColumn("_is_newest", is_newest).where("_is_newest").drop("_is_newest", VERSION, MONTH)
 
-    def _current(self, live: Sequence[Version]) -> DataFrame:
-        if not self.keys or len(live) == 1:
-            return self._scan(live).drop(VERSION, MONTH)
-        changes = self._scan(live[1:])
-        changed_keys = changes.select(*self.keys)
-        on_disk = sum(self._folder.size(version.folder) for version in live[1:])
-        if on_disk > broadcast_limit(self.spark) or not fits_broadcast(changed_keys):
-            return self._newest(self._scan(live))
-        # Few changes: the first version, however large, is filtered without a shuffle.
-        untouched = join_null_safe(self._scan(live[:1]), F.broadcast(changed_keys), self.keys, "left_anti")
-        return untouched.drop(VERSION, MONTH).unionByName(self._newest(changes))
-
-    def _on_dates_of(self, wanted: DataFrame) -> Column:
-        date = date_of(self.time)
-        months = wanted.groupBy(F.trunc(date, "month")).agg(F.min(date), F.max(date)).collect()
-        dates = reduce(operator.or_, [on_dates(self.time, first, last) for _, first, last in months], F.lit(False))
-        return F.col(MONTH).isin([month for month, _, _ in months]) & dates
-
-    def _changes_outweigh_base(self) -> bool:
-        """Compacting only when this holds keeps its cost proportional to the rows upserted."""
-        live = self._live()
-        if len(live) % COMPACTION_INTERVAL:
-            return False
-        base, *changes = [self._folder.size(version.folder) for version in live]
-        return sum(changes) >= base
-
-    def _write_once(self, rows: DataFrame, kind: str, tag: str) -> None:
-        if not re.fullmatch(r"[\w-]*", tag):
-            raise ValueError(f"A tag may hold only letters, digits, '_' and '-', got {tag!r}")
-        if not (tag and self.has(tag)):
-            self._write(rows, kind, tag)
+    def _merged(self, bases: Sequence[Part], changes: Sequence[Part]) -> DataFrame:
+        changed_rows = self._scan(changes)
+        changed_keys = changed_rows.select(*self.keys)
+        if sum(part.size for part in changes) > broadcast_limit(self.spark) or not fits_broadcast(changed_keys):
+            return self._newest(self._scan([*bases, *changes]))
+        # Few changes: the bases, however large, are filtered without a shuffle.
+        untouched = join_null_safe(self._scan(bases), F.broadcast(changed_keys), self.keys, "left_anti")
+        return untouched.drop(VERSION, MONTH).unionByName(self._newest(changed_rows))
 
     def _write(self, rows: DataFrame, kind: str, tag: str) -> None:
+        if not self.has(tag):
+            self._complete(*self._write_files(rows), kind, tag)
+
+    def _write_files(self, rows: DataFrame) -> tuple[int, StructType]:
         if self.keys and DELETED not in rows.columns:
             rows = rows.withColumn(DELETED, F.lit(False))
         if self.time:
-            rows = rows.withColumn(MONTH, F.trunc(date_of(self.time), "month")).sortWithinPartitions(MONTH, self.time)
-        folder = Version(max(self._taken_numbers(), default=0) + 1, kind, tag).folder
-        rows.write.parquet(f"{self.path}/{folder}", partitionBy=MONTH if self.time else None)
-        description = {"keys": self.keys, "schema": rows.schema.jsonValue()}
-        self._folder.create(f"{folder}/_table.json", json.dumps(description))
+            rows = rows.withColumn(MONTH, self._month()).sortWithinPartitions(MONTH, self.time)
+        number = self._next_number()
+        rows.write.parquet(f"{self.path}/{VERSION}={number}", partitionBy=MONTH if self.time else None)
+        return number, rows.schema
+
+    def _complete(self, number: int, schema: StructType, kind: str, tag: str, folded: Sequence[Part] = ()) -> None:
+        if not re.fullmatch(r"[\w-]*", tag):
+            raise ValueError(f"A tag may hold only letters, digits, '_' and '-', got {tag!r}")
+        before, folder = self.state(), f"{VERSION}={number}"
+        months = [path.rpartition("=")[2] for path in self._folder.glob(f"{folder}/{MONTH}=*")] if self.time else [""]
+        added = [Part(number, month, self._folder.size(Part(number, month, 0).folder)) for month in months]
+        kept = [part for part in before.parts if kind != "replace" and part not in folded]
+        tags = [*before.tags, (tag, number)] if tag and not self.has(tag) else before.tags
+        state = State(number, self.keys, schema.jsonValue(), [*kept, *added], tags[-REMEMBERED_TAGS:])
+        self._folder.create(f"{folder}/_table.json", json.dumps(state._asdict()))
         self._folder.create(f"{folder}/_COMPLETE.{kind}-{tag}")
         logger.info("Completed %s %s/%s %s", kind, self.path, folder, tag)
 
@@ -211,9 +305,9 @@ def table_name(label: str) -> str:
 
 def open_table(spark: SparkSession, path: str) -> DataFrame:
     """Read any table that a job has written, with the keys it was written with."""
-    versions = StoredTable(spark, path).versions()
-    keys = json.loads(Folder(spark, path).read(f"{versions[-1].folder}/_table.json"))["keys"] if versions else ()
-    return StoredTable(spark, path, tuple(keys)).read()
+    table = StoredTable(spark, path)
+    table.keys = tuple(table.state().keys)
+    return table.read()
 
 
 @dataclass(frozen=True)
@@ -222,6 +316,7 @@ class Output:
 
     spark: SparkSession
     path: str
+    held_tables: dict[str, StoredTable] | None = field(default=None, compare=False)
 
     @classmethod
     def for_job(cls, spark: SparkSession, job: str, path: str | None = None) -> Output:
@@ -235,7 +330,14 @@ class Output:
         self, name: str, keys: Sequence[str] = (), time: str | None = None, keep_deleted: bool = False
     ) -> StoredTable:
         """The table ``name``, whether or not it has been written yet."""
-        return StoredTable(self.spark, f"{self.path}/{name}", tuple(keys), time, keep_deleted)
+        tables = {} if self.held_tables is None else self.held_tables
+        if name not in tables:
+            tables[name] = StoredTable(self.spark, f"{self.path}/{name}", keys, time, keep_deleted)
+        return tables[name]
+
+    def held_open(self) -> Output:
+        """The same folder for its one writer, whose tables are listed once however often they are asked for."""
+        return Output(self.spark, self.path, {})
 
     def read(self, name: str) -> DataFrame:
         """The current rows of the table ``name``."""

@@ -6,13 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hourtide.operators.rollups import station_days
-from hourtide.session import concurrently
 from hourtide.sources.exports import (
     RIDERSHIP_EXPORT,
     TEXT_OPTIONS,
     ExportFormat,
-    check_headers,
-    number_lines,
+    Exports,
+    empty_files,
     parse_lines,
     with_origin,
 )
@@ -27,28 +26,32 @@ def stream_exports(spark: SparkSession, folder: str, files_per_batch: int | None
 
 
 class ExportIngest(StreamJob):
-    """Appends to ``rows``, ``quarantine`` and ``files`` as the batch loader fills them, and keeps ``station_days``."""
+    """Appends to ``rows``, ``quarantine`` and ``files`` as the batch loader fills them, and keeps ``station_days``.
 
-    def __init__(self, output: Output, export: ExportFormat = RIDERSHIP_EXPORT) -> None:
+    A file of zero bytes puts nothing into the stream. Name the ``landing`` folder to have those refused too.
+    """
+
+    def __init__(self, output: Output, export: ExportFormat = RIDERSHIP_EXPORT, landing: str | None = None) -> None:
         super().__init__(output)
-        self.export = export
+        self.export, self.landing = export, landing
 
     @property
     def table(self) -> StoredTable:
         return self.output.table("station_days", [self.export.roles.station, "date"], time="date")
 
+    def _new_empty_files(self) -> DataFrame | None:
+        if not self.landing:
+            return None
+        files, empty = self.output.table("files"), empty_files(self.output.spark, self.landing)
+        return empty.join(files.read().where("n_columns = 0"), "path", "left_anti") if files.exists() else empty
+
     def apply(self, batch: DataFrame, tag: str) -> None:
         roles, output = self.export.roles, self.output
-        lines = number_lines(batch, self.export)
-        parsed = parse_lines(lines, self.export).checkpoint()
+        exports = Exports.from_text(batch, self.export, self._new_empty_files())
+        parse_lines(exports.lines, exports.headers, self.export).store(output, "append", tag)
+        output.table("files").append(exports.check_headers(roles), tag)
         # A file lies wholly within one batch, so distinct counts of files add up across batches.
         counts = {"n_lines": F.count("*"), "n_files": F.count_distinct("file_id")}
-        days = station_days(parsed.accepted(), counts, roles=roles)
+        days = station_days(output.table("rows").written_as(tag), counts, roles=roles)
         days = days.select(*self.table.keys, "n_lines", F.col(roles.measure).alias("daily_ridership"), "n_files")
-        writes = [
-            lambda: accumulate(self.table, days, tag),
-            lambda: output.table("rows").append(parsed.accepted(), tag),
-            lambda: output.table("quarantine").append(parsed.rejected(), tag),
-            lambda: output.table("files").append(check_headers(lines, roles), tag),
-        ]
-        concurrently(output.spark, writes)
+        accumulate(self.table, days, tag)

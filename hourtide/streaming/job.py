@@ -41,6 +41,7 @@ class StreamJob(ABC):
 
     def start(self, stream: DataFrame, interval: str | None = None) -> StreamingQuery:
         """Consume ``stream`` every ``interval``, such as '1 minute', or without one until it has nothing new."""
+        self.output = self.output.held_open()
         writer = stream.writeStream.foreachBatch(lambda batch, number: self.apply(batch, f"batch-{number}"))
         writer = writer.trigger(processingTime=interval) if interval else writer.trigger(availableNow=True)
         return writer.option("checkpointLocation", f"{self.output.path}/stream_checkpoint").start()

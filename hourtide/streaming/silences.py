@@ -24,7 +24,8 @@ class SilentSpells(StreamJob):
 
     The time before a station's first and after its last heard hour is stored too, as silences with a
     null end. A new row can only ever split a silence, so the table needs no record of heard hours,
-    and a batch rewrites only the silences that it falls into.
+    and a batch rewrites only the silences that it falls into. They are filed by the month in which
+    they end, so those that ended before a batch's earliest month are not even read.
     """
 
     def __init__(self, output: Output, min_hours: int = 3) -> None:
@@ -35,33 +36,34 @@ class SilentSpells(StreamJob):
 
     @property
     def table(self) -> StoredTable:
-        return self.output.table("silences", [STATION, "first_hour"])
+        return self.output.table("silences", [STATION, "last_hour"], time="last_hour")
 
     def _breaks(self, heard: DataFrame) -> DataFrame:
         """The heard hours that lie in a silence, with its ends. A new station has been silent for ever."""
         if not self.table.exists():
             return heard.withColumns(dict.fromkeys(ENDS, F.lit(None).cast("timestamp_ntz")))
         heard = checkpoint(heard)
-        stored = self.table.lookup(heard.select(STATION).distinct())
-        silences = stored.select(STATION, F.col("first_hour").alias(TIME), F.struct(*ENDS).alias("own"))
+        stored = self.table.lookup(heard.select(STATION).distinct(), since=heard.agg(F.min(TIME)).first()[0])
+        silences = stored.select(STATION, F.col("last_hour").alias(TIME), F.struct(*ENDS).alias("own"))
         timeline = silences.unionByName(heard, allowMissingColumns=True)
-        placed = timeline.withColumn("latest", F.max("own").over(Window.partitionBy(STATION).orderBy(TIME)))
-        is_inside = F.coalesce(F.col(TIME) <= F.col("latest.last_hour"), F.lit(True))
-        return placed.where(F.col("own").isNull() & is_inside).select(STATION, TIME, "latest.*")
+        backwards = Window.partitionBy(STATION).orderBy(F.desc_nulls_first(TIME))
+        placed = timeline.withColumn("next_to_end", F.min("own").over(backwards))
+        is_inside = F.coalesce(F.col(TIME) >= F.col("next_to_end.first_hour"), F.lit(True))
+        return placed.where(F.col("own").isNull() & is_inside).select(STATION, TIME, "next_to_end.*")
 
     def apply(self, batch: DataFrame, tag: str) -> None:
         if self.table.has(tag):
             return
         breaks = self._breaks(station_hours(batch).select(STATION, TIME))
         order = Window.partitionBy(STATION, "first_hour").orderBy(TIME)
-        breaks = breaks.withColumns({"is_first": F.row_number().over(order) == 1, "next": F.lead(TIME).over(order)})
+        breaks = breaks.withColumns({"previous": F.lag(TIME).over(order), "next": F.lead(TIME).over(order)})
 
         def piece(first: Column, last: Column, replaces: bool) -> Column:
             return F.struct(first.alias("first_hour"), last.alias("last_hour"), F.lit(replaces).alias("replaces"))
 
-        # The piece before a silence's first break has the silence's own key, so it updates or deletes it.
-        before = F.when(F.col("is_first"), piece(F.col("first_hour"), add_hours(TIME, -1), replaces=True))
-        after = piece(add_hours(TIME, 1), F.coalesce(add_hours("next", -1), "last_hour"), replaces=False)
+        # The piece after a silence's last break has the silence's own key, so it updates or deletes it.
+        before = piece(F.coalesce(add_hours("previous", 1), "first_hour"), add_hours(TIME, -1), replaces=False)
+        after = F.when(F.col("next").isNull(), piece(add_hours(TIME, 1), F.col("last_hour"), replaces=True))
         pieces = breaks.select(STATION, F.inline(F.array_compact(F.array(before, after))))
         changes = pieces.withColumn(DELETED, F.coalesce(_n_hours() < self.min_hours, F.lit(False)))
         self.table.upsert(changes.where(F.col("replaces") | ~F.col(DELETED)).drop("replaces"), tag)

@@ -1,6 +1,7 @@
 """Building small inputs and comparing results."""
 
 import datetime as dt
+from collections import defaultdict
 from contextlib import contextmanager
 from functools import cache
 from unittest.mock import patch
@@ -9,6 +10,7 @@ import duckdb
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql.classic.dataframe import DataFrame
 from pyspark.sql.types import StructType
 
 from hourtide.queries.inputs import PANEL_CTES
@@ -30,15 +32,19 @@ def table(spark, name, records):
     return spark.createDataFrame(records, schema)
 
 
-def facts(spark, *records, **common):
+def fact_rows(*records, **common):
     """Fact rows from ``(station, hours after Monday's start, riders[, other columns])``, in file order."""
-    rows = [
+    return [
         {"row_id": number, "station_complex_id": station, "transit_timestamp": at(hours), "ridership": riders}
         | common
         | dict(*others)
         for number, (station, hours, riders, *others) in enumerate(records)
     ]
-    return table(spark, "hourly_ridership", rows)
+
+
+def facts(spark, *records, **common):
+    """``fact_rows`` as a table."""
+    return table(spark, "hourly_ridership", fact_rows(*records, **common))
 
 
 def packed(spark, series, n_test, period="P"):
@@ -118,6 +124,22 @@ def physical_plan(frame):
     return frame._jdf.queryExecution().executedPlan().toString()
 
 
+@contextmanager
+def recording_plans():
+    """Collect, by session, the plan of every frame that is checkpointed or written inside, which a result hides."""
+    plans, cut_lineage, writer = defaultdict(list), DataFrame.checkpoint, DataFrame.write.fget
+
+    def recorded(action):
+        def record_and_run(frame):
+            plans[frame.sparkSession].append(physical_plan(frame))
+            return action(frame)
+
+        return record_and_run
+
+    with patch.multiple(DataFrame, checkpoint=recorded(cut_lineage), write=property(recorded(writer))):
+        yield plans
+
+
 @contextmanager
 def stopping_before(table_name, tag=""):
     """Stop the job run inside at the worst moment: with the named table's files written but not yet marked complete."""

@@ -106,3 +106,18 @@ def test_great_circle_distances_cross_the_date_line(spark):
     start = F.lit(0), F.lit(179.5)
     found = evaluate(spark, lambda east: geo.great_circle_km(*start, F.lit(0), east), longitudes, "double")
     assert found == pytest.approx([0, 111.19492664, 20015.08679602])
+
+
+@pytest.mark.parametrize("time_format", ["%d-%b-%y %H:%M", "%B %d, %Y %I:%M:%S.%f %p", "%y%m%d"])
+def test_time_formats_agree_with_strptime(spark, time_format):
+    times = [dt.datetime(1969, 5, 1), dt.datetime(2024, 2, 29, 13, 5, 59, 120000), dt.datetime(2068, 9, 30, 12)]
+    texts = [time.strftime(time_format) for time in times]
+    parsed = evaluate(spark, lambda text: csv_text.parse_wall_clock(text, time_format), [*texts, "x", None], "string")
+    assert parsed == [*(dt.datetime.strptime(text, time_format) for text in texts), None, None]
+
+
+def test_iso_times_must_be_whole_real_and_without_a_zone(spark):
+    good = ["2022-03-13T02:30:00", "2024-02-03 14:00:00.000001"]
+    bad = ["2023-02-29T00:00:00", "2024-02-03T14:00", "2024-02-03T14:00:00Z", "2024-02-03T14:00:00.1234567"]
+    parsed = evaluate(spark, lambda own: csv_text.parse_wall_clock(own, csv_text.ISO_TIME_FORMAT), good + bad, "string")
+    assert parsed == [*map(dt.datetime.fromisoformat, good), *[None] * len(bad)]

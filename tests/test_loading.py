@@ -4,13 +4,15 @@ import datetime as dt
 
 import pytest
 
+from hourtide import cli
 from hourtide.columns import MissingColumnsError, Roles
 from hourtide.operators.rollups import enrich, station_days, station_hours
 from hourtide.operators.tiers import TierScheme, station_tiers
-from hourtide.plans.loading import ingest_exports, load_and_tier
-from hourtide.sources.exports import ExportFormat, read_lines
+from hourtide.plans.loading import ingest_exports, load_and_tier, replay_quarantine
+from hourtide.queries import loading
+from hourtide.sources.exports import RIDERSHIP_EXPORT, ExportFormat, read_exports, read_lines
 from hourtide.sources.inference import infer_column_types
-from tests.support import at, facts, rows
+from tests.support import at, facts, recording_plans, rows, stopping_before
 
 HEADER = "transit_timestamp,station_complex_id,fare_class_category,ridership"
 NOON = "02/01/2024 12:00:00 PM"
@@ -72,7 +74,7 @@ def test_other_column_names_and_time_formats_load_end_to_end(tmp_path, output):
 def test_one_odd_value_changes_a_columns_inferred_type(spark, tmp_path):
     lines = ["a,b,c,d,e,f", f"007,1,{NOON},1,,1", f"-1,2.5,{NOON},{NOON},,{10**19}", "too,short"]
     (tmp_path / "file.csv").write_text("\n".join(lines))
-    inferred = infer_column_types(read_lines(spark, str(tmp_path / "file.csv")))
+    inferred = infer_column_types(read_exports(spark, str(tmp_path / "file.csv")))
     types = [kind for _, kind in rows(inferred, "position", "inferred_type")]
     assert types == ["integer", "decimal", "timestamp", "text", "empty", "decimal"]
 
@@ -83,6 +85,70 @@ def test_loading_without_a_schema_keeps_every_column_and_value(exports, output):
     assert rows(loaded, "station_complex_id", "ridership", "note") == expected
 
 
+def test_each_spelling_of_a_name_keeps_its_values_and_iso_times_need_no_format(tmp_path, output):
+    (folder := tmp_path / "exports").mkdir()
+    for number, name in enumerate(["borough", "borough", "Borough"]):
+        (folder / f"{number}.csv").write_text(f"{HEADER},{name},line\n2023-01-02T0{number}:00:00,6,Full,1,B{number},A")
+    loaded = ingest_exports(str(folder), output, infer=True)
+    expected = [(at(0), "B0", None, "A"), (at(1), "B1", None, "A"), (at(2), None, "B2", "A")]
+    assert rows(loaded, "transit_timestamp", "borough", "Borough_2", "line") == expected
+
+
+def test_an_empty_file_is_refused_and_an_overflow_is_a_bad_number(tmp_path, output):
+    (folder := tmp_path / "new exports").mkdir()
+    (folder / "a b.csv").write_text(f"{HEADER},latitude\n{NOON},6,Full,1,1e99\n{NOON},6,Full,1,1e1\n")
+    (folder / "failed.csv").touch()
+    assert rows(ingest_exports(str(folder), output), "latitude") == [(10,)]
+    assert rows(output.read("quarantine"), "line_no", "reason") == [(2, "bad_number")]
+    assert rows(output.read("files"), "n_records", "accepted") == [(0, False), (2, True)]
+    with pytest.raises(MissingColumnsError, match="failed.csv"):
+        ingest_exports(str(folder), output, strict=True)
+
+
+def test_text_is_only_counted_and_then_parsed_straight_into_the_tables(spark, exports, output):
+    with recording_plans() as plans:
+        ingest_exports(exports, output)
+    counting, parsing = (plan for plan in plans[spark] if "monotonically_increasing_id" in plan)
+    assert "ObjectHashAggregate" in counting and "Sort" not in counting
+    assert "bad_number" in parsing and "Exchange hashpartitioning" not in parsing
+
+
+def test_replaying_recovers_other_times_and_names_once_even_across_a_stop(tmp_path, output):
+    (folder := tmp_path / "exports").mkdir()
+    times = [NOON, "2023-01-02 01:00:00.5", "2023-01-02T01:00:00Z", "02-Jan-23 02:00"]
+    (folder / "a.csv").write_text("\n".join([HEADER, *(f"{time},6,Full,{n}" for n, time in enumerate(times))]))
+    (folder / "b.csv").write_text(f"{HEADER.upper()},BOROUGH\n{NOON},6,Full,4,North\n{NOON},,Full,5,North")
+    (folder / "c.csv").write_text(f"{HEADER.replace('ridership', 'riders')}\n{NOON},6,Full,6")
+    ingest_exports(str(folder), output, RIDERSHIP_EXPORT)
+    with stopping_before("quarantine"):
+        replay_quarantine(output)
+    assert rows(replay_quarantine(output), "first_reason", "reason", "ridership") == [
+        ("bad_timestamp", None, 1),
+        ("bad_timestamp", "bad_timestamp", None),
+        ("bad_timestamp", "bad_timestamp", None),
+        ("file_refused", None, 4),
+        ("file_refused", "file_refused", None),
+        ("file_refused", "no_station", None),
+    ]
+    cli.main(["replay", output.path, "--time-format", "%d-%b-%y %H:%M", "--also", "ridership=riders"])
+    assert rows(output.read("rows"), "ridership", "borough") == [(n, None) for n in (0, 1, 3, 4, 6)]
+    assert rows(output.read("quarantine"), "reason") == [("bad_timestamp",), ("no_station",)]
+
+
+def test_the_replay_query_retries_exactly_the_rejected_lines(spark, sample_dir):
+    retried = loading.replay_quarantine(spark, sample_dir)
+    rejects = rows(loading.export_rejects(spark, sample_dir), "file_id", "line_no", "reason")
+    assert rows(retried, "file_id", "line_no", "first_reason") == rejects
+    assert all((row.reason is None) == (row.transit_timestamp is not None) for row in retried.collect())
+
+
+def test_the_command_line_loads_other_roles_without_a_schema(spark, tmp_path, output):
+    (tmp_path / "own.csv").write_text("\n".join(["at,stop,ticket,n", *(f"{NOON},0{n},Full,{n}" for n in range(1, 6))]))
+    roles = "--time-column at --station-column stop --fare-column ticket --measure-column n".split()
+    cli.main(["load", str(tmp_path / "own.csv"), output.path, "--infer", *roles])
+    assert rows(output.read("facts"), "stop", "daily_ridership")[-1] == ("05", 5)
+
+
 def test_enriching_needs_all_four_roles(spark):
     with pytest.raises(MissingColumnsError, match="ticket"):
         enrich(facts(spark, ("1", 0, 1)), Roles(fare="ticket"))

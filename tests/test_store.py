@@ -6,6 +6,7 @@ import pytest
 
 from hourtide.session import checkpoint
 from hourtide.sources import store
+from hourtide.sources.files import Folder
 from hourtide.sources.store import Output
 from tests.support import at, physical_plan, rows
 
@@ -73,6 +74,34 @@ def test_a_lookup_reads_only_the_months_that_it_needs(spark, output):
     assert rows(found) == [(at(24 * 40), 40)]
 
 
+def test_many_small_upserts_keep_folders_listings_and_shuffles_bounded(spark, output, monkeypatch, no_broadcasts):
+    monkeypatch.setattr(store, "COMPACTION_INTERVAL", 4)
+    hours = spark.range(40_000).selectExpr("id", "date_add(DATE'2023-01-01', int(id % 59)) AS date", "rand(1) AS value")
+    output.table("days", ["id", "date"], time="date").replace(hours)
+
+    held, patterns, glob = output.held_open(), [], Folder.glob
+    monkeypatch.setattr(Folder, "glob", lambda folder, pattern: patterns.append(pattern) or glob(folder, pattern))
+    for day in range(40, 52):
+        table = held.table("days", ["id", "date"], time="date")
+        table.upsert(hours.where(f"id = {day}").selectExpr("id", "date", "-1D AS value", "id % 2 = 0 AS is_deleted"))
+        assert len(table.state().parts) <= 4
+    assert sum(pattern.startswith("table_version=*") for pattern in patterns) == 1
+    assert [part.number for part in table.state().parts[:2]] == [1, 1]
+
+    current = table.read()
+    assert current.count() == 40_000 - 6 and rows(current.where("value < 0"), "id") == [(n,) for n in range(41, 52, 2)]
+    untouched, merged = physical_plan(current).split("Window")
+    assert untouched.count("FileScan") == merged.count("FileScan") == 1 and "Exchange" not in untouched
+
+
+def test_appended_folders_are_folded_too(spark, output, monkeypatch):
+    monkeypatch.setattr(store, "COMPACTION_INTERVAL", 3)
+    table = output.table("log")
+    for number in [*range(6), 0]:
+        table.append(spark.range(number, number + 1), f"batch-{number}")
+    assert len(table.state().parts) < 3 and rows(table.read()) == [(number,) for number in range(6)]
+
+
 def test_an_empty_table_keeps_its_columns(spark, output):
     table = output.table("hours", ["time"], time="time")
     table.upsert(spark.createDataFrame([], "time timestamp_ntz, day int"))
