@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hourtide.columns import PANEL, Layout
@@ -103,10 +103,11 @@ class Backtest:
         truth = F.col("held_out")[F.col("step") - 1].alias(value)
         return hours.select(*keys, time, truth, "predicted", "forecast", *carried, "error_value")
 
-    def residuals(self) -> DataFrame:
-        """Per series, its one-step errors on the train hours as ``values``, ready for ``operators.diagnostics``."""
-        errors = F.filter(F.zip_with("history", "fitted", lambda truth, fit: truth - fit), is_finite)
-        return self.modelled().select(*self.layout.keys, evaluated_once(errors).alias("values"))
+    def residuals(self, *carried: Column | str, start_up: int = 0) -> DataFrame:
+        """Per series, its one-step errors on the train hours after the first ``start_up``, as ``values``."""
+        errors = F.zip_with("history", "fitted", lambda truth, fit: truth - fit)
+        settled = F.filter(errors, lambda error, hour: is_finite(error) & (hour >= start_up))
+        return self.modelled().select(*self.layout.keys, *carried, evaluated_once(settled).alias("values"))
 
     def errors(self) -> DataFrame:
         """Per series: its lengths, the rounded forecasts' ``mae`` and ``bias``, the naive ``scale`` and the metric."""

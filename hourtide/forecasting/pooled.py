@@ -164,9 +164,9 @@ class PooledBoosting(Forecaster):
     pool: tuple[str, ...] = PANEL.group
     features: Features = TWO_DAYS_OF_LAGS
     weight: str | None = None
-    n_trees: int = 10
-    max_depth: int = 4
-    learning_rate: float = 0.2
+    n_trees: int = 100
+    max_depth: int = 5
+    learning_rate: float = 0.1
     min_leaf_rows: int = 20
     seed: int = 42
     keys: tuple[str, ...] = PANEL.keys

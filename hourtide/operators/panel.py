@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from hourtide.columns import FACTS, PANEL, PERIOD, TEST_FLAG, Layout, Roles
 from hourtide.functions.clock import HOURS_PER_DAY, add_hours, date_of, hours_between, midnight
 from hourtide.operators.checks import fail_if_any, warn_if_any
+from hourtide.operators.joins import attach
 from hourtide.operators.rollups import Extras, station_hours
 from hourtide.operators.selection import on_dates
 
@@ -38,7 +39,8 @@ def leaves_no_training() -> Column:
 def check_windows(windows: DataFrame, strict: bool = True) -> None:
     """Fail on reversed windows, or only warn unless ``strict``; warn of those with nothing to train on."""
     report = fail_if_any if strict else warn_if_any
-    report(windows.where(is_reversed()).select(PERIOD), "Windows rejected because they end before they start")
+    dated = windows.where(is_reversed()).select(PERIOD, F.concat_ws(" to ", "start_date", "end_date").alias("dates"))
+    report(dated, "Windows rejected because they end before they start")
     warn_if_any(windows.where(leaves_no_training()).select(PERIOD), "Windows whose test leaves nothing to train on")
 
 
@@ -59,7 +61,7 @@ def assign_windows(rows: DataFrame, windows: DataFrame, time: str) -> DataFrame:
     Listing the windows' dates turns the range condition into an equi-join.
     """
     dates = windows.where(~is_reversed()).withColumn("_date", F.explode(F.sequence("start_date", "end_date")))
-    return rows.withColumn("_date", date_of(time)).join(dates, "_date").drop("_date")
+    return attach(rows.withColumn("_date", date_of(time)), dates, ["_date"], "inner").drop("_date")
 
 
 def fill_gaps(

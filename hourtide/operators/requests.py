@@ -16,7 +16,7 @@ from hourtide.functions.clock import HOURS_PER_DAY, date_of
 from hourtide.functions.numbers import counting
 from hourtide.operators.checks import fail_if_any
 from hourtide.operators.joins import attach, likely_matches
-from hourtide.operators.panel import DEFAULT_TEST_DAYS, is_reversed, leaves_no_training
+from hourtide.operators.panel import DEFAULT_TEST_DAYS, is_reversed, leaves_no_training, near_windows
 from hourtide.operators.rollups import day_arrays
 from hourtide.operators.series import chain_days, unpack, with_zeros
 from hourtide.session import checkpoint
@@ -84,14 +84,15 @@ class RequestBatch:
         Requests meet the facts on station and date, a whole day at a time. A popular station is
         thus spread over its dates, and no request is paired with an hour outside its range.
         """
-        first, last = F.greatest("start_date", "first_date"), F.least("end_date", "last_date")
-        wanted_days = (
-            self.entries.join(self.refusals().select(REQUEST).distinct(), REQUEST, "left_anti")
-            .where(first <= last)
-            .withColumn("date", F.explode(F.sequence(first, last)))
-        )
-        facts = likely_matches(self.facts, self.entries.select(self.roles.station))
-        days = attach(wanted_days, day_arrays(facts, self.roles), [self.roles.station, "date"], "inner")
+        within_facts = F.greatest("start_date", "first_date"), F.least("end_date", "last_date")
+        accepted = self.entries.join(self.refusals().select(REQUEST).distinct(), REQUEST, "left_anti")
+        accepted = checkpoint(accepted.where(within_facts[0] <= within_facts[1]))
+        wanted_days = accepted.withColumn("date", F.explode(F.sequence(*within_facts)))
+
+        ranges = accepted.select(*within_facts).toDF("start_date", "end_date").distinct()
+        facts = near_windows(self.facts, ranges, self.roles.time).withColumn("date", date_of(self.roles.time))
+        facts = likely_matches(facts, checkpoint(wanted_days.select(self.roles.station, "date").distinct()))
+        days = attach(wanted_days, day_arrays(facts.drop("date"), self.roles), [self.roles.station, "date"], "inner")
         return chain_days(days, self.layout, constant=["add_zeros"])
 
     def series(self) -> DataFrame:

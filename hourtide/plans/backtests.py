@@ -39,11 +39,12 @@ Tables = dict[str, DataFrame]
 
 SAMPLE_COHORT = "Sample"
 COHORT_LAYOUT = Layout(("cohort", STATION))
+CALENDAR = ("weekday", "hour", "days_to_holiday")
 CONTEXT_FEATURES = Features(
     lags=(1, 2, 3, 23, 24, 25, 48, 168),
     anchor=(24, 168),
     means=RUNNING_MEAN_HOURS,
-    known=("weekday", "hour", "days_to_holiday", *WEATHER_MEASURES),
+    known=(*CALENDAR, *WEATHER_MEASURES),
 )
 
 
@@ -52,6 +53,12 @@ def packed_panel(facts: DataFrame, windows: DataFrame) -> DataFrame:
     return checkpoint(window_series(facts, windows))
 
 
+def calendar_panel(facts: DataFrame, windows: DataFrame, holidays: DataFrame) -> DataFrame:
+    """``packed_panel`` with the calendar of each series as known inputs."""
+    panel = with_calendar_features(unpack(window_series(facts, windows)), holidays)
+    return checkpoint(pack(panel, known=CALENDAR))
+
+
 def error_columns(labels: Sequence[str]) -> dict[str, str]:
     """A distinct column name for each run's errors, such as ``error_value_mar_22`` for 'Mar 22'."""
     names = [f"error_value_{table_name(label)}" for label in labels]
@@ -94,16 +101,21 @@ def publish_by_period(errors: DataFrame, windows: DataFrame, output: Output, fir
 
 
 def train_models(series: DataFrame, forecaster: Forecaster, output: Output, layout: Layout = PANEL) -> None:
-    """Fit every testable series and store the result as ``models``."""
-    fitted = forecaster.fit(spread_evenly(testable(series))).where(F.col("model").isNotNull())
-    output.table("models").replace(fitted.select(*layout.keys, "n_train", "model.*"))
+    """Fit every testable series and store the result as ``models``. The other series are listed in ``left_out``."""
+    fitted = Backtest(series, checkpoint(forecaster.fit(spread_evenly(testable(series)))), layout)
+    output.publish_all(models=fitted.models(), left_out=fitted.left_out())
+
+
+def stored_models(output: Output, layout: Layout = PANEL) -> DataFrame:
+    """The keys and ``model`` of each series that ``train_models`` left in ``output``."""
+    stored = output.read("models")
+    return stored.select(*layout.keys, F.struct(*stored.drop(*layout.keys, "n_train").columns).alias("model"))
 
 
 def backtest_stored_models(series: DataFrame, forecaster: Forecaster, output: Output, layout: Layout = PANEL) -> Tables:
     """Forecast with the models that ``train_models`` left in ``output``, without fitting anything."""
-    keys, stored = list(layout.keys), output.read("models")
-    models = stored.select(*keys, F.struct(*stored.drop(*keys, "n_train").columns).alias("model"))
-    test = Backtest.run(series.join(shuffled(models), keys, "left"), forecaster.predict, layout)
+    modelled = series.join(shuffled(stored_models(output, layout)), list(layout.keys), "left")
+    test = Backtest.run(modelled, forecaster.predict, layout)
     return output.publish_all(
         forecasts=test.forecasts(), fits=test.fits(), errors=test.errors(), left_out=test.left_out()
     )
@@ -151,13 +163,18 @@ def model_comparison(
 def forecast_ahead(
     series: DataFrame, forecaster: Forecaster, steps: Sequence[int], output: Output, layout: Layout = PANEL
 ) -> DataFrame:
-    """Train on all hours of each series, test hours too, and write and return ``outlook``: the ``steps`` after them."""
+    """Train on all hours of each series, test hours too, and write and return ``outlook``: the ``steps`` after them.
+
+    Series that the forecaster cannot fit, such as those shorter than its season, are listed in ``left_out``.
+    """
     if not steps or min(steps) < 1:
         raise ValueError("Steps count the hours after a series' end, from 1")
     whole = {"history": F.concat("history", "held_out"), "n_train": F.col("n_train") + F.col("n_test")}
     wanted = spread_evenly(series).withColumns(whole).drop("held_out").withColumn("steps", F.lit(np.array(steps)))
-    rows = forecast_rows(forecaster.forecast(wanted), layout)
-    return output.publish("outlook", rows.select(*layout.keys, "step", layout.time, "forecast"))
+    results = checkpoint(forecaster.forecast(wanted).drop("history"))
+    outlook = forecast_rows(results, layout).select(*layout.keys, "step", layout.time, "forecast")
+    left_out = results.where("predicted IS NULL").select(*layout.keys, "n_train", F.lit("no_fit").alias("reason"))
+    return output.publish_all(outlook=outlook, left_out=left_out)["outlook"]
 
 
 def pooled_backtest(series: DataFrame, output: Output, **settings) -> Tables:
@@ -190,7 +207,7 @@ def featured_backtest(
     panel = with_calendar_features(unpack(window_series(facts, windows)), holidays)
     panel = with_weather(with_closures(panel, closures).join(boroughs, STATION, "left"), readings)
     # Weekday and hour act together, which takes deeper trees than lags alone.
-    settings = {"features": CONTEXT_FEATURES, "weight": "sample_weight", "max_depth": 6, "n_trees": 8, **settings}
+    settings = {"features": CONTEXT_FEATURES, "weight": "sample_weight", "max_depth": 6, **settings}
     forecaster = PooledBoosting(f"{output.path}/trees", **settings)
     return backtest(checkpoint(pack(panel, known=forecaster.known)), forecaster, output)
 
@@ -203,5 +220,4 @@ def additive_backtest(
     forecaster: AdditiveSeasonal = AdditiveSeasonal(),
 ) -> Tables:
     """Backtest the additive model of trend, cycles and holidays."""
-    panel = with_calendar_features(unpack(window_series(facts, windows)), holidays)
-    return backtest(checkpoint(pack(panel, known=forecaster.known)), forecaster, output)
+    return backtest(calendar_panel(facts, windows, holidays), forecaster, output)

@@ -28,18 +28,21 @@ def monitor_forecasts(
     threshold: float = 1.0,
     model: str = PRODUCTION,
 ) -> DataFrame:
-    """Add ``model``'s errors on ``dates``, first through last or else all, to ``error_log``, and return the log.
+    """Add ``model``'s errors on ``dates``, first through last or else all, to ``error_log``; return its part.
 
-    A day is logged once: a repeated run writes only days whose figures have changed. ``alarms`` holds
-    the logged days whose scaled error exceeds ``threshold``.
+    Only the windows that meet ``dates`` are read. A model's day is logged once: a repeated run writes only
+    days whose figures have changed. ``alarms`` holds all logged days of a scaled error above ``threshold``.
     """
-    issued = issued.where(F.col(MODEL) == model)
-    scored = score_log(facts, windows, issued.where(on_dates(TARGET, *dates)) if dates else issued)
-    log = output.table("error_log", [*PANEL.keys, "date"], time="date")
-    log.upsert_changes(scored.by_day(model, threshold))
+    is_own = F.col(MODEL) == model
+    if dates:
+        issued = issued.where(on_dates(TARGET, *dates))
+        windows = windows.where((F.col("end_date") >= dates[0]) & (F.col("start_date") <= dates[1]))
+    scored = score_log(facts, windows, issued.where(is_own))
+    log = output.table("error_log", [MODEL, *PANEL.keys, "date"], time="date")
+    log.upsert_changes(scored.by_day(model, threshold).withColumn(MODEL, F.lit(model)))
     logged = log.read()
     output.table("alarms").replace(logged.where("alarm"))
-    return logged
+    return logged.where(is_own).drop(MODEL)
 
 
 def promote_models(scored: ScoredForecasts, output: Output) -> DataFrame:

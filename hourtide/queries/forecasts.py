@@ -6,37 +6,39 @@ writes its models, fits, forecasts, errors and the series left out (see ``plans.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hourtide.columns import FACTS, MEASURE, PANEL, PERIOD, TIME
-from hourtide.forecasting.arima import ARIMA, SARIMA
+from hourtide.forecasting.additive import AdditiveSeasonal
+from hourtide.forecasting.arima import ARIMA, SARIMA, WARM_UP_HOURS
 from hourtide.forecasting.backtest import Backtest
 from hourtide.forecasting.base import Forecaster
 from hourtide.forecasting.naive import SeasonalNaive
 from hourtide.forecasting.recursive import LeastSquares, Recursive, Regressor
 from hourtide.forecasting.trees import BoostedTrees
 from hourtide.forecasting.tuning import (
+    BOOSTED,
     LAG_WINDOWS,
     SPACED_FOLDS,
-    TUNING_TREES,
     GridSearch,
+    Tuned,
     boosted_search,
     linear_search,
 )
 from hourtide.functions.clock import HOURS_PER_DAY, HOURS_PER_WEEK
-from hourtide.functions.metrics import DAILY_SCALED_ERROR, Metric
-from hourtide.operators import clustering, scoring
+from hourtide.functions.metrics import DAILY_SCALED_ERROR, Metric, mean_absolute_error
+from hourtide.operators import clustering
 from hourtide.operators.diagnostics import ljung_box
-from hourtide.operators.series import spread_evenly, testable, unpack
+from hourtide.operators.series import spread_evenly, testable
 from hourtide.operators.shape import ExpandingFolds
 from hourtide.operators.stations import tier_sample
 from hourtide.operators.tiers import station_tiers
 from hourtide.operators.weekly import NamedStations
-from hourtide.plans import backtests, reports, retraining, study
+from hourtide.plans import assessment, backtests, panels, reports, retraining, study
 from hourtide.queries import inputs
 from hourtide.queries.inputs import PANEL_CTES
 from hourtide.session import concurrently
@@ -44,6 +46,8 @@ from hourtide.sources.store import Output
 from hourtide.sources.tables import read_table
 
 COHORT_PERIOD = "Mar 22"
+CANDIDATE_MODELS = {"naive": SeasonalNaive(), "additive": AdditiveSeasonal(), "sarima": SARIMA, "boosted": BOOSTED}
+STUDY_MODELS = {"arima": ARIMA, "sarima": SARIMA, "boosted": Tuned(boosted_search())}
 
 NAIVE_CTES = f"""{PANEL_CTES},
 hours AS (SELECT *, hour(transit_timestamp) AS hour FROM numbered JOIN testable USING (period_id, station_complex_id)),
@@ -80,11 +84,11 @@ FROM naive WHERE test_ind = 1 GROUP BY period_id, station_complex_id, n_train, n
 """
 
 
-def fit_vs_truth(spark: SparkSession, data_dir: str, days: int = 14) -> DataFrame:
-    """Truth and seasonal naive prediction for the test days and the ``days`` before them, ready to chart."""
-    test = Backtest.run(inputs.series(spark, data_dir), SeasonalNaive())
-    train, forecasts = (table.select(*PANEL.keys, TIME, "predicted") for table in (test.fits(), test.forecasts()))
-    return scoring.fit_vs_truth(unpack(test.results), train, forecasts, days)
+def fit_vs_truth(
+    spark: SparkSession, data_dir: str, days: int = 14, forecaster: Forecaster = SeasonalNaive()
+) -> DataFrame:
+    """Truth and a forecaster's prediction for the test days and the ``days`` before them, ready to chart."""
+    return assessment.fit_chart(Backtest.run(inputs.series(spark, data_dir), forecaster), days)
 
 
 FIT_VS_TRUTH_SQL = f"""
@@ -102,7 +106,10 @@ SELECT period_id, station_complex_id, transit_timestamp, 'prediction', error_typ
 
 
 def forecast_panel(spark: SparkSession, data_dir: str, output: str | None = None, days: int = 14) -> DataFrame:
-    """The outlook for the ``days`` after each series' end, by repeating its last week; written as ``outlook``."""
+    """The outlook for the ``days`` after each series' end, by repeating its last week; written as ``outlook``.
+
+    A series shorter than a week has no week to repeat and is listed in ``left_out``.
+    """
     folder, steps = Output.for_job(spark, "forecast_panel", output), range(1, days * HOURS_PER_DAY + 1)
     return backtests.forecast_ahead(inputs.series(spark, data_dir), SeasonalNaive(HOURS_PER_WEEK), steps, folder)
 
@@ -202,17 +209,78 @@ def auto_sarima(spark: SparkSession, data_dir: str, output: str | None = None) -
     return backtests.backtest(inputs.series(spark, data_dir), replace(SARIMA, seasonal_d=1), folder)["errors"]
 
 
-def residual_diagnostics(spark: SparkSession, data_dir: str, lags: int = HOURS_PER_DAY) -> DataFrame:
-    """Whether each series' seasonal ARMA model leaves a pattern in its errors, by the Ljung-Box test."""
-    return ljung_box(Backtest.run(inputs.series(spark, data_dir), SARIMA).residuals(), lags)
+def residual_diagnostics(spark: SparkSession, data_dir: str, lags: int = 2 * HOURS_PER_DAY) -> DataFrame:
+    """Whether each series' seasonal ARMA model leaves a pattern in its errors, by the Ljung-Box test.
+
+    The start-up errors that the fit ignores are skipped. Two days of lags outnumber any model's ``n_terms``.
+    """
+    n_terms = sum(F.col("model")[order] for order in ("p", "q", "seasonal_p", "seasonal_q")).alias("n_terms")
+    residuals = Backtest.run(inputs.series(spark, data_dir), SARIMA).residuals(n_terms, start_up=WARM_UP_HOURS)
+    return ljung_box(residuals, lags, "n_terms")
 
 
 def boosted_forecast(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Boosted trees on 24 lags are trained and stored per series; the forecasts come from the stored models."""
     folder, series = Output.for_job(spark, "boosted_forecast", output), inputs.series(spark, data_dir)
-    forecaster = Recursive(BoostedTrees(), HOURS_PER_DAY)
-    backtests.train_models(series, forecaster, folder)
-    return _rounded(backtests.backtest_stored_models(series, forecaster, folder))
+    backtests.train_models(series, BOOSTED, folder)
+    return _rounded(backtests.backtest_stored_models(series, BOOSTED, folder))
+
+
+def forecast_intervals(
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    forecaster: Forecaster = BOOSTED,
+    level: float = 0.8,
+    step: int = HOURS_PER_DAY,
+) -> DataFrame:
+    """Boosted-tree forecasts with a band from the model's own fold errors, so that staffing can plan for busy hours."""
+    folder = Output.for_job(spark, "forecast_intervals", output)
+    return assessment.banded_backtest(inputs.series(spark, data_dir), forecaster, folder, level, step)
+
+
+def best_model_forecast(
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    candidates: Mapping[str, Forecaster] = CANDIDATE_MODELS,
+    metric: Metric = mean_absolute_error,
+) -> DataFrame:
+    """Forecasts by the model that did best on folds of each series' train hours, with every candidate's score."""
+    tables = [read_table(spark, data_dir, name) for name in ("hourly_ridership", "study_windows", "holidays")]
+    folder = Output.for_job(spark, "best_model_forecast", output)
+    forecasts = assessment.best_model_backtest(backtests.calendar_panel(*tables), candidates, folder, metric)
+    scores = [F.col("scores")[name].alias(f"{name}_mae") for name in candidates]
+    return forecasts.select(*PANEL.keys, TIME, MEASURE, "model_name", "forecast", *scores, "error_value")
+
+
+def model_fit_report(
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    models: Mapping[str, Forecaster] = STUDY_MODELS,
+    days: int = 14,
+) -> DataFrame:
+    """The one-step fits and test forecasts of the study's three fitted models beside the truth."""
+    folder = Output.for_job(spark, "model_fit_report", output)
+    return assessment.fit_report(inputs.series(spark, data_dir), models, folder, days)
+
+
+def tuned_request_forecasts(
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    window_lengths: Sequence[int] = LAG_WINDOWS,
+    step: int = HOURS_PER_WEEK,
+    horizon: int = HOURS_PER_WEEK,
+    metric: Metric | None = None,
+    **tree_settings: float,
+) -> DataFrame:
+    """Each request's steps, forecast by boosted trees whose lag window is tuned on its own stations and dates."""
+    folds = replace(SPACED_FOLDS, step=step, horizon=horizon)
+    search = boosted_search(window_lengths, folds, BoostedTrees(**tree_settings), metric)
+    tables = [read_table(spark, data_dir, name) for name in ("hourly_ridership", "series_requests")]
+    return panels.answer_with_tuning(*tables, search, Output.for_job(spark, "tuned_request_forecasts", output))
 
 
 def tuned_boosted_backtest(
@@ -225,8 +293,9 @@ def tuned_boosted_backtest(
     **tree_settings: float,
 ) -> DataFrame:
     """The main model: boosted trees per series, their lag window tuned per study window on expanding folds."""
-    folder, folds = Output.for_job(spark, "tuned_boosted_backtest", output), ExpandingFolds(step=step, horizon=horizon)
-    search = boosted_search(window_lengths, folds, replace(TUNING_TREES, **tree_settings))
+    folder = Output.for_job(spark, "tuned_boosted_backtest", output)
+    folds = replace(SPACED_FOLDS, step=step, horizon=horizon)
+    search = boosted_search(window_lengths, folds, BoostedTrees(**tree_settings))
     tables = backtests.tuned_backtest(inputs.series(spark, data_dir), search, folder)
     backtests.publish_by_period(tables["errors"], inputs.windows(spark, data_dir), folder)
     return _rounded(tables)
@@ -236,12 +305,14 @@ def wide_grid_search(
     spark: SparkSession,
     data_dir: str,
     output: str | None = None,
-    window_lengths: Sequence[int] = (8, 24, 48),
+    window_lengths: Sequence[int] = LAG_WINDOWS,
     learning_rates: Sequence[float] = (0.1, 0.3),
-    depths: Sequence[int] = (2, 4),
+    depths: Sequence[int] = (2, 4, 8),
+    **tree_settings: float,
 ) -> DataFrame:
     """Every combination of lag window, learning rate and tree depth, scored per study window on expanding folds."""
-    search = boosted_search(window_lengths, learning_rate=learning_rates, max_depth=depths)
+    trees = BoostedTrees(**tree_settings)
+    search = boosted_search(window_lengths, trees=trees, learning_rate=learning_rates, max_depth=depths)
     return backtests.tune(inputs.series(spark, data_dir), search, Output.for_job(spark, "wide_grid_search", output))
 
 
@@ -269,10 +340,10 @@ def model_comparison(spark: SparkSession, data_dir: str, output: str | None = No
     return backtests.model_comparison(inputs.series(spark, data_dir), Output.for_job(spark, "model_comparison", output))
 
 
-def pooled_forecast(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def pooled_forecast(spark: SparkSession, data_dir: str, output: str | None = None, **settings: float) -> DataFrame:
     """Forecasts from one boosted model per study window, trained on all its stations together."""
     folder = Output.for_job(spark, "pooled_forecast", output)
-    return _rounded(backtests.pooled_backtest(inputs.series(spark, data_dir), folder))
+    return _rounded(backtests.pooled_backtest(inputs.series(spark, data_dir), folder, **settings))
 
 
 def station_clusters(
@@ -286,18 +357,19 @@ def station_clusters(
     return folder.publish_all(assignments=clusters.assignments, centres=clusters.centres)["assignments"]
 
 
-def cluster_forecast(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def cluster_forecast(spark: SparkSession, data_dir: str, output: str | None = None, **settings: float) -> DataFrame:
     """Forecasts from one boosted model per study window and cluster of similar stations."""
     folder = Output.for_job(spark, "cluster_forecast", output)
-    tables = backtests.cluster_backtest(inputs.series(spark, data_dir), folder)
+    tables = backtests.cluster_backtest(inputs.series(spark, data_dir), folder, **settings)
     return tables["forecasts"].select(*PANEL.keys, TIME, MEASURE, clustering.CLUSTER, "forecast", "error_value")
 
 
-def featured_forecast(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def featured_forecast(spark: SparkSession, data_dir: str, output: str | None = None, **settings: float) -> DataFrame:
     """Forecasts from boosted models that also see calendar, running means and weather, and discount closures."""
     names = ("hourly_ridership", "study_windows", "holidays", "weather_readings", "station_closures")
     tables = [read_table(spark, data_dir, name) for name in names]
-    return _rounded(backtests.featured_backtest(*tables, Output.for_job(spark, "featured_forecast", output)))
+    folder = Output.for_job(spark, "featured_forecast", output)
+    return _rounded(backtests.featured_backtest(*tables, folder, **settings))
 
 
 def additive_seasonal_forecast(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:

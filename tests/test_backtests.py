@@ -18,18 +18,28 @@ from hourtide.forecasting.naive import SeasonalNaive
 from hourtide.forecasting.pooled import Features, PooledBoosting
 from hourtide.forecasting.recursive import LeastSquares, LinearRecursive, Recursive
 from hourtide.forecasting.trees import BoostedTrees
-from hourtide.forecasting.tuning import LAG_WINDOWS, GridSearch, boosted_search
+from hourtide.forecasting.tuning import BOOSTED, LAG_WINDOWS, SPACED_FOLDS, GridSearch, Tuned, boosted_search
+from hourtide.functions.metrics import mean_absolute_error, root_mean_squared_error
+from hourtide.operators.requests import RequestBatch
 from hourtide.operators.scoring import fit_vs_truth
 from hourtide.operators.series import unpack, window_series
 from hourtide.operators.shape import ExpandingFolds
-from hourtide.plans import backtests
-from hourtide.queries import cohorts, forecasts, inputs
+from hourtide.plans import assessment, backtests
+from hourtide.queries import cohorts, forecasts, inputs, panels
 from hourtide.session import checkpoint, run_folder
 from hourtide.sources.store import Output
-from tests.support import by_key, commuter_demand, packed, rows, series_by_sql
+from hourtide.sources.tables import read_table
+from tests.support import at, by_key, commuter_demand, packed, rows, series_by_sql
 
 SERIES = PANEL.keys
 SMALL_TREES = BoostedTrees(n_trees=5, learning_rate=0.5, max_depth=3)
+QUICK_SETTINGS = {
+    "pooled_forecast": {"n_trees": 10, "max_depth": 4, "learning_rate": 0.2},
+    "cluster_forecast": {"n_trees": 10, "max_depth": 4, "learning_rate": 0.2},
+    "featured_forecast": {"n_trees": 8, "learning_rate": 0.2},
+    "wide_grid_search": {"n_trees": 10, "n_bins": 16},
+    "tuned_request_forecasts": {"n_trees": 5, "learning_rate": 0.5, "max_depth": 3},
+}
 
 
 def usable_series(data_dir):
@@ -50,7 +60,7 @@ def least_squares(values, window):
 def run(spark, name, data_dir):
     """A query's result and output folder, shared by all tests that look at them."""
     output = Output(spark, run_folder(spark, name))
-    return getattr(forecasts, name)(spark, data_dir, output.path), output
+    return getattr(forecasts, name)(spark, data_dir, output.path, **QUICK_SETTINGS.get(name, {})), output
 
 
 def by_series(frame, keys=SERIES):
@@ -158,11 +168,16 @@ def test_errors_are_also_written_with_a_column_per_window(spark, sample_dir):
 
 def test_the_model_summary_describes_the_backtests_models(spark, data_dir):
     summary = by_key(forecasts.model_summary(spark, data_dir), *SERIES)
+    fits = by_series(run(spark, "arima_backtest", data_dir)[1].read("fits"))
     orders = run(spark, "arima_backtest", data_dir)[0].select(*SERIES, "p", "q").distinct()
     assert sorted((*key, len(row.ar), len(row.ma)) for key, row in summary.items()) == rows(orders)
     for key, (train, _) in usable_series(data_dir).items():
         assert summary[key].mean_level == pytest.approx(train.mean())
         assert (summary[key].aic is None) == (summary[key].sigma2 == 0) == (np.ptp(train) == 0)
+        misses = [hour.ridership - hour.predicted for hour in fits[key][24:]]
+        assert summary[key].sigma2 == pytest.approx(np.square(misses).mean(), rel=0.25, abs=1e-9)
+    within = [summary[key].sigma2 <= 1.05 * train.var() for key, (train, _) in usable_series(data_dir).items()]
+    assert np.mean(within) >= 0.95
 
 
 @pytest.mark.parametrize("name", ["auto_arima", "auto_sarima"])
@@ -177,13 +192,17 @@ def test_differenced_models_fit_better_than_their_own_differencing(spark, sample
 
 def test_residuals_are_tested_for_every_seasonal_model(spark, sample_dir):
     fits = by_series(run(spark, "sarima_backtest", sample_dir)[1].read("fits"))
+    models = by_key(run(spark, "sarima_backtest", sample_dir)[1].read("models"), *SERIES)
     found = by_key(forecasts.residual_diagnostics(spark, sample_dir), *SERIES)
     assert found.keys() == fits.keys()
     for key, row in found.items():
-        z = np.array([hour.ridership - hour.predicted for hour in fits[key]])
+        z = np.array([hour.ridership - hour.predicted for hour in fits[key][24:]])
         z -= z.mean()
-        terms = [(z[lag:] @ z[:-lag] / (z @ z)) ** 2 / (len(z) - lag) for lag in range(1, 25)]
+        terms = [(z[lag:] @ z[:-lag] / (z @ z)) ** 2 / (len(z) - lag) for lag in range(1, 49)]
         assert row.statistic == pytest.approx(len(z) * (len(z) + 2) * sum(terms))
+        degrees = 48 - sum(models[key][order] for order in ("p", "q", "seasonal_p", "seasonal_q"))
+        tail = (np.random.default_rng(0).chisquare(degrees, 200_000) > row.statistic).mean()
+        assert (row.degrees_of_freedom, row.p_value) == (degrees, pytest.approx(tail, abs=0.005))
 
 
 def test_cohorts_are_tuned_separately_and_set_beside_the_sample(spark, sample_dir):
@@ -201,7 +220,7 @@ def test_cohorts_are_tuned_separately_and_set_beside_the_sample(spark, sample_di
 
 def test_the_wide_search_scores_every_combination_and_prefers_a_full_day_of_lags(spark, sample_dir):
     scores = run(spark, "wide_grid_search", sample_dir)[0]
-    assert len(by_key(scores, "period_id", "window_length", "learning_rate", "max_depth")) == 3 * 12
+    assert len(by_key(scores, "period_id", "window_length", "learning_rate", "max_depth")) == 3 * len(LAG_WINDOWS) * 6
     winners = scores.where("is_best")
     assert rows(winners, "period_id", "mean_error") == rows(scores.groupBy("period_id").min("mean_error"))
     assert all(window >= 24 for (window,) in rows(winners, "window_length"))
@@ -311,3 +330,113 @@ def test_predictions_keyed_unlike_the_truth_are_rejected(network):
     predictions = Backtest.run(network, SeasonalNaive()).fits().drop("ridership")
     with pytest.raises(ValueError, match="test predictions must be keyed like the truth"):
         fit_vs_truth(unpack(network), predictions, predictions.drop("period_id"))
+
+
+def refitted(forecaster, history, horizon):
+    series = {"history": np.array(history, float), "steps": np.arange(1, horizon + 1)}
+    return forecaster.extend([{**series, "model": forecaster.fit_models([series])[0]}], horizon)[0]
+
+
+def test_the_tuned_model_is_full_size_and_its_folds_score_every_validation_hour(spark, sample_dir, network):
+    models = run(spark, "tuned_boosted_backtest", sample_dir)[1].read("models")
+    assert {len(roots) for (roots,) in models.select("roots").collect()} == {100}
+    assert boosted_search().build(window_length=24) == BOOSTED
+    assert (BOOSTED.regressor.max_leaves, BOOSTED.regressor.n_bins) == (31, 255)
+    validated = SPACED_FOLDS.folds(SPACED_FOLDS.lay_out(network.where("station_complex_id = '1'")))
+    assert rows(validated, "validation_timestamp") == [(at(hour),) for hour in range(352 * 7 // 10, 352)]
+
+
+def test_another_metric_picks_another_winner_which_then_forecasts_a_callers_steps(spark, output):
+    # Repeating the last hour always misses a little. Going two hours back is exact but misses the jump twice.
+    values = [hour % 2 * 10 + (100 if hour >= 190 else 0) for hour in range(200)]
+    series = packed(spark, {"1": values}, n_test=0)
+    for metric, expected in [(mean_absolute_error, [100, 110]), (root_mean_squared_error, [110, 110])]:
+        search = GridSearch(SeasonalNaive, {"season": (1, 2)}, metric=metric)
+        outlook = backtests.forecast_ahead(series, Tuned(search), [1, 500], output)
+        assert rows(outlook, "transit_timestamp", "forecast") == list(zip([at(200), at(699)], expected, strict=True))
+
+
+def test_every_series_has_an_outlook_or_is_listed(spark, awkward_dir):
+    outlook, output = run(spark, "forecast_panel", awkward_dir)
+    left_out = by_key(output.read("left_out"), *SERIES)
+    assert left_out and by_series(outlook).keys() ^ left_out.keys() == series_by_sql(awkward_dir).keys()
+
+
+def test_test_ridership_does_not_reach_the_models_that_use_known_inputs(spark, sample_dir, output):
+    facts, windows = inputs.facts(spark, sample_dir), inputs.windows(spark, sample_dir).where("period_id = 'Mar 22'")
+    holidays, *context = (read_table(spark, sample_dir, name) for name in ("holidays", "weather_readings", "station_closures"))
+    in_test = F.col("transit_timestamp") >= windows.selectExpr("end_date - test_len").first()[0]
+    changed = facts.withColumn("ridership", F.when(in_test, 999).otherwise(F.col("ridership")))
+    for job in [
+        lambda own: backtests.additive_backtest(own, windows, holidays, output),
+        lambda own: backtests.featured_backtest(own, windows, holidays, *context, output, n_trees=2, max_depth=3),
+    ]:
+        first, second = (job(own)["forecasts"] for own in (facts, changed))
+        assert rows(first, "ridership") != rows(second, "ridership")
+        assert rows(first.drop("ridership", "error_value")) == rows(second.drop("ridership", "error_value"))
+
+
+def test_bands_are_quantiles_of_refitted_fold_errors_by_hour_of_day(network, output):
+    forecaster, train, errors = Recursive(SMALL_TREES, 24), commuter_demand(400, 1, size=40)[:352], defaultdict(list)
+    for n in range(352 * 7 // 10, 352, 24):
+        for hour, error in enumerate(train[n:] - np.rint(refitted(forecaster, train[:n], 352 - n)), n):
+            errors[hour % 24].append(error)
+    found = by_series(assessment.banded_backtest(network, forecaster, output))
+    for row in found["P", "1"]:
+        own = errors[row.transit_timestamp.hour]
+        assert (row.n_errors, row.lower, row.upper) == pytest.approx((len(own), *np.quantile(own, [0.1, 0.9]) + row.forecast))
+        assert row.covered == (row.lower <= row.ridership <= row.upper)
+    assert {(row.lower, row.upper, row.covered) for row in found["P", "constant"]} == {(7, 7, True)}
+
+
+def test_bands_surround_the_boosted_forecasts_and_cover_most_hours(spark, sample_dir):
+    banded, plain = (run(spark, name, sample_dir)[0] for name in ("forecast_intervals", "boosted_forecast"))
+    assert rows(banded, *plain.columns[:5]) == rows(plain.drop("error_value"))
+    assert 0.55 <= np.mean(rows(banded, "covered")) <= 0.9
+
+
+def test_each_series_is_forecast_by_the_model_that_won_its_folds(spark, sample_dir):
+    names = ["naive", "additive", "sarima", "boosted"]
+    single_queries = ["seasonal_naive_backtest", "additive_seasonal_forecast", "sarima_backtest", "boosted_forecast"]
+    alone = [by_series(run(spark, name, sample_dir)[1].read("forecasts")) for name in single_queries]
+    found, series = by_series(run(spark, "best_model_forecast", sample_dir)[0]), usable_series(sample_dir)
+    assert found.keys() == series.keys()
+    for key, (train, _) in series.items():
+        initial = min(len(own) for (period, _), (own, _) in series.items() if period == key[0]) * 7 // 10
+        misses = [train[n:] - np.resize(train[n - 24 : n], len(train) - n) for n in range(initial, len(train), 24)]
+        scores = [found[key][0][f"{name}_mae"] for name in names]
+        assert scores[0] == pytest.approx(np.abs(np.concatenate(misses)).mean())
+        assert found[key][0].model_name == names[np.argmin(scores)]
+        assert [row.forecast for row in found[key]] == [row.forecast for row in alone[np.argmin(scores)][key]]
+
+
+def test_the_fit_report_shows_the_models_of_the_single_backtests(spark, sample_dir):
+    report, hour = run(spark, "model_fit_report", sample_dir)[0], [*SERIES, "transit_timestamp"]
+    shown = rows(forecasts.fit_vs_truth(spark, sample_dir).where("data_type = 'ground_truth'"), *hour, "ridership")
+    for model in ("arima", "sarima", "boosted"):
+        output = run(spark, f"{model}_backtest".replace("boosted", "tuned_boosted"), sample_dir)[1]
+        own = report.where(F.col("model_name") == model)
+        assert rows(own, *hour, "ridership") == shown
+        predictions = rows(output.read("fits"), *hour, "predicted") + rows(output.read("forecasts"), *hour, "forecast")
+        assert set(rows(own, *hour, "prediction")) <= set(predictions)
+
+
+def test_each_request_is_tuned_on_its_own_series(spark, sample_dir):
+    keys = ("request_id", "station_complex_id")
+    found = by_series(run(spark, "tuned_request_forecasts", sample_dir)[0], keys)
+    batch = RequestBatch.match(inputs.facts(spark, sample_dir), read_table(spark, sample_dir, "series_requests"))
+    trains = {key: np.array(row.history) for key, row in by_key(batch.forecast_inputs(168), *keys).items()}
+    asked = by_series(panels.requested_forecasts(spark, sample_dir), keys)
+    assert found and found.keys() == trains.keys() & asked.keys()
+    for key, hours in found.items():
+        forecaster, steps = Recursive(SMALL_TREES, hours[0].window_length), np.array([row.step for row in asked[key]])
+        expected = np.rint(refitted(forecaster, trains[key], steps.max()))[steps - 1]
+        assert [(row.step, row.forecast) for row in hours] == list(zip(steps, expected, strict=True))
+        together = [train for (request, _), train in trains.items() if request == key[0]]
+        errors = [
+            np.abs(refitted(forecaster, y[:n], len(y[n : n + 168])) - y[n : n + 168]).mean() / naive_scale(y[:n])
+            for y in together
+            for n in range(min(map(len, together)) * 7 // 10, len(y), 168)
+            if naive_scale(y[:n])
+        ]
+        assert hours[0].cv_error == pytest.approx(np.mean(errors))

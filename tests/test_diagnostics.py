@@ -121,10 +121,12 @@ def test_a_daily_sine_has_one_spectral_peak(spark):
     assert rows(spectrum.where("power > 1e-9"), "period", "power") == [(24, pytest.approx(120))]
 
 
-def test_ljung_box_tells_noise_from_a_pattern(spark):
+@pytest.mark.parametrize("n_terms", [0, 1, 5])
+def test_ljung_box_tells_noise_from_a_pattern_at_odd_and_even_degrees(spark, n_terms):
     noise = np.random.default_rng(6).normal(size=500)
-    found = by_key(operators.ljung_box(signals(spark, noise=noise, demand=commuter_demand(500, 1)), lags=6), "name")
+    errors = signals(spark, noise=noise, demand=commuter_demand(500, 1)).selectExpr("*", f"{n_terms} AS n_terms")
+    found = by_key(operators.ljung_box(errors, lags=6, n_terms="n_terms"), "name")
     statistic = 500 * 502 * sum(correlation(noise, lag) ** 2 / (500 - lag) for lag in range(1, 7))
-    tail = (np.random.default_rng(0).chisquare(6, 1_000_000) > statistic).mean()
-    assert found["noise"][-2:] == (pytest.approx(statistic), pytest.approx(tail, abs=0.002))
+    tail = (np.random.default_rng(0).chisquare(6 - n_terms, 1_000_000) > statistic).mean()
+    assert found["noise"][-3:] == (6 - n_terms, pytest.approx(statistic), pytest.approx(tail, abs=0.002))
     assert found["demand"].p_value < 1e-9

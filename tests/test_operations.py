@@ -1,8 +1,11 @@
 """Jobs that run again and again: merging revisions, monitoring, retraining, the whole study and the command line."""
 
 import datetime as dt
+import re
+from functools import reduce
 
 import pytest
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hourtide import cli
@@ -11,9 +14,20 @@ from hourtide.forecasting.naive import SeasonalNaive
 from hourtide.operators.revisions import publication_batches
 from hourtide.plans import monitoring, revisions, study
 from hourtide.plans.retraining import RetrainPolicy, retrain
-from hourtide.queries import forecasts, inputs, loading, scoring
+from hourtide.queries import forecasts, inputs, loading, panels, scoring
 from hourtide.sources.tables import read_table
-from tests.support import MONDAY, assert_matches_sql, by_key, packed, rows, series_by_sql, stopping_before, table
+from tests.support import (
+    MONDAY,
+    assert_matches_sql,
+    by_key,
+    commuter_demand,
+    packed,
+    recording_plans,
+    rows,
+    series_by_sql,
+    stopping_before,
+    table,
+)
 
 
 @pytest.fixture
@@ -54,10 +68,26 @@ def test_monitoring_in_overlapping_runs_equals_one_run(logged, awkward_dir, outp
         log = monitoring.monitor_forecasts(*logged, output, dates)
     assert_matches_sql(log, scoring.FORECAST_MONITOR_SQL, awkward_dir)
     assert len(output.table("error_log").versions()) == 2
-    assert rows(output.read("alarms")) == rows(log.where("error_value > 1"))
+    assert rows(output.read("alarms").drop("model_name")) == rows(log.where("error_value > 1"))
     assert not monitoring.monitor_forecasts(*logged, output, threshold=1e9).where("alarm").count()
 
 
+def test_monitoring_reads_only_the_windows_of_its_dates_and_keeps_models_apart(spark, logged, output):
+    production = rows(monitoring.monitor_forecasts(*logged, output))
+    candidate = monitoring.monitor_forecasts(*logged, output, model="candidate")
+    assert output.read("error_log").count() == len(production) + candidate.count() > len(production)
+    with recording_plans() as plans:
+        assert rows(monitoring.monitor_forecasts(*logged, output, (dt.date(2031, 1, 1),) * 2)) == production
+    assert not re.search(r"FileScan parquet \[[^]]*ridership", "".join(plans[spark]))
+
+
+def test_requested_dates_reach_the_scan_of_the_facts(spark, awkward_dir):
+    with recording_plans() as plans:
+        panels.prepare_requested_series(spark, awkward_dir)
+    (pushed,) = re.findall(r"FileScan parquet \[[^]]*ridership.*PushedFilters: (.*)", "".join(plans[spark]))
+    assert "GreaterThanOrEqual(transit_timestamp" in pushed
+
+
 def test_a_repeated_promotion_writes_nothing(spark, awkward_dir, output):
     first, second = (rows(scoring.model_promotion(spark, awkward_dir, output.path)) for _ in range(2))
     assert first == second and len(output.table("serving_models").versions()) == 1
@@ -76,7 +106,8 @@ def test_models_are_retrained_monthly_and_after_an_alarm_even_across_a_stop(spar
     series = packed(spark, {"steady": steady, "shifted": shifted}, n_test=0)
     windows = table(spark, "study_windows", [("P", MONDAY.date(), dt.date(2023, 2, 7), 0)])
     policy = RetrainPolicy(SeasonalNaive(168), review_days=(1, 15, 22), min_history_days=7)
-    with stopping_before("metrics", "review-1"):
+    retrain(series, windows.withColumn("end_date", F.lit(dt.date(2023, 1, 21))), output, policy)
+    with stopping_before("metrics"):
         retrain(series, windows, output, policy)
     metrics = retrain(series, windows, output, policy)
     assert rows(metrics, "station_complex_id", "review", "trigger", "model_version") == [
@@ -92,6 +123,21 @@ def test_models_are_retrained_monthly_and_after_an_alarm_even_across_a_stop(spar
     assert len(by_key(served, "transit_timestamp")) == 24 * 24
 
 
+def test_a_second_run_with_a_new_window_and_a_later_end_equals_one_run_over_everything(spark, output):
+    def study_up_to(**last_days):
+        ends = {period: MONDAY.date() + dt.timedelta(day) for period, day in last_days.items()}
+        series = [packed(spark, {"1": demand[: 24 * day + 24]}, 0, period) for period, day in last_days.items()]
+        windows = table(spark, "study_windows", [(period, MONDAY.date(), end, 0) for period, end in ends.items()])
+        return reduce(DataFrame.union, series), windows
+
+    demand, policy = commuter_demand(24 * 24, seed=1), RetrainPolicy(SeasonalNaive(), min_history_days=7)
+    retrain(*study_up_to(old=15), output / "twice", policy)
+    for folder in ("twice", "once"):
+        assert retrain(*study_up_to(old=23, new=16), output / folder, policy).count() == 3
+    for name in ("metrics", "models", "predictions"):
+        assert rows((output / "twice").read(name)) == rows((output / "once").read(name))
+
+
 def test_retraining_never_looks_past_a_review_and_logs_the_errors_of_its_predictions(spark, sample_dir, output):
     keys = ["period_id", "station_complex_id", "review_date"]
     metrics = by_key(forecasts.monthly_retrain(spark, sample_dir, output.path), *keys)

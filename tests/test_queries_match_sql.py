@@ -6,7 +6,7 @@ from concurrent.futures import ThreadPoolExecutor
 import pytest
 
 from hourtide.queries import catalog
-from tests.support import assert_matches_sql, physical_plan
+from tests.support import assert_matches_sql, physical_plan, recording_plans
 
 QUERIES = catalog()
 STATEMENTS = {
@@ -17,21 +17,25 @@ STATEMENTS = {
 UNSCALABLE_STEPS = ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython")
 
 
-def compare(name, session, data_dir):
+def compare(name, plans, spark, data_dir, broadcast_limit):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", broadcast_limit)
     result = QUERIES[name](session, data_dir)
-    assert not any(step in physical_plan(result) for step in UNSCALABLE_STEPS)
+    all_plans = "".join([*plans.pop(session, []), physical_plan(result)])
+    assert "FileScan" in all_plans and not any(step in all_plans for step in UNSCALABLE_STEPS)
     assert_matches_sql(result, STATEMENTS[name], data_dir)
 
 
 @pytest.fixture(scope="module")
 def comparisons(request, spark, awkward_dir, sample_dir):
     """The selected comparisons, run side by side: on tiny inputs each mostly waits for planning and scheduling."""
-    as_if_huge = spark.newSession()
-    as_if_huge.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
-    cases = {"awkward": (spark, awkward_dir), "sample_without_broadcasts": (as_if_huge, sample_dir)}
+    cases = {"awkward": (awkward_dir, "32m"), "sample_without_broadcasts": (sample_dir, "-1")}
     selected = [item.callspec.params for item in request.session.items if item.module is request.module]
-    with ThreadPoolExecutor(5) as pool:
-        yield {(own["name"], own["case"]): pool.submit(compare, own["name"], *cases[own["case"]]) for own in selected}
+    with recording_plans() as plans, ThreadPoolExecutor(5) as pool:
+        yield {
+            (own["name"], own["case"]): pool.submit(compare, own["name"], plans, spark, *cases[own["case"]])
+            for own in selected
+        }
         pool.shutdown(cancel_futures=True)
 
 
