@@ -79,6 +79,7 @@ def salted_join(
     how: str = "left",
     strategy: str = "merge",
     rows_per_salt: int = ROWS_PER_SALT,
+    row_count: str | None = None,
 ) -> DataFrame:
     """A shuffle join that splits the hot keys of ``rows`` over many tasks.
 
@@ -86,10 +87,12 @@ def salted_join(
     bounds the table of hot buckets that is broadcast. A hot bucket is cut into parts of
     ``rows_per_salt`` rows, or of twice the mean bucket if that is more, and only its lookup rows are
     copied to each part. The salt is a hash of the row, so a task that is run again sends every row
-    the same way. Exact copies therefore share a part: aggregate them away first.
+    the same way. Exact copies therefore share a part: aggregate them away first. If the lookup
+    already counts each key's rows in the column ``row_count``, they are not scanned for that.
     """
     bucket = F.pmod(F.xxhash64(*[F.col(key).cast(rows.schema[key].dataType) for key in keys]), F.lit(KEY_BUCKETS))
-    counts = checkpoint(rows.groupBy(bucket.alias("_bucket")).count())
+    counted, weight = (lookup, F.col(row_count)) if row_count else (rows, F.lit(1))
+    counts = checkpoint(counted.groupBy(bucket.alias("_bucket")).agg(F.sum(weight).alias("count")))
     n_rows, fullest = counts.agg(total("count"), F.max("count")).collect()[0]
     part_size = max(rows_per_salt, 2 * n_rows / KEY_BUCKETS)
     if not n_rows or fullest <= part_size:
@@ -105,11 +108,13 @@ def salted_join(
     return join_null_safe(split, copies.hint(strategy), [*keys, "_salt"], how).drop("_salt")
 
 
-def attach(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
+def attach(
+    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "left", row_count: str | None = None
+) -> DataFrame:
     """Join ``lookup`` to ``rows``, null matching null: broadcast if it proves small, else salted.
 
     ``how`` is ``left``, ``inner``, ``left_semi`` or ``left_anti``. Without keys the lookup is a
-    single row of overall figures, which every row receives.
+    single row of overall figures, which every row receives. ``row_count`` is as for ``salted_join``.
     """
     if how not in ("left", "inner", "left_semi", "left_anti"):
         raise ValueError(f"A lookup cannot be attached by a {how} join")
@@ -121,7 +126,8 @@ def attach(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "
         return join_null_safe(rows, F.broadcast(lookup), keys, how)
     # A hash join spares sorting the large side, but needs each task's share of the lookup in memory.
     per_task = size / int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return salted_join(rows, lookup, keys, how, "shuffle_hash" if per_task <= HASH_TABLE_BYTES_PER_TASK else "merge")
+    strategy = "shuffle_hash" if per_task <= HASH_TABLE_BYTES_PER_TASK else "merge"
+    return salted_join(rows, lookup, keys, how, strategy, row_count=row_count)
 
 
 def likely_matches(rows: DataFrame, wanted: DataFrame) -> DataFrame:

@@ -114,11 +114,12 @@ def with_calendar(facts: DataFrame, roles: Roles = FACTS) -> DataFrame:
 
 
 def daily_totals(facts: DataFrame, roles: Roles = FACTS) -> DataFrame:
-    """Per station, fare class and date: ``daily_ridership`` of the station, and that of the fare class alone."""
-    return station_days(facts, by=[roles.fare], roles=roles).select(
+    """Per station, fare class and date: ``n_rows``, the station's ``daily_ridership``, and the fare class's own."""
+    return station_days(facts, {"n_rows": F.count("*")}, [roles.fare], roles).select(
         roles.station,
         roles.fare,
         "date",
+        "n_rows",
         whole_day_total(roles).alias("daily_ridership"),
         F.when(F.col(roles.fare).isNotNull(), F.col(roles.measure)).alias("daily_ridership_fare_class"),
     )
@@ -131,5 +132,6 @@ def enrich(facts: DataFrame, roles: Roles = FACTS, totals: DataFrame | None = No
     task. Pass ``totals`` to reuse a ``daily_totals`` table, with any columns added to it.
     """
     require_columns(facts, roles.required, "facts")
-    totals = daily_totals(facts, roles) if totals is None else totals
-    return attach(with_calendar(facts, roles), totals, [roles.station, roles.fare, "date"])
+    totals = (daily_totals(facts, roles) if totals is None else totals).withColumnRenamed("n_rows", "_n_rows")
+    keys = [roles.station, roles.fare, "date"]
+    return attach(with_calendar(facts, roles), totals, keys, row_count="_n_rows").drop("_n_rows")

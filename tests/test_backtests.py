@@ -350,7 +350,11 @@ def test_another_metric_picks_another_winner_which_then_forecasts_a_callers_step
     # Repeating the last hour always misses a little. Going two hours back is exact but misses the jump twice.
     values = [hour % 2 * 10 + (100 if hour >= 190 else 0) for hour in range(200)]
     series = packed(spark, {"1": values}, n_test=0)
-    for metric, expected in [(mean_absolute_error, [100, 110]), (root_mean_squared_error, [110, 110])]:
+
+    def squared_error(*arrays):
+        return root_mean_squared_error(*arrays) ** 2
+
+    for metric, expected in [(mean_absolute_error, [100, 110]), (squared_error, [110, 110])]:
         search = GridSearch(SeasonalNaive, {"season": (1, 2)}, metric=metric)
         outlook = backtests.forecast_ahead(series, Tuned(search), [1, 500], output)
         assert rows(outlook, "transit_timestamp", "forecast") == list(zip([at(200), at(699)], expected, strict=True))
@@ -364,7 +368,8 @@ def test_every_series_has_an_outlook_or_is_listed(spark, awkward_dir):
 
 def test_test_ridership_does_not_reach_the_models_that_use_known_inputs(spark, sample_dir, output):
     facts, windows = inputs.facts(spark, sample_dir), inputs.windows(spark, sample_dir).where("period_id = 'Mar 22'")
-    holidays, *context = (read_table(spark, sample_dir, name) for name in ("holidays", "weather_readings", "station_closures"))
+    names = ("holidays", "weather_readings", "station_closures")
+    holidays, *context = (read_table(spark, sample_dir, name) for name in names)
     in_test = F.col("transit_timestamp") >= windows.selectExpr("end_date - test_len").first()[0]
     changed = facts.withColumn("ridership", F.when(in_test, 999).otherwise(F.col("ridership")))
     for job in [
@@ -384,7 +389,8 @@ def test_bands_are_quantiles_of_refitted_fold_errors_by_hour_of_day(network, out
     found = by_series(assessment.banded_backtest(network, forecaster, output))
     for row in found["P", "1"]:
         own = errors[row.transit_timestamp.hour]
-        assert (row.n_errors, row.lower, row.upper) == pytest.approx((len(own), *np.quantile(own, [0.1, 0.9]) + row.forecast))
+        assert row.n_errors == len(own)
+        assert [row.lower, row.upper] == pytest.approx(np.quantile(own, [0.1, 0.9]) + row.forecast)
         assert row.covered == (row.lower <= row.ridership <= row.upper)
     assert {(row.lower, row.upper, row.covered) for row in found["P", "constant"]} == {(7, 7, True)}
 

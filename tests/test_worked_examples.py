@@ -37,10 +37,12 @@ def test_gaps(query):
     # Station 6 lacks 11:00 and 16:00, and 06 lacks 10:00, 11:00 and 15:00. Other modes add no hours and no dates.
     absent = {"6": (11, 16), "06": (10, 11, 15)}
     heard = [(station, hour, None) for station, gaps in absent.items() for hour in range(24) if hour not in gaps]
-    others = [("6", hour, 5, {"transit_mode": "SUBWAY", "borough": None, "station_complex": "Old"}) for hour in (11, 30)]
+    other_mode = {"transit_mode": "SUBWAY", "borough": None, "station_complex": "Old"}
+    others = [("6", hour, 5, other_mode) for hour in (11, 30)]
     closures = [(1, "06", at(10.9), at(11)), (2, "06", at(10.5), at(11)), (3, "06", at(16), at(15)), (4, "6", at(12))]
     tables = {"hourly_ridership": fact_rows(*heard, *others, **SUBWAY), "station_closures": closures}
-    assert rows(query("missing_hours", **tables)) == [(own, day(0), hour) for own in ("06", "6") for hour in absent[own]]
+    gaps = [(station, day(0), hour) for station in ("06", "6") for hour in absent[station]]
+    assert rows(query("missing_hours", **tables)) == gaps
     assert rows(query("missing_by_hour")) == [(10, 1), (11, 2), (15, 1), (16, 1)]
     assert rows(query("midday_gaps")) == [("06", "North", "Mill", 2), ("6", None, "Old", 1), ("6", "North", "Mill", 1)]
     assert rows(query("unexplained_gaps")) == [("06", 3, 1, 2), ("6", 2, 1, 1)]
@@ -102,7 +104,8 @@ def test_rankings(query):
     shares = (1, 0.4375, 0.5625, 0.125)
     expected = [("Office", "N", 2, 0.5, 0.5, 0), ("Park", None, *shares), ("Park", "N", *shares)]
     assert rows(query("top_volatile_weekdays")) == expected
-    expected = [(1, "Park", "N", -0.25, 0.25, 0.5), (2, "Park", None, -0.25, 0.25, 0.5), (3, "Office", "N", 0.6, 0.6, 0)]
+    contrasts = (-0.25, 0.25, 0.5)
+    expected = [(1, "Park", "N", *contrasts), (2, "Park", None, *contrasts), (3, "Office", "N", 0.6, 0.6, 0)]
     assert rows(query("top_weekend_fluctuation")) == expected
 
 
