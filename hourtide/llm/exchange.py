@@ -96,7 +96,10 @@ def each_part(rows: DataFrame, compute: Callable[[pa.Table], pa.Table], schema:
 
 
 def deliver(
-    parts: DataFrame, sent: DataFrame, compute: Callable[[pa.Table, pa.Table], pa.Table], schema: StructType | str = CELLS
+    parts: DataFrame,
+    sent: DataFrame,
+    compute: Callable[[pa.Table, pa.Table], pa.Table],
+    schema: StructType | str = CELLS,
 ) -> DataFrame:
     """``compute`` over the rows of each part and the cells ``sent`` to it, in the order of their senders."""
     # Cells often derive from the very table that they are sent to; new column identities keep the sides apart.

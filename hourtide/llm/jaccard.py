@@ -56,7 +56,9 @@ def shingle_sets(block: Block, n_words: int) -> list[np.ndarray]:
     words = block.word_hashes()
     whole = shingles(words, n_words)
     return [
-        distinct(whole[start : end - n_words + 1]) if end - start >= n_words else shingles(words[start:end], end - start)
+        distinct(whole[start : end - n_words + 1])
+        if end - start >= n_words
+        else shingles(words[start:end], end - start)
         for start, end in pairwise(block.offsets.tolist())
     ]
 
@@ -162,7 +164,8 @@ class JaccardJoin:
         """Each distinct set that can have links as a ``node``, stored in parts, and the number of parts."""
         # A set has up to two signatures per shingle, and parts should keep all cores busy.
         n_signatures = 2 * sets.agg(total(F.size("shared"))).first()[0]
-        n_parts = max(n_shards_for(n_signatures, self.keys_per_shard), sets.sparkSession.sparkContext.defaultParallelism)
+        n_cores = sets.sparkSession.sparkContext.defaultParallelism
+        n_parts = max(n_shards_for(n_signatures, self.keys_per_shard), n_cores)
         alike = [F.max(name).alias(name) for name in ("size", "n_shared", "rarity", "shared")]
         nodes = sets.where("digest IS NOT NULL").groupBy("digest").agg(F.min("document").alias("document"), *alike)
         dealt = nodes.withColumn("part", F.pmod(F.xxhash64("digest"), F.lit(n_parts))).repartition(n_parts, "part")
@@ -203,8 +206,9 @@ class JaccardJoin:
     @staticmethod
     def _central_pairs(probes: DataFrame, scratch: Scratch) -> DataFrame:
         """Pair each node with the least rare one among those that share a signature with it. These form a forest."""
-        central = probes.groupBy("signature").agg(F.min(F.struct("rarity", "node")).alias("central"), F.count("*").alias("n"))
-        offers = probes.join(shuffled(scratch.store(central.where("n > 1"))), "signature").where("node != central.node")
+        least_rare = F.min(F.struct("rarity", "node")).alias("central")
+        central = probes.groupBy("signature").agg(least_rare, F.count("*").alias("n")).where("n > 1")
+        offers = probes.join(shuffled(scratch.store(central)), "signature").where("node != central.node")
         return offers.groupBy(F.col("node").alias("left")).agg(F.min("central").node.alias("right"))
 
     def _remaining_pairs(self, probes: DataFrame, roots: DataFrame, scratch: Scratch) -> DataFrame:
@@ -236,4 +240,5 @@ class JaccardJoin:
             sets = nodes.select("node", "size", "shared").toDF(side, f"{side}_size", f"{side}_shared")
             pairs = pairs.join(shuffled(sets), side)
         in_common = F.size(F.array_intersect("left_shared", "right_shared")).cast("long")
-        return pairs.where(self._is_similar(in_common, F.col("left_size") + F.col("right_size"))).select("left", "right")
+        is_similar = self._is_similar(in_common, F.col("left_size") + F.col("right_size"))
+        return pairs.where(is_similar).select("left", "right")

@@ -107,9 +107,9 @@ def lattice(words: DataFrame, model: PieceModel) -> DataFrame:
         .withColumn("end", F.explode(F.sequence(F.least(start + 2, length), F.least(start + longest, length))))
         .withColumn("piece", F.substring("word", start + 1, F.col("end") - start))
     )
-    is_edge = F.col("id").isNotNull()
+    pieces, is_edge = F.broadcast(model.table(words.sparkSession)), F.col("id").isNotNull()
     # A word's first substring stays even if it is no piece, so that a word without edges keeps its row.
-    edges = substrings.join(F.broadcast(model.table(words.sparkSession)), "piece", "left").where(is_edge | (F.col("end") <= 2))
+    edges = substrings.join(pieces, "piece", "left").where(is_edge | (F.col("end") <= 2))
     edge = F.when(is_edge, F.struct("start", "end", "id", "merges"))
     return edges.groupBy(*words.columns).agg(F.collect_list(edge).alias("edges"))
 

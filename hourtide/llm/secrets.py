@@ -17,7 +17,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hourtide.llm.expressions import indices, let, running, sum_of, text_or_empty, with_fields
+from hourtide.llm.expressions import let, running, sum_of, text_or_empty, with_fields
 
 # Assigned credentials, cloud access key ids and long hexadecimal numbers.
 PATTERNS = {

@@ -40,7 +40,8 @@ def prose(seed, n_words, n_distinct=5000):
 
 def numbered(texts):
     """Rows of an id and a text, followed by a repeated row, a repeated id and a null id."""
-    return [*enumerate(texts), (len(texts) - 1, texts[-1]), (0, "another text of the same id"), (None, "a text of no id")]
+    rows = list(enumerate(texts))
+    return [*rows, rows[-1], (0, "another text of the same id"), (None, "a text of no id")]
 
 
 def documents(spark, rows):

@@ -23,9 +23,9 @@ def brute_force(rows, n_words=5, percent=75):
     for (i, a), (j, b) in combinations(enumerate(sets), 2):
         if a and labels[i] != labels[j] and 100 * len(a & b) >= percent * (len(a) + len(b) - len(a & b)):
             labels = [labels[i] if label == labels[j] else label for label in labels]
-    named = sorted(((id_, label) for (id_, _), label in zip(rows, labels, strict=True) if id_ is not None), reverse=True)
-    smallest = {label: id_ for id_, label in named}
-    return Counter((id_, len(own), smallest.get(label)) for (id_, _), own, label in zip(rows, sets, labels, strict=True))
+    ids = [id_ for id_, _ in rows]
+    named = sorted((pair for pair in zip(labels, ids, strict=True) if pair[1] is not None), reverse=True)
+    return Counter(zip(ids, map(len, sets), map(dict(named).get, labels), strict=True))
 
 
 def family(seed, n_words, n_members):
@@ -64,7 +64,7 @@ def test_families_and_odd_rows(spark, n_words, percent):
 
 def test_one_row_of_each_group_stays(spark):
     text = prose(1, 100)
-    rows = [(None, text), (7, text), (3, f"{text} more"), (3, f"{text} more"), (3, "other"), (8, ""), (9, ""), (10, None)]
+    rows = [(None, text), (7, text), *[(3, f"{text} more")] * 2, (3, "other"), (8, ""), (9, ""), (10, None)]
     kept = JaccardJoin().drop_near_duplicates(with_extras(documents(spark, rows), "document"))
     assert bag(kept, "doc_id", "text", "document") == Counter((*row, "extra") for row in rows[3:])
 

@@ -30,7 +30,8 @@ def network(labelled):
 
 def test_gradients_match_finite_differences():
     draw = np.random.default_rng(0)
-    network = ByteNetwork(list("abc"), [part.astype(float) for part in ByteNetwork.untrained(list("abc"), draw).weights])
+    single = ByteNetwork.untrained(list("abc"), draw)
+    network = ByteNetwork(single.languages, [part.astype(float) for part in single.weights])
     windows, _, _ = cut_windows(draw.integers(0, 200, 700).astype(np.uint8), np.array([0, 700]))
     labels = np.arange(3)
     for part, gradient in zip(network.weights, network.gradients(windows, labels), strict=True):

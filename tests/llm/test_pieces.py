@@ -43,5 +43,6 @@ def test_no_rows_and_no_words(spark, model):
 
 
 def test_query_on_the_sample(spark, sample_dir, model):
-    expected = Counter((row["doc_id"], tuple(model.library.encode(row["text"])), True) for row in sample_rows(sample_dir))
+    rows = sample_rows(sample_dir)
+    expected = Counter((row["doc_id"], tuple(model.library.encode(row["text"])), True) for row in rows)
     assert bag(queries.piece_encodings(spark, sample_dir), "doc_id", "ids", "round_trip") == expected

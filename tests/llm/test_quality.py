@@ -59,7 +59,8 @@ def test_no_rows_or_no_usable_labels_give_no_rules(spark):
 
 
 def test_held_out_accuracy(spark, sample_dir):
-    docs, labels = (read_table(spark, sample_dir.replace("sf0.001", "sf0.01"), name) for name in ("documents", "labels"))
+    larger_sample = sample_dir.replace("sf0.001", "sf0.01")
+    docs, labels = (read_table(spark, larger_sample, name) for name in ("documents", "labels"))
     rules = learn_quality_rules(docs, labels.where("doc_id % 4 > 0"))
     held_out = judge_quality(docs.join(labels.where("doc_id % 4 = 0"), "doc_id"), rules).collect()
     assert np.mean([(row.rejected_by is None) == row.quality for row in held_out]) >= 0.97

@@ -58,7 +58,8 @@ def test_pieces_of_odd_rows(spark):
         for piece, start in enumerate(range(0, len(ids), 64)):
             own = tuple(ids[start : start + 64])
             expected[id_, piece, start, len(own), zlib.crc32(struct.pack(f"<{len(own)}I", *own)), own] += 1
-    pieces = token_pieces(with_extras(documents(spark, rows), "Piece", "length"), tokenizer_file(VOCABULARIES[1]), 1, 64)
+    docs = with_extras(documents(spark, rows), "Piece", "length")
+    pieces = token_pieces(docs, tokenizer_file(VOCABULARIES[1]), 1, 64)
     assert bag(pieces, "doc_id", "piece", "start", "length", "ids_crc32", "ids") == expected
 
 
