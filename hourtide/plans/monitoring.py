@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hourtide.columns import PANEL, STATION
+from hourtide.functions.clock import date_of, wall_clock
 from hourtide.operators.scoring import MODEL, PRODUCTION, TARGET, ScoredForecasts
 from hourtide.operators.selection import on_dates
 from hourtide.operators.series import window_series
@@ -36,7 +37,8 @@ def monitor_forecasts(
     is_own = F.col(MODEL) == model
     if dates:
         issued = issued.where(on_dates(TARGET, *dates))
-        windows = windows.where((F.col("end_date") >= dates[0]) & (F.col("start_date") <= dates[1]))
+        first, last = (date_of(wall_clock(date)) for date in dates)
+        windows = windows.where((F.col("end_date") >= first) & (F.col("start_date") <= last))
     scored = score_log(facts, windows, issued.where(is_own))
     log = output.table("error_log", [MODEL, *PANEL.keys, "date"], time="date")
     log.upsert_changes(scored.by_day(model, threshold).withColumn(MODEL, F.lit(model)))

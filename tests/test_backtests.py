@@ -440,9 +440,9 @@ def test_each_request_is_tuned_on_its_own_series(spark, sample_dir):
         assert [(row.step, row.forecast) for row in hours] == list(zip(steps, expected, strict=True))
         together = [train for (request, _), train in trains.items() if request == key[0]]
         errors = [
-            np.abs(refitted(forecaster, y[:n], len(y[n : n + 168])) - y[n : n + 168]).mean() / naive_scale(y[:n])
+            np.abs(refitted(forecaster, y[:n], len(y[n : n + 72])) - y[n : n + 72]).mean() / naive_scale(y[:n])
             for y in together
-            for n in range(min(map(len, together)) * 7 // 10, len(y), 168)
+            for n in range(min(map(len, together)) * 7 // 10, len(y), 72)
             if naive_scale(y[:n])
         ]
         assert hours[0].cv_error == pytest.approx(np.mean(errors))
