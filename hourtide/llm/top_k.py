@@ -107,7 +107,8 @@ def top_k(
     candidates = candidates.withColumn("query_block", F.explode(indices(F.lit(n_query_blocks))))
 
     # The work far outweighs the bytes, so the number of tasks is not left to adaptive execution.
-    n_tasks, meeting = int(queries.sparkSession.conf.get("spark.sql.shuffle.partitions")), queries.columns[-2:]
+    n_tasks = int(queries.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    meeting = ["query_block", "candidate_block"]
     asking, asked = (side.repartition(n_tasks, *meeting).groupBy(*meeting) for side in (queries, candidates))
     found = asking.cogroup(asked).applyInArrow(
         lambda left, right: _search_block(left, right, k), "query_id long, vec_id long, score long"
