@@ -4,12 +4,13 @@ Similar sets differ in few shingles. For each band of set sizes, the range of sh
 three partitions, so many that two similar sets differ in at most one partition of some group. Each choice of two
 partitions of a group gives a signature, so they share one. Only sets that share a signature are compared.
 
-Four exact steps keep that from becoming all pairs:
+Five exact steps keep that from becoming all pairs:
 
 * Equal sets are handled once.
 * A shingle that no other document has is a known difference, and too many of them rule a set out.
 * Signatures are tried rarest first, and only until missing all of them would prove too many differences.
 * A set is first compared with one central set. Later only sets in different components are compared.
+* A short bitmap of which partitions hold an odd number of shingles rules out most of the remaining pairs.
 """
 
 from __future__ import annotations
@@ -36,10 +37,11 @@ from hourtide.session import checkpoint
 
 SMALLEST_BAND = 64
 PARTITIONS_PER_GROUP = 3
+PARITY_WORDS = 16
 NO_HASHES = np.empty(0, np.uint64)
 
 # ``shared`` holds the shingles that other documents have too, and ``rarity`` is the mean of one over their frequencies.
-SETS = "size long, n_shared long, rarity double, digest binary, shared array<long>"
+SETS = "size long, n_shared long, rarity double, digest binary, shared array<long>, parities array<long>"
 # ``proven`` is how many differences it takes to miss all of a set's rarer signatures.
 PROBES = "node long, size long, n_shared long, rarity double, signature long, proven long"
 
@@ -72,6 +74,13 @@ def signatures(shingles: np.ndarray, n_groups: int) -> np.ndarray:
     return chain(firsts + np.uint64(n_groups), (sums.sum(axis=1, keepdims=True) - sums).ravel())
 
 
+def parities(shingles: np.ndarray) -> np.ndarray:
+    """One bit per partition, set if it holds an odd number of ``shingles``. Unequal bits each prove a difference."""
+    n_partitions = 64 * PARITY_WORDS
+    counts = np.bincount((shingles % np.uint64(n_partitions)).astype(np.intp), minlength=n_partitions)
+    return np.packbits(counts % 2).view(np.int64)
+
+
 def proven_differences(order: np.ndarray) -> np.ndarray:
     """For each signature in ``order``, the fewest differences with which a set can miss all before it.
 
@@ -121,7 +130,7 @@ class JaccardJoin:
             nodes, n_parts = self._distinct_sets(sets, scratch)
             probes = scratch.store(self._probes(nodes, n_parts))
             roots = roots_of(scratch.store(self._links(self._central_pairs(probes, scratch), nodes)), scratch)
-            further_links = scratch.store(self._links(self._remaining_pairs(probes, roots, scratch), nodes))
+            further_links = scratch.store(self._links(self._remaining_pairs(probes, nodes, roots, scratch), nodes))
             roots = merge_components(roots, further_links, scratch)
 
             members = scratch.store(with_root(nodes.select("node", "digest", "document"), roots, "node", "root"))
@@ -157,8 +166,10 @@ class JaccardJoin:
             carriers[digests[row]] = row
         carries = np.isin(np.arange(len(sets)), list(carriers.values()))
         shared = lists_of(shingles[is_shared & carries.repeat(sizes)].view(np.int64), offsets_of(n_shared * carries))
+        bitmaps = [parities(shared[row].values.to_numpy().view(np.uint64)) for row in np.flatnonzero(carries)]
+        bitmaps = lists_of(np.array(bitmaps, np.int64).ravel(), offsets_of(PARITY_WORDS * carries))
         described = {"size": sizes, "n_shared": n_shared, "rarity": rarity, "digest": pa.array(digests, pa.binary())}
-        return block.with_columns({**described, "shared": shared})
+        return block.with_columns({**described, "shared": shared, "parities": bitmaps})
 
     def _distinct_sets(self, sets: DataFrame, scratch: Scratch) -> tuple[DataFrame, int]:
         """Each distinct set that can have links as a ``node``, stored in parts, and the number of parts."""
@@ -166,7 +177,7 @@ class JaccardJoin:
         n_signatures = 2 * sets.agg(total(F.size("shared"))).first()[0]
         n_cores = sets.sparkSession.sparkContext.defaultParallelism
         n_parts = max(n_shards_for(n_signatures, self.keys_per_shard), n_cores)
-        alike = [F.max(name).alias(name) for name in ("size", "n_shared", "rarity", "shared")]
+        alike = [F.max(name).alias(name) for name in ("size", "n_shared", "rarity", "shared", "parities")]
         nodes = sets.where("digest IS NOT NULL").groupBy("digest").agg(F.min("document").alias("document"), *alike)
         dealt = nodes.withColumn("part", F.pmod(F.xxhash64("digest"), F.lit(n_parts))).repartition(n_parts, "part")
         return scratch.store_by(dealt.withColumn("node", F.monotonically_increasing_id()), "part"), n_parts
@@ -211,7 +222,7 @@ class JaccardJoin:
         offers = probes.join(shuffled(scratch.store(central)), "signature").where("node != central.node")
         return offers.groupBy(F.col("node").alias("left")).agg(F.min("central").node.alias("right"))
 
-    def _remaining_pairs(self, probes: DataFrame, roots: DataFrame, scratch: Scratch) -> DataFrame:
+    def _remaining_pairs(self, probes: DataFrame, nodes: DataFrame, roots: DataFrame, scratch: Scratch) -> DataFrame:
         """All pairs from different components that share a signature and could still be similar.
 
         Only nodes outside a signature's largest component look for partners, so pairs within it are never formed.
@@ -219,15 +230,22 @@ class JaccardJoin:
         probes = scratch.store(with_root(probes.drop("rarity"), roots, "node", "root"))
         by_signature = probes.groupBy("signature", "root").count().groupBy("signature")
         mixed = by_signature.agg(F.max_by("root", "count").alias("largest"), F.count("*").alias("n")).where("n > 1")
-        seekers = probes.join(shuffled(scratch.store(mixed)), "signature").where("root != largest")
+        contested = probes.join(shuffled(scratch.store(mixed)), "signature")
+        contested = scratch.store(contested.join(shuffled(nodes.select("node", "parities")), "node"))
 
         a, b = (F.col(side) for side in "ab")
-        differences = (a.size - a.n_shared) + (b.size - b.n_shared) + F.greatest(a.proven, b.proven)
-        most_in_common = F.least(a.n_shared, b.n_shared, F.floor((a.size + b.size - differences) / 2))
+
+        def allows(differences: Column) -> Column:
+            """Whether the pair can be similar if its shared shingles differ that often."""
+            in_common = F.least(a.n_shared, b.n_shared, F.floor((a.n_shared + b.n_shared - differences) / 2))
+            return self._is_similar(in_common, a.size + b.size)
+
+        unequal_bits = sum(F.bit_count(a.parities[i].bitwiseXOR(b.parities[i])) for i in range(PARITY_WORDS))
         is_open = (a.root != b.root) & ((b.root == a.largest) | (a.node < b.node))
-        pairs = scratch.store(seekers).select(F.struct("*").alias("a")).join(
-            shuffled(probes.select(F.struct("*").alias("b"))),
-            (a.signature == b.signature) & is_open & self._is_similar(most_in_common, a.size + b.size),
+        seekers = contested.where("root != largest").select(F.struct("*").alias("a"))
+        pairs = seekers.join(
+            shuffled(contested.select(F.struct("*").alias("b"))),
+            (a.signature == b.signature) & is_open & allows(F.greatest(a.proven, b.proven)) & allows(unequal_bits),
         )
         return pairs.select(a.node.alias("left"), b.node.alias("right")).distinct()
 
