@@ -49,11 +49,18 @@ def byte_slices(texts: pa.Array, limit: int) -> Iterator[pa.Array]:
         start = stop
 
 
+def release_memory() -> None:
+    """Hand back what Arrow keeps for reuse. Workers outlive their tasks, and NumPy cannot draw on it."""
+    pa.default_memory_pool().release_unused()
+
+
 def over_byte_slices(text: Column, compute: Callable[[pa.Array], pa.Array], returns: str, limit: int) -> Column:
     """``compute`` as an Arrow function of ``text`` that is handed at most ``limit`` bytes, or one text, at a time."""
 
     def run(texts: pa.Array) -> pa.Array:
-        return pa.concat_arrays([compute(part) for part in byte_slices(texts, limit)])
+        results = [compute(part) for part in byte_slices(texts, limit)]
+        release_memory()
+        return pa.concat_arrays(results)
 
     # Marking it keeps the optimiser from copying the call into filters on its result.
     return F.arrow_udf(run, returns).asNondeterministic()(text)

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
 from hourtide.functions.numbers import total
-from hourtide.llm.batches import byte_slices, lists_of, offsets_of, strings_of, utf8_bytes
+from hourtide.llm.batches import byte_slices, lists_of, offsets_of, release_memory, strings_of, utf8_bytes
 from hourtide.llm.exchange import arrays_in, squeeze
 from hourtide.llm.scratch import Scratch
 
@@ -98,6 +98,7 @@ class Corpus:
                 texts, rows = batch["text"], batch.drop_columns("text").to_struct_array()
                 for part in byte_slices(texts, block_bytes):
                     yield _stored_block(rows.slice(part.offset - texts.offset, len(part)), *split(part))
+                    release_memory()
 
         schema = StructType.fromDDL("size long, data array<binary>").add("rows", ArrayType(docs.drop("text").schema))
         numbered = docs.mapInArrow(build, schema).withColumn("part", F.monotonically_increasing_id())

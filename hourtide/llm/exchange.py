@@ -16,7 +16,7 @@ import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
-from hourtide.llm.batches import offsets_of
+from hourtide.llm.batches import offsets_of, release_memory
 
 Arrays = Sequence[np.ndarray]
 
@@ -90,9 +90,14 @@ def to_keep(own: pa.Table, columns: Arrays) -> pa.Table:
     return cells(own, [(own["part"][0].as_py(), slice(0, len(columns[0])))], lambda _: columns)
 
 
+def _lean(compute: Callable[..., pa.Table], *tables: pa.Table) -> pa.Table:
+    release_memory()
+    return compute(*tables)
+
+
 def each_part(rows: DataFrame, compute: Callable[[pa.Table], pa.Table], schema: StructType | str = CELLS) -> DataFrame:
     """``compute`` over the rows of each part: those stored for it, or the cells sent to it."""
-    return rows.groupBy("part").applyInArrow(lambda part: compute(part), schema)
+    return rows.groupBy("part").applyInArrow(lambda part: _lean(compute, part), schema)
 
 
 def deliver(
@@ -104,7 +109,7 @@ def deliver(
     """``compute`` over the rows of each part and the cells ``sent`` to it, in the order of their senders."""
     # Cells often derive from the very table that they are sent to; new column identities keep the sides apart.
     own, inboxes = (side.toDF(*side.columns).groupBy("part") for side in (parts, sent))
-    return own.cogroup(inboxes).applyInArrow(lambda part, inbox: compute(part, inbox.sort_by("sender")), schema)
+    return own.cogroup(inboxes).applyInArrow(lambda part, inbox: _lean(compute, part, inbox.sort_by("sender")), schema)
 
 
 def frequencies(parts: DataFrame, keys_of: Callable[[pa.Table], np.ndarray], n_shards: int) -> DataFrame:
