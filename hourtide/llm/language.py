@@ -12,7 +12,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 from numpy.lib.stride_tricks import sliding_window_view
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from hourtide.llm.batches import offsets_of, over_byte_slices, utf8_bytes
@@ -31,6 +31,7 @@ WIDEST = max(FILTER_WIDTHS)
 BATCH_BYTES = 4 << 20
 WINDOWS_PER_STEP = 32
 LEARNING_RATE = 0.01
+EXAMPLES_PER_LOT = 5
 
 
 def _softmax(logits: np.ndarray) -> np.ndarray:
@@ -143,13 +144,16 @@ def learn_languages(
     """
     draw, data = F.xxhash64("text", F.lit(seed)), F.col("text").cast("binary")
     start = F.pmod(draw, F.greatest(F.length(data) - WINDOW_BYTES + 1, F.lit(1))).cast("int")
+    # Each language is drawn from in many lots, so that a dominant one is no single task's work.
+    n_lots = max(1, per_language // EXAMPLES_PER_LOT)
+    lot = Window.partitionBy("lang", F.pmod("draw", F.lit(n_lots))).orderBy("draw")
     examples = (
         docs.where(F.col("lang").isNotNull() & F.col("text").rlike(LETTER))
         .select("lang", draw.alias("draw"), F.substring(data, start + 1, WINDOW_BYTES).alias("window"))
         .distinct()
-        .withColumn("turn", F.row_number().over(Window.partitionBy("lang").orderBy("draw")))
-        .where(F.col("turn") <= per_language)
-        .orderBy("turn", "lang")
+        .withColumn("turn", F.row_number().over(lot))
+        .where(F.col("turn") <= per_language // n_lots)
+        .orderBy("turn", "draw", "lang")
         .take(max_examples)
     )
     random = np.random.default_rng(seed)
