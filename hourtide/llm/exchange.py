@@ -4,14 +4,21 @@ Counting or looking up every n-gram of a corpus as a row of its own would shuffl
 stored table is made of *parts* of bounded size. A part reduces its keys to the distinct ones, so a frequent key
 weighs no more than a rare one, and sends each *shard* of the key range one row, a *cell*. Shards are parts too,
 and answer in cells of the same order, so keys never travel back. Stored parts are bucketed and never shuffled.
+
+Shards multiply with the corpus while parts keep their size, so cells would shrink to single keys. Before they do,
+``Routing`` puts a level of partial aggregation in between, as in a tree aggregate.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Iterable, Sequence
+from dataclasses import dataclass
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import xxhash
 import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
@@ -21,6 +28,8 @@ from hourtide.llm.batches import offsets_of, release_memory
 Arrays = Sequence[np.ndarray]
 
 KEYS_PER_SHARD = 1_500_000
+# With fewer keys than this, framing a cell costs more than sending its keys a second time.
+MIN_KEYS_PER_CELL = 256
 CELLS = "part long, sender long, size long, data array<binary>"
 CELL_SCHEMA = pa.schema({"part": pa.int64(), "sender": pa.int64(), "size": pa.int64(), "data": pa.list_(pa.binary())})
 
@@ -43,16 +52,14 @@ def arrays_in(rows: pa.Table) -> list[np.ndarray]:
     return [np.concatenate(list(map(unsqueeze, pieces))) for pieces in zip(*rows["data"].to_pylist(), strict=True)]
 
 
-def n_shards_for(n_keys: int, keys_per_shard: int = KEYS_PER_SHARD) -> int:
-    """Enough shards that each receives at most about ``keys_per_shard``."""
-    return max(1, -(-n_keys // keys_per_shard))
-
-
 def shard_slices(keys: np.ndarray, n_shards: int) -> list[tuple[int, slice]]:
     """The shards that own some of the sorted 64-bit hashes ``keys``, and which ones."""
-    firsts = np.arange(n_shards, dtype=np.uint64) * np.uint64((2**64 - 1) // n_shards)
-    bounds = np.append(keys.searchsorted(firsts), len(keys))
-    return [(shard, slice(bounds[shard], bounds[shard + 1])) for shard in np.flatnonzero(np.diff(bounds))]
+    if not len(keys):
+        return []
+    width = (2**64 - 1) // n_shards
+    first, last = (min(int(key) // width, n_shards - 1) for key in (keys[0], keys[-1]))
+    bounds = np.append(keys.searchsorted(np.arange(first, last + 1, dtype=np.uint64) * np.uint64(width)), len(keys))
+    return [(first + i, slice(bounds[i], bounds[i + 1])) for i in np.flatnonzero(np.diff(bounds))]
 
 
 def sender_slices(inbox: pa.Table) -> list[tuple[int, slice]]:
@@ -75,11 +82,6 @@ def cells(own: pa.Table, slices: Iterable[tuple[int, slice]], content: Callable[
     return pa.Table.from_pylist(rows, CELL_SCHEMA)
 
 
-def to_shards(own: pa.Table, keys: np.ndarray, columns: Arrays, n_shards: int) -> pa.Table:
-    """Cells that take each row of ``columns`` to the shard of its key. ``keys`` are sorted."""
-    return cells(own, shard_slices(keys, n_shards), lambda share: [column[share] for column in columns])
-
-
 def to_senders(inbox: pa.Table, columns: Arrays) -> pa.Table:
     """Cells that answer ``inbox`` with a row of ``columns`` for each value received."""
     return cells(inbox, sender_slices(inbox), lambda share: [column[share] for column in columns])
@@ -112,19 +114,84 @@ def deliver(
     return own.cogroup(inboxes).applyInArrow(lambda part, inbox: _lean(compute, part, inbox.sort_by("sender")), schema)
 
 
-def frequencies(parts: DataFrame, keys_of: Callable[[pa.Table], np.ndarray], n_shards: int) -> DataFrame:
+class Outbox(NamedTuple):
+    """What a part has to send: its sorted ``keys``, and the ``content`` that goes with any slice of them."""
+
+    keys: np.ndarray
+    content: Callable[[slice], Arrays]
+
+    @classmethod
+    def of_rows(cls, keys: np.ndarray, columns: Arrays) -> Outbox:
+        """A row of ``columns`` for each key."""
+        return cls(keys, lambda share: [column[share] for column in columns])
+
+
+@dataclass(frozen=True)
+class Routing:
+    """The way from any part to ``n_shards`` shards: direct, or if there are several ``n_lanes``, through relays.
+
+    Parts are dealt into lanes, and each lane has a relay for each wide range of keys. A relay merges what its lane
+    sends and passes it on to the shards of its range. There are as many relays as shards, so each gets no more keys
+    than a shard would, and nobody writes to or hears from more than about the square root of their number.
+    """
+
+    n_shards: int
+    n_lanes: int = 1
+
+    @classmethod
+    def for_keys(cls, n_keys: int, keys_per_shard: int = KEYS_PER_SHARD, min_shards: int = 1) -> Routing:
+        """Enough shards that each receives at most about ``keys_per_shard``, and relays if cells would be tiny."""
+        n_shards = max(min_shards, -(-n_keys // keys_per_shard))
+        return cls(n_shards, 1 if keys_per_shard >= MIN_KEYS_PER_CELL * n_shards else math.isqrt(n_shards))
+
+    def send(self, own: pa.Table, outbox: Outbox) -> pa.Table:
+        """The cells with which the part with the rows ``own`` starts ``outbox`` on its way."""
+        lane = xxhash.xxh3_64_intdigest(str(own["part"][0].as_py()).encode()) % self.n_lanes
+        ranges = shard_slices(outbox.keys, -(-self.n_shards // self.n_lanes))
+        return cells(own, [(number * self.n_lanes + lane, share) for number, share in ranges], outbox.content)
+
+    def forward(self, sent: DataFrame, merge: Callable[[pa.Table], Outbox]) -> DataFrame:
+        """The cells that reach the shards. Each relay applies ``merge`` to those ``sent`` to it."""
+
+        def relay(inbox: pa.Table) -> pa.Table:
+            outbox = merge(inbox)
+            return cells(inbox, shard_slices(outbox.keys, self.n_shards), outbox.content)
+
+        return sent if self.n_lanes == 1 else each_part(sent, relay)
+
+    def backward(
+        self, sent: DataFrame, answers: DataFrame, spread: Callable[[pa.Table, pa.Table], pa.Table]
+    ) -> DataFrame:
+        """The cells that reach the first senders. Each relay applies ``spread`` to its questions and ``answers``."""
+        return answers if self.n_lanes == 1 else deliver(sent, answers, spread)
+
+
+def _spread_answers(asked: pa.Table, inbox: pa.Table) -> pa.Table:
+    return to_senders(asked, answers_for(arrays_in(asked)[0], inbox))
+
+
+def frequencies(parts: DataFrame, keys_of: Callable[[pa.Table], np.ndarray], routing: Routing) -> DataFrame:
     """Cells that tell each part how often each of its distinct keys occurs in all parts together."""
 
     def report(part: pa.Table) -> pa.Table:
         keys, counts = np.unique(keys_of(part), return_counts=True)
-        return to_shards(part, keys, [keys, counts.astype(np.uint32)], n_shards)
+        return routing.send(part, Outbox.of_rows(keys, [keys, counts.astype(np.uint32)]))
+
+    def totals_in(inbox: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        received, counts = arrays_in(inbox)
+        keys, which = np.unique(received, return_inverse=True)
+        return keys, np.bincount(which, counts).astype(np.int64), which
+
+    def merge(inbox: pa.Table) -> Outbox:
+        keys, totals, _ = totals_in(inbox)
+        return Outbox.of_rows(keys, [keys, totals])
 
-    def add_up(inbox: pa.Table) -> pa.Table:
-        keys, counts = arrays_in(inbox)
-        which = np.unique(keys, return_inverse=True)[1]
-        return to_senders(inbox, [np.bincount(which, counts).astype(np.int64)[which]])
+    def answer(inbox: pa.Table) -> pa.Table:
+        _, totals, which = totals_in(inbox)
+        return to_senders(inbox, [totals[which]])
 
-    return each_part(each_part(parts, report), add_up)
+    sent = each_part(parts, report)
+    return routing.backward(sent, each_part(routing.forward(sent, merge), answer), _spread_answers)
 
 
 def look_up(
@@ -132,16 +199,16 @@ def look_up(
     keys_of: Callable[[pa.Table], np.ndarray],
     shards: DataFrame,
     entries_of: Callable[[pa.Table], Arrays],
-    n_shards: int,
+    routing: Routing,
 ) -> DataFrame:
     """Cells that give each part the values of its distinct keys, or zeros for a key that has none.
 
     ``entries_of`` reads a shard, even one without rows, as its sorted keys followed by their columns of values.
     """
 
-    def ask(part: pa.Table) -> pa.Table:
-        keys = distinct(keys_of(part))
-        return to_shards(part, keys, [keys], n_shards)
+    def questions(keys: np.ndarray) -> Outbox:
+        keys = distinct(keys)
+        return Outbox.of_rows(keys, [keys])
 
     def answer(shard: pa.Table, inbox: pa.Table) -> pa.Table:
         if not len(inbox):
@@ -151,7 +218,9 @@ def look_up(
         place[np.pad(keys, (0, 1))[place] != asked] = len(keys)
         return to_senders(inbox, [np.pad(column, (0, 1))[place] for column in columns])
 
-    return deliver(shards, each_part(parts, ask), answer)
+    sent = each_part(parts, lambda part: routing.send(part, questions(keys_of(part))))
+    arrived = routing.forward(sent, lambda inbox: questions(*arrays_in(inbox)))
+    return routing.backward(sent, deliver(shards, arrived, answer), _spread_answers)
 
 
 def answers_for(keys: np.ndarray, inbox: pa.Table) -> list[np.ndarray]:

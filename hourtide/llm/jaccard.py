@@ -29,7 +29,7 @@ from hourtide.functions.numbers import total
 from hourtide.llm.batches import lists_of, offsets_of, row_sums
 from hourtide.llm.blocks import BLOCK_BYTES, Block, Corpus, chain, lower_case_words
 from hourtide.llm.components import merge_components, roots_of, with_root
-from hourtide.llm.exchange import KEYS_PER_SHARD, answers_for, deliver, distinct, frequencies, n_shards_for
+from hourtide.llm.exchange import KEYS_PER_SHARD, Routing, answers_for, deliver, distinct, frequencies
 from hourtide.llm.expressions import document_key, unused_name
 from hourtide.llm.scratch import Scratch
 from hourtide.operators.joins import shuffled
@@ -127,8 +127,8 @@ class JaccardJoin:
         """Per row: its ``document`` key, its set's ``size`` and the ``first`` document of its component."""
         with Scratch(docs.sparkSession, "jaccard") as scratch:
             sets = self._sets(docs, scratch)
-            nodes, n_parts = self._distinct_sets(sets, scratch)
-            probes = scratch.store(self._probes(nodes, n_parts))
+            nodes, routing = self._distinct_sets(sets, scratch)
+            probes = scratch.store(self._probes(nodes, routing))
             roots = roots_of(scratch.store(self._links(self._central_pairs(probes, scratch), nodes)), scratch)
             further_links = scratch.store(self._links(self._remaining_pairs(probes, nodes, roots, scratch), nodes))
             roots = merge_components(roots, further_links, scratch)
@@ -148,7 +148,7 @@ class JaccardJoin:
         with Scratch(docs.sparkSession, "words") as for_words:
             keyed = docs.select(document_key().alias("document"), "text")
             corpus = Corpus.store(keyed, lower_case_words, for_words, self.block_bytes)
-            counted = frequencies(corpus.blocks, all_shingles, n_shards_for(corpus.n_words, self.keys_per_shard))
+            counted = frequencies(corpus.blocks, all_shingles, Routing.for_keys(corpus.n_words, self.keys_per_shard))
             return scratch.store(deliver(corpus.blocks, counted, self._describe_sets, corpus.schema_with(SETS)))
 
     def _describe_sets(self, part: pa.Table, inbox: pa.Table) -> pa.Table:
@@ -171,16 +171,17 @@ class JaccardJoin:
         described = {"size": sizes, "n_shared": n_shared, "rarity": rarity, "digest": pa.array(digests, pa.binary())}
         return block.with_columns({**described, "shared": shared, "parities": bitmaps})
 
-    def _distinct_sets(self, sets: DataFrame, scratch: Scratch) -> tuple[DataFrame, int]:
-        """Each distinct set that can have links as a ``node``, stored in parts, and the number of parts."""
+    def _distinct_sets(self, sets: DataFrame, scratch: Scratch) -> tuple[DataFrame, Routing]:
+        """Each distinct set that can have links as a ``node``, stored in parts, and the routing of signatures."""
         # A set has up to two signatures per shingle, and parts should keep all cores busy.
         n_signatures = 2 * sets.agg(total(F.size("shared"))).first()[0]
         n_cores = sets.sparkSession.sparkContext.defaultParallelism
-        n_parts = max(n_shards_for(n_signatures, self.keys_per_shard), n_cores)
+        routing = Routing.for_keys(n_signatures, self.keys_per_shard, n_cores)
+        n_parts = routing.n_shards
         alike = [F.max(name).alias(name) for name in ("size", "n_shared", "rarity", "shared", "parities")]
         nodes = sets.where("digest IS NOT NULL").groupBy("digest").agg(F.min("document").alias("document"), *alike)
         dealt = nodes.withColumn("part", F.pmod(F.xxhash64("digest"), F.lit(n_parts))).repartition(n_parts, "part")
-        return scratch.store_by(dealt.withColumn("node", F.monotonically_increasing_id()), "part"), n_parts
+        return scratch.store_by(dealt.withColumn("node", F.monotonically_increasing_id()), "part"), routing
 
     def _banded_signatures(self, nodes: pa.Table) -> Iterator[tuple[int, np.ndarray]]:
         """Each row's signatures in its own band of sizes, and in any higher one where it could have a partner."""
@@ -191,7 +192,7 @@ class JaccardJoin:
             for band in range(lowest, highest + 1):
                 yield row, signatures(shingles, (SMALLEST_BAND << band) * (100 - self.percent) // 100 + 1)
 
-    def _probes(self, nodes: DataFrame, n_parts: int) -> DataFrame:
+    def _probes(self, nodes: DataFrame, routing: Routing) -> DataFrame:
         """The signatures by which each node must be looked for: those that can be the rarest it shares with a link."""
 
         def all_signatures(part: pa.Table) -> np.ndarray:
@@ -212,7 +213,7 @@ class JaccardJoin:
             described = part.select(["node", "size", "n_shared", "rarity"]).take(owners)
             return described.append_column("signature", [signature]).append_column("proven", [proven])
 
-        return deliver(nodes, frequencies(nodes, all_signatures, n_parts), choose, PROBES)
+        return deliver(nodes, frequencies(nodes, all_signatures, routing), choose, PROBES)
 
     @staticmethod
     def _central_pairs(probes: DataFrame, scratch: Scratch) -> DataFrame:

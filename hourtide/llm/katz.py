@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from hourtide.llm import exchange
 from hourtide.llm.blocks import BLOCK_BYTES, Block, Corpus, chain, lower_case_words
-from hourtide.llm.exchange import KEYS_PER_SHARD, answers_for, arrays_in, deliver, each_part, to_keep, to_shards
+from hourtide.llm.exchange import KEYS_PER_SHARD, Outbox, Routing, answers_for, arrays_in, deliver, each_part, to_keep
 from hourtide.llm.scratch import Scratch
 from hourtide.session import checkpoint
 
@@ -103,14 +103,18 @@ def _probability_entries(shard: pa.Table) -> exchange.Arrays:
     return arrays_in(shard) or [np.empty(0, np.uint64), np.empty(0)]
 
 
-def _count(corpus: Corpus, order: int, n_shards: int) -> DataFrame:
+def _count(corpus: Corpus, order: int, routing: Routing) -> DataFrame:
     """The shards of all n-grams of one order, with their counts."""
 
     def report(part: pa.Table) -> pa.Table:
         contexts, suffixes = _ngrams_of_order(part, order)
-        return to_shards(part, *_added_up(contexts, suffixes, np.ones(len(suffixes), np.uint8)), n_shards)
+        return routing.send(part, Outbox.of_rows(*_added_up(contexts, suffixes, np.ones(len(suffixes), np.uint8))))
 
-    return each_part(each_part(corpus.blocks, report), lambda inbox: to_keep(inbox, _added_up(*_read_counts(inbox))[1]))
+    def merge(inbox: pa.Table) -> Outbox:
+        return Outbox.of_rows(*_added_up(*_read_counts(inbox)))
+
+    arrived = routing.forward(each_part(corpus.blocks, report), merge)
+    return each_part(arrived, lambda inbox: to_keep(inbox, _added_up(*_read_counts(inbox))[1]))
 
 
 def _counts_of_counts(counts: DataFrame) -> dict[int, int]:
@@ -123,18 +127,21 @@ def _counts_of_counts(counts: DataFrame) -> dict[int, int]:
     return dict(each_part(counts, histogram, "times long, n long").groupBy("times").sum("n").collect())
 
 
-def _weigh_contexts(counts: DataFrame, discounts: np.ndarray, lower: DataFrame | None, n_shards: int) -> DataFrame:
+def _weigh_contexts(counts: DataFrame, discounts: np.ndarray, lower: DataFrame | None, routing: Routing) -> DataFrame:
     """The shards of each context's total count and backoff weight, given the ``lower`` order's probabilities."""
 
     def summed(contexts: np.ndarray, *columns: np.ndarray) -> list[np.ndarray]:
         keys, which = np.unique(contexts, return_inverse=True)
         return [keys, *(np.bincount(which, column).astype(column.dtype) for column in columns)]
 
+    def partial_sums(*columns: np.ndarray) -> Outbox:
+        sums = summed(*columns)
+        return Outbox.of_rows(sums[0], sums)
+
     def report(shard: pa.Table, inbox: pa.Table | None = None) -> pa.Table:
         contexts, suffixes, seen = _read_counts(shard)
         taken = np.zeros(len(seen)) if inbox is None else answers_for(suffixes, inbox)[0]
-        sums = summed(contexts, seen, seen - _discounted(seen, discounts), taken)
-        return to_shards(shard, sums[0], sums, n_shards)
+        return routing.send(shard, partial_sums(contexts, seen, seen - _discounted(seen, discounts), taken))
 
     def weigh(inbox: pa.Table) -> pa.Table:
         contexts, totals, freed, taken = summed(*arrays_in(inbox))
@@ -142,10 +149,14 @@ def _weigh_contexts(counts: DataFrame, discounts: np.ndarray, lower: DataFrame |
         totals, freed = totals + (freed == 0), freed + (freed == 0)
         return to_keep(inbox, [contexts, totals, freed / totals / np.maximum(1 - taken, np.finfo(float).eps)])
 
+    def suffixes_of(shard: pa.Table) -> np.ndarray:
+        return _read_counts(shard)[1]
+
     if lower is None:
-        return each_part(each_part(counts, report), weigh)
-    of_suffixes = exchange.look_up(counts, lambda shard: _read_counts(shard)[1], lower, _probability_entries, n_shards)
-    return each_part(deliver(counts, of_suffixes, report), weigh)
+        sent = each_part(counts, report)
+    else:
+        sent = deliver(counts, exchange.look_up(counts, suffixes_of, lower, _probability_entries, routing), report)
+    return each_part(routing.forward(sent, lambda inbox: partial_sums(*arrays_in(inbox))), weigh)
 
 
 @dataclass(frozen=True)
@@ -157,7 +168,7 @@ class Level:
     discounts: np.ndarray
     n_ngrams: int
 
-    def probabilities(self, n_shards: int) -> DataFrame:
+    def probabilities(self, routing: Routing) -> DataFrame:
         """The shards of each seen n-gram's probability, which the next order backs off to."""
         discounts = self.discounts
 
@@ -169,25 +180,25 @@ class Level:
         def contexts_of(shard: pa.Table) -> np.ndarray:
             return _read_counts(shard)[0]
 
-        totals = exchange.look_up(self.counts, contexts_of, self.contexts, _context_entries, n_shards)
+        totals = exchange.look_up(self.counts, contexts_of, self.contexts, _context_entries, routing)
         return deliver(self.counts, totals, divide)
 
-    def answers(self, blocks: DataFrame, order: int, n_shards: int) -> Iterator[DataFrame]:
+    def answers(self, blocks: DataFrame, order: int, routing: Routing) -> Iterator[DataFrame]:
         """The cells that tell ``blocks`` about their n-grams, and those about their contexts, marked by ``topic``."""
         questions = {
             "counts": (lambda part: chain(*_ngrams_of_order(part, order)), self.counts, _count_entries),
             "contexts": (lambda part: _ngrams_of_order(part, order)[0], self.contexts, _context_entries),
         }
         for topic, question in questions.items():
-            yield exchange.look_up(blocks, *question, n_shards).withColumn("topic", F.lit(f"{topic} {order}"))
+            yield exchange.look_up(blocks, *question, routing).withColumn("topic", F.lit(f"{topic} {order}"))
 
 
 @dataclass(frozen=True)
 class KatzModel:
-    """A ``Level`` per order from 1 up, each in ``n_shards`` shards, learned from ``n_tokens`` tokens."""
+    """A ``Level`` per order from 1 up, each in the shards of ``routing``, learned from ``n_tokens`` tokens."""
 
     levels: tuple[Level, ...]
-    n_shards: int
+    routing: Routing
     n_tokens: int
 
 
@@ -205,15 +216,15 @@ def train_katz(
     with Scratch(docs.sparkSession, "katz-training") as scratch:
         corpus = Corpus.store(docs.select("doc_id", "text"), lower_case_words, scratch, block_bytes)
         n_tokens = corpus.n_words + corpus.n_documents
-        n_shards = exchange.n_shards_for(n_tokens, keys_per_shard)
+        routing = Routing.for_keys(n_tokens, keys_per_shard)
         for n in range(1, order + 1):
-            counts = tables.store_by(_count(corpus, n, n_shards), "part")
+            counts = tables.store_by(_count(corpus, n, routing), "part")
             n_with_count = _counts_of_counts(counts)
             discounts = good_turing_discounts(n_with_count)
-            lower = scratch.store_by(levels[-1].probabilities(n_shards), "part") if levels else None
-            contexts = tables.store_by(_weigh_contexts(counts, discounts, lower, n_shards), "part")
+            lower = scratch.store_by(levels[-1].probabilities(routing), "part") if levels else None
+            contexts = tables.store_by(_weigh_contexts(counts, discounts, lower, routing), "part")
             levels.append(Level(counts, contexts, discounts, sum(n_with_count.values())))
-    return KatzModel(tuple(levels), n_shards, n_tokens)
+    return KatzModel(tuple(levels), routing, n_tokens)
 
 
 def score_texts(docs: DataFrame, model: KatzModel, block_bytes: int = BLOCK_BYTES) -> DataFrame:
@@ -251,6 +262,6 @@ def score_texts(docs: DataFrame, model: KatzModel, block_bytes: int = BLOCK_BYTE
         answered = [
             scratch.store(cells)
             for order, level in enumerate(model.levels, 1)
-            for cells in level.answers(corpus.blocks, order, model.n_shards)
+            for cells in level.answers(corpus.blocks, order, model.routing)
         ]
         return checkpoint(deliver(corpus.blocks, reduce(DataFrame.union, answered), score, corpus.schema_with(SCORES)))

@@ -27,7 +27,7 @@ from sentencepiece import SentencePieceProcessor
 from hourtide.llm import exchange
 from hourtide.llm.batches import lists_of, offsets_of, strings_of, utf8_bytes
 from hourtide.llm.blocks import BLOCK_BYTES, Block, Corpus, hashes_of
-from hourtide.llm.exchange import KEYS_PER_SHARD, arrays_in, deliver, each_part
+from hourtide.llm.exchange import KEYS_PER_SHARD, Outbox, Routing, arrays_in, deliver, each_part
 from hourtide.llm.expressions import let
 from hourtide.llm.scratch import Scratch
 
@@ -168,8 +168,12 @@ def _asked_words(inbox: pa.Table) -> pa.Array:
     return strings_of(characters, offsets_of(lengths)).cast(pa.string())
 
 
-def _ask(part: pa.Table, n_shards: int) -> pa.Table:
-    vocabulary = Block.read(part).vocabulary
+def _relayed_words(inbox: pa.Table) -> pa.Array:
+    """The distinct words that a relay asks about, in an order that does not depend on how they arrived."""
+    return _asked_words(inbox).unique().sort()
+
+
+def _questions(vocabulary: pa.Array) -> Outbox:
     hashes = hashes_of(vocabulary)
     order = hashes.argsort(kind="stable")
 
@@ -177,7 +181,21 @@ def _ask(part: pa.Table, n_shards: int) -> pa.Table:
         characters, offsets = utf8_bytes(vocabulary.take(order[share]))
         return characters, np.diff(offsets).astype(np.uint32)
 
-    return exchange.cells(part, exchange.shard_slices(hashes[order], n_shards), words)
+    return Outbox(hashes[order], words)
+
+
+def _replies(inbox: pa.Table, answers: pa.ListArray) -> pa.Table:
+    def encodings(share: slice) -> exchange.Arrays:
+        return answers[share].flatten().to_numpy(), answers[share].value_lengths().to_numpy()
+
+    return exchange.cells(inbox, exchange.sender_slices(inbox), encodings)
+
+
+def _replied_ids(vocabulary: pa.Array, words: np.ndarray, inbox: pa.Table) -> pa.ListArray:
+    """The ids of ``words``, which are places in ``vocabulary``, from the replies to its ``_questions``."""
+    ids, lengths = arrays_in(inbox) or np.empty((2, 0), np.int32)
+    place = hashes_of(vocabulary).argsort(kind="stable").argsort()
+    return lists_of(ids, offsets_of(lengths)).take(place[words])
 
 
 def _distinct_words(inbox: pa.Table) -> pa.Table:
@@ -191,19 +209,17 @@ def _answer(solved: pa.Table, inbox: pa.Table, library: SentencePieceProcessor)
     overlong = asked.filter(pc.greater(pc.utf8_length(asked), MAX_WORD_LENGTH)).unique()
     known = pa.concat_arrays([solved["word"].combine_chunks(), overlong])
     ids = [_spelt_out(solved["path"].combine_chunks(), library), _library_ids(overlong.to_pylist(), library)]
-    answers = pa.concat_arrays(ids).take(pc.index_in(asked, known))
+    return _replies(inbox, pa.concat_arrays(ids).take(pc.index_in(asked, known)))
 
-    def encodings(share: slice) -> exchange.Arrays:
-        return answers[share].flatten().to_numpy(), answers[share].value_lengths().to_numpy()
 
-    return exchange.cells(inbox, exchange.sender_slices(inbox), encodings)
+def _pass_back(asked: pa.Table, inbox: pa.Table) -> pa.Table:
+    vocabulary = _relayed_words(asked)
+    return _replies(asked, _replied_ids(vocabulary, pc.index_in(_asked_words(asked), vocabulary).to_numpy(), inbox))
 
 
 def _assemble(part: pa.Table, inbox: pa.Table) -> pa.Table:
     block = Block.read(part)
-    ids, lengths = arrays_in(inbox) or np.empty((2, 0), np.int32)
-    place = hashes_of(block.vocabulary).argsort(kind="stable").argsort()
-    in_order = lists_of(ids, offsets_of(lengths)).take(place[block.words])
+    in_order = _replied_ids(block.vocabulary, block.words, inbox)
     return block.with_columns({"ids": lists_of(in_order.values, in_order.offsets.to_numpy()[block.offsets])})
 
 
@@ -217,11 +233,11 @@ def encode_pieces(
     """
     scratch, split = Scratch(docs.sparkSession, "pieces"), partial(_split, separable=model.separable())
     corpus = Corpus.store(docs.drop("ids"), split, scratch, block_bytes)
-    n_shards = exchange.n_shards_for(corpus.n_words, keys_per_shard)
-    n_shards = max(n_shards, 4 * docs.sparkSession.sparkContext.defaultParallelism)
-    asked = each_part(corpus.blocks, partial(_ask, n_shards=n_shards)).repartition(n_shards, "part")
+    routing = Routing.for_keys(corpus.n_words, keys_per_shard, 4 * docs.sparkSession.sparkContext.defaultParallelism)
+    sent = each_part(corpus.blocks, lambda part: routing.send(part, _questions(Block.read(part).vocabulary)))
+    asked = routing.forward(sent, lambda inbox: _questions(_relayed_words(inbox))).repartition(routing.n_shards, "part")
     # Words are dealt by shard, so their edges are grouped where they arise and never shuffled.
-    words = each_part(asked, _distinct_words, "part long, word string").repartition(n_shards, "part")
+    words = each_part(asked, _distinct_words, "part long, word string").repartition(routing.n_shards, "part")
     solved = lattice(words, model).select("part", "word", best_path(F.col("word"), F.col("edges")).alias("path"))
-    answers = deliver(solved, asked, partial(_answer, library=model.library))
+    answers = routing.backward(sent, deliver(solved, asked, partial(_answer, library=model.library)), _pass_back)
     return deliver(corpus.blocks, answers, _assemble, corpus.schema_with("ids array<int>"))

@@ -49,15 +49,15 @@ def test_sets_share_a_signature_within_the_proven_differences():
         assert proven_differences(order)[(a == b)[order]][0] <= n_differences
 
 
-@pytest.mark.parametrize(("n_words", "percent"), [(5, 75), (1, 45)])
-def test_families_and_odd_rows(spark, n_words, percent):
+@pytest.mark.parametrize(("n_words", "percent", "keys_per_shard"), [(5, 75, 20_000), (5, 75, 4_000), (1, 45, 20_000)])
+def test_families_and_odd_rows(spark, n_words, percent, keys_per_shard):
     families = [text for size in (7, 12, 30, 66, 125, 260) for text in family(size, size, 40)]
     passage = [f"{prose(1, 60)} {prose(seed, seed % 25)}" for seed in range(500, 560)]
     counted = [" ".join(f"n{i}" for i in range(length)) for length in (64, 84, 111)]
     texts = [*ODD_TEXTS, *ODD_TEXTS, "ONE", "one one", *families, *passage, *counted, *family(2, 20_000, 3)]
     random.Random(0).shuffle(texts)
     rows = numbered(texts)
-    join = JaccardJoin(n_words, percent, block_bytes=40_000, keys_per_shard=20_000)
+    join = JaccardJoin(n_words, percent, block_bytes=40_000, keys_per_shard=keys_per_shard)
     found = join.components(with_extras(documents(spark, rows), "document", "size"))
     assert bag(found, "*") == brute_force(rows, n_words, percent)
 

@@ -48,10 +48,12 @@ def test_discounts_free_as_much_as_was_seen_once():
     assert good_turing_discounts({}).tolist() == [1] * 7
 
 
-def test_trigrams_over_many_shards_with_odd_rows(spark):
+@pytest.mark.parametrize(("keys_per_shard", "is_relayed"), [(5000, False), (2000, True)])
+def test_trigrams_over_many_shards_with_odd_rows(spark, keys_per_shard, is_relayed):
     training = numbered([*ODD_TEXTS, prose(0, 20_000), *(prose(seed, 60) for seed in range(1, 30))])
     texts = [*(text for _, text in training), prose(99, 300), "never seen w1 w1 unheard"]
-    model = train_katz(documents(spark, training), order=3, block_bytes=3000, keys_per_shard=5000)
+    model = train_katz(documents(spark, training), order=3, block_bytes=3000, keys_per_shard=keys_per_shard)
+    assert (model.routing.n_lanes > 1) == is_relayed
     scored = score_texts(with_extras(documents(spark, list(enumerate(texts))), "score", "part", "rows"), model, 2000)
 
     probability = textbook_model([text for _, text in training], 3)

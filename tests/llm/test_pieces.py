@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from hourtide.llm import queries
+from hourtide.llm.exchange import KEYS_PER_SHARD
 from hourtide.llm.pieces import MAX_WORD_LENGTH, SPACE_MARK, PieceModel, encode_pieces
 from hourtide.llm.tables import tokenizer_file
 from tests.llm.support import ODD_TEXTS, bag, documents, numbered, prose, sample_rows, with_extras
@@ -17,13 +18,15 @@ def model():
     return PieceModel(tokenizer_file("piece_bpe_32k.model"))
 
 
-def test_odd_rows_and_tied_merges(spark, model):
+@pytest.mark.parametrize("keys_per_shard", [KEYS_PER_SHARD, 2000], ids=["direct", "relayed"])
+def test_odd_rows_and_tied_merges(spark, model, keys_per_shard):
     draw = random.Random(0)
     alphabets = ["ab ", "el", " \n\r;", "=-*# ", "theinrs  ", "оетн ", "éç中😀1 "]
     soups = ["".join(draw.choices(alphabet, k=draw.randrange(60))) for alphabet in alphabets for _ in range(40)]
     runs = [letter * n for letter in "a .-" for n in (2, 3, 17, 33, MAX_WORD_LENGTH - 1, MAX_WORD_LENGTH, 5000)]
     rows = numbered([*ODD_TEXTS, *soups, *runs, f"a{SPACE_MARK}b", prose(1, 30_000)])
-    encoded = encode_pieces(with_extras(documents(spark, rows), "ids", "part", "word"), model, block_bytes=5000)
+    docs = with_extras(documents(spark, rows), "ids", "part", "word")
+    encoded = encode_pieces(docs, model, block_bytes=5000, keys_per_shard=keys_per_shard)
     expected = Counter(
         (id_, tuple(model.library.encode(text or "")), (text or "").replace(SPACE_MARK, " "), "extra")
         for id_, text in rows
