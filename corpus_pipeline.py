@@ -7,6 +7,9 @@ along, and no rows give no rows.
 
 from __future__ import annotations
 
+import argparse
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,6 +22,8 @@ from hourtide.llm.queries import END_OF_DOCUMENT, PACKING_VOCABULARY, SEQUENCE_L
 from hourtide.llm.scratch import Scratch
 from hourtide.llm.tables import read_table, tokenizer_file
 from hourtide.llm.tokens import token_pieces
+from hourtide.session import build_session
+from hourtide.sources.files import Folder
 
 
 def _recounted(docs: DataFrame) -> DataFrame:
@@ -67,3 +72,18 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, stage in STAGES:
         docs = scratch.store(stage(spark, docs, sf_dir))
     return docs
+
+
+def main(arguments: Sequence[str] | None = None) -> None:
+    """Run the stages as a submitted job, and write the packed pieces as Parquet."""
+    parser = argparse.ArgumentParser(description="Turn raw documents into packed training sequences.")
+    parser.add_argument("data", help="the folder that holds documents.parquet")
+    parser.add_argument("output", help="a new folder for the packed pieces")
+    options, spark = parser.parse_args(arguments), build_session()
+    if Folder(spark, options.output).exists():
+        parser.error(f"{options.output} exists already")
+    run(spark, options.data).write.parquet(options.output)
+
+
+if __name__ == "__main__":
+    main()

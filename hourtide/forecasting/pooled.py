@@ -21,7 +21,7 @@ import numpy as np
 from pyspark import Broadcast
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import GBTRegressor
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from hourtide.columns import PANEL, Layout
@@ -43,7 +43,8 @@ class Features:
     """A pooled model's inputs, in order: ``lags`` and running ``means`` of the series, then ``known`` columns.
 
     The trees learn a correction to the mean of the ``anchor`` lags. Anchoring on whole seasons keeps a
-    long recursive forecast from drifting out of phase. The first ``warm_up`` hours are not trained on.
+    long recursive forecast from drifting out of phase. While a series is too young for any of them, the
+    ``early_anchor`` lags stand in. The first ``warm_up`` hours are not trained on.
     """
 
     lags: tuple[int, ...]
@@ -51,11 +52,12 @@ class Features:
     means: tuple[int, ...] = ()
     known: tuple[str, ...] = ()
     warm_up: int = 0
+    early_anchor: tuple[int, ...] = ()
 
     @property
     def memory(self) -> int:
         """How many past hours the inputs reach back."""
-        return max((*self.lags, *self.anchor, *self.means))
+        return max((*self.lags, *self.anchor, *self.early_anchor, *self.means))
 
     def training_rows(self, series: DataFrame, keys: Sequence[str], weight: str | None = None) -> DataFrame:
         """``features``, ``label`` and ``weight`` per train hour of packed series that have a ``model.level``."""
@@ -64,9 +66,13 @@ class Features:
         hours = series.withColumn("values", evaluated_once(compressed))
         hours = hours.select("*", F.posexplode("values").alias("position", "value"))
 
+        def mean_of(lags: Sequence[int]) -> Column:
+            earlier = [F.get("values", position - lag) for lag in lags]
+            n_present = sum((own.isNotNull().cast("int") for own in earlier), F.lit(0))
+            return F.try_divide(sum(map(F.zeroifnull, earlier), F.lit(0.0)), n_present)
+
         lags = [F.expr(f"coalesce(get(values, position - {lag}), {MISSING}D)") for lag in self.lags]
-        anchors = [F.get("values", position - lag) for lag in self.anchor]
-        anchor = F.try_divide(sum(map(F.zeroifnull, anchors)), sum(own.isNotNull().cast("int") for own in anchors))
+        anchor = F.coalesce(mean_of(self.anchor), mean_of(self.early_anchor))
         rows = hours.select(
             *keys,
             "position",
@@ -87,8 +93,11 @@ class Features:
         """The same in NumPy, for rows of the last ``memory`` compressed values, in which NaN precedes a series."""
         means = [recent[:, -span:].mean(axis=1) for span in self.means]
         inputs = np.column_stack([recent[:, np.negative(self.lags)], *means, known])
-        anchors = recent[:, np.negative(self.anchor)]
-        anchor = np.nansum(anchors, axis=1) / np.maximum(np.isfinite(anchors).sum(axis=1), 1)
+        anchor = np.zeros(len(recent))
+        for lags in filter(None, (self.early_anchor, self.anchor)):
+            earlier = recent[:, np.negative(lags)]
+            n_present = np.isfinite(earlier).sum(axis=1)
+            np.divide(np.nansum(earlier, axis=1), n_present, out=anchor, where=n_present > 0)
         return np.where(np.isfinite(inputs), inputs, MISSING), anchor
 
 

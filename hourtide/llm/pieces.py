@@ -138,9 +138,13 @@ def best_path(word: Column, edges: Column) -> Column:
     return F.aggregate(F.sequence(F.lit(1), F.length(word)), at_start, reach, lambda best: F.element_at(best, -1).path)
 
 
+def with_leading_space(texts: pa.Array) -> pa.Array:
+    """``texts`` with the space that SentencePiece puts before each one that is not empty."""
+    return pc.if_else(pc.equal(texts, ""), "", pc.binary_replace_slice(texts, 0, 0, " "))
+
+
 def _split(texts: pa.Array, separable: np.ndarray) -> tuple[pa.Array, np.ndarray]:
-    led = pc.if_else(pc.equal(texts, ""), "", pc.binary_replace_slice(texts, 0, 0, " "))
-    data, offsets = utf8_bytes(pc.replace_substring(led, SPACE_MARK, " "))
+    data, offsets = utf8_bytes(pc.replace_substring(with_leading_space(texts), SPACE_MARK, " "))
     is_cut = np.zeros(len(data) + 1, bool)
     is_cut[1:-1] = separable[data[:-1], data[1:]]
     is_cut[offsets] = True

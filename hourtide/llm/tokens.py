@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import zlib
 from functools import cached_property
-from itertools import pairwise
+from itertools import chain, pairwise
 from pathlib import Path
 
 import numpy as np
@@ -21,27 +21,35 @@ from tokenizers import Tokenizer
 
 from hourtide.llm.batches import byte_slices, lists_of, offsets_of, over_byte_slices, row_sums, strings_of, utf8_bytes
 from hourtide.llm.expressions import text_or_empty, with_rows
+from hourtide.llm.pieces import NO_CHARACTER, SPACE_MARK, with_leading_space
 
 BATCH_BYTES = 8 << 20
 BYTES_PER_CALL = 32 << 10
 REMEMBERED_BYTES = 48 << 20
 
-# Shows whether a vocabulary's tokens or normaliser reach across the space after a word.
+SEPARATORS = b" \t\n"
+# The code points of three bytes that some tokenizer takes for white space. Those of two bytes are all led by C2.
+WIDE_BLANKS = (0x1680, 0x180E, *range(0x2000, 0x200C), 0x2028, 0x2029, 0x202F, 0x205F, ord(SPACE_MARK), 0x3000)
+# Shows whether a vocabulary's tokens or normaliser reach across the separator after a word.
 PROBE = "It's one of the  best,\n in a way: 12 345 . Café  <|endoftext|> ΟΔΟΣ 中文 x "
 
 
-def safe_boundaries(data: np.ndarray) -> np.ndarray:
-    """The positions in UTF-8 bytes of each space that follows a character which cannot be white space."""
-    spaces = np.flatnonzero((data[3:] == 0x20) & (data[2:-1] > 0x20)) + 3
-    # All white space beyond ASCII takes two bytes led by C2, or three led by E1, E2 or E3.
-    return spaces[(data[spaces - 2] != 0xC2) & ((data[spaces - 3] < 0xE1) | (data[spaces - 3] > 0xE3))]
+def safe_boundaries(data: np.ndarray, separators: bytes = SEPARATORS) -> np.ndarray:
+    """The positions in UTF-8 bytes of the ``separators`` that follow a character which cannot be white space."""
+    places = np.flatnonzero((data[3:] <= 0x20) & (data[2:-1] > 0x20)) + 3
+    is_safe = np.isin(np.arange(256), list(separators))[data[places]]
+    after_wide = np.flatnonzero(data[places - 1] >= 0x80)
+    endings = data[places[after_wide, None] - (3, 2, 1)]
+    is_blank = np.isin(endings.view("S3")[:, 0], [chr(blank).encode() for blank in WIDE_BLANKS])
+    is_safe[after_wide[is_blank | (endings[:, 1] == 0xC2)]] = False
+    return places[is_safe]
 
 
 class Encoder:
     """A ``.json`` (tokenizers) or ``.model`` (SentencePiece) vocabulary that adds no special tokens.
 
-    It carries the file's content, so executors need not have the file. A vocabulary whose ids would change at
-    ``safe_boundaries`` is given whole texts.
+    It carries the file's content, so executors need not have the file. Texts are split only at those
+    ``SEPARATORS`` at which the vocabulary's ids do not change; if there are none, it is given whole texts.
     """
 
     def __init__(self, path: str) -> None:
@@ -60,17 +68,34 @@ class Encoder:
         return tokenizer
 
     @cached_property
-    def _may_split(self) -> bool:
-        probe = PROBE.encode()
-        cuts = [0, *safe_boundaries(np.frombuffer(probe, np.uint8)), len(probe)]
-        whole, *parts = self._encode([PROBE, *(probe[start:end].decode() for start, end in pairwise(cuts))])
-        return whole == [token for part in parts for token in part]
+    def _separators(self) -> bytes:
+        return bytes(filter(self._splits_cleanly, SEPARATORS))
+
+    def _splits_cleanly(self, separator: int) -> bool:
+        probe = PROBE + PROBE.replace(" ", chr(separator))
+        segments, _ = self._split(pa.array([probe]), bytes([separator]))
+        return self._encode([probe]) == [list(chain(*self._encode_segments(segments.to_pylist())))]
+
+    def _split(self, texts: pa.Array, separators: bytes) -> tuple[pa.Array, np.ndarray]:
+        """The segments of all ``texts``, and where each text's segments start."""
+        data, offsets = utf8_bytes(with_leading_space(texts) if separators and not self._is_json else texts)
+        is_cut = np.zeros(len(data) + 1, bool)
+        is_cut[offsets] = is_cut[safe_boundaries(data, separators)] = True
+        cuts = np.flatnonzero(is_cut)
+        return strings_of(data, cuts), cuts.searchsorted(offsets)
 
     def _encode(self, texts: list[str]) -> list[list[int]]:
         if self._is_json:
             return [encoding.ids for encoding in self._library.encode_batch_fast(texts, add_special_tokens=False)]
         return self._library.encode(texts, num_threads=1)
 
+    def _encode_segments(self, segments: list[str]) -> list[list[int]]:
+        if self._is_json:
+            return self._encode(segments)
+        # A character that merges with nothing takes the space that SentencePiece would put before each segment.
+        leading, *encoded = self._encode([NO_CHARACTER + segment for segment in ["", *segments]])
+        return [ids[len(leading) :] for ids in encoded]
+
     def _ids_of(self, distinct: pa.Array) -> pa.ListArray:
         """Encode the segments not met before, and remember them while there is room."""
         place = pc.fill_null(pc.index_in(distinct, self._known), -1).to_numpy().copy()
@@ -78,7 +103,8 @@ class Encoder:
         new = distinct.filter(is_new)
         place[is_new] = len(self._known) + np.arange(len(new))
         calls = (part.to_numpy(zero_copy_only=False).tolist() for part in byte_slices(new, BYTES_PER_CALL))
-        encoded = [pa.array(self._encode(texts), self._known_ids.type) for texts in calls]
+        encode = self._encode_segments if self._separators else self._encode
+        encoded = [pa.array(encode(texts), self._known_ids.type) for texts in calls]
         ids = pa.concat_arrays([self._known_ids, *encoded])
         if ids.nbytes + self._known.nbytes + new.nbytes <= REMEMBERED_BYTES:
             self._known, self._known_ids = pa.concat_arrays([self._known, new]), ids
@@ -86,14 +112,9 @@ class Encoder:
 
     def _segments(self, texts: pa.Array) -> tuple[pa.ListArray, np.ndarray, np.ndarray]:
         """The ids of each distinct segment, which of them each segment is, and where each text's segments start."""
-        data, offsets = utf8_bytes(texts)
-        is_cut = np.zeros(len(data) + 1, bool)
-        is_cut[offsets] = True
-        if self._may_split:
-            is_cut[safe_boundaries(data)] = True
-        cuts = np.flatnonzero(is_cut)
-        coded = strings_of(data, cuts).dictionary_encode()
-        return self._ids_of(coded.dictionary), coded.indices.to_numpy(), np.searchsorted(cuts, offsets)
+        segments, starts = self._split(texts, self._separators)
+        coded = segments.dictionary_encode()
+        return self._ids_of(coded.dictionary), coded.indices.to_numpy(), starts
 
     def lengths(self, texts: pa.Array) -> np.ndarray:
         """The number of tokens in each text."""

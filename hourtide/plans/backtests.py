@@ -40,9 +40,11 @@ Tables = dict[str, DataFrame]
 SAMPLE_COHORT = "Sample"
 COHORT_LAYOUT = Layout(("cohort", STATION))
 CALENDAR = ("weekday", "hour", "days_to_holiday")
+# Anchored on the same hour of the last four weeks, the trees need only learn what sets this week apart.
 CONTEXT_FEATURES = Features(
     lags=(1, 2, 3, 23, 24, 25, 48, 168),
-    anchor=(24, 168),
+    anchor=(168, 336, 504, 672),
+    early_anchor=(24,),
     means=RUNNING_MEAN_HOURS,
     known=(*CALENDAR, *WEATHER_MEASURES),
 )

@@ -5,6 +5,8 @@ from collections import Counter
 
 from tokenizers import Tokenizer
 
+import pytest
+
 import corpus_pipeline
 from hourtide.llm.tables import SCHEMAS, tokenizer_file
 from tests.llm.support import bag, with_extras
@@ -45,3 +47,13 @@ def test_stages_on_planted_and_odd_rows(spark, tmp_path):
 def test_no_rows(spark, tmp_path):
     spark.createDataFrame([], SCHEMAS["documents"]).write.parquet(str(tmp_path / "documents.parquet"))
     assert not bag(corpus_pipeline.run(spark, str(tmp_path)), "doc_id", "sequence_id")
+
+
+def test_the_command_writes_the_result_and_refuses_an_existing_folder_before_any_work(spark, tmp_path, monkeypatch):
+    started, target = [], str(tmp_path / "packed")
+    monkeypatch.setattr(corpus_pipeline, "build_session", lambda: spark)
+    monkeypatch.setattr(corpus_pipeline, "run", lambda _, data: started.append(data) or spark.range(3))
+    corpus_pipeline.main(["corpus", target])
+    with pytest.raises(SystemExit):
+        corpus_pipeline.main(["corpus", target])
+    assert started == ["corpus"] and spark.read.parquet(target).count() == 3

@@ -12,6 +12,7 @@ from tokenizers import Tokenizer
 
 from hourtide.llm import queries, tokens
 from hourtide.llm.batches import byte_slices
+from hourtide.llm.pieces import SPACE_MARK
 from hourtide.llm.tables import tokenizer_file
 from hourtide.llm.tokens import Encoder, count_tokens, token_pieces
 from tests.llm.support import ODD_TEXTS, bag, documents, numbered, physical_plan, prose, sample_rows, with_extras
@@ -31,6 +32,7 @@ def library_encoder(name):
 def test_splitting_and_remembering_never_change_ids(name, monkeypatch):
     monkeypatch.setattr(tokens, "REMEMBERED_BYTES", 40_000)
     atoms = [*"   \n\tab'1.é中Σ", "'s", " ", " ", "　", "́", "\x1c", "᠎", "<|endoftext|>"]
+    atoms += [*"\r;。", SPACE_MARK]
     draw, encoder, encode = random.Random(0), Encoder(tokenizer_file(name)), library_encoder(name)
     for _ in range(5):
         texts = ["".join(draw.choices(atoms, k=draw.randrange(25))) for _ in range(300)]
@@ -38,6 +40,16 @@ def test_splitting_and_remembering_never_change_ids(name, monkeypatch):
         assert [ids[offsets[i] : offsets[i + 1]].tolist() for i in range(len(texts))] == list(map(encode, texts))
 
 
+@pytest.mark.parametrize("name", VOCABULARIES)
+@pytest.mark.parametrize("separator", [" ", "\t", "\n", "。\n"])
+def test_a_long_text_reaches_the_tokenizer_in_short_segments(name, separator, monkeypatch):
+    text, encoder, handed = prose(3, 5_000).replace(" ", separator), Encoder(tokenizer_file(name)), []
+    encode = encoder._encode
+    monkeypatch.setattr(encoder, "_encode", lambda texts: handed.extend(texts) or encode(texts))
+    assert encoder.lengths(pa.array([None, text, ""])).tolist() == [0, len(library_encoder(name)(text)), 0]
+    assert max(map(len, handed)) < 200
+
+
 def test_batches_are_balanced_by_bytes():
     texts = pa.array(["aaaa", None, "éé", "a" * 20, "b", "c"])
     assert [part.to_pylist() for part in byte_slices(texts, 8)] == [["aaaa", None, "éé"], ["a" * 20], ["b", "c"]]

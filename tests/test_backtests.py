@@ -289,10 +289,11 @@ def test_a_group_without_any_score_takes_the_first_candidate(spark, output):
     assert rows(tables["forecasts"], "forecast", "window_length") == [(7, 2), (7, 2)]
 
 
-def test_pooled_trees_predict_in_numpy_what_they_predict_in_mllib(network, output):
+@pytest.mark.parametrize(("anchor", "early_anchor"), [((24, 168), ()), ((48, 168), (24,))])
+def test_pooled_trees_predict_in_numpy_what_they_predict_in_mllib(network, output, anchor, early_anchor):
     clock = F.transform(F.sequence(F.lit(0), F.lit(399)), lambda hour: F.when(hour % 50 != 0, hour % 24))
     series = network.where("station_complex_id = '2'").withColumn("clock", clock)
-    features = Features(lags=(1, 24), anchor=(24, 168), means=(24,), known=("clock",))
+    features = Features(lags=(1, 24), anchor=anchor, early_anchor=early_anchor, means=(24,), known=("clock",))
     (result,) = Backtest.run(series, PooledBoosting(output.path, features=features, n_trees=3)).results.collect()
     levelled = series.withColumn("model", F.struct(F.lit(result.model.level).alias("level")))
     training = features.training_rows(levelled, SERIES)
@@ -301,6 +302,21 @@ def test_pooled_trees_predict_in_numpy_what_they_predict_in_mllib(network, outpu
     np.testing.assert_allclose(result.fitted, compressed * abs(compressed) * result.model.level, atol=1e-9)
 
 
+def test_the_early_anchor_stands_in_only_until_a_series_reaches_an_anchor_lag():
+    features = Features(lags=(1,), anchor=(2, 4), early_anchor=(1,))
+    recent = np.array([[np.nan] * (4 - age) + [10, 20, 40, 80][:age] for age in range(5)])
+    assert features.inputs_and_anchor(recent, np.empty((5, 0)))[1].tolist() == [0, 10, 10, 20, 25]
+
+
+def test_the_featured_model_beats_repeating_the_last_day(spark, sample_dir):
+    featured = by_series(run(spark, "featured_forecast", sample_dir)[0]).values()
+    naive = [
+        np.abs(np.resize(train[-24:], len(test)) - test).mean() / naive_scale(train)
+        for train, test in usable_series(sample_dir).values()
+    ]
+    assert np.median([hours[0].error_value for hours in featured]) < np.median(naive)
+
+
 def test_hours_without_weight_teach_a_pooled_model_nothing(spark, output):
     closed = np.random.default_rng(1).random(400) < 0.4
     series = packed(spark, {"1": np.where(closed, 0, 100)}, n_test=10).withColumn("weights", F.lit(1.0 - closed))
