@@ -23,6 +23,9 @@ ROWS_PER_SALT = 1_000_000
 KEY_BUCKETS = 65_536
 HASH_TABLE_BYTES_PER_TASK = 64 * 1024**2
 SLOT_BYTES = 8
+FILTER_BYTES_PER_KEY = 2
+MAX_FILTER_BYTES = 32 * 1024**2
+WORDS_PER_BLOCK = 16
 
 
 def _bytes(value: Column, data_type: DataType) -> Column:
@@ -130,13 +133,48 @@ def attach(
     return salted_join(rows, lookup, keys, how, strategy, row_count=row_count)
 
 
+def _key_hash(rows: DataFrame, keys: Sequence[str]) -> Column:
+    return F.xxhash64(*[F.col(key).cast(rows.schema[key].dataType) for key in keys])
+
+
+def sift(rows: DataFrame, wanted: DataFrame, n_wanted: int | None = None) -> tuple[DataFrame, DataFrame]:
+    """Part ``rows``, without a shuffle, into those that may match a row of ``wanted`` and those that cannot.
+
+    The cluster builds a Bloom filter of ``wanted``, which is broadcast. Its bits never take more than
+    ``MAX_FILTER_BYTES``; a fuller filter only lets more rows through. ``wanted`` is counted unless
+    ``n_wanted`` is given, so it should be checkpointed.
+    """
+    n_wanted = wanted.count() if n_wanted is None else n_wanted
+    n_blocks = max(1, min(n_wanted * FILTER_BYTES_PER_KEY, MAX_FILTER_BYTES) // (WORDS_PER_BLOCK * SLOT_BYTES))
+
+    def digit(shift: int, base: int) -> Column:
+        return (F.shiftrightunsigned("_hash", shift) % base).cast("int")
+
+    def hashed(frame: DataFrame) -> DataFrame:
+        return frame.withColumn("_hash", _key_hash(rows, wanted.columns)).withColumn("_block", digit(36, n_blocks))
+
+    # A key sets five bits within one word of one block.
+    word, one = digit(30, WORDS_PER_BLOCK), F.lit(1).cast("long")
+    bits = reduce(lambda a, b: a.bitwiseOR(b), [F.call_function("shiftleft", one, digit(6 * n, 64)) for n in range(5)])
+    marks = hashed(wanted).repartition("_block").select("_block", word.alias("_word"), bits.alias("_bits"))
+    words = ", ".join(f"bit_or(if(_word = {own}, _bits, 0))" for own in range(WORDS_PER_BLOCK))
+    blocks = checkpoint(marks.groupBy("_block").agg(F.expr(f"array({words})").alias("_words")))
+    probed = hashed(rows).join(F.broadcast(blocks), "_block", "left")
+    may_match = F.get("_words", word).bitwiseAND(bits).eqNullSafe(bits)
+    return tuple(probed.where(side).drop("_hash", *blocks.columns) for side in (may_match, ~may_match))
+
+
 def likely_matches(rows: DataFrame, wanted: DataFrame) -> DataFrame:
     """All ``rows`` that match a row of ``wanted`` in its columns, and possibly others, without a shuffle.
 
     A cheap filter before an exact join. It broadcasts a 64-bit hash per wanted row if those fit, and
-    otherwise lets every row pass. ``wanted`` should be checkpointed.
+    otherwise the bounded filter of ``sift``. Where broadcasts are switched off, every row passes.
+    ``wanted`` should be checkpointed.
     """
-    key_hash = F.xxhash64(*[F.col(key).cast(rows.schema[key].dataType) for key in wanted.columns])
-    if wanted.count() * SLOT_BYTES > broadcast_limit(wanted.sparkSession):
+    limit = broadcast_limit(wanted.sparkSession)
+    if limit < 0:
         return rows
+    key_hash, n_wanted = _key_hash(rows, wanted.columns), wanted.count()
+    if n_wanted * SLOT_BYTES > limit:
+        return sift(rows, wanted, n_wanted)[0]
     return rows.join(F.broadcast(wanted.select(key_hash.alias("_hash"))), key_hash == F.col("_hash"), "left_semi")

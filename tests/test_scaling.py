@@ -7,6 +7,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from hourtide.operators import joins
 from hourtide.operators.joins import attach, fits_broadcast, likely_matches, salted_join
 from hourtide.operators.nearest import nearest_sites
 from hourtide.operators.quantiles import exact_quantiles, with_rank
@@ -50,6 +51,17 @@ def test_the_hash_filter_never_loses_a_match(skewed, configure):
     assert likely_matches(facts, lookup.select("key")).count() == facts.count()
 
 
+@pytest.mark.parametrize(("filter_bytes", "most_extra"), [(joins.MAX_FILTER_BYTES, 1000), (1024, 4000)])
+def test_too_many_keys_to_broadcast_still_filter_unshuffled(spark, configure, monkeypatch, filter_bytes, most_extra):
+    configure("spark.sql.autoBroadcastJoinThreshold", "1k")
+    monkeypatch.setattr(joins, "MAX_FILTER_BYTES", filter_bytes)
+    facts = spark.range(50_000).selectExpr("id", "nullif(id, 0) AS key")
+    wanted = checkpoint(facts.where("id % 50 = 0").select(F.col("key").cast("int")))
+    passed = likely_matches(facts, wanted)
+    assert set(rows(facts.where("id % 50 = 0"))) <= set(rows(passed))
+    assert passed.count() <= 1000 + most_extra and "Exchange hashpartitioning" not in physical_plan(passed)
+
+
 @pytest.mark.parametrize("spread", [1e6, 1e-3, 1e-10])
 def test_weighted_quantiles_are_exact_however_close_the_values(spark, spread):
     chance = np.random.default_rng(1)
