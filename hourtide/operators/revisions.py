@@ -6,6 +6,8 @@ that maximum is indifferent to order, batching and repeats, so every merge built
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -20,6 +22,7 @@ POINT = (STATION, TIME, PAYMENT, FARE)
 DAY = [STATION, "date"]
 COUNTS = (MEASURE, "transfers")
 PRECEDENCE = ("published_at", "revision_id")
+ROWS_PER_TASK = 1_000_000
 
 
 def exported_points(facts: DataFrame) -> DataFrame:
@@ -28,7 +31,10 @@ def exported_points(facts: DataFrame) -> DataFrame:
     ``exported`` keeps a point's original ridership through later changes; it is null for the points
     that only revisions bring.
     """
-    points = facts.groupBy(*POINT).agg(*[total(name).alias(name) for name in COUNTS])
+    # Nearly every row is a point of its own, so summing before the shuffle would only fill memory. The rows of a
+    # station-hour travel together, which compresses well, to tasks small enough to sum and sort without spilling.
+    n_tasks = max(math.ceil(facts.count() / ROWS_PER_TASK), facts.sparkSession.sparkContext.defaultParallelism)
+    points = facts.repartition(n_tasks, STATION, TIME).groupBy(*POINT).agg(*[total(name).alias(name) for name in COUNTS])
     return points.withColumns(
         {
             "published_at": F.lit(None).cast("timestamp_ntz"),

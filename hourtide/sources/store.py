@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from hourtide.functions.clock import date_of
-from hourtide.operators.joins import broadcast_limit, fits_broadcast, join_null_safe, likely_matches, shuffled
+from hourtide.operators.joins import broadcast_limit, fits_broadcast, join_null_safe, likely_matches, shuffled, sift
 from hourtide.operators.selection import on_dates
 from hourtide.session import checkpoint, concurrently, run_folder
 from hourtide.sources.files import Folder
@@ -265,10 +265,16 @@ class StoredTable:
     def _merged(self, bases: Sequence[Part], changes: Sequence[Part]) -> DataFrame:
         changed_rows = self._scan(changes)
         changed_keys = changed_rows.select(*self.keys)
-        if sum(part.size for part in changes) > broadcast_limit(self.spark) or not fits_broadcast(changed_keys):
+        base_size, change_size = (sum(part.size for part in parts) for parts in (bases, changes))
+        limit = broadcast_limit(self.spark)
+        # The bases, however large, are filtered without a shuffle, unless most of their rows may have changed.
+        if change_size <= limit and fits_broadcast(changed_keys):
+            untouched = join_null_safe(self._scan(bases), F.broadcast(changed_keys), self.keys, "left_anti")
+        elif limit >= 0 and change_size < base_size:
+            contested, untouched = sift(self._scan(bases), changed_keys)
+            changed_rows = changed_rows.unionByName(contested)
+        else:
             return self._newest(self._scan([*bases, *changes]))
-        # Few changes: the bases, however large, are filtered without a shuffle.
-        untouched = join_null_safe(self._scan(bases), F.broadcast(changed_keys), self.keys, "left_anti")
         return untouched.drop(VERSION, MONTH).unionByName(self._newest(changed_rows))
 
     def _write(self, rows: DataFrame, kind: str, tag: str) -> None:

@@ -94,6 +94,17 @@ def test_many_small_upserts_keep_folders_listings_and_shuffles_bounded(spark, ou
     assert untouched.count("FileScan") == merged.count("FileScan") == 1 and "Exchange" not in untouched
 
 
+def test_unchanged_rows_are_not_shuffled_when_the_changes_are_too_many_to_broadcast(spark, output, configure):
+    configure("spark.sql.autoBroadcastJoinThreshold", "1k")
+    table, base = output.table("values", ["key"]), spark.range(20_000).selectExpr("nullif(id, 0) AS key", "id AS value")
+    table.replace(base)
+    table.upsert(base.where("value < 500").selectExpr("key", "-1L AS value", "value % 2 = 1 AS is_deleted"))
+    current, updated = table.read(), base.where("value < 500 AND value % 2 = 0").selectExpr("key", "-1L")
+    assert rows(current) == rows(base.where("value >= 500").union(updated))
+    untouched = physical_plan(current).partition("Window")[0]
+    assert "FileScan" in untouched and "Exchange hashpartitioning" not in untouched
+
+
 def test_appended_folders_are_folded_too(spark, output, monkeypatch):
     monkeypatch.setattr(store, "COMPACTION_INTERVAL", 3)
     table = output.table("log")
