@@ -87,6 +87,12 @@ def day_arrays(facts: DataFrame, roles: Roles = FACTS) -> DataFrame:
     return facts.withColumns(parts).groupBy(roles.station, "date").agg(F.expr(f"array({sums})").alias("hours"))
 
 
+def summed_hours() -> Column:
+    """Aggregate over ``day_arrays`` rows: their ``hours`` added up hour by hour, null where all are null."""
+    sums = ", ".join(f"sum(hours[{hour}])" for hour in range(HOURS_PER_DAY))
+    return F.expr(f"array({sums})").alias("hours")
+
+
 def whole_day_total(roles: Roles = FACTS) -> Column:
     """On ``station_days`` split by further columns: the station's total over all parts of that day."""
     return F.sum(roles.measure).over(Window.partitionBy(roles.station, "date"))

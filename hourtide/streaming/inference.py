@@ -5,14 +5,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hourtide.columns import MEASURE, PANEL, PERIOD, STATION, TIME
+from hourtide.columns import MEASURE, PANEL, STATION, TIME
 from hourtide.forecasting.recursive import Recursive
 from hourtide.forecasting.tuning import BOOSTED
-from hourtide.functions.clock import HOURS_PER_DAY, add_hours, date_of, hours_between, midnight
-from hourtide.functions.numbers import counting, whole_forecast
-from hourtide.operators.joins import shuffled
-from hourtide.operators.panel import assign_windows
-from hourtide.operators.rollups import station_hours
+from hourtide.functions.clock import HOURS_PER_DAY, add_hours, date_of, midnight
+from hourtide.functions.numbers import whole_forecast
+from hourtide.operators.joins import likely_matches, shuffled
+from hourtide.operators.panel import assign_windows, near_windows
+from hourtide.operators.rollups import day_arrays, summed_hours
 from hourtide.operators.series import hour_at
 from hourtide.plans.backtests import stored_models
 from hourtide.session import checkpoint
@@ -20,6 +20,7 @@ from hourtide.sources.store import Output, StoredTable
 from hourtide.streaming.job import StreamJob, accumulate
 
 KEYS = list(PANEL.keys)
+DAY = [STATION, "date"]
 
 
 class ModelInference(StreamJob):
@@ -27,7 +28,7 @@ class ModelInference(StreamJob):
 
     The models are those that ``plans.backtests.train_models`` left in ``output``; nothing is refitted. A series
     runs to its last hour with rows so far. A batch redoes only the series whose test it can affect, which the
-    window's length bounds, and writes only the hours that changed.
+    window's length bounds, and writes only the hours that changed. The true hours are stored a station-day to a row.
     """
 
     def __init__(self, output: Output, windows: DataFrame, forecaster: Recursive = BOOSTED) -> None:
@@ -42,20 +43,24 @@ class ModelInference(StreamJob):
         return self.output.table("next_hour", [*KEYS, TIME], time=TIME)
 
     def apply(self, batch: DataFrame, tag: str) -> None:
-        totals = self.output.table("station_hours", [STATION, TIME], time=TIME)
-        arrived = assign_windows(station_hours(batch), self.windows, TIME)
-        arrived = checkpoint(arrived.select(*KEYS, TIME, MEASURE, "first_hour", "end_date"))
-        accumulate(totals, arrived.select(STATION, TIME, MEASURE).distinct(), tag)
+        totals = self.output.table("station_hours", DAY, time="date")
+        days = day_arrays(near_windows(batch, self.windows, TIME))
+        arrived = checkpoint(assign_windows(days, self.windows, "date"))
+        accumulate(totals, arrived.select(*days.columns).distinct(), tag, summed_hours())
 
-        last_position = hours_between("first_hour", midnight("end_date")) + HOURS_PER_DAY - 1
-        touched = arrived.drop(TIME, MEASURE).distinct().withColumn("position", F.explode(counting(0, last_position)))
-        wanted = checkpoint(touched.withColumn(TIME, hour_at(F.col("position"))))
-        hours = wanted.join(shuffled(totals.lookup(wanted.select(STATION, TIME))), [STATION, TIME], "left")
-        values = F.sort_array(F.collect_list(F.struct("position", F.zeroifnull(MEASURE).alias("value")))).value
-        n_heard = F.max(F.when(F.col(MEASURE).isNotNull(), F.col("position") + 1))
-        series = hours.groupBy(PERIOD, STATION, "first_hour").agg(F.slice(values, 1, n_heard).alias("history"))
+        touched = checkpoint(arrived.select(*KEYS, "first_hour", "start_date", "end_date").distinct())
+        wanted = touched.withColumn("date", F.explode(F.sequence("start_date", "end_date")))
+        stored = wanted.join(shuffled(totals.lookup(wanted.select(*DAY))), DAY, "left")
+        day = F.struct("date", F.coalesce("hours", F.array_repeat(F.lit(None), HOURS_PER_DAY)).alias("hours"))
+        chained = F.flatten(F.sort_array(F.collect_list(day)).hours).alias("hours")
+        n_heard = F.array_max(F.transform("hours", lambda value, hour: F.when(value.isNotNull(), hour + 1)))
+        skipped = F.hour("first_hour")
+        series = stored.groupBy(*KEYS, "first_hour").agg(chained).withColumn("n_hours", n_heard - skipped)
+        history = F.transform(F.slice("hours", skipped + 1, "n_hours"), F.zeroifnull).alias("history")
+        series = series.where(F.col("n_hours") > self.forecaster.window_length).select(*KEYS, "first_hour", history)
 
-        modelled = series.join(shuffled(stored_models(self.output)), KEYS)
+        models = likely_matches(stored_models(self.output), touched.select(*KEYS))
+        modelled = series.join(shuffled(models), KEYS)
         results = self.forecaster.predict(modelled.withColumn("steps", F.array().cast("array<long>")))
         fits = results.select("*", F.posexplode("fitted").alias("position", "fit"))
         position = F.col("position")

@@ -12,7 +12,7 @@ from __future__ import annotations
 
 from abc import ABC, abstractmethod
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -53,13 +53,13 @@ class StreamJob(ABC):
             self.apply(self.output.spark.createDataFrame([], stream.schema), "no-input")
 
 
-def accumulate(table: StoredTable, increments: DataFrame, tag: str) -> None:
-    """Add ``increments``, one row per key of ``table``, to its other columns."""
+def accumulate(table: StoredTable, increments: DataFrame, tag: str, *sums: Column) -> None:
+    """Add ``increments``, one row per key of ``table``, to its other columns, by the aggregates ``sums`` if given."""
     if table.has(tag):
         return
     if table.exists():
         increments = checkpoint(increments)
-        sums = [F.sum(name).alias(name) for name in increments.columns if name not in table.keys]
+        sums = sums or [F.sum(name).alias(name) for name in increments.columns if name not in table.keys]
         stored = table.lookup(increments.select(*table.keys))
         increments = stored.unionByName(increments).groupBy(*table.keys).agg(*sums)
     table.upsert(increments, tag)
