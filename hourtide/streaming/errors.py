@@ -6,9 +6,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hourtide.columns import MEASURE, STATION, TIME
-from hourtide.functions.clock import date_of
+from hourtide.functions.clock import date_of, hour_start
 from hourtide.operators.joins import shuffled
-from hourtide.operators.rollups import station_hours
+from hourtide.operators.rollups import day_arrays, summed_hours
 from hourtide.operators.scoring import MODEL, TARGET, error_summary, latest_forecasts
 from hourtide.session import checkpoint, concurrently
 from hourtide.sources.store import StoredTable
@@ -26,7 +26,8 @@ class ForecastErrors(StreamJob):
     """Keeps ``errors``: each model's daily error per station, from a ``both_sides`` stream.
 
     ``actuals`` and ``forecasts`` hold the two sides, so either may come first. Each batch recomputes
-    the station-days that it touches, which lets late rows and reissued forecasts correct them.
+    the station-days that it touches, which lets late rows and reissued forecasts correct them. Both
+    sides keep a day's hours in one row, so lookups and joins move days rather than single hours.
     """
 
     @property
@@ -36,27 +37,30 @@ class ForecastErrors(StreamJob):
     def apply(self, batch: DataFrame, tag: str) -> None:
         if self.table.has(tag):
             return
-        actuals = self.output.table("actuals", [*DAY, TIME], time="date")
-        forecasts = self.output.table("forecasts", [MODEL, *DAY, TARGET], time="date")
-        is_forecast = F.col(MODEL).isNotNull()
+        actuals = self.output.table("actuals", DAY, time="date")
+        forecasts = self.output.table("forecasts", [MODEL, *DAY], time="date")
+        is_forecast, target_date = F.col(MODEL).isNotNull(), date_of(TARGET).alias("date")
 
         def store_actuals() -> DataFrame:
-            hours = checkpoint(station_hours(batch.where(~is_forecast)).withColumn("date", date_of(TIME)))
-            accumulate(actuals, hours, tag)
-            return hours.select(*DAY)
+            days = checkpoint(day_arrays(batch.where(~is_forecast & F.col(TIME).isNotNull())))
+            accumulate(actuals, days, tag, summed_hours())
+            return days.select(*DAY)
 
         def store_forecasts() -> DataFrame:
-            issued = checkpoint(latest_forecasts(batch.where(is_forecast), STATION).withColumn("date", date_of(TARGET)))
-            latest = issued
+            contenders = batch.where(is_forecast)
+            days = checkpoint(contenders.select(MODEL, STATION, target_date).distinct())
             if forecasts.exists():
-                contenders = forecasts.lookup(issued.select(*forecasts.keys)).unionByName(issued)
-                latest = latest_forecasts(contenders, STATION).withColumn("date", date_of(TARGET))
-            forecasts.upsert(latest, tag)
-            return issued.select(*DAY)
+                stored = forecasts.lookup(days).select(MODEL, STATION, F.inline("in_force"))
+                contenders = stored.unionByName(contenders.select(*stored.columns))
+            latest = latest_forecasts(contenders, STATION)
+            in_force = F.collect_list(F.struct(*latest.drop(MODEL, STATION).columns)).alias("in_force")
+            forecasts.upsert(latest.groupBy(MODEL, STATION, target_date).agg(in_force), tag)
+            return days.select(*DAY)
 
         observed, forecast = concurrently(self.output.spark, [store_actuals, store_forecasts])
         touched = checkpoint(observed.union(forecast).distinct())
-        expected = forecasts.lookup(touched).withColumnRenamed(TARGET, TIME)
-        matches = expected.join(shuffled(actuals.lookup(touched)), [*DAY, TIME])
-        errors = matches.withColumn("error", F.rint("predicted") - F.col(MEASURE))
+        days = forecasts.lookup(touched).join(shuffled(actuals.lookup(touched)), DAY)
+        truth = F.when(hour_start(TARGET) == F.col(TARGET), F.col("hours")[F.hour(TARGET)])
+        matches = days.select(MODEL, *DAY, "hours", F.inline("in_force")).where(truth.isNotNull())
+        errors = matches.withColumn("error", F.rint("predicted") - truth)
         self.table.upsert(errors.groupBy(MODEL, *DAY).agg(*error_summary("n_hours")), tag)
