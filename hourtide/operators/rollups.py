@@ -135,9 +135,18 @@ def enrich(facts: DataFrame, roles: Roles = FACTS, totals: DataFrame | None = No
     """Add the calendar fields and both daily totals to every row.
 
     The totals are aggregated first and joined back: a window would sort a hub's whole day in one
-    task. Pass ``totals`` to reuse a ``daily_totals`` table, with any columns added to it.
+    task. They are joined a station-day at a time, with its fare classes in a map, which keeps the lookup
+    small and like rows together in a shuffle. Pass ``totals`` to reuse a ``daily_totals`` table, with any
+    columns added to it.
     """
     require_columns(facts, roles.required, "facts")
-    totals = (daily_totals(facts, roles) if totals is None else totals).withColumnRenamed("n_rows", "_n_rows")
-    keys = [roles.station, roles.fare, "date"]
-    return attach(with_calendar(facts, roles), totals, keys, row_count="_n_rows").drop("_n_rows")
+    totals = daily_totals(facts, roles) if totals is None else totals
+    # A map takes no null key, but it takes a struct that holds a null.
+    day, fare = [roles.station, "date"], F.struct(roles.fare)
+    figures = F.struct(*totals.drop(*day, roles.fare, "n_rows").columns)
+    by_fare = F.map_from_entries(F.collect_list(F.struct(fare, figures))).alias("_totals")
+    days = totals.groupBy(*day).agg(F.sum("n_rows").alias("_n_rows"), by_fare)
+    dated = facts.withColumn("_date", date_of(roles.time))
+    rows = attach(dated, days.withColumnRenamed("date", "_date"), [roles.station, "_date"], row_count="_n_rows")
+    rows = with_calendar(rows.drop("_date", "_n_rows"), roles)
+    return rows.withColumn("_totals", F.col("_totals")[fare]).select("*", "_totals.*").drop("_totals")

@@ -12,7 +12,7 @@ from hourtide.plans.loading import ingest_exports, load_and_tier, replay_quarant
 from hourtide.queries import loading
 from hourtide.sources.exports import RIDERSHIP_EXPORT, ExportFormat, read_exports, read_lines
 from hourtide.sources.inference import infer_column_types
-from tests.support import at, facts, recording_plans, rows, stopping_before
+from tests.support import at, facts, physical_plan, recording_plans, rows, stopping_before
 
 HEADER = "transit_timestamp,station_complex_id,fare_class_category,ridership"
 NOON = "02/01/2024 12:00:00 PM"
@@ -154,6 +154,15 @@ def test_enriching_needs_all_four_roles(spark):
         enrich(facts(spark, ("1", 0, 1)), Roles(fare="ticket"))
 
 
+def test_enriching_shuffles_rows_by_station_day_and_finds_each_fare_class(spark, no_broadcasts):
+    fares = [("a", 1), ("a", 2), ("A", 4), ("", 8), (None, 16), ("b", None)]
+    enriched = enrich(facts(spark, *[("1", 0, riders, {"fare_class_category": fare}) for fare, riders in fares]))
+    shuffles = [line for line in physical_plan(enriched).splitlines() if "Exchange" in line]
+    assert shuffles and not any("fare_class_category" in line for line in shuffles)
+    totals = rows(enriched, "row_id", "daily_ridership", "daily_ridership_fare_class")
+    assert totals == [(row, 31, own) for row, own in enumerate([3, 3, 4, 8, None, 0])]
+
+
 def test_first_and_last_follow_file_order_and_skip_nulls(spark):
     hour = facts(spark, *[("1", 0.9 - n / 10, None, {"borough": own}) for n, own in enumerate([None, "z", "a", None])])
     extras = {name: ("borough", name) for name in ("first", "last", "min", "nunique")}
