@@ -1,4 +1,4 @@
-"""One boosted-tree model for a whole group of series, trained across the cluster by MLlib.
+"""One boosted-tree model for a whole group of series, trained across the cluster.
 
 No task ever holds a group: its training rows stay distributed. The finished trees are small, so they
 are broadcast, and each task runs the hour-by-hour recursion for its own series instead of Spark
@@ -20,12 +20,12 @@ from functools import partial
 import numpy as np
 from pyspark import Broadcast
 from pyspark.ml.functions import array_to_vector
-from pyspark.ml.regression import GBTRegressor
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from hourtide.columns import PANEL, Layout
 from hourtide.forecasting.base import Forecaster, SeriesPredictor
+from hourtide.forecasting.pool_training import PoolTrainer
 from hourtide.forecasting.trees import NODE, forest_predictor
 from hourtide.functions.numbers import array_mean, evaluated_once, is_finite
 from hourtide.operators.arrow import Record
@@ -199,18 +199,10 @@ class PooledBoosting(Forecaster):
     def _train(self, models: DataFrame, path: str, n_rows: int) -> None:
         # Every tree level is a job over all tasks, so their number grows slowly until they are full.
         n_tasks = max(math.isqrt(n_rows // FEWEST_ROWS_PER_TASK), math.ceil(n_rows / MOST_ROWS_PER_TASK))
-        # MLlib's seeded choice of bins depends on the layout of rows, so that must depend on the keys alone.
+        # The seeded choice of bins depends on the layout of rows, so that must depend on the keys alone.
         members = models.where(F.col("model.path") == path).repartition(n_tasks, *self.keys)
-        booster = GBTRegressor(
-            weightCol="weight",
-            maxIter=self.n_trees,
-            maxDepth=self.max_depth,
-            stepSize=self.learning_rate,
-            minInstancesPerNode=self.min_leaf_rows,
-            seed=self.seed,
-        )
         rows = self.features.training_rows(members.sortWithinPartitions(*self.keys), self.keys, self.weight)
-        booster.fit(rows).save(path)
+        PoolTrainer(self.n_trees, self.max_depth, self.learning_rate, self.min_leaf_rows, self.seed).train(rows, path)
 
     def _load_forests(self, spark: SparkSession, paths: Sequence[str]) -> dict[str, Record]:
         """A pool's model has fewer than ``n_trees * 2 ** (max_depth + 1)`` nodes, however many rows it saw."""

@@ -34,6 +34,14 @@ def _compiled(context: SparkContext, source: Path) -> tuple[JavaObject, Path]:
     return compiler.getClassLoader(), path
 
 
+@cache
+def _shipped(context: SparkContext, source: Path) -> JavaObject:
+    """A loader of the classes in ``source``, which RDD jobs then find on the executors too."""
+    loader, jar = _compiled(context, source)
+    context._jsc.addJar(jar.as_uri())
+    return loader
+
+
 def call_java(spark: SparkSession, source: Path, name: str, returns: str, *arguments: Column | str) -> Column:
     """Call the function ``name``, a class nested in the one that ``source`` is named after. ``returns`` is DDL."""
     registered = f"{PACKAGE}_{source.stem}_{name}".lower()
@@ -46,3 +54,10 @@ def call_java(spark: SparkSession, source: Path, name: str, returns: str, *argum
             result_type = spark._jvm.org.apache.spark.sql.types.DataType.fromDDL(returns)
             spark._jsparkSession.udf().register(registered, function, result_type)
     return F.call_function(registered, *arguments)
+
+
+def java_instance(spark: SparkSession, source: Path) -> JavaObject:
+    """A new object of the class that ``source`` is named after. Its Spark jobs may use the classes nested in it."""
+    with _registering:
+        loader = _shipped(spark.sparkContext, source)
+    return loader.loadClass(f"{PACKAGE}.{source.stem}").newInstance()
