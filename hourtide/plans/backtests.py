@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from hourtide.columns import BOROUGH, PANEL, PERIOD, STATION, Layout
 from hourtide.forecasting.additive import AdditiveSeasonal
 from hourtide.forecasting.arima import SARIMA
-from hourtide.forecasting.backtest import Backtest, compare_models, forecast_rows
+from hourtide.forecasting.backtest import Backtest, compare_models, forecast_rows, with_test_steps
 from hourtide.forecasting.base import Forecaster
 from hourtide.forecasting.naive import SeasonalNaive
 from hourtide.forecasting.pooled import Features, PooledBoosting
@@ -28,7 +28,7 @@ from hourtide.operators.closures import with_closures
 from hourtide.operators.clustering import CLUSTER, cluster_series
 from hourtide.operators.context import WEATHER_MEASURES, with_weather
 from hourtide.operators.features import RUNNING_MEAN_HOURS, with_calendar_features
-from hourtide.operators.joins import attach, shuffled
+from hourtide.operators.joins import attach, join_null_safe, shuffled
 from hourtide.operators.scoring import side_by_side
 from hourtide.operators.series import pack, spread_evenly, testable, unpack, window_series
 from hourtide.operators.stations import first_values
@@ -104,8 +104,10 @@ def publish_by_period(errors: DataFrame, windows: DataFrame, output: Output, fir
 
 def train_models(series: DataFrame, forecaster: Forecaster, output: Output, layout: Layout = PANEL) -> None:
     """Fit every testable series and store the result as ``models``. The other series are listed in ``left_out``."""
-    fitted = Backtest(series, checkpoint(forecaster.fit(spread_evenly(testable(series)))), layout)
-    output.publish_all(models=fitted.models(), left_out=fitted.left_out())
+    fitted = Backtest(series, forecaster.fit(spread_evenly(testable(series))), layout)
+    stored = output.publish("models", fitted.models()).select(*layout.keys)
+    unfitted = join_null_safe(testable(series), shuffled(stored), layout.keys, "left_anti")
+    output.publish("left_out", Backtest(series, unfitted.withColumn("model", F.lit(None)), layout).left_out())
 
 
 def stored_models(output: Output, layout: Layout = PANEL) -> DataFrame:
@@ -115,9 +117,15 @@ def stored_models(output: Output, layout: Layout = PANEL) -> DataFrame:
 
 
 def backtest_stored_models(series: DataFrame, forecaster: Forecaster, output: Output, layout: Layout = PANEL) -> Tables:
-    """Forecast with the models that ``train_models`` left in ``output``, without fitting anything."""
-    modelled = series.join(shuffled(stored_models(output, layout)), list(layout.keys), "left")
-    test = Backtest.run(modelled, forecaster.predict, layout)
+    """Forecast with the models that ``train_models`` left in ``output``, without fitting anything.
+
+    The shuffle that brings a model to its series also spreads the work, so each model moves only once.
+    """
+    wanted, models, keys = testable(series), stored_models(output, layout), list(layout.keys)
+    n_series = wanted.count()
+    wanted, models = (spread_evenly(side, n_series, by=keys) for side in (wanted, models))
+    predictions = forecaster.predict(with_test_steps(wanted.join(shuffled(models), keys, "left")))
+    test = Backtest.score(series, predictions, layout, keep_models=False)
     return output.publish_all(
         forecasts=test.forecasts(), fits=test.fits(), errors=test.errors(), left_out=test.left_out()
     )
