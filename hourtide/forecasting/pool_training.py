@@ -35,8 +35,11 @@ class PoolTrainer:
         if min(self.n_trees, self.min_leaf_rows) < 1 or not (0 <= self.max_depth <= 30 and 0 < self.learning_rate <= 1):
             raise ValueError(f"Tree settings out of range: {self}")
 
-    def train(self, rows: DataFrame, path: str) -> None:
-        """Fit rows of ``features``, ``label`` and positive ``weight``. ``GBTRegressionModel`` can load ``path``."""
+    def train(self, rows: DataFrame, path: str, max_tasks: int | None = None) -> None:
+        """Fit rows of ``features``, ``label`` and positive ``weight``. ``GBTRegressionModel`` can load ``path``.
+
+        Each tree level is a job with a task per partition, or with ``max_tasks`` if fewer. The trees are the same.
+        """
         spark = rows.sparkSession
         shared_folder(spark)
         n_rows, total_weight = rows.agg(F.count("*"), F.sum("weight")).collect()[0]
@@ -44,7 +47,8 @@ class PoolTrainer:
             raise ValueError("A pooled model needs at least one training row")
         booster, examples = java_instance(spark, SOURCE), rows.select("features", "label", "weight")._jdf.javaRDD()
         n_features = booster.chooseBins(examples, n_rows, total_weight, self.seed)
-        nodes = booster.boost(examples, self.n_trees, self.max_depth, float(self.learning_rate), self.min_leaf_rows)
+        settings = self.n_trees, self.max_depth, float(self.learning_rate), self.min_leaf_rows
+        nodes = booster.boost(examples, max_tasks or examples.getNumPartitions(), *settings)
         schema = spark._jvm.org.apache.spark.sql.types.StructType.fromDDL(NODE_FIELDS)
         self._save(DataFrame(spark._jsparkSession.createDataFrame(nodes, schema), spark), n_features, path)
 

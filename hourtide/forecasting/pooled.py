@@ -30,10 +30,12 @@ from hourtide.forecasting.trees import NODE, forest_predictor
 from hourtide.functions.numbers import array_mean, evaluated_once, is_finite
 from hourtide.operators.arrow import Record
 from hourtide.operators.features import with_running_means
-from hourtide.session import checkpoint, concurrently
+from hourtide.session import MAX_CONCURRENT_ACTIONS, checkpoint, concurrently
 
 FEWEST_ROWS_PER_TASK = 10_000
 MOST_ROWS_PER_TASK = 1_000_000
+# While the driver chooses one pool's splits, the tasks of the others keep the cores busy.
+TASKS_PER_CORE = 2
 # MLlib's trees take no missing values. This one lies below all real inputs, so a split can single it out.
 MISSING = -1e9
 
@@ -193,16 +195,20 @@ class PooledBoosting(Forecaster):
         models = checkpoint(series.withColumn("model", F.when(n_rows > 0, F.struct(path, level))))
         pools = models.where(n_rows > 0).groupBy("model.path").agg(F.sum(n_rows).alias("n_rows")).collect()
         largest_first = sorted(pools, key=lambda pool: -pool.n_rows)
-        concurrently(series.sparkSession, [partial(self._train, models, *pool) for pool in largest_first])
+        n_slots = TASKS_PER_CORE * series.sparkSession.sparkContext.defaultParallelism
+        n_at_once = sum(pool.n_rows for pool in largest_first[:MAX_CONCURRENT_ACTIONS])
+        task_rows = min(math.ceil(n_at_once / n_slots), MOST_ROWS_PER_TASK)
+        concurrently(series.sparkSession, [partial(self._train, models, *pool, task_rows) for pool in largest_first])
         return models
 
-    def _train(self, models: DataFrame, path: str, n_rows: int) -> None:
-        # Every tree level is a job over all tasks, so their number grows slowly until they are full.
-        n_tasks = max(math.isqrt(n_rows // FEWEST_ROWS_PER_TASK), math.ceil(n_rows / MOST_ROWS_PER_TASK))
+    def _train(self, models: DataFrame, path: str, n_rows: int, task_rows: int) -> None:
+        # Every tree level takes a histogram from each partition, so their number grows slowly until they are full.
+        n_partitions = max(math.isqrt(n_rows // FEWEST_ROWS_PER_TASK), math.ceil(n_rows / MOST_ROWS_PER_TASK))
         # The seeded choice of bins depends on the layout of rows, so that must depend on the keys alone.
-        members = models.where(F.col("model.path") == path).repartition(n_tasks, *self.keys)
+        members = models.where(F.col("model.path") == path).repartition(n_partitions, *self.keys)
         rows = self.features.training_rows(members.sortWithinPartitions(*self.keys), self.keys, self.weight)
-        PoolTrainer(self.n_trees, self.max_depth, self.learning_rate, self.min_leaf_rows, self.seed).train(rows, path)
+        trainer = PoolTrainer(self.n_trees, self.max_depth, self.learning_rate, self.min_leaf_rows, self.seed)
+        trainer.train(rows, path, max_tasks=math.ceil(n_rows / task_rows))
 
     def _load_forests(self, spark: SparkSession, paths: Sequence[str]) -> dict[str, Record]:
         """A pool's model has fewer than ``n_trees * 2 ** (max_depth + 1)`` nodes, however many rows it saw."""
