@@ -11,6 +11,7 @@ dominate the squared error.
 
 from __future__ import annotations
 
+import itertools
 import math
 import uuid
 from collections.abc import Sequence
@@ -27,7 +28,7 @@ from hourtide.columns import PANEL, Layout
 from hourtide.forecasting.base import Forecaster, SeriesPredictor
 from hourtide.forecasting.pool_training import PoolTrainer
 from hourtide.forecasting.trees import NODE, forest_predictor
-from hourtide.functions.numbers import array_mean, evaluated_once, is_finite
+from hourtide.functions.numbers import array_mean, counting, evaluated_once, is_finite
 from hourtide.operators.arrow import Record
 from hourtide.operators.features import with_running_means
 from hourtide.session import MAX_CONCURRENT_ACTIONS, checkpoint, concurrently
@@ -40,6 +41,12 @@ TASKS_PER_CORE = 2
 MISSING = -1e9
 
 
+def _runs(lags: Sequence[int]) -> list[tuple[int, int]]:
+    """The first lag and the length of each run of consecutive ``lags``, in their order."""
+    runs = [[lag for _, lag in run] for _, run in itertools.groupby(enumerate(lags), lambda pair: pair[1] - pair[0])]
+    return [(run[0], len(run)) for run in runs]
+
+
 @dataclass(frozen=True)
 class Features:
     """A pooled model's inputs, in order: ``lags`` and running ``means`` of the series, then ``known`` columns.
@@ -66,6 +73,9 @@ class Features:
         level, position = F.col("model.level"), F.col("position")
         compressed = F.transform("history", lambda value: F.signum(value) * F.sqrt(F.abs(value) / level))
         hours = series.withColumn("values", evaluated_once(compressed))
+        back = counting(1, F.size("values") + max(self.lags, default=0))
+        latest_first = F.transform(back, lambda n: F.coalesce(F.get("values", F.size("values") - n), F.lit(MISSING)))
+        hours = hours.withColumn("latest_first", evaluated_once(latest_first))
         hours = hours.select("*", F.posexplode("values").alias("position", "value"))
 
         def mean_of(lags: Sequence[int]) -> Column:
@@ -73,13 +83,14 @@ class Features:
             n_present = sum((own.isNotNull().cast("int") for own in earlier), F.lit(0))
             return F.try_divide(sum(map(F.zeroifnull, earlier), F.lit(0.0)), n_present)
 
-        lags = [F.expr(f"coalesce(get(values, position - {lag}), {MISSING}D)") for lag in self.lags]
+        # Consecutive lags are one slice, which keeps the generated code short.
+        lags = [F.slice("latest_first", F.size("values") - position + lag, length) for lag, length in _runs(self.lags)]
         anchor = F.coalesce(mean_of(self.anchor), mean_of(self.early_anchor))
         rows = hours.select(
             *keys,
             "position",
             "value",
-            F.array(*lags).alias("lags"),
+            (F.concat(*lags) if lags else F.array()).alias("lags"),
             *[F.get(name, position).alias(name) for name in self.known],
             (F.col("value") - F.zeroifnull(anchor)).alias("label"),
             # A floor keeps a pool trainable even if all of its hours have weight 0.
